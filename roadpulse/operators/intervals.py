@@ -9,7 +9,7 @@ from roadpulse.scratch import materialize
 
 # The aligned blocks of 2**level segments that together cover the segments from _first up to, not including, _end.
 _COVERING_BLOCKS = """
-    inline(flatten(transform(
+    inline_outer(flatten(transform(
         transform(sequence(0, length(bin(_end))), level -> named_struct(
             'level', level, 'low', shiftright(_first - 1, level) + 1, 'high', shiftright(_end, level) - 1)),
         span -> filter(

@@ -51,24 +51,26 @@ class TrafficService:
     link_pause_s: float = LINK_PAUSE_S
     fetch: Callable[[str, float], Answer] = http_get
 
-    def _answer(self, link_id: str) -> tuple[int | None, str | None, float]:
+    def ask(self, link_id: str) -> tuple[int | None, str | None, float]:
+        """The status, the payload and the time of the answer. Returns only when the next call may be made."""
         url = self.url_template.replace("{link_id}", urllib.parse.quote(link_id, safe=""))
         answer = (*self.fetch(url, self.timeout_s), time.time())
         time.sleep(self.link_pause_s)
         return answer
 
-    def poll(self, polls: DataFrame) -> DataFrame:
-        """Add the answer to each of `polls` (`poll_id`, `cycle_id`, `link_id`). A failed call is a row, not an error."""
-        fields = pa.struct([("http_status", pa.int32()), ("payload", pa.string()), ("fetched_at", pa.float64())])
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                answers = pa.array([self._answer(link_id) for link_id in batch["link_id"].to_pylist()], fields)
-                yield pa.record_batch([*batch.columns, *answers.flatten()], [*batch.column_names, *fields.names])
+def with_answers(polls: DataFrame, service: TrafficService) -> DataFrame:
+    """Add the answer to each of `polls` (`poll_id`, `cycle_id`, `link_id`). A failed call is a row, not an error."""
+    fields = pa.struct([("http_status", pa.int32()), ("payload", pa.string()), ("fetched_at", pa.float64())])
 
-        shares = polls.select("poll_id", "cycle_id", "link_id").repartitionByRange(self.connections, "cycle_id")
-        # Answers differ from call to call, so they are written down before any later step can run twice.
-        return materialize(shares.sortWithinPartitions("poll_id").mapInArrow(ask, POLL_RESPONSE))
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = pa.array([service.ask(link_id) for link_id in batch["link_id"].to_pylist()], fields)
+            yield pa.record_batch([*batch.columns, *answers.flatten()], [*batch.column_names, *fields.names])
+
+    shares = polls.select("poll_id", "cycle_id", "link_id").repartitionByRange(service.connections, "cycle_id")
+    # Answers differ from call to call, so they are written down before any later step can run twice.
+    return materialize(shares.sortWithinPartitions("poll_id").mapInArrow(ask, POLL_RESPONSE))
 
 
 def landing_table(spark: SparkSession, path: str) -> DailyTable:
@@ -97,6 +99,6 @@ def poll_cycles(
             "link_id",
         )
         with scratch_scope(links.sparkSession):
-            landing.append(service.poll(polls))
+            landing.append(with_answers(polls, service))
         last_poll += n_links
         last_cycle += math.ceil(n_links / LINKS_PER_COLLECTOR)
