@@ -1,12 +1,14 @@
 """Each link's speed as a series in time: smoothed, resampled, weighted, and cut into jams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import DAY, HOUR, period_index, utc_day
 from roadpulse.operators.runs import find_runs
 from roadpulse.operators.sequences import with_next, with_previous, with_trailing_total
+from roadpulse.operators.skew import split_busy
+from roadpulse.scratch import materialize
 
 JAM_BELOW_KMH = 20
 
@@ -16,8 +18,20 @@ _GRID_CHUNK = 4096
 
 def rolling_means(readings: DataFrame, window_s: int = HOUR) -> DataFrame:
     """Every usable reading with the mean speed of the window that ends with it, and its change from the one before."""
-    speeds = with_previous(usable_speeds(readings), "link_id", "timestamp", previous_speed="avg_speed")
-    return with_trailing_total(speeds, "link_id", "timestamp", "avg_speed", window_s).selectExpr(
+    ordinary, busy = split_busy(usable_speeds(readings), ["link_id"])
+    history = Window.partitionBy("link_id").orderBy("timestamp")
+    trailing = history.rangeBetween(-window_s, Window.currentRow)
+    totals = ordinary.withColumns(
+        {
+            "previous_speed": F.lag("avg_speed").over(history),
+            "n_window": F.count("*").over(trailing),
+            "window_sum": F.sum("avg_speed").over(trailing),
+        }
+    )
+    if busy is not None:
+        busy = materialize(with_previous(busy, "link_id", "timestamp", previous_speed="avg_speed"))
+        totals = totals.unionByName(with_trailing_total(busy, "link_id", "timestamp", "avg_speed", window_s))
+    return totals.selectExpr(
         "link_id",
         "timestamp",
         "avg_speed",

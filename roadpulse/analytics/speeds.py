@@ -7,7 +7,7 @@ from roadpulse.functions.clock import hour_of_day, hour_start, is_weekend
 from roadpulse.functions.numbers import is_positive
 from roadpulse.operators.quantiles import exact_median, exact_percentiles
 from roadpulse.operators.ranking import top_per_key
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 
 LINK_HOUR = ["link_id", "hour_start"]
@@ -50,8 +50,8 @@ def anomalies(readings: DataFrame, spreads: float = 6, min_readings: int = 10) -
     deviation = F.abs(F.col("avg_speed") - F.col("typical_speed"))
     deviations = join_lookup(speeds, materialize(typical.drop("n_rows")), WEEK_SLOT).withColumn("deviation", deviation)
     norms = exact_median(deviations, [*WEEK_SLOT, "typical_speed"], "deviation", "spread").where("spread > 0")
-    judged = join_lookup(speeds, materialize(norms.drop("n_rows")), WEEK_SLOT)
-    return judged.where(deviation > spreads * F.col("spread")).selectExpr(
+    screened = join_lookup(speeds, materialize(norms.drop("n_rows")), WEEK_SLOT)
+    return screened.where(deviation > spreads * F.col("spread")).selectExpr(
         "link_id",
         "timestamp",
         "avg_speed",

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadpulse.functions.numbers import clamp
+
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
@@ -36,8 +38,7 @@ def is_weekend(seconds: Column | str = "timestamp") -> Column:
 
 def utc_day(seconds: Column | str = "timestamp") -> Column:
     """The UTC date. Times beyond the calendar, as a broken clock may send, fall on its first or last day."""
-    days = F.least(F.greatest(period_index(seconds, DAY), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
-    return F.date_from_unix_date(days.cast("int"))
+    return F.date_from_unix_date(clamp(period_index(seconds, DAY), _FIRST_DAY, _LAST_DAY).cast("int"))
 
 
 def epoch_seconds(instant: Column | str) -> Column:

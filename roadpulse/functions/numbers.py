@@ -21,6 +21,10 @@ def is_positive(name: str) -> Column:
     return (F.col(name) > 0) & (F.col(name) < math.inf)
 
 
+def clamp(value: Column, least: float, most: float) -> Column:
+    return F.least(F.greatest(value, F.lit(least)), F.lit(most))
+
+
 def two_decimals(value: Column) -> Column:
     """The double's exact binary value as text with two decimals, ties away from zero.
 

@@ -8,7 +8,7 @@ from roadpulse.functions.clock import HOUR, hour_start
 from roadpulse.fusion.incidents import current_incidents
 from roadpulse.fusion.roads import hourly_travel_times
 from roadpulse.fusion.weather import DISTRICT_HOUR, rain_spans
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 
 CAUSES = ["rush_hour", "incident", "queue", "rain", "other"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.clock import HOUR
 from roadpulse.fusion.incidents import current_incidents
 from roadpulse.fusion.weather import rain_at
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
 from roadpulse.schemas import READING_COLUMNS
 from roadpulse.scratch import materialize
 from roadpulse.serving.readings import latest_per_link

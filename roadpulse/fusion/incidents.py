@@ -8,7 +8,7 @@ from roadpulse.functions.clock import HOUR, period_index
 from roadpulse.operators.intervals import interval_totals
 from roadpulse.operators.ranking import last_per_key
 from roadpulse.operators.sequences import with_running
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
 from roadpulse.schemas import READING_COLUMNS
 from roadpulse.scratch import materialize
 

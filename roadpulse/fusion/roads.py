@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.analytics.speeds import LINK_HOUR, hourly_means, hourly_medians
 from roadpulse.functions.clock import hour_start, utc_day
 from roadpulse.operators.quantiles import exact_median
-from roadpulse.operators.skew import join_salted
+from roadpulse.operators.joins import join_salted
 from roadpulse.scratch import materialize
 
 

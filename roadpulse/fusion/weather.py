@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import HOUR, hour_start
 from roadpulse.functions.numbers import is_finite
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 
 HEAVY_RAIN_MM = 2.5

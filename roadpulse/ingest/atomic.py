@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import MINUTE, period_start
-from roadpulse.ingest.messages import BatchRefused, decode_messages, is_refused, judge_messages, storable
-from roadpulse.operators.skew import join_lookup
+from roadpulse.ingest.messages import BatchRefused, decode_messages, is_refused, screen_messages, storable
+from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 from roadpulse.sources.store import ReadingTable
 from roadpulse.sources.tables import DailyTable
@@ -23,10 +23,10 @@ def append_whole_batches(
     pass. With `strict`, only the batches before the first refused one are appended, and `BatchRefused` is raised.
     """
     decoded = materialize(decode_messages(messages))
-    judged = judge_messages(decoded, table.matching(storable(decoded)))
-    judged = judged.withColumn("minute_start", period_start(F.unix_seconds("appended_at"), MINUTE))
+    screened = screen_messages(decoded, table.matching(storable(decoded)))
+    screened = screened.withColumn("minute_start", period_start(F.unix_seconds("appended_at"), MINUTE))
     batches = materialize(
-        judged.groupBy(*_BATCH).agg(F.count("*").alias("n_messages"), F.count_if(is_refused()).alias("n_bad"))
+        screened.groupBy(*_BATCH).agg(F.count("*").alias("n_messages"), F.count_if(is_refused()).alias("n_bad"))
     )
 
     stop = batches.where("n_bad > 0").orderBy(*_BATCH).first() if strict else None
@@ -34,7 +34,7 @@ def append_whole_batches(
     if stop:
         last = F.struct(*(F.lit(stop[name]).cast("bigint").alias(name) for name in _BATCH))
         reached = batches.where(F.struct(*_BATCH) <= last)
-    decided = join_lookup(judged, reached, _BATCH)
+    decided = join_lookup(screened, reached, _BATCH)
     refused_batches.insert_absent(decided.where("n_bad > 0"))
     table.append(decided.where("n_bad = 0 AND reason IS NULL"))
     if stop:

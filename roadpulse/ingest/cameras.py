@@ -9,7 +9,7 @@ from roadpulse.sources.store import Store
 from roadpulse.sources.tables import VersionedTable
 
 
-def judge_cameras(load_rows: DataFrame, stored: DataFrame) -> DataFrame:
+def screen_cameras(load_rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `reason`: `null_field`, `too_long`, `already_stored`, `duplicate_id`, or null to insert."""
     broken_rule = F.expr(f"""
         CASE WHEN id IS NULL OR name IS NULL OR stream_url IS NULL THEN 'null_field'
@@ -25,8 +25,8 @@ def camera_reject_table(store: Store) -> VersionedTable:
 
 def load_cameras(store: Store, load_rows: DataFrame) -> None:
     """Insert the valid rows with new ids, stamped with the load time. Stored cameras are never changed."""
-    judged = judge_cameras(load_rows, store.cameras.read())
-    camera_reject_table(store).replace(judged.where(F.col("reason").isNotNull()))
-    new_cameras = judged.where(F.col("reason").isNull())
+    screened = screen_cameras(load_rows, store.cameras.read())
+    camera_reject_table(store).replace(screened.where(F.col("reason").isNotNull()))
+    new_cameras = screened.where(F.col("reason").isNull())
     if not new_cameras.isEmpty():
         store.cameras.upsert(new_cameras.withColumn("created_at", F.current_timestamp()))

@@ -37,7 +37,7 @@ def first_readings(decoded: DataFrame) -> DataFrame:
     return first_per_key(storable(decoded).select(*READING_COLUMNS, "arrival"), READING_KEY, "arrival")
 
 
-def judge_messages(decoded: DataFrame, stored: DataFrame) -> DataFrame:
+def screen_messages(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `reason`: `null_key`, `too_long`, `redelivered`, `already_stored`, `duplicate_key`, or null to insert."""
     return with_refusal(decoded, stored, READING_KEY, "arrival", _key_fault(), "duplicate_key")
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.ingest.atomic import append_whole_batches
-from roadpulse.ingest.cameras import judge_cameras
-from roadpulse.ingest.messages import decode_messages, is_refused, judge_messages, quarantine_table
+from roadpulse.ingest.cameras import screen_cameras
+from roadpulse.ingest.messages import decode_messages, is_refused, screen_messages, quarantine_table
 from roadpulse.ingest.polls import accepted_readings, cycle_counts, poll_outcomes, reject_table, rejected_polls
 from roadpulse.schemas import READING_COLUMNS
 from roadpulse.scratch import materialize, scratch_path
@@ -46,7 +46,7 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the store would refuse, each with its reason."""
     decoded = materialize(decode_messages(topic_log(spark, data_dir).read(READINGS_TOPIC)))
     quarantine = quarantine_table(spark, scratch_path(spark, "quarantine"))
-    quarantine.insert_absent(judge_messages(decoded, load(spark, data_dir, "traffic_data")).where(is_refused()))
+    quarantine.insert_absent(screen_messages(decoded, load(spark, data_dir, "traffic_data")).where(is_refused()))
     return quarantine.read().select("msg_partition", "msg_offset", "link_id", "timestamp", "reason")
 
 
@@ -61,5 +61,5 @@ def ingest_atomic_batches(spark: SparkSession, data_dir: str, strict: bool = Fal
 
 def camera_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every camera row that a load would not insert, with its reason."""
-    judged = judge_cameras(load(spark, data_dir, "cctv_load_rows"), load(spark, data_dir, "cctv_streams"))
-    return judged.where("reason IS NOT NULL").select("row_no", "id", "reason")
+    screened = screen_cameras(load(spark, data_dir, "cctv_load_rows"), load(spark, data_dir, "cctv_streams"))
+    return screened.where("reason IS NOT NULL").select("row_no", "id", "reason")

@@ -115,8 +115,8 @@ numbered_messages AS (
     FROM messages),
 first_messages AS (SELECT * FROM numbered_messages WHERE key_fault IS NULL AND copy_no = 1)"""
 
-JUDGED_CTE = f"""{MESSAGES_CTE},
-judged AS (
+SCREENED_CTE = f"""{MESSAGES_CTE},
+screened AS (
     SELECT m.*, coalesce(key_fault, CASE WHEN t.link_id IS NOT NULL THEN 'already_stored'
                                          WHEN copy_no > 1 THEN 'duplicate_key' END) AS reason
     FROM numbered_messages m LEFT JOIN traffic_data t ON t.link_id = m.link_id AND t.timestamp = m.timestamp)"""
@@ -144,14 +144,14 @@ WITH {MESSAGES_CTE}
 SELECT msg_partition, msg_offset, link_id, avg_speed, travel_time, "timestamp" FROM messages"""
 
 MESSAGE_REJECTS = f"""
-WITH {JUDGED_CTE}
-SELECT msg_partition, msg_offset, link_id, "timestamp", reason FROM judged WHERE reason IS NOT NULL"""
+WITH {SCREENED_CTE}
+SELECT msg_partition, msg_offset, link_id, "timestamp", reason FROM screened WHERE reason IS NOT NULL"""
 
 INGEST_ATOMIC_BATCHES = f"""
-WITH {JUDGED_CTE}
+WITH {SCREENED_CTE}
 SELECT msg_partition, floor(epoch(appended_at) / 60)::BIGINT * 60 AS minute_start, count(*) AS n_messages,
        count(reason) AS n_bad, CASE WHEN count(reason) = 0 THEN count(*) ELSE 0 END AS n_written
-FROM judged GROUP BY msg_partition, minute_start"""
+FROM screened GROUP BY msg_partition, minute_start"""
 
 CAMERA_LOAD_REJECTS = """
 WITH checked AS (

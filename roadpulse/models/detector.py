@@ -6,11 +6,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.speeds import usable_speeds, with_week_slot
+from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import DAY
 from roadpulse.fusion.incidents import with_incident_label
 from roadpulse.models import linear
-from roadpulse.operators.sequences import with_previous
+from roadpulse.models.habits import learn_habits, log_speed, with_usual
 from roadpulse.scratch import materialize
 from roadpulse.serving.readings import newest_timestamp
 
@@ -19,18 +19,18 @@ logger = logging.getLogger(__name__)
 TEST_SECONDS = 2 * DAY
 
 # Differences of log speeds. Untrained, the model suspects whatever is slower than usual.
-_UNTRAINED = {"against_usual": -1.0, "against_level": 0.0, "against_previous": 0.0}
+_UNTRAINED = {"against_usual": -1.0, "against_level": 0.0}
 
 
 def _with_features(rows: DataFrame, habits: DataFrame) -> DataFrame:
-    yardsticks = {"against_usual": "usual", "against_level": "level", "against_previous": "previous"}
-    features = {name: F.expr(f"coalesce(log_speed - {other}, 0)") for name, other in yardsticks.items()}
-    return linear.with_usual(rows, habits).withColumns(features)
+    return with_usual(rows, habits).selectExpr(
+        "*", "coalesce(log_speed - usual, 0) AS against_usual", "coalesce(log_speed - level, 0) AS against_level"
+    )
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
     """None unless both labels occur."""
-    if tuple(scored.agg(F.min("label"), F.max("label")).first()) != (0, 1):
+    if not linear.has_both_labels(scored):
         return None
     return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
 
@@ -38,22 +38,21 @@ def area_under_roc(scored: DataFrame) -> float | None:
 def backtest(readings: DataFrame, reports: DataFrame, model_path: str) -> DataFrame:
     """Learn from all but the last `TEST_SECONDS`, save the model, and score those readings with the reloaded one.
 
-    A logistic regression weighs how far a speed is below the link's usual one at that time of week, below its
-    overall level, and below its previous reading. The area under the ROC curve is logged and saved under `metrics`.
+    A logistic regression weighs how far a speed is below the link's usual one at that time of week, and below its
+    overall level. The area under the ROC curve is logged and saved under `metrics`.
     """
     spark = readings.sparkSession
     in_test = F.col("timestamp") >= newest_timestamp(readings) - TEST_SECONDS
-    speeds = usable_speeds(readings).select("link_id", "timestamp", linear.log_speed("avg_speed").alias("log_speed"))
-    rows = with_incident_label(with_previous(speeds, "link_id", "timestamp", previous="log_speed"), reports)
-    rows = with_week_slot(materialize(rows)).withColumn("known", F.when(~in_test, F.col("log_speed")))
+    speeds = usable_speeds(readings).select("link_id", "timestamp", log_speed("avg_speed").alias("log_speed"))
+    speeds = speeds.withColumn("known", F.when(~in_test, F.col("log_speed")))
 
-    habits = materialize(linear.learn_habits(rows))
-    examples = materialize(_with_features(rows.where(~in_test), habits).select(*_UNTRAINED, "label"))
+    habits = materialize(learn_habits(speeds))
+    examples = _with_features(with_incident_label(speeds.where(~in_test), reports), habits)
     linear.SpeedModel(habits, linear.fit_logistic(examples, _UNTRAINED)).save(model_path)
 
     model = linear.SpeedModel.load(spark, model_path)
     score = 1 / (1 + F.exp(-model.weighted_sum()))
-    described = _with_features(rows.where(in_test), model.habits)
+    described = _with_features(with_incident_label(speeds.where(in_test), reports), model.habits)
     scored = materialize(described.select("link_id", "timestamp", "label", score.alias("score")))
     area = area_under_roc(scored)
     logger.info("area under the ROC curve: %s", area)

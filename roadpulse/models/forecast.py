@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.speeds import usable_speeds, with_week_slot
+from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import HOUR, hour_start
 from roadpulse.models import linear
+from roadpulse.models.habits import learn_habits, log_speed, speed_from_log, with_usual
 from roadpulse.scratch import materialize
 from roadpulse.serving.readings import newest_timestamp
 
@@ -24,7 +25,7 @@ def _with_features(hours: DataFrame, habits: DataFrame) -> DataFrame:
     by_time = Window.partitionBy("link_id").orderBy("hour_start")
     earlier = {"last_speed": "actual_speed", "last_hour": "log_mean", "last_reading": "log_last", "last_usual": "usual"}
     described = (
-        linear.with_usual(hours, habits)
+        with_usual(hours, habits, "hour_start")
         .withColumns({name: F.lag(source).over(by_time) for name, source in earlier.items()})
         .where(F.col("last_speed").isNotNull())
         .withColumns({"usual": F.coalesce("usual", "last_hour"), "link_level": F.col("level")})
@@ -43,17 +44,17 @@ def backtest(readings: DataFrame, model_path: str) -> DataFrame:
     hours = usable_speeds(readings).groupBy("link_id", hour_start().alias("hour_start"))
     hours = hours.agg(
         F.avg("avg_speed").alias("actual_speed"),
-        linear.log_speed(F.avg("avg_speed")).alias("log_mean"),
-        linear.log_speed(F.max_by("avg_speed", "timestamp")).alias("log_last"),
+        log_speed(F.avg("avg_speed")).alias("log_mean"),
+        log_speed(F.max_by("avg_speed", "timestamp")).alias("log_last"),
     )
-    hours = with_week_slot(materialize(hours), "hour_start").withColumn("known", F.when(~in_test, F.col("log_mean")))
+    hours = materialize(hours).withColumn("known", F.when(~in_test, F.col("log_mean")))
 
-    habits = materialize(linear.learn_habits(hours))
+    habits = materialize(learn_habits(hours, "hour_start"))
     examples = _with_features(hours.where(~in_test), habits).selectExpr(*_UNTRAINED, "log_mean - usual AS label")
-    linear.SpeedModel(habits, linear.fit_least_squares(materialize(examples), _UNTRAINED)).save(model_path)
+    linear.SpeedModel(habits, linear.fit_least_squares(examples, _UNTRAINED)).save(model_path)
 
     model = linear.SpeedModel.load(spark, model_path)
-    predicted = linear.speed_from_log(F.col("usual") + model.weighted_sum())
+    predicted = speed_from_log(F.col("usual") + model.weighted_sum())
     forecasts = materialize(
         _with_features(hours, model.habits)
         .where(in_test)

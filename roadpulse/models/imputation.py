@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.speeds import with_week_slot
 from roadpulse.functions.clock import HOUR
 from roadpulse.functions.numbers import is_positive
 from roadpulse.models import linear
+from roadpulse.models.habits import learn_habits, log_speed, speed_from_log, with_usual
 from roadpulse.operators.sequences import with_nearest_values
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 
 # A usable speed is hidden from the model, to test it, if its whole seconds are a multiple of this.
@@ -32,10 +32,10 @@ def estimate_speeds(readings: DataFrame) -> DataFrame:
         "link_id", "timestamp", F.when(hidden, usable).alias("actual_speed"), F.when(~hidden, usable).alias("speed")
     )
     link_means = materialize(rows.groupBy("link_id").agg(F.avg("speed").alias("link_mean")).dropna())
-    rows = rows.withColumn("known", linear.log_speed("speed")).drop("speed")
-    habits = materialize(linear.learn_habits(with_week_slot(rows)))
+    rows = rows.withColumn("known", log_speed("speed")).drop("speed")
+    habits = materialize(learn_habits(rows))
 
-    surrounded = linear.with_usual(with_week_slot(with_nearest_values(rows, "link_id", "timestamp", "known")), habits)
+    surrounded = with_usual(with_nearest_values(rows, "link_id", "timestamp", "known"), habits)
     pulls = [
         f"coalesce(({side}.value - usual) * exp(-abs({side}.at - timestamp) / {MEMORY_S}), 0) AS {side}_pull"
         for side in ("before", "after")
@@ -50,5 +50,5 @@ def estimate_speeds(readings: DataFrame) -> DataFrame:
         F.expr("if(actual_speed IS NULL, 'unusable', 'held_out') AS kind"),
         "actual_speed",
         "link_mean",
-        linear.speed_from_log(F.col("usual") + model.weighted_sum()).alias("estimated_speed"),
+        speed_from_log(F.col("usual") + model.weighted_sum()).alias("estimated_speed"),
     )

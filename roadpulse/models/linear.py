@@ -1,78 +1,61 @@
-"""What the speed models share: each link's usual log speed by time of week, and linear weights on top of it."""
+"""Linear weights over a handful of features: fitting them, and saving them together with the links' habits."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import Self
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.speeds import WEEK_SLOT
-from roadpulse.operators.skew import join_lookup
+from roadpulse.scratch import materialize
 
 INTERCEPT = "intercept"
 
-# Sums of multiples of a power of two are exact, and rounded weights hide the last bits of the solver. Together
-# they make a rerun give the same model, in whatever order its tasks finish.
-_LOG_STEPS = 2**20
+# Cutting the weights off here hides the last bits of the solver, which depend on the order in which tasks finish.
 _WEIGHT_DECIMALS = 5
+_RIDGE = 1e-6
+_MIN_EXAMPLES_PER_WEIGHT = 10
+# For the logistic regression, features are put on a grid with this many points per unit.
+_GRID_POINTS = 64
 
-# The link's overall level counts as this many observations in each slot of the week.
-_LEVEL_WEIGHT = 0.5
-_RIDGE = 1e-5
-_LARGEST_LOG = 700
 
+def _weights(features: Iterable[str], values: Iterable[float]) -> dict[str, float]:
+    return {name: round(float(value), _WEIGHT_DECIMALS) for name, value in zip([INTERCEPT, *features], values)}
 
-def log_speed(speed: Column | str) -> Column:
-    return F.rint(F.log(speed) * _LOG_STEPS) / _LOG_STEPS
 
+def fit_least_squares(examples: DataFrame, defaults: Mapping[str, float]) -> dict[str, float]:
+    """Weights for `label` from the features named in `defaults`, which stand in if examples are too few.
 
-def speed_from_log(log: Column) -> Column:
-    """Always finite and above 0."""
-    return F.exp(F.least(F.greatest(log, F.lit(-_LARGEST_LOG)), F.lit(_LARGEST_LOG)))
-
-
-def learn_habits(rows: DataFrame) -> DataFrame:
-    """The count and sum of `known`, a log speed or null, per link and slot of the week."""
-    slots = rows.where(F.col("known").isNotNull()).groupBy(*WEEK_SLOT)
-    return slots.agg(F.count("*").alias("slot_n"), F.sum("known").alias("slot_sum"))
-
-
-def with_usual(rows: DataFrame, habits: DataFrame) -> DataFrame:
-    """Add the link's overall `level` and its `usual` log speed in the row's slot; null for a link without habits.
-
-    A row's own `known` value is left out of its slot, so that training rows look like the rows to come.
+    One pass over the examples adds up the normal equations, which have one row per weight.
     """
-    levels = habits.groupBy("link_id").agg(F.expr("sum(slot_sum) / sum(slot_n) AS level"))
-    joined = join_lookup(join_lookup(rows, habits, WEEK_SLOT, "left"), levels, ["link_id"], "left")
-    usual = F.expr(f"""
-        (coalesce(slot_sum, 0) - coalesce(known, 0) + {_LEVEL_WEIGHT}D * level)
-        / (coalesce(slot_n, 0) - int(known IS NOT NULL) + {_LEVEL_WEIGHT}D)""")
-    return joined.select(*rows.columns, "level", usual.alias("usual"))
-
+    terms = ["1D", *defaults]
+    sums = (F.expr(f"avg({term} * {other})") for term in terms for other in [*terms, "label"])
+    n_examples, moments = examples.agg(F.count("*"), F.array(*sums)).first()
+    if n_examples < _MIN_EXAMPLES_PER_WEIGHT * len(defaults):
+        return {INTERCEPT: 0.0, **defaults}
+    equations = np.reshape(moments, (len(terms), -1))
+    return _weights(defaults, np.linalg.solve(equations[:, :-1] + _RIDGE * np.eye(len(terms)), equations[:, -1]))
 
-def _fit(estimator, examples: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    fitted = estimator.fit(vectors.select("features", "label"))
-    weights = {INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.toArray()))}
-    return {name: round(float(weight), _WEIGHT_DECIMALS) for name, weight in weights.items()}
 
+def fit_logistic(examples: DataFrame, defaults: Mapping[str, float]) -> dict[str, float]:
+    """Weights for the log-odds of `label`. `defaults` names the features, and stands in if a label never occurs.
 
-def fit_least_squares(examples: DataFrame, defaults: Mapping[str, float]) -> dict[str, float]:
-    """Weights for `label` from the features named in `defaults`, which stand in if examples are too few."""
-    enough = 10 * len(defaults)
-    if examples.limit(enough).count() < enough:
+    Examples are first counted per point of a fine grid, so the solver's many passes read only those counts.
+    """
+    grid = [(F.rint(F.col(name) * _GRID_POINTS) / _GRID_POINTS).alias(name) for name in defaults]
+    counts = materialize(examples.groupBy(*grid, "label").count())
+    if not has_both_labels(counts):
         return {INTERCEPT: 0.0, **defaults}
-    return _fit(LinearRegression(regParam=_RIDGE, solver="normal"), examples, list(defaults))
+    vectors = VectorAssembler(inputCols=list(defaults), outputCol="features").transform(counts)
+    fitted = LogisticRegression(regParam=_RIDGE, weightCol="count").fit(vectors)
+    return _weights(defaults, [fitted.intercept, *fitted.coefficients])
 
 
-def fit_logistic(examples: DataFrame, defaults: Mapping[str, float]) -> dict[str, float]:
-    """Weights for the log-odds of `label`. `defaults` names the features, and stands in if a label never occurs."""
-    if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
-        return {INTERCEPT: 0.0, **defaults}
-    return _fit(LogisticRegression(regParam=_RIDGE), examples, list(defaults))
+def has_both_labels(examples: DataFrame) -> bool:
+    return tuple(examples.agg(F.min("label"), F.max("label")).first()) == (0, 1)
 
 
 @dataclass(frozen=True)
@@ -89,7 +72,7 @@ class SpeedModel:
         write_figures(self.habits.sparkSession, self.weights, f"{path}/weights")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SpeedModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(spark.read.parquet(f"{path}/habits"), read_figures(spark, f"{path}/weights"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import hour_of_day
 from roadpulse.operators.neighbours import nearest_neighbours
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 
 HOURS = 24

@@ -8,7 +8,7 @@ from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import hour_start
 from roadpulse.network.routing import driveable
 from roadpulse.operators.components import connected_components, strong_components
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.numbers import KMH_PER_METRE_PER_SECOND
 from roadpulse.fusion.incidents import current_incidents
-from roadpulse.operators.paths import least_costs
-from roadpulse.operators.skew import join_lookup, join_salted
+from roadpulse.operators.paths import least_costs, least_detours
+from roadpulse.operators.joins import join_lookup, join_salted
 from roadpulse.scratch import materialize
 
 
@@ -59,10 +59,9 @@ def detours(reports: DataFrame, road_links: DataFrame, max_detour_m: int = 3000)
     counts = current_incidents(reports).groupBy("link_id").agg(F.count("*").alias("n_incidents"))
     closed = materialize(links.join(counts, "link_id"))
 
-    edges = links.selectExpr("link_id AS edge", "from_node AS src", "to_node AS dst", "length_m AS cost")
-    starts = closed.selectExpr("link_id AS search", "from_node AS node", "0 AS cost", "to_node AS goal")
-    reached = least_costs(edges, starts, max_detour_m)
-    found = reached.selectExpr("search AS link_id", "node AS to_node", "bigint(cost) AS detour_m")
-    return closed.join(found, ["link_id", "to_node"], "left").selectExpr(
+    as_edge = ["link_id AS edge", "from_node AS src", "to_node AS dst", "length_m AS cost"]
+    found = least_detours(links.selectExpr(as_edge), closed.selectExpr(as_edge), max_detour_m)
+    lengths = found.selectExpr("edge AS link_id", "bigint(cost) AS detour_m")
+    return closed.join(lengths, "link_id", "left").selectExpr(
         "link_id", "n_incidents", "detour_m", "detour_m - length_m AS extra_m"
     )

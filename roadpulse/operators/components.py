@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.paths import MIN_REGIONS, least_costs, region_count
 from roadpulse.operators.ranking import number_rows
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 
 # Contraction has stalled when a pass leaves more than this share of the edges.

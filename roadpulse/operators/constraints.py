@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 
 ALREADY_STORED = "already_stored"
@@ -35,5 +35,5 @@ def with_refusal(
         .when(F.col("_stored"), ALREADY_STORED)
         .when(F.col(order) > F.col("_first"), repeat_reason)
     )
-    judged = join_lookup(rows, contested, key, "left").withColumn("reason", F.coalesce("reason", clash))
-    return judged.select(rows.columns)
+    screened = join_lookup(rows, contested, key, "left").withColumn("reason", F.coalesce("reason", clash))
+    return screened.select(rows.columns)

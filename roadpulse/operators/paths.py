@@ -4,12 +4,20 @@ A road network is thousands of links across, so one shuffle per link travelled w
 cut into regions of bounded size instead. In each step, every region that was handed better costs spreads them
 as far as it can, and Spark keeps the best cost per node and hands the improved ones to the other regions that
 leave from that node. The number of steps follows the regions that a path crosses, not its links.
+
+Regions are ranges of source nodes. Any numbering gives the right result; one in which neighbours have close ids
+gives it in the fewest steps.
+
+`edges` has `edge` (a text id), `src`, `dst` and a `cost` of at least 0. It is read several times, so materialize
+it first if it is costly.
 """
 
 import heapq
 import math
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,102 +28,142 @@ from roadpulse.scratch import materialize
 from roadpulse.settings import REGION_EDGES
 
 MIN_REGIONS = 4
+# Every task gets the list of regions, three numbers each, so their number is bounded.
+MAX_REGIONS = 500_000
 # A region that takes part in more searches than this shares them out among several tasks.
 SEARCHES_PER_TASK = 1000
 
-_LABEL = "search string, node bigint, cost double, via string, goal bigint, found_in int"
+# A label is the best cost known for a search at a node. `pending` lists the regions that have yet to hear of it.
+_LABEL = "search string, node bigint, cost double, via string, goal bigint, pending array<int>"
+_LABEL_TYPE = pa.struct(
+    {
+        "search": pa.string(),
+        "node": pa.int64(),
+        "cost": pa.float64(),
+        "via": pa.string(),
+        "goal": pa.int64(),
+        "pending": pa.list_(pa.int32()),
+    }
+)
 
 Onward = dict[int, list[tuple[int, float, str]]]
 
 
-def region_count(edges: DataFrame, n_edges: int, at_least: int = MIN_REGIONS) -> int:
-    return max(at_least, math.ceil(n_edges / REGION_EDGES.of(edges)))
+def least_costs(edges: DataFrame, starts: DataFrame, max_cost: float = math.inf) -> DataFrame:
+    """Per `search`, every `node` within `max_cost`, with its least `cost` and the edge `via` which it is reached.
 
+    `starts` has `search` (a text id), `node` and the `cost` there.
+    """
+    labels = _settle(edges, starts.withColumn("goal", F.lit(None)), max_cost, has_goals=False)
+    return labels.select("search", "node", "cost", "via")
 
-def _spread(onward: Onward, starts: list[dict]) -> Iterator[tuple[int, float, str]]:
-    """Dijkstra's algorithm for one search within one region: each node reached, its cost and its last edge."""
-    goal, budget = starts[0]["goal"], starts[0]["budget"]
-    closed = None if goal is None else starts[0]["search"]
-    best = {start["node"]: start["cost"] for start in starts}
-    via = {}
-    queue = sorted((cost, node) for node, cost in best.items())
-    while queue:
-        cost, node = heapq.heappop(queue)
-        if cost > best[node]:
-            continue
-        if node in via:
-            yield node, cost, via[node]
-        if node == goal:
-            return
-        for target, step, edge in onward.get(node, ()):
-            total = cost + step
-            if total <= budget and total < best.get(target, math.inf) and edge != closed:
-                best[target], via[target] = total, edge
-                heapq.heappush(queue, (total, target))
 
+def least_detours(edges: DataFrame, closed: DataFrame, max_cost: float) -> DataFrame:
+    """The least `cost` from `src` to `dst` of each `closed` `edge` over the other edges, if it is within `max_cost`."""
+    starts = closed.selectExpr("edge AS search", "src AS node", "0 AS cost", "dst AS goal")
+    labels = _settle(edges, starts, max_cost, has_goals=True)
+    return labels.where("node = goal").selectExpr("search AS edge", "cost")
 
-def _explore_region(key: tuple, edges: pa.Table, handovers: pa.Table) -> pa.Table:
-    onward: Onward = defaultdict(list)
-    for source, *edge in zip(*(edges[name].to_pylist() for name in ("src", "dst", "cost", "edge"))):
-        onward[source].append(tuple(edge))
-    searches = defaultdict(list)
-    for start in handovers.to_pylist():
-        searches[start["search"]].append(start)
-    region = key[0].as_py()
-    labels = [
-        (search, node, cost, via, starts[0]["goal"], region)
-        for search, starts in searches.items()
-        for node, cost, via in _spread(onward, starts)
-    ]
-    fields = [handovers.field(name) for name in ("search", "node", "cost", "via", "goal", "found_in")]
-    return pa.Table.from_struct_array(pa.array(labels, pa.struct(fields)))
+
+def region_count(edges: DataFrame, n_edges: int, at_least: int = MIN_REGIONS) -> int:
+    return min(MAX_REGIONS, max(at_least, math.ceil(n_edges / REGION_EDGES.of(edges))))
 
 
-def least_costs(edges: DataFrame, starts: DataFrame, max_cost: float = math.inf) -> DataFrame:
-    """Per `search`, every `node` within `max_cost`, with its least `cost` and the edge `via` which it is reached.
+@dataclass(frozen=True)
+class _Regions:
+    """The regions in order, with the first and last source node of each."""
 
-    `edges` has `edge` (a text id), `src`, `dst` and a `cost` of at least 0. `starts` has `search` (a text id),
-    `node` and the `cost` there. If it also has a `goal` node, each search is a detour: it may not use the edge
-    that it is named after, and only the cost at its goal is final.
+    numbers: list[int]
+    firsts: list[int]
+    lasts: list[int]
 
-    Regions are ranges of source nodes. Any numbering gives the right result; one in which neighbours have close
-    ids gives it in the fewest steps. `edges` is read several times, so materialize it first if it is costly.
-    """
+    def leaving(self, node: int) -> list[int]:
+        return self.numbers[bisect_left(self.lasts, node) : bisect_right(self.firsts, node)]
+
+
+def _cut_into_regions(edges: DataFrame) -> tuple[DataFrame, _Regions]:
     edges = edges.selectExpr("edge", "src", "dst", "double(cost) AS cost")
     by_source = edges.repartitionByRange(region_count(edges, edges.count()), "src", "dst", "edge")
-    regions = materialize(by_source.withColumn("region", F.spark_partition_id()))
-    departures = regions.selectExpr("src AS node", "region AS next_region").distinct()
-
-    has_goals = "goal" in starts.columns
-    labels = materialize(
-        starts.selectExpr(
-            "search",
-            "bigint(node) AS node",
-            "double(cost) AS cost",
-            "string(NULL) AS via",
-            "goal" if has_goals else "bigint(NULL) AS goal",
-            "-1 AS found_in",
-            "true AS improved",
-        )
-    )
+    placed = materialize(by_source.withColumn("region", F.spark_partition_id()))
+    spans = placed.groupBy("region").agg(F.min("src"), F.max("src")).toArrow().sort_by("region")
+    return placed, _Regions(*(column.to_pylist() for column in spans.columns))
+
+
+def _settle(edges: DataFrame, starts: DataFrame, max_cost: float, has_goals: bool) -> DataFrame:
+    """Hand labels from region to region until none is pending."""
+    edges, regions = _cut_into_regions(edges)
+
+    @F.arrow_udf("array<int>")
+    def regions_leaving(nodes: pa.Array) -> pa.Array:
+        return pa.array(map(regions.leaving, nodes.to_pylist()), pa.list_(pa.int32()))
+
+    def explore(key: tuple, own_edges: pa.Table, handovers: pa.Table) -> pa.Table:
+        return _explore_region(key[0].as_py(), regions, own_edges, handovers)
+
+    labels = starts.selectExpr("search", "bigint(node)", "double(cost)", "string(NULL) AS via", "bigint(goal)")
+    labels = materialize(labels.withColumn("pending", regions_leaving("node")))
     while True:
-        improved = labels.where("improved").withColumn("budget", F.lit(float(max_cost)))
-        if has_goals:
-            arrived = labels.where("node = goal").selectExpr("search", "cost AS to_beat")
-            improved = improved.join(arrived, "search", "left").where("to_beat IS NULL OR cost < to_beat")
-            improved = improved.withColumn("budget", F.least("budget", "to_beat"))
-        handovers = improved.join(departures, "node").where("next_region != found_in")
-        workload = dict(handovers.groupBy("next_region").agg(F.approx_count_distinct("search", 0.2)).collect())
+        handovers = _handovers(labels, max_cost, has_goals)
+        workload = dict(handovers.groupBy("region").agg(F.approx_count_distinct("search", 0.2)).collect())
         if not workload:
-            return labels.select("search", "node", "cost", "via")
+            return labels
 
         lanes = max(workload.values()) // SEARCHES_PER_TASK + 1
-        active = regions.where(F.col("region").isin(list(workload)))
         found = (
-            active.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+            edges.where(F.col("region").isin(list(workload)))
+            .withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
             .groupBy("region", "lane")
-            .cogroup(handovers.withColumn("lane", F.pmod(F.hash("search"), lanes)).groupBy("next_region", "lane"))
-            .applyInArrow(_explore_region, _LABEL)
+            .cogroup(handovers.withColumn("lane", F.pmod(F.hash("search"), lanes)).groupBy("region", "lane"))
+            .applyInArrow(explore, _LABEL)
         )
-        offers = labels.withColumn("improved", F.lit(False)).unionByName(found.withColumn("improved", F.lit(True)))
-        labels = materialize(first_per_key(offers, ["search", "node"], F.struct("cost", "improved", "via", "found_in")))
+        # Of equal costs the label with nothing pending wins, so only a true improvement is handed on.
+        offers = labels.withColumn("pending", F.array()).unionByName(found)
+        labels = materialize(first_per_key(offers, ["node", "search"], F.struct("cost", "pending", "via")))
+
+
+def _handovers(labels: DataFrame, max_cost: float, has_goals: bool) -> DataFrame:
+    """One row per pending label and `region`, with the `budget` beyond which its search has nothing to gain."""
+    handovers = labels.select("search", "node", "cost", "goal", F.explode("pending").alias("region"))
+    budget = F.lit(float(max_cost))
+    if not has_goals:
+        return handovers.withColumn("budget", budget)
+    arrived = labels.where("node = goal").selectExpr("search", "cost AS to_beat")
+    promising = handovers.join(arrived, "search", "left").where("to_beat IS NULL OR cost < to_beat")
+    return promising.withColumn("budget", F.least(budget, "to_beat"))
+
+
+def _explore_region(region: int, regions: _Regions, edges: pa.Table, handovers: pa.Table) -> pa.Table:
+    onward: Onward = defaultdict(list)
+    for source, *edge in zip(*(edges[name].to_pylist() for name in ("src", "dst", "cost", "edge"))):
+        onward[source].append(tuple(edge))
+    searches = defaultdict(dict)
+    for start in handovers.to_pylist():
+        searches[start["search"], start["goal"], start["budget"]][start["node"]] = start["cost"]
+
+    labels = []
+    for (search, goal, budget), costs in searches.items():
+        # A detour is named after the edge that it avoids, and reports only its goal and where it leaves the region.
+        closed = None if goal is None else search
+        for node, cost, via in _spread(onward, costs, budget, closed):
+            pending = [other for other in regions.leaving(node) if other != region]
+            if goal is None or pending or node == goal:
+                labels.append((search, node, cost, via, goal, pending))
+            if node == goal:
+                break
+    return pa.Table.from_struct_array(pa.array(labels, _LABEL_TYPE))
+
+
+def _spread(onward: Onward, costs: dict[int, float], budget: float, closed: str | None) -> Iterator[tuple]:
+    """Dijkstra's algorithm from the nodes in `costs`: each node improved, its cost and its last edge, nearest first."""
+    queue = sorted((cost, node, None) for node, cost in costs.items())
+    while queue:
+        cost, node, via = heapq.heappop(queue)
+        if cost > costs[node]:
+            continue
+        if via is not None:
+            yield node, cost, via
+        for target, step, edge in onward.get(node, ()):
+            total = cost + step
+            if total <= budget and total < costs.get(target, math.inf) and edge != closed:
+                costs[target] = total
+                heapq.heappush(queue, (total, target, edge))

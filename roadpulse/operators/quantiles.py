@@ -1,6 +1,6 @@
 """Exact medians and percentiles per group, for groups of any size.
 
-Spark's exact percentile holds a group's distinct values in one task, so it only gets groups that were counted and
+Spark's exact percentile holds a group's distinct values in one task, so it only gets groups that were measured and
 found small. The values of a larger group are counted, ranked slice by slice across tasks, and picked by rank.
 """
 
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.sequences import with_running
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
+from roadpulse.operators.skew import busy_groups
 from roadpulse.scratch import materialize
 from roadpulse.settings import GROUP_VALUES
 
@@ -53,8 +54,7 @@ def _by_group_size(
 ) -> DataFrame:
     totals = [F.count("*").alias("n_rows"), *others]
     limit = GROUP_VALUES.of(rows)
-    largest = rows.groupBy(F.xxhash64(*keys)).count().agg(F.max("count")).first()[0]
-    if (largest or 0) <= limit:
+    if busy_groups(rows, F.xxhash64(*keys), limit) is None:
         return rows.groupBy(*keys).agg(*totals, *_named(in_memory))
 
     large = materialize(rows.groupBy(*keys).agg(*totals).where(F.col("n_rows") > limit))

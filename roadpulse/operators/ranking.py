@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from roadpulse.scratch import materialize
 
@@ -13,9 +14,12 @@ _TOP_SALTS = 256
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable) -> DataFrame:
-    # Picking column by column keeps numeric rows in Spark's hash aggregate; a struct would force a sort.
-    picked = [pick(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked).select(rows.columns)
+    values = [name for name in rows.columns if name not in keys]
+    groups = rows.groupBy(*keys)
+    # Numbers picked one by one stay in Spark's hash aggregate. Anything else needs a sort, where one pick is cheaper.
+    if all(isinstance(field.dataType, NumericType) for field in rows.select(order, *values).schema):
+        return groups.agg(*(pick(name, order).alias(name) for name in values)).select(rows.columns)
+    return groups.agg(pick(F.struct(*values), order).alias("_row")).select(*keys, "_row.*").select(rows.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:

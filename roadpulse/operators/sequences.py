@@ -20,6 +20,7 @@ _CARRIED = "_carried"
 
 
 def _with_carried(rows: DataFrame, carried: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add the window `columns` to `rows`, with the rows `carried` into each slice taking part but not returned."""
     both = rows.unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
     return both.withColumns(dict(columns)).where(F.col(_CARRIED).isNull()).drop(_CARRIED, SLICE)
 
@@ -47,18 +48,29 @@ def with_next(rows: DataFrame, key: str, time: str, **columns: str) -> DataFrame
 
 def with_nearest_values(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add `before` and `after`: the nearest other row on each side whose `value` is not null, as (`at`, `value`)."""
-    known = F.when(F.col(value).isNotNull(), F.struct(F.col(time).alias("at"), F.col(value).alias("value")))
-    rows = with_slices(rows, [key], time).withColumns({"before": known, "after": known})
 
-    def nearest(groups: Sequence[str], order: str) -> dict[str, Column]:
-        window = Window.partitionBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
+    def known(at: Column, held: Column) -> Column:
+        return F.when(held.isNotNull(), F.struct(at.alias("at"), held.alias("value")))
+
+    def nearest(before: str, after: str, window: str) -> dict[str, Column]:
         return {
-            "before": F.max("before").over(window.orderBy(F.asc_nulls_first(order))),
-            "after": F.min("after").over(window.orderBy(F.desc_nulls_first(order))),
+            "before": F.expr(f"lag({before}) IGNORE NULLS OVER ({window})"),
+            "after": F.expr(f"lead({after}) IGNORE NULLS OVER ({window})"),
         }
 
-    edges = rows.groupBy(key, SLICE).agg(F.max("before").alias("before"), F.min("after").alias("after"))
-    return _with_carried(rows, edges.withColumns(nearest([key], SLICE)), nearest([key, SLICE], time))
+    rows = with_slices(rows, [key], time)
+    known_at = F.when(F.col(value).isNotNull(), F.col(time))
+    edges = rows.groupBy(key, SLICE).agg(
+        known(F.min(known_at), F.min_by(value, known_at)).alias("_first"),
+        known(F.max(known_at), F.max_by(value, known_at)).alias("_last"),
+    )
+    carried = (
+        edges.withColumns(nearest("_last", "_first", f"PARTITION BY `{key}` ORDER BY {SLICE}"))
+        .select(key, SLICE, F.explode(F.array("before", "after")).alias("_known"))
+        .withColumn(time, F.col("_known.at"))
+    )
+    in_slice = nearest("_known", "_known", f"PARTITION BY `{key}`, {SLICE} ORDER BY `{time}`")
+    return _with_carried(rows.withColumn("_known", known(F.col(time), F.col(value))), carried, in_slice).drop("_known")
 
 
 def with_running(

@@ -1,13 +1,17 @@
-"""Find the keys that are too large for one task, and split them."""
+"""Find the keys that are too large for one task, and split them.
+
+Group sizes are estimated from a sample, as Spark's own range partitioning does. The estimate only decides where
+rows are sent: every row is processed, and the result is the same whatever the estimate says.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from roadpulse.functions.clock import DAY, period_index
-from roadpulse.settings import BROADCAST_BYTES, SLICE_ROWS
+from roadpulse.functions.numbers import clamp
+from roadpulse.settings import SLICE_ROWS
 
 SLICE = "_slice"
 SALT = "_salt"
@@ -17,11 +21,34 @@ SALT = "_salt"
 MAX_BUSY_GROUPS = 100_000
 MAX_SALTS = 16_384
 
+# A group right at the size limit has this many rows in the sample, which puts its estimate within some 7 %.
+_SAMPLED_AT_LIMIT = 200
+
+# A slice number holds its period in the high bits and its part of that period in the low bits.
+_MAX_PERIOD = 2**42
+_MAX_PARTS = 2**20
+
+
+def busy_groups(rows: DataFrame, group: Column, limit: int, *measures: Column) -> DataFrame | None:
+    """Each `_group` of more than about `limit` rows, with its estimated `_rows`; None if there is no such group.
+
+    The small result is fixed here and now, so that every plan and every retried task sees the same one.
+    """
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    estimate = (F.count("*") / fraction).alias("_rows")
+    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("_group")).agg(estimate, *measures)
+    busiest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(MAX_BUSY_GROUPS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(busiest)) if busiest.num_rows else None
+
 
-def _busy_groups(rows: DataFrame, group: Column, *measures: Column) -> DataFrame:
-    sizes = rows.groupBy(group.alias("_group")).agg(F.count("*").alias("_rows"), *measures)
-    busy = sizes.where(F.col("_rows") > SLICE_ROWS.of(rows))
-    return F.broadcast(busy.orderBy(F.desc("_rows"), "_group").limit(MAX_BUSY_GROUPS))
+def split_busy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit in one window partition, and those of the other keys if there are any."""
+    group = F.xxhash64(*keys)
+    busy = busy_groups(rows, group, SLICE_ROWS.of(rows))
+    if busy is None:
+        return rows, None
+    is_busy = group == F.col("_group")
+    return rows.join(busy, is_busy, "left_anti"), rows.join(busy, is_busy, "left_semi")
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], position: str, period: int = DAY) -> DataFrame:
@@ -30,13 +57,19 @@ def with_slices(rows: DataFrame, keys: Sequence[str], position: str, period: int
     A slice is one `period`. A period in which a key is busy is cut further, into as many equal parts as its row
     count calls for but at most the square root of it, so that neither a slice nor the list of slices is large.
     """
-    index = period_index(position, period)
-    group = F.xxhash64(*keys, index)
-    busy = _busy_groups(rows, group, F.min(position).alias("_from"), F.max(position).alias("_to"))
-    parts = f"ceil(least(_rows / {SLICE_ROWS.of(rows)}, sqrt(_rows)))"
-    progress = f"try_divide(double(`{position}`) - _from, double(_to) - _from)"
-    within_period = F.expr(f"coalesce(floor({progress} * {parts}) / ({parts} + 1), 0)")
-    return rows.join(busy, group == F.col("_group"), "left").select(*rows.columns, (index + within_period).alias(SLICE))
+    limit = SLICE_ROWS.of(rows)
+    period_no = clamp(period_index(position, period), -_MAX_PERIOD, _MAX_PERIOD)
+    group = F.xxhash64(*keys, period_no)
+    place = F.col(position).cast("double")
+    busy = busy_groups(rows, group, limit, F.min(place).alias("_from"), F.max(place).alias("_to"))
+    if busy is None:
+        return rows.withColumn(SLICE, period_no)
+
+    parts = F.expr(f"ceil(least(_rows / {limit}, sqrt(_rows), {_MAX_PARTS}))")
+    progress = F.try_divide(place - F.col("_from"), F.col("_to") - F.col("_from"))
+    part = F.when(progress > 0, F.least(F.floor(progress * parts), parts - 1)).otherwise(0)
+    sliced = rows.join(busy, group == F.col("_group"), "left")
+    return sliced.select(*rows.columns, (period_no * _MAX_PARTS + part).alias(SLICE))
 
 
 def with_salts(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -44,49 +77,18 @@ def with_salts(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tu
 
     The salt is a hash of the whole fact, so a task that runs again sends every row where it went before.
     """
+    limit = SLICE_ROWS.of(facts)
     group = F.xxhash64(*keys)
-    busy = _busy_groups(facts, group)
-    salts = F.expr(f"least(ceil(coalesce(_rows, 1) / {SLICE_ROWS.of(facts)}), {MAX_SALTS})")
+    busy = busy_groups(facts, group, limit)
+    if busy is None:
+        return facts.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(busy, group == F.col("_group"), "left").select(*rows.columns, salt.alias(SALT))
 
+    salts = F.expr(f"least(ceil(coalesce(_rows, 1) / {limit}), {MAX_SALTS})")
     same_types = partners.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     return (
         salted(facts, F.pmod(F.xxhash64(*facts.columns), salts)),
         salted(same_types, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
-
-
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    size = F.lit(16)
-    if isinstance(kind, (StringType, BinaryType)):
-        size += F.coalesce(F.octet_length(value), F.lit(0))
-    elif isinstance(kind, StructType):
-        size += sum(_bytes_of(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, ArrayType):
-        items = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes_of(item, kind.elementType))
-        size += F.coalesce(items, F.lit(0))
-    return size
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows as they would lie in memory. Compressed file sizes say little about that."""
-    size = rows.agg(F.sum(sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES.of(rows)
-
-
-def join_salted(facts: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which no task receives all the facts of a busy key."""
-    facts, partners = with_salts(facts, partners, keys)
-    return facts.join(partners, [*keys, SALT], how).drop(SALT)
-
-
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join skewed facts to a table with few rows per key: by broadcast if it measures small, else salted.
-
-    `lookup` is read twice, so materialize it first if it is costly.
-    """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return join_salted(facts, lookup, keys, how)

@@ -1,6 +1,6 @@
 """What the multi-step jobs return, stated in DuckDB SQL. The tests compare the two."""
 
-from roadpulse.ingest.sql import JUDGED_CTE, LISTED_CTE, MESSAGES_CTE, POLLS_CTE
+from roadpulse.ingest.sql import SCREENED_CTE, LISTED_CTE, MESSAGES_CTE, POLLS_CTE
 
 COLLECT_AND_PUBLISH = f"""
 WITH {LISTED_CTE}, {POLLS_CTE}
@@ -22,10 +22,10 @@ SELECT link_id, count(*) AS count, count(*) FILTER (stage > 0) AS n_new,
 FROM kept GROUP BY link_id"""
 
 STREAM_INGEST_RESTART = f"""
-WITH {JUDGED_CTE}
+WITH {SCREENED_CTE}
 SELECT *, false AS is_new FROM traffic_data
 UNION ALL
-SELECT link_id, avg_speed, travel_time, "timestamp", true FROM judged WHERE reason IS NULL"""
+SELECT link_id, avg_speed, travel_time, "timestamp", true FROM screened WHERE reason IS NULL"""
 
 CAMERA_STORE_INIT = """
 SELECT id, name, stream_url, false AS inserted, created_at IS NOT NULL AS has_created_at FROM cctv_streams

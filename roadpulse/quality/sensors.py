@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.numbers import KMH_PER_METRE_PER_SECOND, is_finite, is_positive
 from roadpulse.operators.quantiles import exact_median
 from roadpulse.operators.runs import find_runs
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
 from roadpulse.schemas import READING_COLUMNS
 from roadpulse.scratch import materialize
 

@@ -3,8 +3,10 @@
 READING = "link_id string, avg_speed double, travel_time int, timestamp double"
 # The collector passes on travel times beyond 32 bits; it is the store that turns them into null.
 SENT_READING = "link_id string, avg_speed double, travel_time bigint, timestamp double"
+SPEED = "link_id string, timestamp double, avg_speed double"
 READING_COLUMNS = ["link_id", "avg_speed", "travel_time", "timestamp"]
-READING_KEY = ["link_id", "timestamp"]
+# The time leads because it is nearly unique and close to the order of arrival, which makes sorting by the key cheap.
+READING_KEY = ["timestamp", "link_id"]
 
 CAMERA = "id string, name string, stream_url string, created_at timestamp"
 CAMERA_COLUMNS = ["id", "name", "stream_url"]

@@ -105,9 +105,9 @@ def unservable_fields(readings: DataFrame) -> DataFrame:
     """One row per field that a response cannot carry: a null, or a number that standard JSON lacks."""
     speed_problem = F.when(F.col("avg_speed").isNull(), "missing").when(~is_finite("avg_speed"), "not_finite")
     time_problem = F.when(F.col("travel_time").isNull(), "missing")
-    problems = readings.select(*READING_KEY, speed_problem.alias("avg_speed"), time_problem.alias("travel_time"))
+    problems = readings.withColumns({"avg_speed": speed_problem, "travel_time": time_problem})
     fields = ["avg_speed", "travel_time"]
-    return problems.dropna("all", subset=fields).unpivot(READING_KEY, fields, "field", "problem").dropna()
+    return problems.dropna("all", subset=fields).unpivot(["link_id", "timestamp"], fields, "field", "problem").dropna()
 
 
 def history_documents(readings: DataFrame, limit: int = rules.DEFAULT_HISTORY_LIMIT) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import HOUR, MINUTE
 from roadpulse.operators.sequences import with_running
-from roadpulse.operators.skew import join_lookup, join_salted
+from roadpulse.operators.joins import join_lookup, join_salted
 from roadpulse.schemas import CAMERA_COLUMNS, READING_COLUMNS
 from roadpulse.scratch import materialize
 from roadpulse.serving import rules
@@ -57,7 +57,7 @@ def _pages_as_of(requests: DataFrame, readings: DataFrame, keys: Sequence[str],
     ranked = materialize(with_running(events, keys, "_age", counted, ties=[is_reading, "link_id"], **slicing))
 
     blocks = f"sequence((_before + 1) DIV {_BLOCK_ROWS}, (_before + limit_rows) DIV {_BLOCK_ROWS})"
-    wanted = (
+    wanted = materialize(
         ranked.where(F.col("limit_rows") > 0)
         .select(*keys, *details, F.expr("_rank + skip_rows AS _before"))
         .withColumn("_block", F.explode(F.expr(blocks)))

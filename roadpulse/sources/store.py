@@ -16,6 +16,8 @@ class ReadingTable(DailyTable):
     tells a message that is delivered again from a different message with the same key.
     """
 
+    FILE_ORDER = ("link_id", "timestamp")
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{READING}, {ARRIVAL}", READING_KEY, time="timestamp")
 

@@ -1,6 +1,6 @@
 """Keyed Parquet tables for jobs that may stop at any point and run again.
 
-Both kinds only ever add files, and expect one writer at a time on a file system with atomic renames.
+All kinds only ever add files, and expect one writer at a time on a file system with atomic renames.
 """
 
 from collections.abc import Iterable, Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from roadpulse.functions.clock import epoch_seconds, utc_day
+from roadpulse.functions.clock import HOUR, epoch_seconds, period_index, utc_day
 from roadpulse.operators.ranking import last_per_key
 from roadpulse.scratch import materialize
 from roadpulse.sources.datasets import stream_files
@@ -39,6 +39,9 @@ class DailyTable(_Table):
     each value of that column gets a table of its own below `path`.
     """
 
+    # The columns by which each file is sorted, for a table that is also searched by other columns than its time.
+    FILE_ORDER: Sequence[str] = ()
+
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str, split_by: str | None = None
     ):
@@ -99,12 +102,13 @@ class DailyTable(_Table):
         self.append(rows if self.is_empty() else self.absent(materialize(self._conform(rows))))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows unchecked, in evenly sized files that are sorted by key so that lookups skip row groups."""
+        """Add rows unchecked, in evenly sized files that each hold few hours, so that reads by time skip most."""
         folders = {"table": F.col(self.split_by)} if self.split_by else {}
         folders["day"] = utc_day(self._seconds())
-        files = self._conform(rows).withColumns(folders).hint("rebalance", *folders)
-        writer = files.sortWithinPartitions(*folders, *self.key).write.format("parquet").partitionBy(*folders)
-        add_to_folder(self.spark, writer, self.path)
+        placed = self._conform(rows).withColumns({**folders, "_hour": period_index(self._seconds(), HOUR)})
+        files = placed.hint("rebalance", *folders, "_hour").drop("_hour")
+        files = files.sortWithinPartitions(*folders, *self.FILE_ORDER)
+        add_to_folder(self.spark, files.write.format("parquet").partitionBy(*folders), self.path)
 
     def _seconds(self) -> Column:
         is_instant = isinstance(self._fields[self.time].dataType, TimestampType)
@@ -122,6 +126,27 @@ class DailyTable(_Table):
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(pattern)
 
 
+class GrowingTotals:
+    """Totals over periods of time that gain records as they arrive, with a history too long to rewrite.
+
+    An update appends the new state of the totals it touched. Readers take each key's state with the greatest
+    `count`, so repeating an update changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str, count: str):
+        self._states = DailyTable(spark, path, schema, [*key, count], time)
+        self._key = key
+        self._count = count
+
+    def update(self, totals: DataFrame) -> None:
+        self._states.append(totals)
+
+    def read(self, since: float | None = None) -> DataFrame:
+        """The current totals of all periods, or of those that begin at `since` or later."""
+        states = self._states.read() if since is None else self._states.since(since)
+        return last_per_key(states, self._key, self._count)
+
+
 class VersionedTable(_Table):
     """A table whose rows change. Each write adds one numbered folder, which readers see whole or not at all.
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import HOUR, epoch_seconds, period_index, period_start
+from roadpulse.functions.numbers import is_positive
 from roadpulse.ingest.messages import decode_messages, first_readings
 from roadpulse.ingest.polls import REJECT_REASONS, poll_outcomes, verdict_table
+from roadpulse.schemas import READING_KEY, SPEED
 from roadpulse.scratch import materialize
 from roadpulse.serving.readings import statistics
 from roadpulse.sources.store import ReadingTable
-from roadpulse.sources.tables import VersionedTable
+from roadpulse.sources.tables import DailyTable, GrowingTotals, VersionedTable
 from roadpulse.streaming.jobs import Stage, StreamJob
 
 STEP_S = 600
@@ -30,7 +31,7 @@ class LinkStatistics(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._counted = ReadingTable(spark, f"{self.path}/readings")
+        self._counted = DailyTable(spark, f"{self.path}/readings", SPEED, READING_KEY, "timestamp")
         self.table = VersionedTable(spark, f"{self.path}/statistics", _LINK_STATS, ["link_id"])
 
     def apply(self, batch: DataFrame) -> None:
@@ -62,45 +63,55 @@ class PollHealth(StreamJob):
         return [Stage("health", health, self.table.upsert, "update")]
 
 
-def sliding_speeds(speeds: DataFrame) -> DataFrame:
-    """Speed per link and sliding window. Readings are summed per step first, and only the sums are copied."""
-    steps = speeds.groupBy("link_id", period_index("timestamp", STEP_S).alias("step_no")).agg(
-        F.count("*").alias("n"), F.sum("avg_speed").alias("total"), F.min("avg_speed").alias("least")
+def _changed_windows(readings: DataFrame) -> DataFrame:
+    """Speed per link and sliding window, for the windows with a reading that `is_new`.
+
+    Readings are summed per step first, and only the sums are copied to the windows that hold them.
+    """
+    on_time = readings.where(is_positive("avg_speed") & ~F.col("is_late"))
+    steps = on_time.groupBy("link_id", period_index("timestamp", STEP_S).alias("step_no")).agg(
+        F.count("*").alias("n"),
+        F.sum("avg_speed").alias("total"),
+        F.min("avg_speed").alias("least"),
+        F.bool_or("is_new").alias("is_new"),
     )
     # A time too absurd for any 64-bit window start lies in no window.
-    starts = f"try_multiply(try_subtract(step_no, back), {STEP_S})"
+    window_start = F.try_multiply(F.try_subtract("step_no", "back"), F.lit(STEP_S))
     return (
         steps.withColumn("back", F.explode(F.lit(list(range(WINDOW_S // STEP_S)))))
-        .groupBy("link_id", F.expr(starts).alias("window_start"))
+        .groupBy("link_id", window_start.alias("window_start"))
         .agg(
             F.sum("n").alias("n_readings"),
-            F.expr("sum(total) / sum(n) AS mean_speed"),
+            (F.sum("total") / F.sum("n")).alias("mean_speed"),
             F.min("least").alias("min_speed"),
+            F.bool_or("is_new").alias("is_new"),
         )
-        .dropna(subset=["window_start"])
+        .where("is_new AND window_start IS NOT NULL")
     )
 
 
 class SlidingSpeed(StreamJob):
     """Each link's speed over the last hour, every ten minutes. The windows that a batch touches are recomputed.
 
-    Lateness is judged per message, by the broker's clock against its own. A watermark would let one message
+    Lateness is decided per message, by the broker's clock against its own. A watermark would let one message
     from the future make all others late.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_delay_s: float = 600):
         super().__init__(spark, path)
-        self._seen = ReadingTable(spark, f"{self.path}/readings")
         self._is_late = epoch_seconds("arrival.appended_at") - F.col("timestamp") > max_delay_s
+        self._seen = DailyTable(spark, f"{self.path}/readings", f"{SPEED}, is_late boolean", READING_KEY, "timestamp")
         self.late = ReadingTable(spark, f"{self.path}/late")
-        self.table = VersionedTable(spark, f"{self.path}/windows", _WINDOW_SPEED, _LINK_WINDOW)
+        self.table = GrowingTotals(
+            spark, f"{self.path}/windows", _WINDOW_SPEED, _LINK_WINDOW, time="window_start", count="n_readings"
+        )
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = materialize(first_readings(decode_messages(batch)))
+        arrived = materialize(first_readings(decode_messages(batch)).withColumn("is_late", self._is_late))
         fresh = self._seen.absent(arrived)
-        nearby = self._seen.around(arrived, WINDOW_S).unionByName(fresh)
-        windows, touched = (sliding_speeds(usable_speeds(rows.where(~self._is_late))) for rows in (nearby, fresh))
-        self.table.upsert(windows.join(touched, _LINK_WINDOW, "left_semi"))
-        self.late.insert_absent(fresh.where(self._is_late))
+        earlier = self._seen.around(arrived, WINDOW_S).withColumn("is_new", F.lit(False))
+        nearby = earlier.union(fresh.select(*self._seen.columns, F.lit(True)))
+        self.table.update(_changed_windows(nearby))
+        self.late.insert_absent(fresh.where("is_late"))
         # Marking the readings as seen comes last, so that a batch stopped earlier is worked through again.
         self._seen.append(fresh)

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import HOUR, period_index
+from roadpulse.functions.clock import HOUR, hour_start
 from roadpulse.functions.wire import encode_reading
 from roadpulse.ingest import polls
-from roadpulse.operators.skew import join_lookup
+from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 from roadpulse.sources.brokers import READINGS_TOPIC, Broker
 from roadpulse.sources.link_list import listed_ids, read_lines
-from roadpulse.sources.tables import VersionedTable
+from roadpulse.sources.tables import GrowingTotals
 from roadpulse.streaming.jobs import StreamJob
 
 # A cycle's counts are kept per hour, so that a batch recounts only the hours it touches.
-_CYCLE_HOUR = ["cycle_id", "hour_no"]
+_CYCLE_HOUR = ["cycle_id", "hour_start"]
 _CYCLE_COUNTS = (
-    "cycle_id bigint, hour_no bigint, total_links bigint, success_count bigint, first_fetch double, last_fetch double"
+    "cycle_id bigint, hour_start bigint, total_links bigint, success_count bigint, "
+    "first_fetch double, last_fetch double"
 )
 
 
@@ -28,7 +29,9 @@ class Collector(StreamJob):
         self._listed = listed_ids(read_lines(spark, link_list_path)).distinct()
         self._broker = broker
         self._handled = polls.verdict_table(spark, f"{self.path}/polls")
-        self._cycle_hours = VersionedTable(spark, f"{self.path}/cycles", _CYCLE_COUNTS, _CYCLE_HOUR)
+        self._cycle_hours = GrowingTotals(
+            spark, f"{self.path}/cycles", _CYCLE_COUNTS, _CYCLE_HOUR, time="hour_start", count="total_links"
+        )
         self.rejects = polls.reject_table(spark, f"{self.path}/rejects")
 
     def apply(self, batch: DataFrame) -> None:
@@ -42,9 +45,9 @@ class Collector(StreamJob):
         self.rejects.insert_absent(polls.rejected_polls(fresh))
         self._handled.append(fresh)
 
-        cycle_hour = ["cycle_id", period_index("fetched_at", HOUR).alias("hour_no")]
+        cycle_hour = ["cycle_id", hour_start("fetched_at").alias("hour_start")]
         counts = polls.cycle_counts(self._handled.around(outcomes, HOUR), by=cycle_hour)
-        self._cycle_hours.upsert(counts.join(outcomes.select(*cycle_hour).distinct(), _CYCLE_HOUR, "left_semi"))
+        self._cycle_hours.update(counts.join(outcomes.select(*cycle_hour).distinct(), _CYCLE_HOUR, "left_semi"))
 
     def cycles(self) -> DataFrame:
         """The polls attempted and the readings sent in each cycle so far."""

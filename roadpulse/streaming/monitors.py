@@ -9,8 +9,8 @@ from roadpulse.functions.clock import period_index
 from roadpulse.fusion.incidents import readings_near_starts
 from roadpulse.operators.ranking import last_per_key
 from roadpulse.operators.sequences import with_previous, with_running
-from roadpulse.operators.skew import join_lookup
-from roadpulse.schemas import READING, READING_COLUMNS, READING_KEY
+from roadpulse.operators.joins import join_lookup
+from roadpulse.schemas import READING, READING_COLUMNS, READING_KEY, SPEED
 from roadpulse.scratch import materialize
 from roadpulse.sources.tables import DailyTable, VersionedTable
 from roadpulse.streaming.jobs import StreamJob
@@ -19,8 +19,7 @@ CLEAR_FROM_KMH = 30
 SILENT_AFTER_S = 1800
 NEAR_START_S = 1800
 
-_SPEED = "link_id string, timestamp double, avg_speed double"
-_ALERT = f"{_SPEED}, alert string, alert_no bigint"
+_ALERT = f"{SPEED}, alert string, alert_no bigint"
 _SPAN = "link_id string, first_at double, last_at double"
 _SILENCE = "link_id string, silent_from double, resumed_at double, silent_s double"
 _START = "incident_id bigint, link_id string, started_at bigint"
@@ -43,7 +42,7 @@ class CongestionAlerts(StreamJob):
         super().__init__(spark, path)
         self._is_slow = F.col("avg_speed") < jam_below
         self._is_fast = F.col("avg_speed") >= clear_from
-        self._decisive = DailyTable(spark, f"{self.path}/readings", _SPEED, READING_KEY, "timestamp")
+        self._decisive = DailyTable(spark, f"{self.path}/readings", SPEED, READING_KEY, "timestamp")
         self.table = VersionedTable(spark, f"{self.path}/alerts", _ALERT, READING_KEY)
 
     def apply(self, batch: DataFrame) -> None:
@@ -67,7 +66,11 @@ class CongestionAlerts(StreamJob):
         changes = materialize(states.where("jammed != coalesce(was, jammed_before)"))
         counted = with_running(changes, ["link_id"], "timestamp", {"raised": (F.sum, F.col("jammed").cast("int"))})
         return counted.selectExpr(
-            *READING_KEY, "avg_speed", "if(jammed, 'raised', 'cleared') AS alert", "raised_before + raised AS alert_no"
+            "link_id",
+            "timestamp",
+            "avg_speed",
+            "if(jammed, 'raised', 'cleared') AS alert",
+            "raised_before + raised AS alert_no",
         )
 
 

@@ -32,12 +32,12 @@ class Processor(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         decoded = materialize(messages.decode_messages(batch))
-        judged = messages.judge_messages(decoded, self.table.matching(messages.storable(decoded)))
-        refused = judged.where(messages.is_refused())
+        screened = messages.screen_messages(decoded, self.table.matching(messages.storable(decoded)))
+        refused = screened.where(messages.is_refused())
         if self._strict and (bad := refused.first()):
             raise messages.BatchRefused(f"{bad.reason} in partition {bad.msg_partition} at offset {bad.msg_offset}")
         self.quarantine.insert_absent(refused)
-        self.table.append(judged.where(F.col("reason").isNull()))
+        self.table.append(screened.where(F.col("reason").isNull()))
 
 
 class FeedRouter(StreamJob):

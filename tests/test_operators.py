@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import sequences
 from roadpulse.operators.intervals import interval_totals
+from roadpulse.operators.joins import join_lookup
 from roadpulse.operators.quantiles import exact_median, exact_percentiles
 from roadpulse.operators.ranking import number_rows, top_per_key
 from roadpulse.operators.runs import find_runs
-from roadpulse.operators.skew import SALT, SLICE, join_lookup, with_salts, with_slices
+from roadpulse.operators.skew import SALT, SLICE, split_busy, with_salts, with_slices
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 SCHEMA = "key string, time double, value double"
@@ -149,7 +150,8 @@ def test_lookup_join_equals_a_plain_join(session, rows, how):
 
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, cramped):
     for session, is_salted in ((spark, False), (cramped, True)):
-        assert (SALT in physical_plan(join_lookup(session.range(9), session.range(3), ["id"]))) is is_salted
+        plan = physical_plan(join_lookup(session.range(90).selectExpr("id % 2 AS id"), session.range(3), ["id"]))
+        assert (SALT in plan, "SortMergeJoin" in plan) == (is_salted, is_salted)
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_evenly(spark):
@@ -163,3 +165,7 @@ def test_a_key_with_a_third_of_the_rows_is_split_evenly(spark):
 
     salted, _ = with_salts(rows, rows.select("key").distinct(), ["key"])
     assert salted.groupBy("key", SALT).count().agg(F.max("count")).first()[0] <= 21_000
+
+    ordinary, busy = split_busy(rows, ["key"])
+    assert (ordinary.count(), rows_of(busy.groupBy("key").count())) == (600_000, [(-1, 300_000)])
+    assert split_busy(ordinary, ["key"])[1] is None
