@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import hour_of_day, hour_start, is_weekend
 from roadpulse.functions.numbers import is_positive
-from roadpulse.operators.quantiles import exact_median, exact_percentiles
+from roadpulse.operators.quantiles import exact_median, exact_percentiles, with_median_and_spread
 from roadpulse.operators.ranking import top_per_key
-from roadpulse.operators.joins import join_lookup
-from roadpulse.scratch import materialize
 
 LINK_HOUR = ["link_id", "hour_start"]
 WEEK_SLOT = ["link_id", "day_type", "hour_of_day"]
@@ -45,19 +43,16 @@ def weekly_profile(readings: DataFrame) -> DataFrame:
 
 def anomalies(readings: DataFrame, spreads: float = 6, min_readings: int = 10) -> DataFrame:
     """The readings more than `spreads` median absolute deviations from their link's median at that time of week."""
-    speeds = with_week_slot(usable_speeds(readings))
-    typical = exact_median(speeds, WEEK_SLOT, "avg_speed", "typical_speed").where(F.col("n_rows") >= min_readings)
-    deviation = F.abs(F.col("avg_speed") - F.col("typical_speed"))
-    deviations = join_lookup(speeds, materialize(typical.drop("n_rows")), WEEK_SLOT).withColumn("deviation", deviation)
-    norms = exact_median(deviations, [*WEEK_SLOT, "typical_speed"], "deviation", "spread").where("spread > 0")
-    screened = join_lookup(speeds, materialize(norms.drop("n_rows")), WEEK_SLOT)
-    return screened.where(deviation > spreads * F.col("spread")).selectExpr(
+    speeds = with_median_and_spread(with_week_slot(usable_speeds(readings)), WEEK_SLOT, "avg_speed")
+    has_norm = (F.col("n_rows") >= min_readings) & (F.col("spread") > 0)
+    is_far = F.abs(F.col("avg_speed") - F.col("median")) > spreads * F.col("spread")
+    return speeds.where(has_norm & is_far).selectExpr(
         "link_id",
         "timestamp",
         "avg_speed",
-        "typical_speed",
+        "median AS typical_speed",
         "spread",
-        "if(avg_speed < typical_speed, 'slow', 'fast') AS direction",
+        "if(avg_speed < median, 'slow', 'fast') AS direction",
     )
 
 

@@ -44,6 +44,15 @@ FOLDER_JOBS = {
     "silences": (monitors.SilentLinks, READING),
 }
 
+_LOCATIONS = {
+    "store": "the store's folder",
+    "link_list": "text file with one link id per line",
+    "responses": "folder of landed responses",
+    "broker": "kafka://host:port[,host:port], or a folder that stands in for a broker",
+    "work": "folder for rejects, counts and progress",
+    "generations": "folder below which each generation gets its own",
+}
+
 
 def parse_settings(function: Callable, settings: Sequence[str]) -> dict[str, object]:
     """Turn `name=value` texts into arguments for `function`. Text parameters stay text; others are read as JSON."""
@@ -81,17 +90,19 @@ def poll(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate landed responses and publish their readings."""
-    system.collect(spark, args.link_list, args.responses, open_broker(spark, args.broker), args.work, args.until)
+    broker = open_broker(spark, args.broker)
+    system.collect(spark, args.link_list, args.responses, broker, args.work, args.until, args.batch_size)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the readings topic into the store, or into a database."""
-    table = Store(spark, args.store).traffic
+    store = Store(spark, args.store)
+    table = store.traffic
     if args.jdbc_url:
         password = os.environ.get(DATABASE_PASSWORD_VARIABLE)
         table = DatabaseTable(spark, args.jdbc_url, args.jdbc_table, args.jdbc_user, password)
-    stream = open_broker(spark, args.broker, args.batch_size).stream(READINGS_TOPIC)
-    processor.Processor(spark, args.store, table, args.strict).run(stream, args.until, args.progress)
+    broker = open_broker(spark, args.broker, args.batch_size)
+    system.ingest(spark, broker, table, f"{store.path}/processor", args.until, args.progress, args.strict)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,41 +138,82 @@ def republish(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.republish(Store(spark, args.store).traffic.readings(), open_broker(spark, args.broker))
 
 
+def retain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the store's next generation, with old readings summarised by hour, and print its folder."""
+    print(maintenance.next_generation(Store(spark, args.store), args.generations, args.keep_hours).path)
+
+
+def _add_command(commands, function: Callable, *locations: str) -> argparse.ArgumentParser:
+    parser = commands.add_parser(function.__name__, help=function.__doc__, description=function.__doc__)
+    parser.set_defaults(command=function)
+    for name in locations:
+        parser.add_argument(name, help=_LOCATIONS[name])
+    return parser
+
+
+def _add_result_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--save", metavar="FOLDER", help="write the whole result there as Parquet")
+    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --save")
+
+
+def _add_settings_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set a parameter")
+
+
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--until", type=Until, default=Until.DRAINED, help="drained (default), stopped or first-batch")
+    parser.add_argument("--batch-size", type=int, help="messages from Kafka, or files from a folder, per batch")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadpulse", description="Road-traffic telemetry on Spark.")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("jobs", help="List the jobs that `run` knows.").set_defaults(command=None)
 
-    answering, tunable, streaming = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    answering.add_argument("--save", metavar="FOLDER", help="write the whole result there as Parquet")
-    answering.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --save")
-    tunable.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set a parameter")
-    streaming.add_argument("--until", type=Until, default=Until.DRAINED, help="drained (default), stopped, first-batch")
-
-    def add(command: Callable, *parents: argparse.ArgumentParser, **positionals: Sequence[str] | None):
-        subparser = commands.add_parser(command.__name__, help=command.__doc__, parents=parents)
-        subparser.set_defaults(command=command)
-        for name, choices in positionals.items():
-            subparser.add_argument(name, choices=choices)
-        return subparser
-
-    add(run, answering, tunable, job=None, data_dir=None)
-    add(init, store=None).add_argument("--cameras", metavar="PARQUET", help="camera rows to load")
-    add(poll, link_list=None, responses=None).add_argument("--cycles", type=int, help="default: for ever")
-    add(collect, streaming, link_list=None, responses=None, broker=None, work=None)
-    ingesting = add(ingest, streaming, broker=None, store=None)
-    ingesting.add_argument("--progress", metavar="FOLDER", help="default: below the store")
-    ingesting.add_argument("--strict", action="store_true", help="stop at a bad message instead of setting it aside")
-    ingesting.add_argument("--jdbc-url")
-    ingesting.add_argument("--jdbc-table", default="traffic_data")
-    ingesting.add_argument("--jdbc-user", help=f"the password is read from ${DATABASE_PASSWORD_VARIABLE}")
-    watching = add(watch, streaming, tunable, job=[*TOPIC_JOBS, *FOLDER_JOBS], source=None, output=None)
-    for paced in (ingesting, watching):
-        paced.add_argument("--batch-size", type=int, help="messages from Kafka, or files from a folder, per batch")
-    add(report, answering, store=None, link_list=None, responses=None).add_argument("--backlog", metavar="BROKER")
-    add(ask, answering, tunable, store=None, endpoint=["recent", "link", "stats", "cctv_list", "cctv_by_id"])
-    add(backfill, store=None, responses=None)
-    add(republish, store=None, broker=None)
+    command = _add_command(commands, run)
+    command.add_argument("job", help="a name that `jobs` lists")
+    command.add_argument("data_dir", help="a store, or any folder with tables at <name>.parquet")
+    _add_settings_option(command)
+    _add_result_options(command)
+
+    command = _add_command(commands, init, "store")
+    command.add_argument("--cameras", metavar="PARQUET", help="camera rows to load")
+
+    command = _add_command(commands, poll, "link_list", "responses")
+    command.add_argument("--cycles", type=int, help="default: for ever")
+
+    command = _add_command(commands, collect, "link_list", "responses", "broker", "work")
+    _add_stream_options(command)
+
+    command = _add_command(commands, ingest, "broker", "store")
+    command.add_argument("--progress", metavar="FOLDER", help="default: below the store")
+    command.add_argument("--strict", action="store_true", help="stop at a bad message instead of setting it aside")
+    command.add_argument("--jdbc-url", help="store the readings in this database instead")
+    command.add_argument("--jdbc-table", default="traffic_data")
+    command.add_argument("--jdbc-user", help=f"the password is read from ${DATABASE_PASSWORD_VARIABLE}")
+    _add_stream_options(command)
+
+    command = _add_command(commands, watch)
+    command.add_argument("job", choices=[*TOPIC_JOBS, *FOLDER_JOBS])
+    command.add_argument("source", help=f"a broker for {', '.join(TOPIC_JOBS)}; else a folder of Parquet files")
+    command.add_argument("output", help="folder for the job's tables and progress")
+    _add_settings_option(command)
+    _add_stream_options(command)
+
+    command = _add_command(commands, report, "store", "link_list", "responses")
+    command.add_argument("--backlog", metavar="BROKER", help="messages to ingest before the collector's")
+    _add_result_options(command)
+
+    command = _add_command(commands, ask, "store")
+    command.add_argument("endpoint", choices=["recent", "link", "stats", "cctv_list", "cctv_by_id"])
+    _add_settings_option(command)
+    _add_result_options(command)
+
+    _add_command(commands, backfill, "store", "responses")
+    _add_command(commands, republish, "store", "broker")
+
+    command = _add_command(commands, retain, "store", "generations")
+    command.add_argument("--keep-hours", type=int, default=maintenance.KEEP_HOURS, help="hours to keep unsummarised")
     return parser
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import HOUR, period_index
 from roadpulse.operators.intervals import interval_totals
+from roadpulse.operators.joins import join_lookup
 from roadpulse.operators.ranking import last_per_key
 from roadpulse.operators.sequences import with_running
-from roadpulse.operators.joins import join_lookup
 from roadpulse.schemas import READING_COLUMNS
 from roadpulse.scratch import materialize
 
@@ -45,17 +45,20 @@ def speed_impact(reports: DataFrame, readings: DataFrame, before_s: int = HOUR)
 
 
 def readings_near_starts(starts: DataFrame, readings: DataFrame, within_s: int) -> DataFrame:
-    """Each incident start with the readings of its link at most `within_s` before or after it.
+    """Each incident with the readings of its link at most `within_s` before or after one of its reported starts.
 
-    The join is on link and time bucket, so a start meets only the readings of the two buckets it reaches.
+    An incident's starts within one time bucket reach one unbroken span together, and a span is joined only with
+    the buckets it touches. So a reading comes at most twice per incident, however often the start was corrected.
     """
     width = max(2 * within_s, 1)
     start = F.col("started_at").cast("double")
-    buckets = F.sequence(period_index(start - within_s, width), period_index(start + within_s, width))
-    reach = starts.select("incident_id", "link_id", "started_at", F.explode(buckets).alias("bucket"))
+    spans = starts.groupBy("incident_id", "link_id", period_index(start, width)).agg(
+        (F.min(start) - within_s).alias("earliest"), (F.max(start) + within_s).alias("latest")
+    )
+    buckets = F.sequence(period_index("earliest", width), period_index("latest", width))
+    reach = spans.select("incident_id", "link_id", "earliest", "latest", F.explode(buckets).alias("bucket"))
     pairs = join_lookup(readings.withColumn("bucket", period_index("timestamp", width)), reach, ["link_id", "bucket"])
-    near = pairs.where(F.col("timestamp").between(start - within_s, start + within_s))
-    return near.select("incident_id", *READING_COLUMNS)
+    return pairs.where("timestamp BETWEEN earliest AND latest").select("incident_id", *READING_COLUMNS)
 
 
 def with_incident_label(readings: DataFrame, reports: DataFrame) -> DataFrame:

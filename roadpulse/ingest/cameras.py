@@ -29,4 +29,4 @@ def load_cameras(store: Store, load_rows: DataFrame) -> None:
     camera_reject_table(store).replace(screened.where(F.col("reason").isNotNull()))
     new_cameras = screened.where(F.col("reason").isNull())
     if not new_cameras.isEmpty():
-        store.cameras.upsert(new_cameras.withColumn("created_at", F.current_timestamp()))
+        store.cameras.append(new_cameras.withColumn("created_at", F.current_timestamp()))

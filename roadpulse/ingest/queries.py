@@ -1,4 +1,4 @@
-"""Validation jobs over the tables of a data folder. Whatever they write goes to a fresh scratch folder."""
+"""Validation jobs over the tables of a data folder. They write to `output` or to a fresh scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from roadpulse.scratch import materialize, scratch_path
 from roadpulse.sources.brokers import READINGS_TOPIC, topic_log
 from roadpulse.sources.datasets import load
 from roadpulse.sources.link_list import polling_order
-from roadpulse.sources.store import ReadingTable
+from roadpulse.sources.store import Store
 
 
 def link_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +24,9 @@ def poll_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_readings(poll_outcomes(load(spark, data_dir, "poll_responses")))
 
 
-def poll_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every poll that yields no reading, with the reason and the service's own message."""
-    rejects = reject_table(spark, scratch_path(spark, "poll-rejects"))
+    rejects = reject_table(spark, output or scratch_path(spark, "poll-rejects"))
     rejects.insert_absent(rejected_polls(poll_outcomes(load(spark, data_dir, "poll_responses"))))
     return rejects.read().select("poll_id", "link_id", "reason", "api_message")
 
@@ -42,18 +42,20 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("msg_partition", "msg_offset", *READING_COLUMNS)
 
 
-def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The messages that the store would refuse, each with its reason."""
     decoded = materialize(decode_messages(topic_log(spark, data_dir).read(READINGS_TOPIC)))
-    quarantine = quarantine_table(spark, scratch_path(spark, "quarantine"))
+    quarantine = quarantine_table(spark, output or scratch_path(spark, "quarantine"))
     quarantine.insert_absent(screen_messages(decoded, load(spark, data_dir, "traffic_data")).where(is_refused()))
     return quarantine.read().select("msg_partition", "msg_offset", "link_id", "timestamp", "reason")
 
 
-def ingest_atomic_batches(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def ingest_atomic_batches(
+    spark: SparkSession, data_dir: str, strict: bool = False, output: str | None = None
+) -> DataFrame:
     """Append the topic to a copy of the store in all-or-nothing batches, and report on each batch."""
-    folder = scratch_path(spark, "atomic")
-    table = ReadingTable(spark, f"{folder}/traffic_data")
+    folder = output or scratch_path(spark, "atomic")
+    table = Store(spark, folder).traffic
     table.insert_absent(load(spark, data_dir, "traffic_data"))
     messages = topic_log(spark, data_dir).read(READINGS_TOPIC)
     return append_whole_batches(messages, table, quarantine_table(spark, f"{folder}/refused_batches"), strict)

@@ -1,14 +1,14 @@
 """Links compared by their daily rhythm: how their speed rises and falls over the 24 hours."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import hour_of_day
-from roadpulse.operators.neighbours import nearest_neighbours
 from roadpulse.operators.joins import join_lookup
+from roadpulse.operators.neighbours import nearest_neighbours
 from roadpulse.scratch import materialize
 
 HOURS = 24
@@ -44,6 +44,12 @@ def _distance(one: str, other: str) -> Column:
     return F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
 
 
+def _shortfall(model: KMeansModel) -> tuple[int, float]:
+    """Orders fits from best to worst: those that fill more clusters first, then the tighter ones."""
+    filled = sum(size > 0 for size in model.summary.clusterSizes)
+    return -filled, round(model.summary.trainingCost, 9)
+
+
 def _with_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     n_profiles = profiles.count()
     if clusters == 1 or n_profiles == 0:
@@ -54,8 +60,7 @@ def _with_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     ordered = points.repartition(tasks, "link_id").sortWithinPartitions("link_id").select("features").persist()
     try:
         kmeans = KMeans(k=clusters, predictionCol="cluster", initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED)
-        attempts = [kmeans.setSeed(seed).fit(ordered) for seed in range(RESTARTS)]
-        best = min(attempts, key=lambda fit: (-sum(map(bool, fit.summary.clusterSizes)), round(fit.summary.trainingCost, 9)))
+        best = min((kmeans.setSeed(seed).fit(ordered) for seed in range(RESTARTS)), key=_shortfall)
     finally:
         ordered.unpersist()
     return best.transform(points).drop("features")

@@ -6,12 +6,12 @@ found small. The values of a larger group are counted, ranked slice by slice acr
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.operators.sequences import with_running
 from roadpulse.operators.joins import join_lookup
-from roadpulse.operators.skew import busy_groups
+from roadpulse.operators.sequences import with_running
+from roadpulse.operators.skew import busy_groups, split_busy
 from roadpulse.scratch import materialize
 from roadpulse.settings import GROUP_VALUES
 
@@ -36,6 +36,22 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     return _by_group_size(rows, keys, value, (), in_memory, by_rank)
 
 
+def with_median_and_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add to each row its group's `n_rows`, `median`, and `spread`, the median absolute deviation from the median."""
+    deviation = F.abs(F.col(value) - F.col("median"))
+    small, large = split_busy(rows, keys, GROUP_VALUES)
+    group = Window.partitionBy(*keys)
+    small = small.withColumns({"n_rows": F.count("*").over(group), "median": F.median(value).over(group)})
+    small = small.withColumn("spread", F.median(deviation).over(group))
+    if large is None:
+        return small
+
+    large = materialize(large)
+    large = join_lookup(large, materialize(exact_median(large, keys, value, "median")), keys)
+    spreads = exact_median(large.withColumn("_deviation", deviation), keys, "_deviation", "spread").drop("n_rows")
+    return small.unionByName(join_lookup(large, materialize(spreads), keys))
+
+
 def _least_where(value: str, condition: str) -> Column:
     return F.min(F.when(F.expr(condition), F.col(value)))
 

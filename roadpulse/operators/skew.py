@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import DAY, period_index
 from roadpulse.functions.numbers import clamp
-from roadpulse.settings import SLICE_ROWS
+from roadpulse.settings import SLICE_ROWS, Limit
 
 SLICE = "_slice"
 SALT = "_salt"
@@ -41,10 +41,10 @@ def busy_groups(rows: DataFrame, group: Column, limit: int, *measures: Column) -
     return F.broadcast(rows.sparkSession.createDataFrame(busiest)) if busiest.num_rows else None
 
 
-def split_busy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the keys that fit in one window partition, and those of the other keys if there are any."""
+def split_busy(rows: DataFrame, keys: Sequence[str], limit: Limit = SLICE_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that stay within `limit`, and those of the other keys if there are any."""
     group = F.xxhash64(*keys)
-    busy = busy_groups(rows, group, SLICE_ROWS.of(rows))
+    busy = busy_groups(rows, group, limit.of(rows))
     if busy is None:
         return rows, None
     is_busy = group == F.col("_group")

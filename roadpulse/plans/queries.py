@@ -9,7 +9,7 @@ from roadpulse.schemas import CAMERA_COLUMNS, READING_COLUMNS, SENT_READING
 from roadpulse.scratch import scratch_path
 from roadpulse.sources.brokers import READINGS_TOPIC, open_broker, topic_log
 from roadpulse.sources.database import DatabaseTable, embedded_url
-from roadpulse.sources.datasets import load, table_path
+from roadpulse.sources.datasets import load, table_path, use_all_cores
 from roadpulse.sources.link_list import write_lines
 from roadpulse.sources.store import Store
 
@@ -48,12 +48,12 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.traffic.read().select(*READING_COLUMNS, F.col("arrival").isNotNull().alias("is_new"))
 
 
-def camera_store_init(spark: SparkSession, data_dir: str) -> DataFrame:
+def camera_store_init(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set up a store that holds the known cameras, and load the offered ones whose id is new."""
-    path = scratch_path(spark, "store")
+    store = Store(spark, output or scratch_path(spark, "store"))
     known = load(spark, data_dir, "cctv_streams")
-    Store(spark, path).cameras.replace(known)
-    cameras = system.init_store(spark, path, table_path(data_dir, "cctv_load_rows")).cameras.read()
+    store.cameras.insert_absent(known)
+    cameras = system.init_store(spark, store.path, table_path(data_dir, "cctv_load_rows")).cameras.read()
     return cameras.join(known.selectExpr("id", "true AS known"), "id", "left").selectExpr(
         *CAMERA_COLUMNS, "known IS NULL AS inserted", "created_at IS NOT NULL AS has_created_at"
     )
@@ -90,13 +90,13 @@ def retention_rollup(
 ) -> DataFrame:
     """Keep the store small by writing hourly summaries in the place of old readings."""
     readings = load(spark, data_dir, "traffic_data")
-    generation = maintenance.apply_retention(readings, output or scratch_path(spark, "retention"), keep_hours)
-    return generation.summaries.read()
+    store = maintenance.apply_retention(readings, output or scratch_path(spark, "retention"), keep_hours)
+    return maintenance.summary_table(store).read()
 
 
 def republish_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Encode all stored readings as topic messages, and decode them again to show that nothing is lost."""
     topic = open_broker(spark, output or scratch_path(spark, "topic"))
-    maintenance.republish(load(spark, data_dir, "traffic_data"), topic)
+    maintenance.republish(use_all_cores(load(spark, data_dir, "traffic_data")), topic)
     decoded = with_decoded_reading(topic.read(READINGS_TOPIC))
     return decoded.select(*READING_COLUMNS, F.col("value").cast("string").alias("message"))

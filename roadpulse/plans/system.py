@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from roadpulse.ingest.cameras import load_cameras
 from roadpulse.schemas import CAMERA_LOAD, POLL_RESPONSE
 from roadpulse.serving.readings import statistics
-from roadpulse.sources.brokers import READINGS_TOPIC, Broker, FolderBroker
+from roadpulse.sources.brokers import READINGS_TOPIC, Broker, FolderBroker, topic_log
+from roadpulse.sources.database import DatabaseTable
 from roadpulse.sources.datasets import stream_files
 from roadpulse.sources.files import child_names
-from roadpulse.sources.store import Store
+from roadpulse.sources.store import ReadingTable, Store
 from roadpulse.streaming.collector import Collector
 from roadpulse.streaming.jobs import Until
 from roadpulse.streaming.processor import Processor
@@ -31,10 +32,24 @@ def collect(
     broker: Broker,
     work_path: str,
     until: Until = Until.DRAINED,
+    files_per_batch: int | None = None,
 ) -> Collector:
     """Publish the readings in the responses landed at `responses_path`. Rejects and progress go to `work_path`."""
     collector = Collector(spark, work_path, link_list_path, broker)
-    return collector.run(stream_files(spark, responses_path, POLL_RESPONSE), until)
+    return collector.run(stream_files(spark, responses_path, POLL_RESPONSE, files_per_batch), until)
+
+
+def ingest(
+    spark: SparkSession,
+    broker: Broker,
+    table: ReadingTable | DatabaseTable,
+    work_path: str,
+    until: Until = Until.DRAINED,
+    progress_path: str | None = None,
+    strict: bool = False,
+) -> Processor:
+    """Stream the readings topic into `table`. The quarantine goes to `work_path`, and by default the progress too."""
+    return Processor(spark, work_path, table, strict).run(broker.stream(READINGS_TOPIC), until, progress_path)
 
 
 def run_system(
@@ -46,15 +61,18 @@ def run_system(
     travel time. Every stage saves its progress below `store_path`, so a rerun goes on where a stop left off.
     """
     store = init_store(spark, store_path)
-    topic = FolderBroker(spark, f"{store.path}/topic")
+    topic = topic_log(spark, store.path)
     topic.create()
     collect(spark, link_list_path, responses_path, topic, f"{store.path}/collector")
     if backlog:
-        Processor(spark, f"{store.path}/backlog", store.traffic).run(backlog.stream(READINGS_TOPIC))
-    Processor(spark, f"{store.path}/processor", store.traffic).run(topic.stream(READINGS_TOPIC))
+        ingest(spark, backlog, store.traffic, f"{store.path}/backlog")
+    ingest(spark, topic, store.traffic, f"{store.path}/processor")
 
-    n_new, n_untimed = F.expr("count(arrival) AS n_new"), F.expr("count_if(isnull(travel_time)) n_without_travel_time")
-    report = statistics(store.traffic.read(), n_new, n_untimed)
+    report = statistics(
+        store.traffic.read(),
+        F.count("arrival.msg_offset").alias("n_new"),
+        F.count_if(F.col("travel_time").isNull()).alias("n_without_travel_time"),
+    )
     return report.select("link_id", "count", "n_new", "n_without_travel_time", "avg_speed_mean")
 
 
@@ -68,14 +86,13 @@ def rehearse_recovery(store: Store, messages: DataFrame, work_path: str) -> None
     topic_path = f"{work_path}/topic"
     arrived = F.unix_micros("appended_at")
     first_cut, second_cut = messages.agg(F.percentile_approx(arrived, [1 / 3, 2 / 3], 100)).first()[0] or (0, 0)
-    processor = Processor(spark, work_path, store.traffic)
 
     messages.where(arrived <= first_cut).write.parquet(f"{topic_path}/first")
     messages.where((arrived > first_cut) & (arrived <= second_cut)).write.parquet(f"{topic_path}/second")
     paced = FolderBroker(spark, topic_path, files_per_batch=len(child_names(spark, f"{topic_path}/first")))
-    processor.run(paced.stream(READINGS_TOPIC), Until.FIRST_BATCH)
+    ingest(spark, paced, store.traffic, work_path, Until.FIRST_BATCH)
 
     messages.where(arrived > second_cut).write.parquet(f"{topic_path}/third")
     topic = FolderBroker(spark, topic_path)
-    processor.run(topic.stream(READINGS_TOPIC))
-    processor.run(topic.stream(READINGS_TOPIC), progress_path=f"{work_path}/_replay_progress")
+    ingest(spark, topic, store.traffic, work_path)
+    ingest(spark, topic, store.traffic, work_path, progress_path=f"{work_path}/_replay_progress")

@@ -10,7 +10,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """One table, whether it is a single file, a folder of files, or divided into day folders as the store's are."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)).drop("day")
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,10 +1,14 @@
-"""The store: the reading table and the camera table below one folder."""
+"""The store: the reading table and the camera table below one folder.
+
+It is laid out like any data folder, so every job that reads those two tables runs on it directly.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.schemas import CAMERA, READING, READING_KEY
-from roadpulse.sources.tables import DailyTable, VersionedTable
+from roadpulse.sources.datasets import table_path
+from roadpulse.sources.tables import AppendTable, DailyTable
 
 ARRIVAL = "arrival struct<appended_at: timestamp, msg_partition: bigint, msg_offset: bigint>"
 
@@ -32,11 +36,10 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.traffic = ReadingTable(spark, f"{self.path}/traffic_data")
-        self.cameras = VersionedTable(spark, f"{self.path}/cctv_streams", CAMERA, ["id"])
+        self.traffic = ReadingTable(spark, table_path(path, "traffic_data"))
+        self.cameras = AppendTable(spark, table_path(path, "cctv_streams"), CAMERA, ["id"])
 
     def create(self) -> None:
         """Create the tables that are absent. Existing contents stay."""
         self.traffic.create()
-        if not self.cameras.exists():
-            self.cameras.replace(self.cameras.read())
+        self.cameras.create()

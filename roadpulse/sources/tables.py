@@ -32,7 +32,30 @@ class _Table:
         return self._conform(self.spark.range(1).selectExpr(*(f"NULL `{name}`" for name in self.columns))).limit(0)
 
 
-class DailyTable(_Table):
+class AppendTable(_Table):
+    """A folder of Parquet files to which rows are only ever added."""
+
+    def create(self) -> None:
+        make_folder(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        return self._read_folders(self.path)
+
+    def insert_absent(self, rows: DataFrame) -> None:
+        """Append those of `rows`, whose keys are distinct, that the table lacks."""
+        self.append(rows.join(self.read(), self.key, "left_anti"))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows unchecked."""
+        add_to_folder(self.spark, self._conform(rows).hint("rebalance").write.format("parquet"), self.path)
+
+    def _read_folders(self, pattern: str) -> DataFrame:
+        if not has_match(self.spark, pattern):
+            return self._no_rows()
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(pattern)
+
+
+class DailyTable(AppendTable):
     """An append-only table with one folder per UTC day of its `time` column.
 
     Rows with equal keys must have equal times, so that a key is looked up in one day only. With `split_by`,
@@ -49,9 +72,6 @@ class DailyTable(_Table):
         self.time = time
         self.split_by = split_by
 
-    def create(self) -> None:
-        make_folder(self.spark, self.path)
-
     def is_empty(self) -> bool:
         return not has_match(self.spark, self._folders("*"))
 
@@ -120,11 +140,6 @@ class DailyTable(_Table):
     def _read_days(self, days: Iterable[str]) -> DataFrame:
         return self._read_folders(self._folders("{" + ",".join(sorted(days)) + "}"))
 
-    def _read_folders(self, pattern: str) -> DataFrame:
-        if not has_match(self.spark, pattern):
-            return self._no_rows()
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(pattern)
-
 
 class GrowingTotals:
     """Totals over periods of time that gain records as they arrive, with a history too long to rewrite.

@@ -7,9 +7,9 @@ from roadpulse.analytics.series import JAM_BELOW_KMH
 from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import period_index
 from roadpulse.fusion.incidents import readings_near_starts
+from roadpulse.operators.joins import join_lookup
 from roadpulse.operators.ranking import last_per_key
 from roadpulse.operators.sequences import with_previous, with_running
-from roadpulse.operators.joins import join_lookup
 from roadpulse.schemas import READING, READING_COLUMNS, READING_KEY, SPEED
 from roadpulse.scratch import materialize
 from roadpulse.sources.tables import DailyTable, VersionedTable
@@ -24,6 +24,7 @@ _SPAN = "link_id string, first_at double, last_at double"
 _SILENCE = "link_id string, silent_from double, resumed_at double, silent_s double"
 _START = "incident_id bigint, link_id string, started_at bigint"
 _START_KEY = ["link_id", "started_at", "incident_id"]
+_MATCH = f"incident_id bigint, {READING}"
 _MATCH_KEY = ["incident_id", *READING_KEY]
 
 
@@ -58,8 +59,8 @@ class CongestionAlerts(StreamJob):
         resumed = touched.join(standing, "link_id", "left").selectExpr(
             "link_id", "since", "alert <=> 'raised' AS jammed_before", "coalesce(alert_no, 0) AS raised_before"
         )
-        replayed = join_lookup(self._decisive.since(earliest), resumed, ["link_id"]).where("timestamp >= since")
-        self.table.revise(alerts.where("timestamp >= since"), self._alerts(replayed))
+        replayed = join_lookup(self._decisive.since(earliest), materialize(resumed), ["link_id"])
+        self.table.revise(alerts.where("timestamp >= since"), self._alerts(replayed.where("timestamp >= since")))
 
     def _alerts(self, replayed: DataFrame) -> DataFrame:
         states = with_previous(replayed.withColumn("jammed", self._is_slow), "link_id", "timestamp", was="jammed")
@@ -127,7 +128,7 @@ class IncidentReadings(StreamJob):
         self._within_s = within_s
         self._starts = DailyTable(spark, f"{self.path}/starts", _START, _START_KEY, "started_at")
         self._readings = DailyTable(spark, f"{self.path}/readings", READING, READING_KEY, "timestamp")
-        self.table = DailyTable(spark, f"{self.path}/matches", f"incident_id bigint, {READING}", _MATCH_KEY, "timestamp")
+        self.table = DailyTable(spark, f"{self.path}/matches", _MATCH, _MATCH_KEY, "timestamp")
 
     @staticmethod
     def both_streams(reports: DataFrame, readings: DataFrame) -> DataFrame:

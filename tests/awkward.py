@@ -58,8 +58,9 @@ def _readings(draw: random.Random) -> list[tuple]:
                 speed, travel_time = draw.choice([8.0, 19.5, 20.0, 25.25, 30.0, 64.0]), draw.choice([40, 60, 61, 200])
             odd_speed = place % 2 == 0 and draw.random() < 0.04
             odd_time = draw.random() < 0.04
-            values = draw.choice(_ODD_SPEEDS) if odd_speed else speed, draw.choice(_ODD_TIMES) if odd_time else travel_time
-            readings.append((link, *values, time))
+            shown_speed = draw.choice(_ODD_SPEEDS) if odd_speed else speed
+            shown_time = draw.choice(_ODD_TIMES) if odd_time else travel_time
+            readings.append((link, shown_speed, shown_time, time))
     return [*readings, ("only nulls", None, None, FRIDAY + 1.0), ("before 1970", 20.125, 1, -0.5)]
 
 
@@ -77,13 +78,16 @@ def _messages(draw: random.Random, readings: list[tuple]) -> list[tuple]:
     messages = []
     for offset in range(600):
         at = FRIDAY + SPAN_S - 3000 + offset // 6 * 60
-        fresh = reading_json(draw.choice(LINKS), draw.choice([12.0, 50.0, *_ODD_SPEEDS]), offset, at - draw.randrange(-1, 4) * 300)
+        link, speed = draw.choice(LINKS), draw.choice([12.0, 50.0, *_ODD_SPEEDS])
+        fresh = reading_json(link, speed, offset, at - draw.randrange(-1, 4) * 300)
         resent = reading_json(BUSY_LINK, float(offset + 1), 1, FRIDAY + SPAN_S - 2990)
-        value = draw.choice([fresh] * 5 + [resent] * 3 + [reading_json(*draw.choice(readings)), draw.choice(_ODD_VALUES)])
+        stored, odd = reading_json(*draw.choice(readings)), draw.choice(_ODD_VALUES)
+        value = draw.choice([fresh] * 5 + [resent] * 3 + [stored, odd])
         messages.append(message(offset // 3, value, at, partition=offset % 3))
     for offset in range(150):
         at = _moment(draw, 7200) + SPAN_S - 5400
-        notice = {"link_id": draw.choice(LINKS), "district": draw.choice(DISTRICTS), "detail": f"#{offset}", "timestamp": at}
+        place = {"link_id": draw.choice(LINKS), "district": draw.choice(DISTRICTS)}
+        notice = {**place, "detail": f"#{offset}", "timestamp": at}
         value = draw.choice([json.dumps(notice).encode()] * 4 + [draw.choice(_ODD_VALUES[:5])])
         topic = draw.choice([*LINK_FEEDS, *DISTRICT_FEEDS, "Realtime-Traffic", "", "_a/b=*{c}", "007"])
         messages.append(message(offset, value, at, topic=topic))

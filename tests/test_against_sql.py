@@ -20,7 +20,7 @@ def _sql_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-WITH_SQL = [name for name in QUERIES if _sql_of(name)]
+STATEMENTS = {name: statement for name in QUERIES if (statement := _sql_of(name))}
 
 
 @pytest.fixture(scope="module")
@@ -42,17 +42,17 @@ def results(request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("setting", SETTINGS)
 def test_job_matches_its_sql(request, results, name, setting):
-    expected = run_sql(request.getfixturevalue(SETTINGS[setting][1]), _sql_of(name))
+    expected = run_sql(request.getfixturevalue(SETTINGS[setting][1]), STATEMENTS[name])
     columns, rows = results[name, setting].result()
     assert columns == expected.column_names
     assert_same_rows(rows, expected)
     assert rows or setting == "empty"
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 @pytest.mark.parametrize("setting", ["empty"])
 def test_job_without_sql_returns_nothing_for_empty_tables(results, name, setting):
     assert results[name, setting].result()[1] == []

@@ -20,8 +20,13 @@ def test_from_responses_to_answers(spark, tmp_path, capsys):
     assert rows_of(spark.read.parquet(f"{tmp_path}/history")) == [(1, "007", 24.5, 30, FRIDAY)]
     assert command("ask {0}/store cctv_by_id --set camera_id=1") == 0
     assert "bridge" in capsys.readouterr().out
-    assert command("watch alerts {0}/store/traffic_data {0}/alerts --set jam_below=25") == 0
+    assert command("watch alerts {0}/store/traffic_data.parquet {0}/alerts --set jam_below=25") == 0
     assert rows_of(CongestionAlerts(spark, tmp_path / "alerts").table.read()) == [("007", FRIDAY, 24.5, "raised", 1)]
+    assert command("run link_latest {0}/store --save {0}/latest") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/latest")) == [("007", 24.5, 30, FRIDAY)]
+    assert command("retain {0}/store {0}/generations --keep-hours 1") == 0
+    assert command(f"run camera_slots {capsys.readouterr().out}") == 0
+    assert "bridge" in capsys.readouterr().out
 
     assert command("ask {0}/store link --set link_id=7") == 1
     assert command("collect {0}/absent.txt {0}/responses {0}/topic {0}/collector") == 1

@@ -24,7 +24,8 @@ def test_every_feed_is_fused_by_link_or_district_as_of_now(cramped, awkward_dir)
             known = {
                 (notice["timestamp"], notice["detail"])
                 for feed, notice in notices
-                if feed == topic and link[place] is not None and notice[place] == link[place] and notice["timestamp"] <= now
+                if feed == topic and notice["timestamp"] <= now
+                if link[place] is not None and notice[place] == link[place]
             }
             row += [*reversed(max(known, default=(None, None))), sum(at >= now - HOUR for at, _ in known)]
         expected.append(row)
@@ -35,7 +36,8 @@ def test_every_feed_is_fused_by_link_or_district_as_of_now(cramped, awkward_dir)
 def test_lost_time_goes_to_the_cause_that_was_planted(spark, tmp_path):
     """Five weekdays on a street of two links, `before` and `site`, with `back` as the way back along `site`."""
     crash, shower, mystery = 30, 62, 100
-    extra = {("site", crash): 300, ("before", crash): 120, ("back", crash): 7, ("before", shower): 20, ("site", mystery): 9}
+    extra = {("site", crash): 300, ("before", crash): 120, ("back", crash): 7}
+    extra |= {("before", shower): 20, ("site", mystery): 9}
     readings = [
         (link, 30.0, 60 + 40 * (link == "site" and hour % 24 == 8) + extra.get((link, hour), 0), MONDAY + hour * HOUR)
         for link in ("before", "site", "back", "off the map")

@@ -70,7 +70,8 @@ def test_fastest_routes_are_fastest_and_lead_back_to_the_origin(request, spark,
     data_dir = request.getfixturevalue(data)
     costed = """
         SELECT link_id, from_node, to_node, coalesce(
-            (SELECT arg_max(travel_time, "timestamp") FROM traffic_data t WHERE t.link_id = r.link_id AND travel_time > 0),
+            (SELECT arg_max(travel_time, "timestamp") FROM traffic_data t
+             WHERE t.link_id = r.link_id AND travel_time > 0),
             CASE WHEN length_m > 0 AND speed_limit > 0 THEN 3.6::DOUBLE * length_m / speed_limit END)
         FROM road_links r"""
     links = {row[0]: row[1:] for row in rows_of(run_sql(data_dir, costed)) if None not in row}

@@ -32,7 +32,8 @@ FROM marked QUALIFY NOT known AND link_mean IS NOT NULL"""
 DETECTOR_ROWS = f"""
 WITH {SPEEDS_CTE}, {INCIDENTS_CTE}
 SELECT link_id, "timestamp",
-       EXISTS (FROM incidents i WHERE i.link_id = s.link_id AND started_at <= "timestamp" AND "timestamp" < ended_at)::INT
+       EXISTS (FROM incidents i
+               WHERE i.link_id = s.link_id AND started_at <= "timestamp" AND "timestamp" < ended_at)::INT
 FROM speeds s WHERE "timestamp" >= (SELECT max("timestamp") - 172800 FROM traffic_data)"""
 
 PROFILE_ROWS = f"""
@@ -68,8 +69,9 @@ def test_a_forecast_uses_nothing_from_its_hour_or_later(spark, awkward_dir, tmp_
     tampered = forecast.backtest(_tampered(readings, F.col("timestamp") >= hour), f"{tmp_path}/tampered")
     assert_same_rows(honest.drop("predicted_speed"), run_sql(awkward_dir, FORECAST_ROWS))
     assert all(0 < row.predicted_speed < np.inf for row in honest.collect())
-    until_then = (sorted(rows_of(run.where(F.col("hour_start") <= hour).drop("actual_speed", "last_speed"))) for run in (honest, tampered))
-    assert next(until_then) == next(until_then) != []
+    until_then = [run.where(F.col("hour_start") <= hour) for run in (honest, tampered)]
+    first, second = (sorted(rows_of(run.drop("actual_speed", "last_speed"))) for run in until_then)
+    assert first == second != []
 
 
 def test_estimates_halve_the_error_of_the_link_mean(spark, sample_dir):
@@ -84,7 +86,8 @@ def test_estimates_use_no_hidden_value(spark, awkward_dir):
     honest = imputation.estimate_speeds(readings)
     tampered = imputation.estimate_speeds(_tampered(readings, F.floor("timestamp") % 10 == 0))
     assert_same_rows(honest.drop("estimated_speed"), run_sql(awkward_dir, IMPUTATION_ROWS))
-    first, second = (sorted(rows_of(run.select("link_id", "timestamp", "estimated_speed"))) for run in (honest, tampered))
+    estimates = ["link_id", "timestamp", "estimated_speed"]
+    first, second = (sorted(rows_of(run.select(estimates))) for run in (honest, tampered))
     assert first == second and all(0 < estimate < np.inf for _, _, estimate in first)
 
 
@@ -120,7 +123,8 @@ def test_clusters_are_tight_settled_and_repeatable(spark, sample_dir, tmp_path):
     assert np.allclose(table.distance, distances[np.arange(len(table)), table.cluster])
     assert (table.distance <= distances.min(axis=1) + 0.001).all()
     assert len(table) >= 50 and (table.distance**2).sum() <= 0.55 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    assert np.allclose(np.stack(spark.read.parquet(f"{tmp_path}/means").orderBy("cluster").toPandas().mean_profile), means)
+    saved = spark.read.parquet(f"{tmp_path}/means").orderBy("cluster").toPandas()
+    assert np.allclose(np.stack(saved.mean_profile), means)
 
     again = rhythms.cluster_profiles(load(spark, sample_dir, "traffic_data").repartition(7), f"{tmp_path}/again")
     assert_same_rows(again.select("link_id", "cluster"), result.select("link_id", "cluster"))
@@ -130,7 +134,9 @@ def test_clusters_are_tight_settled_and_repeatable(spark, sample_dir, tmp_path):
 def test_no_cluster_is_empty_while_different_profiles_remain(spark, tmp_path, shapes):
     """Forty flat profiles, and one link each with a bump that is large, tiny or tinier still."""
     bumps = [0.0] * 40 + [50.0, 1e-3, 2e-6][: shapes - 1]
-    readings = [(str(n), 30 + bump * (hour == 8), 1, hour * 3600.0) for n, bump in enumerate(bumps) for hour in range(24)]
+    readings = [
+        (str(n), 30 + bump * (hour == 8), 1, hour * 3600.0) for n, bump in enumerate(bumps) for hour in range(24)
+    ]
     members = rhythms.cluster_profiles(spark.createDataFrame(readings, READING), f"{tmp_path}/means")
     assert sorted(count for _, count in members.groupBy("cluster").count().collect()) == [1] * (shapes - 1) + [40]
 

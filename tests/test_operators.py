@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import sequences
 from roadpulse.operators.intervals import interval_totals
 from roadpulse.operators.joins import join_lookup
-from roadpulse.operators.quantiles import exact_median, exact_percentiles
+from roadpulse.operators.quantiles import exact_median, exact_percentiles, with_median_and_spread
 from roadpulse.operators.ranking import number_rows, top_per_key
 from roadpulse.operators.runs import find_runs
 from roadpulse.operators.skew import SALT, SLICE, split_busy, with_salts, with_slices
@@ -95,13 +95,16 @@ def test_runs_are_joined_across_slices(rows, max_gap):
             if not runs or runs[-1][-1][1] != value or time - runs[-1][-1][0] > (max_gap or math.inf):
                 runs.append([])
             runs[-1].append((time, value))
-        expected += [(key, run[0][1], run[0][0], run[-1][0], len(run), run is runs[-1]) for run in runs if len(run) != 2]
+        kept = [run for run in runs if len(run) != 2]
+        expected += [(key, run[0][1], run[0][0], run[-1][0], len(run), run is runs[-1]) for run in kept]
     assert_same_rows(find_runs(rows, "key", "time", ["value"], F.col("n_rows") != 2, max_gap=max_gap), expected)
 
 
 def test_percentiles_are_exact_for_every_group_size(session):
     draw = random.Random(0)
-    groups = {n: sorted(draw.choice([draw.randrange(9), draw.randrange(2**31)]) for _ in range(n)) for n in range(1, 125)}
+    groups = {
+        n: sorted(draw.choice([draw.randrange(9), draw.randrange(2**31)]) for _ in range(n)) for n in range(1, 125)
+    }
     rows = session.createDataFrame([(n, value) for n, values in groups.items() for value in values], "n int, v int")
     assert_same_rows(
         exact_median(rows, ["n"], "v", "median", F.max("v").alias("most")),
@@ -113,6 +116,16 @@ def test_percentiles_are_exact_for_every_group_size(session):
     )
 
 
+def test_every_row_gets_the_median_and_spread_of_its_group(rows):
+    expected = []
+    for key, points in SERIES.items():
+        median = statistics.median(time for time, _ in points if time >= 0)
+        deviations = {time: abs(time - median) for time, _ in points if time >= 0}
+        spread = statistics.median(deviations.values())
+        expected += [(key, time, len(deviations), median, spread) for time in deviations]
+    assert_same_rows(with_median_and_spread(rows.drop("value").where("time >= 0"), ["key"], "time"), expected)
+
+
 def test_interval_totals(session, rows):
     draw = random.Random(2)
     starts = [(draw.choice(["busy"] * 5 + ["sparse", "absent"]), draw.randrange(-400, 900) * 300.0) for _ in range(200)]

@@ -7,7 +7,7 @@ from roadpulse.ingest.cameras import camera_reject_table
 from roadpulse.ingest.messages import BatchRefused, quarantine_table
 from roadpulse.plans import maintenance, queries, sql, system
 from roadpulse.quality.queries import topic_store_reconcile
-from roadpulse.schemas import CAMERA_LOAD, MESSAGE, POLL_RESPONSE, READING
+from roadpulse.schemas import CAMERA, CAMERA_LOAD, MESSAGE, POLL_RESPONSE, READING
 from roadpulse.sources.database import DatabaseTable, embedded_url
 from roadpulse.sources.store import Store
 from roadpulse.streaming.processor import Processor
@@ -51,9 +51,11 @@ def test_a_strict_load_ends_at_the_first_refused_batch(spark, tmp_path):
 
 
 def test_setting_up_again_keeps_the_store_as_it_is(spark, tmp_path):
-    write_rows(tmp_path / "load.parquet", CAMERA_LOAD, [(2, "1", "later", ""), (1, "1", "first", ""), (3, "2", None, "")])
+    offered = [(2, "1", "later", ""), (1, "1", "first", ""), (3, "2", None, "")]
+    write_rows(tmp_path / "load.parquet", CAMERA_LOAD, offered)
     store = system.init_store(spark, tmp_path / "store", str(tmp_path / "load.parquet"))
-    assert_same_rows(camera_reject_table(store).read().select("row_no", "reason"), [(2, "duplicate_id"), (3, "null_field")])
+    rejects = camera_reject_table(store).read()
+    assert_same_rows(rejects.select("row_no", "reason"), [(2, "duplicate_id"), (3, "null_field")])
     store.traffic.append(spark.createDataFrame([("a", 1.0, 1, 1.0)], READING))
     (camera,) = store.cameras.read().collect()
     assert camera.name == "first" and camera.created_at is not None
@@ -89,12 +91,16 @@ def test_retention_counts_every_reading_once_over_reruns_and_generations(spark,
     readings = spark.createDataFrame([("a", float(n), n, FRIDAY + n * HOUR) for n in range(6)], READING)
     for _ in range(2):
         first = maintenance.apply_retention(readings, tmp_path, keep_hours=3)
-    assert first.store.traffic.read().count() == 4
+    assert first.traffic.read().count() == 4
 
-    late = spark.createDataFrame([("a", 10.0, None, FRIDAY + HOUR + 1)], READING)
-    second = maintenance.apply_retention(first.store.traffic.readings().union(late), tmp_path, 1, first.summaries.read())
-    assert second.store.traffic.read().count() == 2
-    summaries = second.summaries.read().orderBy("hour_start").select("n_readings", "speed_sum", "speed_min")
+    first.traffic.append(spark.createDataFrame([("a", 10.0, None, FRIDAY + HOUR + 1)], READING))
+    first.cameras.append(spark.createDataFrame([("1", "bridge", "url", None)], CAMERA))
+    assert maintenance.next_generation(first, tmp_path, keep_hours=3) is first
+    for _ in range(2):
+        second = maintenance.next_generation(first, tmp_path, keep_hours=1)
+    assert (second.traffic.read().count(), second.cameras.read().count()) == (2, 1)
+    summaries = maintenance.summary_table(second).read().orderBy("hour_start")
+    summaries = summaries.select("n_readings", "speed_sum", "speed_min")
     assert rows_of(summaries) == [(1, 0.0, 0.0), (2, 11.0, 1.0), (1, 2.0, 2.0), (1, 3.0, 3.0)]
 
 

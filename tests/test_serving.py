@@ -25,7 +25,7 @@ CAMERAS = [(camera, f"길 {camera}", "url", None) for camera in ("2", "10", "1")
 def api(spark, tmp_path_factory):
     store = Store(spark, tmp_path_factory.mktemp("store"))
     store.traffic.append(spark.createDataFrame(NEWEST_FIRST, READING))
-    store.cameras.replace(spark.createDataFrame(CAMERAS, CAMERA))
+    store.cameras.append(spark.createDataFrame(CAMERAS, CAMERA))
     return TrafficApi(store)
 
 

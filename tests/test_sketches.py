@@ -24,7 +24,7 @@ def test_percentile_estimates_are_within_two_percent_of_their_rank(request, spar
 
 
 def test_summaries_of_a_busy_link_stay_small_and_accurate(spark):
-    readings = spark.range(1, 500_001).selectExpr("'a' AS link_id", "double(id) AS avg_speed", "double(id) AS timestamp")
+    readings = spark.range(1, 500_001).selectExpr("'a' link_id", "double(id) avg_speed", "double(id) timestamp")
     summaries = sketches.daily_speed_summaries(readings)
     assert summaries.agg(F.max(F.length("sketch"))).first()[0] < 32_000
     estimates = sketches.speed_percentiles(summaries).first()

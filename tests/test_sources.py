@@ -42,7 +42,8 @@ def test_polling_lands_every_answer_and_continues_its_numbering(spark, tmp_path)
     polls = landing.read().orderBy("poll_id").collect()
     assert [poll.poll_id for poll in polls] == list(range(1, 91))
     assert_same_rows(landing.read().groupBy("cycle_id").count(), enumerate([26, 4] * 3, 1))
-    assert [(poll.http_status, poll.payload) for poll in polls[:2]] == [(None, None), (200, "service?link=a%2Fb%20%23 10")]
+    answers = [(poll.http_status, poll.payload) for poll in polls]
+    assert answers[:2] == [(None, None), (200, "service?link=a%2Fb%20%23 10")]
     assert polls[1].fetched_at - polls[0].fetched_at >= 0.01
 
 

@@ -94,7 +94,8 @@ def _collector(trial: Trial) -> None:
     published = with_decoded_reading(topic.read(READINGS_TOPIC), SENT_READING).select(READING_COLUMNS)
     trial.check(published, plans_sql.COLLECT_AND_PUBLISH)
     listed = f"WITH {ingest_sql.LISTED_CTE}, {ingest_sql.POLLS_CTE} FROM polls SEMI JOIN listed USING (link_id)"
-    trial.check(job.rejects.read().select("poll_id", "reason"), f"{listed} SELECT poll_id, reason WHERE reason NOT NULL")
+    rejects = job.rejects.read().select("poll_id", "reason")
+    trial.check(rejects, f"{listed} SELECT poll_id, reason WHERE reason NOT NULL")
     counts = "cycle_id, count(*), count(*) - count(reason), min(fetched_at), max(fetched_at)"
     trial.check(job.cycles(), f"{listed} SELECT {counts} GROUP BY cycle_id")
 

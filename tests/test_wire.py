@@ -45,7 +45,8 @@ def test_encoding_loses_no_bit(spark):
     doubles = [struct.unpack("d", draw.randbytes(8))[0] for _ in range(2000)]
     doubles += [math.nan, math.inf, -math.inf, None, -0.0, 5e-324, 2e23]
     links = ["", " a ", '"}}', "\\", "\n\x00", "길\U0001f697", None]
-    readings = [(draw.choice(links), x, draw.choice([None, -(2**31), 2**31 - 1]), draw.choice(doubles)) for x in doubles]
+    times = [None, -(2**31), 2**31 - 1]
+    readings = [(draw.choice(links), x, draw.choice(times), draw.choice(doubles)) for x in doubles]
     messages = spark.createDataFrame(readings, READING).select(encode_reading().alias("value"))
 
     assert repr(rows_of(with_decoded_reading(messages).drop("value"))) == repr(readings)
