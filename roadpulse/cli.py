@@ -66,6 +66,11 @@ def parse_settings(function: Callable, settings: Sequence[str]) -> dict[str, obj
     return arguments
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> DatabaseTable:
+    password = os.environ.get(DATABASE_PASSWORD_VARIABLE)
+    return DatabaseTable(spark, args.jdbc_url, args.jdbc_table, args.jdbc_user, password, args.jdbc_connections)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job by name on a data folder."""
     job = all_queries().get(args.job)
@@ -97,10 +102,7 @@ def collect(spark: SparkSession, args: argparse.Namespace) -> None:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the readings topic into the store, or into a database."""
     store = Store(spark, args.store)
-    table = store.traffic
-    if args.jdbc_url:
-        password = os.environ.get(DATABASE_PASSWORD_VARIABLE)
-        table = DatabaseTable(spark, args.jdbc_url, args.jdbc_table, args.jdbc_user, password)
+    table = _database(spark, args) if args.jdbc_url else store.traffic
     broker = open_broker(spark, args.broker, args.batch_size)
     system.ingest(spark, broker, table, f"{store.path}/processor", args.until, args.progress, args.strict)
 
@@ -128,6 +130,11 @@ def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return endpoint(**parse_settings(endpoint, args.set))
 
 
+def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the readings and cameras of a database into the store."""
+    system.migrate(_database(spark, args), Store(spark, args.store))
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the store's holes from landed responses."""
     maintenance.backfill(Store(spark, args.store).traffic, spark.read.schema(POLL_RESPONSE).parquet(args.responses))
@@ -165,6 +172,13 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--batch-size", type=int, help="messages from Kafka, or files from a folder, per batch")
 
 
+def _add_database_options(parser: argparse.ArgumentParser, required: bool) -> None:
+    parser.add_argument("--jdbc-url", required=required, help="address of the database that holds the readings")
+    parser.add_argument("--jdbc-table", default="traffic_data")
+    parser.add_argument("--jdbc-user", help=f"the password is read from ${DATABASE_PASSWORD_VARIABLE}")
+    parser.add_argument("--jdbc-connections", type=int, default=8, help="most connections open at once")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadpulse", description="Road-traffic telemetry on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -188,9 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     command = _add_command(commands, ingest, "broker", "store")
     command.add_argument("--progress", metavar="FOLDER", help="default: below the store")
     command.add_argument("--strict", action="store_true", help="stop at a bad message instead of setting it aside")
-    command.add_argument("--jdbc-url", help="store the readings in this database instead")
-    command.add_argument("--jdbc-table", default="traffic_data")
-    command.add_argument("--jdbc-user", help=f"the password is read from ${DATABASE_PASSWORD_VARIABLE}")
+    _add_database_options(command, required=False)
     _add_stream_options(command)
 
     command = _add_command(commands, watch)
@@ -209,6 +221,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_settings_option(command)
     _add_result_options(command)
 
+    command = _add_command(commands, migrate, "store")
+    _add_database_options(command, required=True)
+
     _add_command(commands, backfill, "store", "responses")
     _add_command(commands, republish, "store", "broker")
 

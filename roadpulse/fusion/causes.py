@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadpulse.analytics.speeds import LINK_HOUR, WEEK_SLOT, with_week_slot
 from roadpulse.functions.clock import HOUR, hour_start
 from roadpulse.fusion.incidents import current_incidents
-from roadpulse.fusion.roads import hourly_travel_times
+from roadpulse.fusion.roads import hourly_travel_times, with_adjoining
 from roadpulse.fusion.weather import DISTRICT_HOUR, rain_spans
 from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
@@ -45,14 +45,8 @@ def _with_queues(hours: DataFrame, incident_hours: DataFrame, road_links: DataFr
     """Add `queue`: a link ahead, other than the way back, had an incident or ran far slower than usual."""
     ends = ["from_node", "to_node", "hour_start"]
     slow = hours.where(F.col("travel_time_s") > QUEUE_FACTOR * F.col("usual_s")).select(ends)
-    blocked = slow.union(incident_hours.join(road_links, "link_id").select(ends)).where("from_node != to_node")
-    # The least and greatest blocked destination tell whether there is one besides the node a link comes from.
-    junctions = blocked.groupBy(F.col("from_node").alias("to_node"), "hour_start").agg(
-        F.min("to_node").alias("least_blocked"), F.max("to_node").alias("greatest_blocked")
-    )
-    ahead = join_lookup(hours, materialize(junctions), ["to_node", "hour_start"], "left")
-    only_way_back = "least_blocked <=> from_node AND greatest_blocked <=> from_node"
-    return ahead.withColumn("queue", F.expr(f"least_blocked IS NOT NULL AND NOT ({only_way_back})"))
+    blocked = slow.union(incident_hours.join(road_links, "link_id").select(ends))
+    return with_adjoining(hours, blocked, "queue", ahead=True)
 
 
 def lost_time_by_cause(

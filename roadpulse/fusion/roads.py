@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.analytics.speeds import LINK_HOUR, hourly_means, hourly_medians
 from roadpulse.functions.clock import hour_start, utc_day
-from roadpulse.operators.joins import join_salted
+from roadpulse.operators.joins import join_lookup, join_salted
 from roadpulse.operators.quantiles import exact_median
 from roadpulse.scratch import materialize
 
@@ -55,6 +55,23 @@ def district_rollup(readings: DataFrame, road_links: DataFrame) -> DataFrame:
     return totals.where("n_links > 0").select("level", "district", "day", "n_links", "n_link_hours", "mean_speed")
 
 
+def with_adjoining(hours: DataFrame, marked: DataFrame, name: str, ahead: bool) -> DataFrame:
+    """Add `name`: whether a link `marked` in the same hour lies directly ahead of the link, or directly behind it.
+
+    Both inputs have `from_node`, `to_node` and `hour_start`. The way back along the same stretch does not count.
+    """
+    junction, other_end = ("to_node", "from_node") if ahead else ("from_node", "to_node")
+    sides = marked.where("from_node != to_node").select(
+        F.col(other_end).alias(junction), "hour_start", F.col(junction).alias("beyond")
+    )
+    # The least and greatest node beyond a junction tell whether there is one besides the link's own other end,
+    # so the links that meet at a junction are never paired up.
+    extremes = sides.groupBy(junction, "hour_start").agg(F.min("beyond").alias("least"), F.max("beyond").alias("most"))
+    only_way_back = F.col("least").eqNullSafe(F.col(other_end)) & F.col("most").eqNullSafe(F.col(other_end))
+    joined = join_lookup(hours, materialize(extremes), [junction, "hour_start"], "left")
+    return joined.select(*hours.columns, (F.col("least").isNotNull() & ~only_way_back).alias(name))
+
+
 def neighbour_correlation(readings: DataFrame, road_links: DataFrame, min_hours: int = 24) -> DataFrame:
     """The correlation of each link's hourly median speed with that of every link it feeds into."""
     ends = road_links.select("link_id", "from_node", "to_node")

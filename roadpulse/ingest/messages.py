@@ -17,9 +17,13 @@ class BatchRefused(ValueError):
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the reading columns, and `arrival`, which orders messages across partitions. Junk stays, as nulls."""
-    arrival = F.struct("appended_at", "msg_partition", "msg_offset")
-    return with_decoded_reading(use_all_cores(messages)).withColumn("arrival", arrival)
+    """Add the reading columns. Junk stays, as nulls."""
+    return with_decoded_reading(use_all_cores(messages))
+
+
+def with_arrival(messages: DataFrame) -> DataFrame:
+    """Add `arrival`, which orders the messages of a topic across its partitions."""
+    return messages.withColumn("arrival", F.struct("appended_at", "msg_partition", "msg_offset"))
 
 
 def _key_fault() -> Column:
@@ -34,12 +38,13 @@ def storable(decoded: DataFrame) -> DataFrame:
 
 def first_readings(decoded: DataFrame) -> DataFrame:
     """The reading that arrived first for each valid key, with its `arrival`."""
-    return first_per_key(storable(decoded).select(*READING_COLUMNS, "arrival"), READING_KEY, "arrival")
+    readings = with_arrival(storable(decoded)).select(*READING_COLUMNS, "arrival")
+    return first_per_key(readings, READING_KEY, "arrival")
 
 
 def screen_messages(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `reason`: `null_key`, `too_long`, `redelivered`, `already_stored`, `duplicate_key`, or null to insert."""
-    return with_refusal(decoded, stored, READING_KEY, "arrival", _key_fault(), "duplicate_key")
+    return with_refusal(with_arrival(decoded), stored, READING_KEY, "arrival", _key_fault(), "duplicate_key")
 
 
 def is_refused() -> Column:

@@ -1,26 +1,50 @@
-"""Parts of the network that hang together: areas of congestion, and junctions that reach each other."""
+"""Parts of the network that hang together: areas of congestion, their heads, and junctions that reach each other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.series import JAM_BELOW_KMH
 from roadpulse.analytics.speeds import usable_speeds
-from roadpulse.functions.clock import hour_start
+from roadpulse.functions.clock import hour_start, utc_day
+from roadpulse.fusion.roads import with_adjoining
 from roadpulse.network.routing import driveable
 from roadpulse.operators.components import connected_components, strong_components
 from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 
 
-def jam_clusters(readings: DataFrame, road_links: DataFrame, slow_below: float = JAM_BELOW_KMH) -> DataFrame:
-    """Each hour's jammed links, grouped by the junctions they share. Jammed means that most speeds were slow."""
+def _jammed_hours(readings: DataFrame, road_links: DataFrame, slow_below: float) -> DataFrame:
+    """The road links, with their junctions, in each hour in which most of their speeds were slow."""
     mostly_slow = 2 * F.count_if(F.col("avg_speed") < slow_below) > F.count("*")
-    hours = usable_speeds(readings).groupBy("link_id", hour_start().alias("scope")).agg(mostly_slow.alias("jammed"))
-    jammed = materialize(
-        hours.where("jammed")
-        .join(road_links, "link_id")
-        .selectExpr("scope", "link_id", "coalesce(from_node, to_node) AS one", "coalesce(to_node, from_node) AS other")
+    hours = usable_speeds(readings).groupBy("link_id", hour_start().alias("hour_start"))
+    jammed = hours.agg(mostly_slow.alias("jammed")).where("jammed")
+    return jammed.join(road_links, "link_id").select("link_id", "hour_start", "from_node", "to_node")
+
+
+def bottlenecks(readings: DataFrame, road_links: DataFrame, slow_below: float = JAM_BELOW_KMH) -> DataFrame:
+    """The links that have headed a jam: they were jammed for an hour while no link directly ahead was.
+
+    `n_head_hours` counts those hours and `n_head_days` their days. `n_spillback_hours` counts those in which a
+    link directly behind was jammed as well. A link without readings in an hour counts as not jammed.
+    """
+    jammed = materialize(_jammed_hours(readings, road_links, slow_below))
+    placed = with_adjoining(jammed, jammed, "jam_ahead", ahead=True)
+    placed = with_adjoining(placed, jammed, "jam_behind", ahead=False)
+    is_head = ~F.col("jam_ahead")
+    counts = placed.groupBy("link_id").agg(
+        F.count("*").alias("n_jammed_hours"),
+        F.count_if(is_head).alias("n_head_hours"),
+        F.count_distinct(F.when(is_head, utc_day("hour_start"))).alias("n_head_days"),
+        F.count_if(is_head & F.col("jam_behind")).alias("n_spillback_hours"),
     )
+    return counts.where("n_head_hours > 0")
+
+
+def jam_clusters(readings: DataFrame, road_links: DataFrame, slow_below: float = JAM_BELOW_KMH) -> DataFrame:
+    """Each hour's jammed links, grouped by the junctions they share."""
+    ends = ["coalesce(from_node, to_node) AS one", "coalesce(to_node, from_node) AS other"]
+    jammed = _jammed_hours(readings, road_links, slow_below)
+    jammed = materialize(jammed.selectExpr("hour_start AS scope", "link_id", *ends))
     components = connected_components(jammed.dropna()).withColumnRenamed("node", "one")
     placed = join_lookup(jammed, components, ["scope", "one"], "left")
     clusters = placed.groupBy("scope", "component").agg(F.min("link_id").alias("least"), F.count("*").alias("size"))

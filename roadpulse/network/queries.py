@@ -28,6 +28,11 @@ def congestion_clusters(spark: SparkSession, data_dir: str, slow_below: float =
     return areas.jam_clusters(load(spark, data_dir, "traffic_data"), load(spark, data_dir, "road_links"), slow_below)
 
 
+def recurring_bottlenecks(spark: SparkSession, data_dir: str, slow_below: float = JAM_BELOW_KMH) -> DataFrame:
+    """The links at which jams begin, and how often those jams back up into the links behind."""
+    return areas.bottlenecks(load(spark, data_dir, "traffic_data"), load(spark, data_dir, "road_links"), slow_below)
+
+
 def network_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which junctions traffic can both reach and leave, as a check before routing on the network."""
     return areas.mutual_reach(load(spark, data_dir, "road_links"))

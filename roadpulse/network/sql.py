@@ -31,11 +31,27 @@ walks(closed_link, node, metres) USING KEY (closed_link, node) AS (
 SELECT link_id, n_incidents, metres AS detour_m, metres - length_m AS extra_m
 FROM closed LEFT JOIN walks ON closed_link = link_id AND node = to_node"""
 
-CONGESTION_CLUSTERS = f"""
-WITH RECURSIVE {SPEEDS_CTE},
+JAMMED_CTE = f"""{SPEEDS_CTE},
 jammed AS (
     SELECT hour_start, link_id, from_node, to_node FROM speeds JOIN road_links USING (link_id)
-    GROUP BY ALL HAVING 2 * count(*) FILTER (avg_speed < 20) > count(*)),
+    GROUP BY ALL HAVING 2 * count(*) FILTER (avg_speed < 20) > count(*))"""
+
+RECURRING_BOTTLENECKS = f"""
+WITH {JAMMED_CTE},
+placed AS (
+    SELECT link_id, hour_start,
+           NOT EXISTS (FROM jammed a WHERE a.hour_start = j.hour_start AND a.from_node = j.to_node
+                       AND a.to_node <> a.from_node AND a.to_node IS DISTINCT FROM j.from_node) AS is_head,
+           EXISTS (FROM jammed b WHERE b.hour_start = j.hour_start AND b.to_node = j.from_node
+                   AND b.from_node <> b.to_node AND b.from_node IS DISTINCT FROM j.to_node) AS jam_behind
+    FROM jammed j)
+SELECT link_id, count(*) AS n_jammed_hours, count(*) FILTER (is_head) AS n_head_hours,
+       count(DISTINCT floor(hour_start / 86400)) FILTER (is_head) AS n_head_days,
+       count(*) FILTER (is_head AND jam_behind) AS n_spillback_hours
+FROM placed GROUP BY link_id HAVING n_head_hours > 0"""
+
+CONGESTION_CLUSTERS = f"""
+WITH RECURSIVE {JAMMED_CTE},
 ends AS (SELECT hour_start, link_id, unnest([from_node, to_node]) AS node FROM jammed),
 touching AS (
     SELECT DISTINCT hour_start, a.link_id, b.link_id AS next_link FROM ends a JOIN ends b USING (hour_start, node)),

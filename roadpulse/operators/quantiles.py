@@ -25,15 +25,17 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, *o
     return _by_group_size(rows, keys, value, others, {name: F.median(value)}, {name: lower / 2 + upper / 2})
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """Per group: `n_rows`, and for each name the least `value` with that percentage of values at or below it."""
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], *others: Column
+) -> DataFrame:
+    """As `exact_median`, with for each name in `percents` the least `value` that has that share at or below it."""
     kind = rows.schema[value].dataType
     in_memory = {
         name: F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY `{value}`)").cast(kind)
         for name, percent in percents.items()
     }
     by_rank = {name: _least_where(value, f"_rank * 100 >= n_rows * {percent}") for name, percent in percents.items()}
-    return _by_group_size(rows, keys, value, (), in_memory, by_rank)
+    return _by_group_size(rows, keys, value, others, in_memory, by_rank)
 
 
 def with_median_and_spread(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

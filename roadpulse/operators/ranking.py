@@ -53,6 +53,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
     placed = placed.withColumn("_part", F.shiftright("_id", _ROW_BITS))
+    # One row per partition of the sort, however many rows there are: small enough for one window and a broadcast.
     sizes = placed.groupBy("_part").agg(F.count("*").alias("_size"), F.max("_id").alias("_last"))
     shifts = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_last")).alias("_shift"))
-    return placed.join(shifts, "_part").select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    return placed.join(F.broadcast(shifts), "_part").select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))

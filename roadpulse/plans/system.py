@@ -25,6 +25,12 @@ def init_store(spark: SparkSession, store_path: str, camera_load_path: str | Non
     return store
 
 
+def migrate(database: DatabaseTable, store: Store) -> None:
+    """Copy the readings and cameras of a database that `store` lacks. A later run adds what came in between."""
+    store.traffic.insert_absent(database.readings())
+    store.cameras.insert_absent(database.cameras())
+
+
 def collect(
     spark: SparkSession,
     link_list_path: str,

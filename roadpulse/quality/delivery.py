@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import HOUR, epoch_seconds, hour_start
+from roadpulse.functions.clock import HOUR, MINUTE, epoch_seconds, hour_start
 from roadpulse.functions.numbers import is_finite
 from roadpulse.ingest.messages import first_readings
 from roadpulse.ingest.polls import REJECT_REASONS
+from roadpulse.operators.quantiles import exact_percentiles
 from roadpulse.operators.runs import find_runs
-from roadpulse.operators.sequences import with_running
+from roadpulse.operators.sequences import with_previous, with_running
 from roadpulse.schemas import READING_COLUMNS, READING_KEY
 from roadpulse.scratch import materialize
+from roadpulse.serving.rules import DEFAULT_MINUTES
 from roadpulse.sources.link_list import listed_ids
 
 FATES = ["equal", "different", "lost", "pending"]
 LATE_AFTER_S = 600
 EARLY_BEFORE_S = -1
+FRESH_FOR_S = DEFAULT_MINUTES * MINUTE
 
 _OFFSETS_PER_PERIOD = 1_000_000
 
@@ -41,6 +44,20 @@ def link_coverage(lines: DataFrame, readings: DataFrame, now: float, stale_after
     return counts.withColumn("status", status)
 
 
+def cadence(readings: DataFrame, fresh_for_s: float = FRESH_FOR_S) -> DataFrame:
+    """The gaps between each link's readings, whatever their values.
+
+    `fresh_share` is the share of the time from its first to its last reading in which the link had one at most
+    `fresh_for_s` old, and so could appear on a recent page.
+    """
+    steps = with_previous(readings.select(READING_KEY), "link_id", "timestamp", before="timestamp")
+    gaps = materialize(steps.selectExpr("link_id", "timestamp", "timestamp - before AS gap").dropna())
+    longest = F.max("gap").alias("max_gap_s")
+    fresh_share = (F.sum(F.least("gap", F.lit(fresh_for_s))) / F.sum("gap")).alias("fresh_share")
+    summary = exact_percentiles(gaps, ["link_id"], "gap", {"p50_gap_s": 50, "p95_gap_s": 95}, longest, fresh_share)
+    return summary.selectExpr("link_id", "n_rows AS n_gaps", "p50_gap_s", "p95_gap_s", "max_gap_s", "fresh_share")
+
+
 def failure_streaks(outcomes: DataFrame, min_polls: int = 3) -> DataFrame:
     """Each stretch of consecutive failed polls of a link, with its commonest reason and whether it ended."""
     polls = materialize(outcomes.selectExpr("poll_id", "link_id", "fetched_at", "reason", "isnotnull(reason) failed"))

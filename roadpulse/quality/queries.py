@@ -18,6 +18,11 @@ def link_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.link_coverage(load(spark, data_dir, "link_list_lines"), readings, newest_timestamp(readings))
 
 
+def reading_cadence(spark: SparkSession, data_dir: str, fresh_for_s: float = delivery.FRESH_FOR_S) -> DataFrame:
+    """How often each link gets a reading, and how much of the time it is fresh enough for the recent page."""
+    return delivery.cadence(load(spark, data_dir, "traffic_data"), fresh_for_s)
+
+
 def poll_failure_streaks(spark: SparkSession, data_dir: str, min_polls: int = 3) -> DataFrame:
     """The stretches in which polling a link failed again and again."""
     return delivery.failure_streaks(poll_outcomes(load(spark, data_dir, "poll_responses")), min_polls)

@@ -11,6 +11,18 @@ SELECT link_id, coalesce(n_lines, 0) AS times_listed, coalesce(n, 0) AS n_readin
             WHEN max(last_seen) OVER () - last_seen > 3600 THEN 'stale' ELSE 'live' END AS status
 FROM mentions FULL JOIN seen USING (link_id)"""
 
+READING_CADENCE = """
+WITH gaps AS (
+    SELECT link_id, "timestamp" - lag("timestamp") OVER (PARTITION BY link_id ORDER BY "timestamp") AS gap
+    FROM traffic_data QUALIFY gap IS NOT NULL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY link_id ORDER BY gap) AS place, count(*) OVER (PARTITION BY link_id) AS n
+    FROM gaps)
+SELECT link_id, count(*) AS n_gaps, min(gap) FILTER (place * 100 >= n * 50) AS p50_gap_s,
+       min(gap) FILTER (place * 100 >= n * 95) AS p95_gap_s, max(gap) AS max_gap_s,
+       sum(least(gap, 600)) / sum(gap) AS fresh_share
+FROM ranked GROUP BY link_id"""
+
 POLL_FAILURE_STREAKS = f"""
 WITH {POLLS_CTE},
 failures AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.fusion.incidents import current_incidents
-from roadpulse.ingest.messages import decode_messages, storable
+from roadpulse.ingest.messages import decode_messages, storable, with_arrival
 from roadpulse.operators.ranking import first_per_key
 from roadpulse.schemas import READING, READING_COLUMNS
 from roadpulse.serving.readings import latest_per_link
@@ -28,7 +28,7 @@ class LatestReadings(StreamJob):
         self.table.upsert_newer(latest_per_link(readings), "timestamp")
 
     def apply(self, batch: DataFrame) -> None:
-        readings = storable(decode_messages(batch)).select(*READING_COLUMNS, "arrival")
+        readings = with_arrival(storable(decode_messages(batch))).select(*READING_COLUMNS, "arrival")
         newest = first_per_key(readings, ["link_id"], F.struct(-F.col("timestamp"), "arrival"))
         self.table.upsert_newer(newest, "timestamp")
 

@@ -1,8 +1,10 @@
 from roadpulse.catalog import all_queries
 from roadpulse.cli import main
-from roadpulse.schemas import CAMERA_LOAD, POLL_RESPONSE
+from roadpulse.schemas import CAMERA, CAMERA_LOAD, POLL_RESPONSE, READING
+from roadpulse.sources.database import DatabaseTable, embedded_url
+from roadpulse.sources.store import Store
 from roadpulse.streaming.monitors import CongestionAlerts
-from tests.support import FRIDAY, answer_xml, rows_of, write_rows
+from tests.support import FRIDAY, answer_xml, assert_same_rows, rows_of, write_rows
 
 
 def test_from_responses_to_answers(spark, tmp_path, capsys):
@@ -34,6 +36,20 @@ def test_from_responses_to_answers(spark, tmp_path, capsys):
     assert command("run no_such_job {0}") == 2
 
 
+def test_a_database_is_migrated_once(spark, tmp_path):
+    url = embedded_url(spark, str(tmp_path / "database"))
+    readings, cameras = [("a", 1.5, 2, 3.0), ("a ", None, None, 3.0)], [("1", "bridge", "url", None)]
+    database = DatabaseTable(spark, url)
+    database.create()
+    database.append(spark.createDataFrame(readings, READING))
+    spark.createDataFrame(cameras, CAMERA).write.jdbc(url, "cctv_streams")
+    store = Store(spark, tmp_path / "store")
+    for _ in range(2):
+        assert main(["migrate", store.path, "--jdbc-url", url], spark) == 0
+    assert_same_rows(store.traffic.readings(), readings)
+    assert_same_rows(store.cameras.read(), cameras)
+
+
 def test_a_job_runs_by_name_with_parameters(spark, awkward_dir, tmp_path):
     assert main(["run", "recent_page", awkward_dir, "--set", "limit=2", "--save", f"{tmp_path}/page"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/page").count() == 2
