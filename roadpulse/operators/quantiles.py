@@ -50,7 +50,8 @@ def with_median_and_spread(rows: DataFrame, keys: Sequence[str], value: str) ->
 
     large = materialize(large)
     large = join_lookup(large, materialize(exact_median(large, keys, value, "median")), keys)
-    spreads = exact_median(large.withColumn("_deviation", deviation), keys, "_deviation", "spread").drop("n_rows")
+    deviations = large.drop("n_rows").withColumn("_deviation", deviation)
+    spreads = exact_median(deviations, keys, "_deviation", "spread").drop("n_rows")
     return small.unionByName(join_lookup(large, materialize(spreads), keys))
 
 

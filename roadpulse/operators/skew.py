@@ -16,8 +16,8 @@ from roadpulse.settings import SLICE_ROWS, Limit
 SLICE = "_slice"
 SALT = "_salt"
 
-# The table of busy groups is broadcast, so it holds only this many of the busiest, four numbers each. Any group
-# beyond them has less than 1 / MAX_BUSY_GROUPS of the rows and is processed unsplit.
+# The table of busy groups is broadcast, so it holds only this many of the busiest, under 400 bytes each. Any
+# group beyond them has less than 1 / MAX_BUSY_GROUPS of the rows and is processed unsplit.
 MAX_BUSY_GROUPS = 100_000
 MAX_SALTS = 16_384
 
@@ -27,6 +27,8 @@ _SAMPLED_AT_LIMIT = 200
 # A slice number holds its period in the high bits and its part of that period in the low bits.
 _MAX_PERIOD = 2**42
 _MAX_PARTS = 2**20
+# The course of a busy period is described by 2**5 steps of equally many rows, so that a burst is cut finely.
+_QUANTILE_BITS = 5
 
 
 def busy_groups(rows: DataFrame, group: Column, limit: int, *measures: Column) -> DataFrame | None:
@@ -51,25 +53,41 @@ def split_busy(rows: DataFrame, keys: Sequence[str], limit: Limit = SLICE_ROWS)
     return rows.join(busy, is_busy, "left_anti"), rows.join(busy, is_busy, "left_semi")
 
 
+def _with_share_below(rows: DataFrame, value: Column) -> DataFrame:
+    """Add `_share`: about how much of the row's group lies below its `value`, going by the group's `_quantiles`.
+
+    The share never falls as the value rises, and is 0 without quantiles.
+    """
+    step, quantiles = F.col("_step"), F.col("_quantiles")
+    # A binary search for the two quantiles around the value, between which the share is interpolated.
+    rows = rows.withColumn("_step", F.lit(0))
+    for bit in reversed(range(_QUANTILE_BITS)):
+        further = step + 2**bit
+        rows = rows.withColumn("_step", F.when(quantiles[further] <= value, further).otherwise(step))
+    low, high = quantiles[step], quantiles[step + 1]
+    within_step = F.when(high > low, clamp((value - low) / (high - low), 0, 1)).otherwise(0)
+    return rows.withColumn("_share", (step + within_step) / 2**_QUANTILE_BITS)
+
+
 def with_slices(rows: DataFrame, keys: Sequence[str], position: str, period: int = DAY) -> DataFrame:
     """Add `SLICE`, which cuts each key's rows into consecutive stretches of `position` and rises with it.
 
-    A slice is one `period`. A period in which a key is busy is cut further, into as many equal parts as its row
-    count calls for but at most the square root of it, so that neither a slice nor the list of slices is large.
+    A slice is one `period`. A period in which a key is busy is cut further, into parts of about equally many rows:
+    as many as its size calls for but at most the square root of it, so that the list of slices stays short too.
     """
     limit = SLICE_ROWS.of(rows)
     period_no = clamp(period_index(position, period), -_MAX_PERIOD, _MAX_PERIOD)
     group = F.xxhash64(*keys, period_no)
     place = F.col(position).cast("double")
-    busy = busy_groups(rows, group, limit, F.min(place).alias("_from"), F.max(place).alias("_to"))
+    shares = ", ".join(f"{step / 2**_QUANTILE_BITS}D" for step in range(2**_QUANTILE_BITS + 1))
+    busy = busy_groups(rows, group, limit, F.percentile_approx(place, F.expr(f"array({shares})")).alias("_quantiles"))
     if busy is None:
         return rows.withColumn(SLICE, period_no)
 
     parts = F.expr(f"ceil(least(_rows / {limit}, sqrt(_rows), {_MAX_PARTS}))")
-    progress = F.try_divide(place - F.col("_from"), F.col("_to") - F.col("_from"))
-    part = F.when(progress > 0, F.least(F.floor(progress * parts), parts - 1)).otherwise(0)
-    sliced = rows.join(busy, group == F.col("_group"), "left")
-    return sliced.select(*rows.columns, (period_no * _MAX_PARTS + part).alias(SLICE))
+    part = F.least(F.floor(F.col("_share") * parts), parts - 1)
+    placed = _with_share_below(rows.join(busy, group == F.col("_group"), "left"), place)
+    return placed.select(*rows.columns, (period_no * _MAX_PARTS + part).alias(SLICE))
 
 
 def with_salts(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

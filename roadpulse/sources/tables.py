@@ -15,6 +15,9 @@ from roadpulse.scratch import materialize
 from roadpulse.sources.datasets import stream_files
 from roadpulse.sources.files import add_to_folder, child_names, has_match, make_folder
 
+# One hour's rows are shared among this many tasks. Adaptive execution merges small shares and splits large ones.
+_WRITERS_PER_HOUR = 16
+
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
@@ -122,12 +125,18 @@ class DailyTable(AppendTable):
         self.append(rows if self.is_empty() else self.absent(materialize(self._conform(rows))))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows unchecked, in evenly sized files that each hold few hours, so that reads by time skip most."""
+        """Add rows unchecked. Rows of one hour go to few files, so that reads by time skip the others."""
         folders = {"table": F.col(self.split_by)} if self.split_by else {}
         folders["day"] = utc_day(self._seconds())
-        placed = self._conform(rows).withColumns({**folders, "_hour": period_index(self._seconds(), HOUR)})
-        files = placed.hint("rebalance", *folders, "_hour").drop("_hour")
-        files = files.sortWithinPartitions(*folders, *self.FILE_ORDER)
+        salt = F.pmod(F.xxhash64(*self.key), _WRITERS_PER_HOUR)
+        shares = {"_hour": period_index(self._seconds(), HOUR), "_salt": salt}
+        files = (
+            self._conform(rows)
+            .withColumns(folders | shares)
+            .hint("rebalance", *folders, *shares)
+            .drop(*shares)
+            .sortWithinPartitions(*folders, *self.FILE_ORDER)
+        )
         add_to_folder(self.spark, files.write.format("parquet").partitionBy(*folders), self.path)
 
     def _seconds(self) -> Column:

@@ -16,6 +16,7 @@ from roadpulse.operators.quantiles import exact_median, exact_percentiles, with_
 from roadpulse.operators.ranking import number_rows, top_per_key
 from roadpulse.operators.runs import find_runs
 from roadpulse.operators.skew import SALT, SLICE, split_busy, with_salts, with_slices
+from roadpulse.settings import SLICE_ROWS
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 SCHEMA = "key string, time double, value double"
@@ -182,3 +183,11 @@ def test_a_key_with_a_third_of_the_rows_is_split_evenly(spark):
     ordinary, busy = split_busy(rows, ["key"])
     assert (ordinary.count(), rows_of(busy.groupBy("key").count())) == (600_000, [(-1, 300_000)])
     assert split_busy(ordinary, ["key"])[1] is None
+
+
+def test_a_burst_within_one_second_is_split_too(spark):
+    rows = spark.range(600_000).selectExpr("'busy' AS key", "if(id % 2 = 0, id / 7, 500 + id / 600000) AS time")
+    slices = with_slices(rows, ["key"], "time").groupBy(SLICE).agg(F.count("*"), F.min("time"), F.max("time"))
+    _, sizes, starts, ends = zip(*sorted(rows_of(slices)))
+    assert max(sizes) <= 2 * SLICE_ROWS.default
+    assert all(end < start for end, start in zip(ends, starts[1:]))
