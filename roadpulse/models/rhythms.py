@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import hour_of_day
+from roadpulse.functions.numbers import is_positive
 from roadpulse.operators.joins import join_lookup
 from roadpulse.operators.neighbours import nearest_neighbours
 from roadpulse.scratch import materialize
@@ -21,14 +22,18 @@ _SETTLED = 1e-6
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
-    """For links measured in all 24 hours of the day: `base_speed`, and as `profile` the hourly means over it."""
+    """For links measured in all 24 hours of the day: `base_speed`, and as `profile` the hourly means over it.
+
+    A link whose speeds are so absurd that their sum overflows has no profile.
+    """
     hours = usable_speeds(readings).groupBy("link_id", hour_of_day().alias("hour"))
     hours = hours.agg(F.avg("avg_speed").alias("speed"))
-    days = hours.groupBy("link_id").agg(F.expr("sort_array(collect_list(struct(hour, speed))).speed AS speeds"))
-    return days.where(F.size("speeds") == HOURS).selectExpr(
-        "link_id",
-        f"aggregate(speeds, 0D, (total, speed) -> total + speed) / {HOURS} AS base_speed",
-        "transform(speeds, speed -> speed / base_speed) AS profile",
+    return (
+        hours.groupBy("link_id")
+        .agg(F.sort_array(F.collect_list(F.struct("hour", "speed")))["speed"].alias("speeds"))
+        .withColumn("base_speed", F.aggregate("speeds", F.lit(0.0), lambda total, speed: total + speed) / HOURS)
+        .where((F.size("speeds") == HOURS) & is_positive("base_speed"))
+        .selectExpr("link_id", "base_speed", "transform(speeds, speed -> speed / base_speed) AS profile")
     )
 
 
@@ -58,8 +63,11 @@ def _with_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     tasks = max(_MIN_TASKS, n_profiles // _PROFILES_PER_TASK)
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     ordered = points.repartition(tasks, "link_id").sortWithinPartitions("link_id").select("features").persist()
+    # Unlike the block solver, the row solver copes with fewer different profiles than clusters.
+    kmeans = KMeans(
+        k=clusters, predictionCol="cluster", initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED, solver="row"
+    )
     try:
-        kmeans = KMeans(k=clusters, predictionCol="cluster", initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED)
         best = min((kmeans.setSeed(seed).fit(ordered) for seed in range(RESTARTS)), key=_shortfall)
     finally:
         ordered.unpersist()

@@ -23,6 +23,8 @@ MAX_SALTS = 16_384
 
 # A group right at the size limit has this many rows in the sample, which puts its estimate within some 7 %.
 _SAMPLED_AT_LIMIT = 200
+# Slices and salts aim at this share of the limit, which leaves room for the error of the estimate.
+_FILL = 0.6
 
 # A slice number holds its period in the high bits and its part of that period in the low bits.
 _MAX_PERIOD = 2**42
@@ -84,7 +86,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], position: str, period: int
     if busy is None:
         return rows.withColumn(SLICE, period_no)
 
-    parts = F.expr(f"ceil(least(_rows / {limit}, sqrt(_rows), {_MAX_PARTS}))")
+    parts = F.expr(f"ceil(least(_rows / {limit * _FILL}, sqrt(_rows), {_MAX_PARTS}))")
     part = F.least(F.floor(F.col("_share") * parts), parts - 1)
     placed = _with_share_below(rows.join(busy, group == F.col("_group"), "left"), place)
     return placed.select(*rows.columns, (period_no * _MAX_PARTS + part).alias(SLICE))
@@ -104,7 +106,7 @@ def with_salts(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tu
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(busy, group == F.col("_group"), "left").select(*rows.columns, salt.alias(SALT))
 
-    salts = F.expr(f"least(ceil(coalesce(_rows, 1) / {limit}), {MAX_SALTS})")
+    salts = F.expr(f"least(coalesce(ceil(_rows / {limit * _FILL}), 1), {MAX_SALTS})")
     same_types = partners.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     return (
         salted(facts, F.pmod(F.xxhash64(*facts.columns), salts)),

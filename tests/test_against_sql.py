@@ -12,7 +12,12 @@ from tests.support import assert_same_rows, rows_of, run_sql
 QUERIES = all_queries()
 
 # The fixtures that give each setting its session and its data folder.
-SETTINGS = {"sample": ("spark", "sample_dir"), "awkward": ("cramped", "awkward_dir"), "empty": ("spark", "empty_dir")}
+SETTINGS = {
+    "sample": ("spark", "sample_dir"),
+    "awkward": ("spark", "awkward_dir"),
+    "split": ("cramped", "awkward_dir"),
+    "empty": ("spark", "empty_dir"),
+}
 
 
 def _sql_of(name: str) -> str | None:

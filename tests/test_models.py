@@ -141,6 +141,13 @@ def test_no_cluster_is_empty_while_different_profiles_remain(spark, tmp_path, sh
     assert sorted(count for _, count in members.groupBy("cluster").count().collect()) == [1] * (shapes - 1) + [40]
 
 
+def test_one_link_with_overflowing_speeds_does_not_fail_the_clustering(spark, tmp_path):
+    speeds = {"sound": 30.0, "broken": 1e308}
+    readings = [(link, speed, 1, hour * 3600.0) for link, speed in speeds.items() for hour in range(24)]
+    members = rhythms.cluster_profiles(spark.createDataFrame(readings, READING), f"{tmp_path}/means")
+    assert rows_of(members.select("link_id", "cluster", "distance")) == [("sound", 0, 0.0)]
+
+
 def _check_neighbours(found, vectors: dict, count: int = 5) -> None:
     ids, points = list(vectors), np.array(list(vectors.values()))
     count = min(count, len(ids) - 1)
