@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.catalog import all_queries
@@ -26,6 +27,9 @@ from roadpulse.sources.store import Store
 from roadpulse.streaming import aggregates, monitors, processor, state
 from roadpulse.streaming.jobs import Until
 
+NOT_FOUND_STATUS = 1
+BAD_ARGUMENT_STATUS = 2
+
 # Secrets come from the environment, so that they show in no process list.
 SERVICE_URL_VARIABLE = "ROADPULSE_SERVICE_URL"
 DATABASE_PASSWORD_VARIABLE = "ROADPULSE_DATABASE_PASSWORD"
@@ -232,8 +236,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _complain(error: Exception, status: int) -> int:
+    print(f"roadpulse: {error}", file=sys.stderr)
+    return status
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Exit status: 0 on success, 1 if what was asked for does not exist, 2 for a bad argument."""
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command is None:
         for name, job in all_queries().items():
@@ -250,7 +259,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
                 result.write.parquet(args.save)
             elif result is not None:
                 result.show(args.show, truncate=False)
-    except (NotFound, FileNotFoundError, ValueError) as error:
-        print(f"roadpulse: {error}", file=sys.stderr)
-        return 2 if isinstance(error, ValueError) else 1
+    except (NotFound, FileNotFoundError) as error:
+        return _complain(error, NOT_FOUND_STATUS)
+    except ValueError as error:
+        return _complain(error, BAD_ARGUMENT_STATUS)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return _complain(error, NOT_FOUND_STATUS)
     return 0

@@ -1,5 +1,8 @@
 """UTC calendar arithmetic on epoch seconds, independent of the session's time zone."""
 
+import datetime
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
+_EPOCH = datetime.date(1970, 1, 1)
 # 0001-01-01 and 9999-12-31 as days since the epoch.
 _FIRST_DAY = -719162
 _LAST_DAY = 2932896
@@ -41,5 +45,11 @@ def utc_day(seconds: Column | str = "timestamp") -> Column:
     return F.date_from_unix_date(clamp(period_index(seconds, DAY), _FIRST_DAY, _LAST_DAY).cast("int"))
 
 
+def utc_days_between(earliest: float, latest: float) -> list[datetime.date]:
+    """Every date that `utc_day` gives to a time from `earliest` to `latest`."""
+    first, last = (math.floor(min(max(seconds / DAY, _FIRST_DAY), _LAST_DAY)) for seconds in (earliest, latest))
+    return [_EPOCH + datetime.timedelta(days) for days in range(first, last + 1)]
+
+
 def epoch_seconds(instant: Column | str) -> Column:
     return F.unix_micros(instant) / 1e6

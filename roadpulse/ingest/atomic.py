@@ -19,7 +19,7 @@ def append_whole_batches(
     """Append each partition's messages of one minute all together or not at all, and report on every batch.
 
     A refused batch goes to `refused_batches` whole, its sound messages with a null reason. A key counts as taken
-    by any earlier message, written or not, so batches do not depend on each other's fate and are judged in one
+    by any earlier message, written or not, so batches do not depend on each other's fate and are checked in one
     pass. With `strict`, only the batches before the first refused one are appended, and `BatchRefused` is raised.
     """
     decoded = materialize(decode_messages(messages))

@@ -18,7 +18,7 @@ def speed_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_detector(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """How likely each reading of the last two days is to fall in an incident, judged without the reports."""
+    """How likely each reading of the last two days is to fall in an incident, scored without the reports."""
     readings, reports = load(spark, data_dir, "traffic_data"), load(spark, data_dir, "incident_reports")
     return detector.backtest(readings, reports, output or scratch_path(spark, "detector-model"))
 

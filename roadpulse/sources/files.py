@@ -21,6 +21,11 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(glob))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    system, glob = file_system(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(glob) or ()]
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The entries of a folder that Spark's readers see, sorted; none if the folder is absent."""
     system, folder = file_system(spark, path)

@@ -3,17 +3,17 @@
 All kinds only ever add files, and expect one writer at a time on a file system with atomic renames.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from roadpulse.functions.clock import HOUR, epoch_seconds, period_index, utc_day
+from roadpulse.functions.clock import HOUR, epoch_seconds, period_index, utc_day, utc_days_between
 from roadpulse.operators.ranking import last_per_key
 from roadpulse.scratch import materialize
 from roadpulse.sources.datasets import stream_files
-from roadpulse.sources.files import add_to_folder, child_names, has_match, make_folder
+from roadpulse.sources.files import add_to_folder, child_names, has_match, make_folder, matching_paths
 
 # One hour's rows are shared among this many tasks. Adaptive execution merges small shares and splits large ones.
 _WRITERS_PER_HOUR = 16
@@ -42,7 +42,7 @@ class AppendTable(_Table):
         make_folder(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self._read_folders(self.path)
+        return self._read_folders(matching_paths(self.spark, self.path))
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Append those of `rows`, whose keys are distinct, that the table lacks."""
@@ -52,10 +52,10 @@ class AppendTable(_Table):
         """Add rows unchecked."""
         add_to_folder(self.spark, self._conform(rows).hint("rebalance").write.format("parquet"), self.path)
 
-    def _read_folders(self, pattern: str) -> DataFrame:
-        if not has_match(self.spark, pattern):
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return self._no_rows()
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(pattern)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
 class DailyTable(AppendTable):
@@ -76,10 +76,7 @@ class DailyTable(AppendTable):
         self.split_by = split_by
 
     def is_empty(self) -> bool:
-        return not has_match(self.spark, self._folders("*"))
-
-    def read(self) -> DataFrame:
-        return self._read_folders(self._folders("*"))
+        return not has_match(self.spark, self._day_pattern("*"))
 
     def stream(self) -> DataFrame:
         """The table's rows, present and future, as a stream."""
@@ -87,11 +84,11 @@ class DailyTable(AppendTable):
         return stream_files(self.spark, self.path, self.schema)
 
     def since(self, seconds: float) -> DataFrame:
-        """The rows from a time onwards, without opening the files of earlier days."""
-        if self.is_empty():
-            return self._no_rows()
-        rows = self.spark.read.schema(f"{self.schema}, day date").parquet(self.path)
-        return rows.where((F.col("day") >= utc_day(F.lit(seconds))) & (self._seconds() >= seconds)).select(self.columns)
+        """The rows from a time onwards, without listing the files of earlier days."""
+        (first_day,) = utc_days_between(seconds, seconds)
+        folders = matching_paths(self.spark, self._day_pattern("*"))
+        recent = [folder for folder in folders if folder.rpartition("=")[2] >= first_day.isoformat()]
+        return self._read_folders(recent).where(self._seconds() >= seconds)
 
     def around(self, rows: DataFrame, margin: float = 0) -> DataFrame:
         """The part of the table that holds every row within `margin` seconds of one of `rows`.
@@ -101,28 +98,25 @@ class DailyTable(AppendTable):
         if self.is_empty():
             return self._no_rows()
         seconds = self._seconds()
-        spans = rows.groupBy(utc_day(seconds)).agg(
-            (F.min(seconds) - margin).alias("earliest"), (F.max(seconds) + margin).alias("latest")
-        )
-        day_numbers = F.sequence(F.unix_date(utc_day("earliest")), F.unix_date(utc_day("latest")))
-        days = F.transform(day_numbers, lambda number: F.date_from_unix_date(number).cast("string"))
-        spans = spans.withColumn("days", days).collect()
+        spans = rows.groupBy(utc_day(seconds)).agg(F.min(seconds) - margin, F.max(seconds) + margin).collect()
         if not spans:
             return self._no_rows()
-        stored = self._read_days({day for span in spans for day in span.days})
-        return stored.where(seconds.between(min(span.earliest for span in spans), max(span.latest for span in spans)))
+        _, starts, ends = zip(*spans)
+        days = {day.isoformat() for span in zip(starts, ends) for day in utc_days_between(*span)}
+        folders = matching_paths(self.spark, self._day_pattern("{" + ",".join(days) + "}"))
+        return self._read_folders(folders).where(seconds.between(min(starts), max(ends)))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `rows`."""
         return self.around(rows).join(rows.select(self.key).distinct(), self.key, "left_semi")
 
     def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows`, whose keys are distinct, that the table lacks."""
-        return rows.join(self.matching(rows), self.key, "left_anti")
+        """Those of `rows`, whose keys are distinct, that the table lacks now. The lookup is made only once."""
+        return rows if self.is_empty() else materialize(self._without_stored(rows))
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Append the rows whose key is new. Repeating this after a stop adds exactly what is still missing."""
-        self.append(rows if self.is_empty() else self.absent(materialize(self._conform(rows))))
+        self.append(rows if self.is_empty() else self._without_stored(materialize(self._conform(rows))))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows unchecked. Rows of one hour go to few files, so that reads by time skip the others."""
@@ -139,16 +133,16 @@ class DailyTable(AppendTable):
         )
         add_to_folder(self.spark, files.write.format("parquet").partitionBy(*folders), self.path)
 
+    def _without_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.matching(rows), self.key, "left_anti")
+
     def _seconds(self) -> Column:
         is_instant = isinstance(self._fields[self.time].dataType, TimestampType)
         return epoch_seconds(self.time) if is_instant else F.col(self.time).cast("double")
 
-    def _folders(self, days: str) -> str:
+    def _day_pattern(self, days: str) -> str:
         return f"{self.path}/table=*/day={days}" if self.split_by else f"{self.path}/day={days}"
 
-    def _read_days(self, days: Iterable[str]) -> DataFrame:
-        return self._read_folders(self._folders("{" + ",".join(sorted(days)) + "}"))
-
 
 class GrowingTotals:
     """Totals over periods of time that gain records as they arrive, with a history too long to rewrite.

@@ -1,5 +1,7 @@
 """Run streaming jobs with saved progress."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.scratch import scratch_scope
 
+logger = logging.getLogger(__name__)
+
 _POLL_S = 0.05
 
 
@@ -40,9 +44,11 @@ class Stage:
     output_mode: str = "append"
 
     def start(self, progress_path: str, until: Until) -> StreamingQuery:
-        def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        def apply_batch(batch: DataFrame, batch_id: int) -> None:
+            started = time.monotonic()
             with scratch_scope(batch.sparkSession):
                 self.apply(batch)
+            logger.info("%s/%s: batch %d took %.1f s", progress_path, self.name, batch_id, time.monotonic() - started)
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(apply_batch)
         return writer.option("checkpointLocation", f"{progress_path}/{self.name}").trigger(**_TRIGGERS[until]).start()

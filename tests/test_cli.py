@@ -32,6 +32,7 @@ def test_from_responses_to_answers(spark, tmp_path, capsys):
 
     assert command("ask {0}/store link --set link_id=7") == 1
     assert command("collect {0}/absent.txt {0}/responses {0}/topic {0}/collector") == 1
+    assert command("run road_travel_time {0}/store") == 1
     assert command("ask {0}/store recent --set minutes=61") == 2
     assert command("run no_such_job {0}") == 2
 

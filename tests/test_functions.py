@@ -58,3 +58,5 @@ def test_calendar_is_utc(spark):
 
 def test_absurd_times_still_have_a_day(spark):
     _check(spark, "double", clock.utc_day("x"), {1e300: datetime.date.max, -1e300: datetime.date.min})
+    assert clock.utc_days_between(1e300, math.inf) == [datetime.date.max]
+    assert clock.utc_days_between(-0.5, 0) == [datetime.date(1969, 12, 31), datetime.date(1970, 1, 1)]

@@ -31,7 +31,9 @@ def test_pages_filter_in_the_scan_and_sort_nothing_whole(verbose, awkward_dir, q
 def test_the_recent_page_of_a_store_prunes_days(verbose, awkward_dir, tmp_path):
     store = Store(verbose, tmp_path)
     store.traffic.append(load(verbose, awkward_dir, "traffic_data"))
-    assert ">= 2025-03-06)], PushedFilters" in physical_plan(TrafficApi(store).recent(now=FRIDAY))
+    page = TrafficApi(store).recent(now=FRIDAY + 4 * 86400)
+    assert {path.split("/")[-2] for path in page.inputFiles()} == {"day=2025-03-10", "day=2025-03-11"}
+    assert "GreaterThanOrEqual(timestamp," in physical_plan(page)
 
 
 def test_statistics_read_two_columns_and_combine_before_the_shuffle(verbose, awkward_dir):
