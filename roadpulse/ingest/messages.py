@@ -18,7 +18,7 @@ class BatchRefused(ValueError):
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the reading columns. Junk stays, as nulls."""
-    return with_decoded_reading(use_all_cores(messages))
+    return with_decoded_reading(use_all_cores(messages, *MESSAGE_KEY))
 
 
 def with_arrival(messages: DataFrame) -> DataFrame:
@@ -42,6 +42,12 @@ def first_readings(decoded: DataFrame) -> DataFrame:
     return first_per_key(readings, READING_KEY, "arrival")
 
 
+def within_span_of(readings: DataFrame, sent: DataFrame) -> DataFrame:
+    """The `readings` from the earliest to the latest of those `sent`. The scan skips the rest of a long history."""
+    earliest, latest = sent.agg(F.min("timestamp"), F.max("timestamp")).first()
+    return readings.where(F.col("timestamp").between(F.lit(earliest), F.lit(latest)))
+
+
 def screen_messages(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `reason`: `null_key`, `too_long`, `redelivered`, `already_stored`, `duplicate_key`, or null to insert."""
     return with_refusal(with_arrival(decoded), stored, READING_KEY, "arrival", _key_fault(), "duplicate_key")

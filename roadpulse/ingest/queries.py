@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.ingest.atomic import append_whole_batches
 from roadpulse.ingest.cameras import screen_cameras
-from roadpulse.ingest.messages import decode_messages, is_refused, screen_messages, quarantine_table
+from roadpulse.ingest.messages import (
+    decode_messages,
+    is_refused,
+    quarantine_table,
+    screen_messages,
+    storable,
+    within_span_of,
+)
 from roadpulse.ingest.polls import accepted_readings, cycle_counts, poll_outcomes, reject_table, rejected_polls
 from roadpulse.schemas import READING_COLUMNS
 from roadpulse.scratch import materialize, scratch_path
@@ -45,8 +52,9 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The messages that the store would refuse, each with its reason."""
     decoded = materialize(decode_messages(topic_log(spark, data_dir).read(READINGS_TOPIC)))
+    stored = within_span_of(load(spark, data_dir, "traffic_data"), storable(decoded))
     quarantine = quarantine_table(spark, output or scratch_path(spark, "quarantine"))
-    quarantine.insert_absent(screen_messages(decoded, load(spark, data_dir, "traffic_data")).where(is_refused()))
+    quarantine.insert_absent(screen_messages(decoded, stored).where(is_refused()))
     return quarantine.read().select("msg_partition", "msg_offset", "link_id", "timestamp", "reason")
 
 

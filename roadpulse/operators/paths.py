@@ -13,6 +13,7 @@ it first if it is costly.
 """
 
 import heapq
+import itertools
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -32,6 +33,8 @@ MIN_REGIONS = 4
 MAX_REGIONS = 500_000
 # A region that takes part in more searches than this shares them out among several tasks.
 SEARCHES_PER_TASK = 1000
+# If paths still cross between regions after this many steps, the regions are made as large as their limit allows.
+_PATIENCE_STEPS = 12
 
 # A label is the best cost known for a search at a node. `pending` lists the regions that have yet to hear of it.
 _LABEL = "search string, node bigint, cost double, via string, goal bigint, pending array<int>"
@@ -81,17 +84,30 @@ class _Regions:
         return self.numbers[bisect_left(self.lasts, node) : bisect_right(self.firsts, node)]
 
 
-def _cut_into_regions(edges: DataFrame) -> tuple[DataFrame, _Regions]:
-    edges = edges.selectExpr("edge", "src", "dst", "double(cost) AS cost")
-    by_source = edges.repartitionByRange(region_count(edges, edges.count()), "src", "dst", "edge")
+def _cut_into_regions(edges: DataFrame, count: int) -> tuple[DataFrame, _Regions]:
+    by_source = edges.selectExpr("edge", "src", "dst", "double(cost)").repartitionByRange(count, "src", "dst", "edge")
     placed = materialize(by_source.withColumn("region", F.spark_partition_id()))
     spans = placed.groupBy("region").agg(F.min("src"), F.max("src")).toArrow().sort_by("region")
     return placed, _Regions(*(column.to_pylist() for column in spans.columns))
 
 
 def _settle(edges: DataFrame, starts: DataFrame, max_cost: float, has_goals: bool) -> DataFrame:
-    """Hand labels from region to region until none is pending."""
-    edges, regions = _cut_into_regions(edges)
+    """The labels once none is pending."""
+    n_edges = edges.count()
+    preferred, fewest = region_count(edges, n_edges), region_count(edges, n_edges, at_least=1)
+    labels = starts.selectExpr("search", "bigint(node)", "double(cost)", "string(NULL) AS via", "bigint(goal)")
+    if fewest < preferred:
+        labels, is_settled = _hand_around(edges, preferred, labels, max_cost, has_goals, _PATIENCE_STEPS)
+        if is_settled:
+            return labels
+    return _hand_around(edges, fewest, labels, max_cost, has_goals, math.inf)[0]
+
+
+def _hand_around(
+    edges: DataFrame, n_regions: int, labels: DataFrame, max_cost: float, has_goals: bool, max_steps: float
+) -> tuple[DataFrame, bool]:
+    """Hand `labels` from region to region for up to `max_steps`. Returns the best, and whether they are final."""
+    edges, regions = _cut_into_regions(edges, n_regions)
 
     @F.arrow_udf("array<int>")
     def regions_leaving(nodes: pa.Array) -> pa.Array:
@@ -100,13 +116,12 @@ def _settle(edges: DataFrame, starts: DataFrame, max_cost: float, has_goals: boo
     def explore(key: tuple, own_edges: pa.Table, handovers: pa.Table) -> pa.Table:
         return _explore_region(key[0].as_py(), regions, own_edges, handovers)
 
-    labels = starts.selectExpr("search", "bigint(node)", "double(cost)", "string(NULL) AS via", "bigint(goal)")
     labels = materialize(labels.withColumn("pending", regions_leaving("node")))
-    while True:
+    for step in itertools.count():
         handovers = _handovers(labels, max_cost, has_goals)
         workload = dict(handovers.groupBy("region").agg(F.approx_count_distinct("search", 0.2)).collect())
-        if not workload:
-            return labels
+        if not workload or step == max_steps:
+            return labels, not workload
 
         lanes = max(workload.values()) // SEARCHES_PER_TASK + 1
         found = (

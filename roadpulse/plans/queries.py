@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.wire import with_decoded_reading
 from roadpulse.plans import maintenance, system
-from roadpulse.schemas import CAMERA_COLUMNS, READING_COLUMNS, SENT_READING
+from roadpulse.schemas import CAMERA_COLUMNS, READING_COLUMNS, READING_KEY, SENT_READING
 from roadpulse.scratch import scratch_path
 from roadpulse.sources.brokers import READINGS_TOPIC, open_broker, topic_log
 from roadpulse.sources.database import DatabaseTable, embedded_url
@@ -97,6 +97,6 @@ def retention_rollup(
 def republish_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Encode all stored readings as topic messages, and decode them again to show that nothing is lost."""
     topic = open_broker(spark, output or scratch_path(spark, "topic"))
-    maintenance.republish(use_all_cores(load(spark, data_dir, "traffic_data")), topic)
+    maintenance.republish(use_all_cores(load(spark, data_dir, "traffic_data"), *READING_KEY), topic)
     decoded = with_decoded_reading(topic.read(READINGS_TOPIC))
     return decoded.select(*READING_COLUMNS, F.col("value").cast("string").alias("message"))

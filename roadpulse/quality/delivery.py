@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import HOUR, MINUTE, epoch_seconds, hour_start
 from roadpulse.functions.numbers import is_finite
-from roadpulse.ingest.messages import first_readings
+from roadpulse.ingest.messages import first_readings, within_span_of
 from roadpulse.ingest.polls import REJECT_REASONS
 from roadpulse.operators.quantiles import exact_percentiles
 from roadpulse.operators.runs import find_runs
@@ -113,8 +113,9 @@ def message_fates(decoded: DataFrame, readings: DataFrame) -> DataFrame:
         .when(F.col("timestamp") <= F.lit(store_reaches), "lost")
         .otherwise("pending")
     )
-    compared = first_readings(decoded).join(readings.select(*READING_KEY, values.alias("stored")), READING_KEY, "left")
-    return compared.select(*READING_COLUMNS, fate.alias("fate"))
+    sent = materialize(first_readings(decoded).select(READING_COLUMNS))
+    stored = within_span_of(readings, sent).select(*READING_KEY, values.alias("stored"))
+    return sent.join(stored, READING_KEY, "left").select(*READING_COLUMNS, fate.alias("fate"))
 
 
 def fates_per_link(fates: DataFrame) -> DataFrame:

@@ -23,12 +23,20 @@ class TrafficApi:
         now: float | None = None,
         one_per_link: bool = False,
     ) -> DataFrame:
+        """A page of the readings of the last `minutes`, or with `one_per_link` each link's newest on that page."""
         now = time.time() if now is None else now
         page = readings.recent(self._store.traffic.since(now - minutes * MINUTE), minutes, skip, limit, now)
         return readings.collapse_by_link(page) if one_per_link else page
 
     def link(self, link_id: str, limit: int = rules.DEFAULT_HISTORY_LIMIT, one_per_link: bool = False) -> DataFrame:
-        page = rules.require_rows(readings.history(self._store.traffic.readings(), link_id, limit), f"link {link_id!r}")
+        """The link's newest readings. Older days are searched only while the newer ones do not fill the page."""
+        for tail in self._store.traffic.widening_tails():
+            page = readings.history(tail, link_id, limit)
+            n_found = page.count()
+            if n_found == limit:
+                break
+        if n_found == 0:
+            raise rules.NotFound(f"no data for link {link_id!r}")
         return readings.collapse_by_link(page) if one_per_link else page
 
     def stats(self) -> DataFrame:

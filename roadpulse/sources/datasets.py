@@ -26,7 +26,12 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), TABLES[name])
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with too few splits to keep the cluster busy, ahead of costly parsing. Large scans stay put."""
+def use_all_cores(scan: DataFrame, *unique: str) -> DataFrame:
+    """Spread a scan with too few splits to keep the cluster busy, ahead of costly parsing. Large scans stay put.
+
+    Columns that are `unique` together save the sort that Spark needs to deal rows out in turn.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if not scan.isStreaming and 2 * scan.rdd.getNumPartitions() < cores else scan
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, *unique)

@@ -3,7 +3,8 @@
 All kinds only ever add files, and expect one writer at a time on a file system with atomic renames.
 """
 
-from collections.abc import Sequence
+import datetime
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ from roadpulse.sources.files import add_to_folder, child_names, has_match, make_
 _WRITERS_PER_HOUR = 16
 
 
+def _day_of(folder: str) -> datetime.date:
+    return datetime.date.fromisoformat(folder.rpartition("=")[2])
+
+
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.spark = spark
@@ -87,9 +92,18 @@ class DailyTable(AppendTable):
         """The rows from a time onwards, without listing the files of earlier days."""
         (first_day,) = utc_days_between(seconds, seconds)
         folders = matching_paths(self.spark, self._day_pattern("*"))
-        recent = [folder for folder in folders if folder.rpartition("=")[2] >= first_day.isoformat()]
+        recent = [folder for folder in folders if _day_of(folder) >= first_day]
         return self._read_folders(recent).where(self._seconds() >= seconds)
 
+    def widening_tails(self) -> Iterator[DataFrame]:
+        """The rows of the newest 2, 8, 32 ... day folders, and at last all rows."""
+        folders = sorted(matching_paths(self.spark, self._day_pattern("*")), key=_day_of)
+        length = 2
+        while length < len(folders):
+            yield self._read_folders(folders[-length:])
+            length *= 4
+        yield self._read_folders(folders)
+
     def around(self, rows: DataFrame, margin: float = 0) -> DataFrame:
         """The part of the table that holds every row within `margin` seconds of one of `rows`.
 
@@ -107,8 +121,16 @@ class DailyTable(AppendTable):
         return self._read_folders(folders).where(seconds.between(min(starts), max(ends)))
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`."""
-        return self.around(rows).join(rows.select(self.key).distinct(), self.key, "left_semi")
+        """The stored rows whose key occurs in `rows`.
+
+        Rows newer than all stored ones need no lookup. In a stream that leaves only the late and the repeated
+        ones, usually few enough for Spark to find them without shuffling the table.
+        """
+        if self.is_empty():
+            return self._no_rows()
+        stored = self.around(rows)
+        not_newer = self._seconds() <= stored.agg(F.max(self._seconds())).scalar()
+        return stored.join(materialize(rows.where(not_newer).select(self.key).distinct()), self.key, "left_semi")
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of `rows`, whose keys are distinct, that the table lacks now. The lookup is made only once."""

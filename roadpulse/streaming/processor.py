@@ -50,7 +50,7 @@ class FeedRouter(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         text = F.col("value").cast("string")
-        checked = materialize(use_all_cores(batch).withColumn("readable", is_json_object(text)))
+        checked = materialize(use_all_cores(batch, *MESSAGE_KEY).withColumn("readable", is_json_object(text)))
         self.feeds.insert_absent(checked.where("readable").withColumn("text", text))
         self.quarantine.insert_absent(checked.where("NOT readable"))
 

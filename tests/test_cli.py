@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from roadpulse.catalog import all_queries
 from roadpulse.cli import main
 from roadpulse.schemas import CAMERA, CAMERA_LOAD, POLL_RESPONSE, READING
@@ -60,3 +62,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in listed] == list(all_queries())
+
+
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in documented] == []

@@ -11,6 +11,8 @@ from roadpulse.operators import paths
 from roadpulse.operators.components import connected_components, strong_components
 from tests.support import assert_same_rows, rows_of, run_sql
 
+EDGE = "edge string, src bigint, dst bigint, cost double"
+
 
 def _least_costs(edges, start, max_cost=math.inf):
     costs, changed = {start: 0.0}, True
@@ -37,6 +39,16 @@ def test_many_bounded_searches(cramped, monkeypatch):
     assert_same_rows(paths.least_costs(table, starts, max_cost=6).drop("via"), expected)
 
 
+def test_a_long_ring_with_scrambled_ids_is_searched_in_few_steps(spark):
+    nodes = random.Random(0).sample(range(10**6), 5000)
+    ring = [(str(place), node, nodes[(place + 1) % len(nodes)], 1.0) for place, node in enumerate(nodes)]
+    edges = spark.createDataFrame([*ring, ("shortcut", nodes[0], nodes[-1], 9.0)], EDGE)
+    shortcut = edges.where("edge = 'shortcut'")
+    reached = paths.least_costs(edges, shortcut.selectExpr("'' AS search", "src AS node", "0 AS cost"))
+    assert_same_rows(reached.select("node", "cost"), zip(nodes, [*map(float, range(4999)), 9.0]))
+    assert_same_rows(paths.least_detours(edges, shortcut, max_cost=4999), [("shortcut", 4999.0)])
+
+
 def test_connected_components_of_a_long_chain_a_star_and_loose_pairs(cramped):
     draw = random.Random(0)
     chain = draw.sample(range(-50, 500), 150)

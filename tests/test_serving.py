@@ -45,6 +45,16 @@ def test_paging_comes_before_the_collapse(api):
     assert_same_rows(api.link("a", one_per_link=True), [(*NEWEST_FIRST[1], 1)])
 
 
+def test_a_history_opens_older_days_only_when_it_needs_them(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    daily = [("daily", 1.0, day, NOW - day * 86400) for day in range(10)]
+    store.traffic.append(spark.createDataFrame([*daily, ("once", 1.0, 0, 0.0)], READING))
+    for link, limit, n_rows, n_days in [("daily", 2, 2, 2), ("daily", 3, 3, 8), ("once", 5, 1, 11)]:
+        page = TrafficApi(store).link(link, limit)
+        assert [row.travel_time for row in page.collect()] == list(range(n_rows))
+        assert len({path.split("/")[-2] for path in page.inputFiles()}) == n_days
+
+
 def test_a_deep_page_is_found_by_a_distributed_sort(spark):
     stored = spark.range(30_000).selectExpr("'a' link_id", "1D avg_speed", "1 travel_time", "double(id) timestamp")
     page = readings.recent(stored, skip=20_000, limit=2, now=0)
