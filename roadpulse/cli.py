@@ -54,6 +54,8 @@ _LOCATIONS = {
     "responses": "folder of landed responses",
     "broker": "kafka://host:port[,host:port], or a folder that stands in for a broker",
     "work": "folder for rejects, counts and progress",
+    "reports": "folder in which incident reports land",
+    "output": "folder for the job's tables and progress",
     "generations": "folder below which each generation gets its own",
 }
 
@@ -122,6 +124,14 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     job(spark, args.output, **parse_settings(job, args.set)).run(stream, args.until)
 
 
+def match(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table of the store's readings around each incident start up to date."""
+    reports = stream_files(spark, args.reports, TABLES["incident_reports"], args.batch_size)
+    readings = stream_files(spark, Store(spark, args.store).traffic.path, READING, args.batch_size)
+    job = monitors.IncidentReadings(spark, args.output)
+    job.run(job.both_streams(reports, readings), args.until)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run set-up, collector, processor and the statistics report in one go."""
     backlog = open_broker(spark, args.backlog) if args.backlog else None
@@ -212,10 +222,13 @@ def _parser() -> argparse.ArgumentParser:
     command = _add_command(commands, watch)
     command.add_argument("job", choices=[*TOPIC_JOBS, *FOLDER_JOBS])
     command.add_argument("source", help=f"a broker for {', '.join(TOPIC_JOBS)}; else a folder of Parquet files")
-    command.add_argument("output", help="folder for the job's tables and progress")
+    command.add_argument("output", help=_LOCATIONS["output"])
     _add_settings_option(command)
     _add_stream_options(command)
 
+    command = _add_command(commands, match, "store", "reports", "output")
+    _add_stream_options(command)
+
     command = _add_command(commands, report, "store", "link_list", "responses")
     command.add_argument("--backlog", metavar="BROKER", help="messages to ingest before the collector's")
     _add_result_options(command)

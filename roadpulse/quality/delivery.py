@@ -20,7 +20,9 @@ LATE_AFTER_S = 600
 EARLY_BEFORE_S = -1
 FRESH_FOR_S = DEFAULT_MINUTES * MINUTE
 
-_OFFSETS_PER_PERIOD = 1_000_000
+# Offsets are sliced into stretches of at least this length, and longer ones if there would be too many.
+_MIN_OFFSET_STRETCH = 1_000_000
+_MAX_OFFSET_STRETCHES = 4096
 
 
 def link_coverage(lines: DataFrame, readings: DataFrame, now: float, stale_after_s: float = HOUR) -> DataFrame:
@@ -88,8 +90,10 @@ def lag_by_hour(decoded: DataFrame) -> DataFrame:
             (epoch_seconds("appended_at") - F.col("timestamp")).alias("lag"),
         )
     )
+    least, greatest = (offset or 0 for offset in timed.agg(F.min("msg_offset"), F.max("msg_offset")).first())
+    stretch = max(_MIN_OFFSET_STRETCH, (greatest - least) // _MAX_OFFSET_STRETCHES)
     newest = {"newest": (F.max, F.col("timestamp"))}
-    tracked = with_running(timed, ["msg_partition"], "msg_offset", newest, period=_OFFSETS_PER_PERIOD)
+    tracked = with_running(timed, ["msg_partition"], "msg_offset", newest, period=stretch)
     return tracked.groupBy("msg_partition", "hour_start").agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.col("lag") > LATE_AFTER_S).alias("n_late"),

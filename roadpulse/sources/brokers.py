@@ -12,6 +12,8 @@ from roadpulse.sources.tables import DailyTable
 READINGS_TOPIC = "realtime-traffic"
 KAFKA_SCHEME = "kafka://"
 KAFKA_REQUEST_TIMEOUT_MS = 15000
+# A partition with a longer backlog than this is read by several tasks.
+KAFKA_MESSAGES_PER_TASK = 1_000_000
 
 
 class Broker(Protocol):
@@ -65,7 +67,8 @@ class KafkaBroker:
 
     def source_options(self, topic: str | None) -> dict[str, object]:
         subscription = {"subscribe": topic} if topic else {"subscribePattern": "[^_].*"}
-        return {**self._connection, **subscription, "startingOffsets": "earliest"}
+        reading = {"startingOffsets": "earliest", "maxRecordsPerPartition": KAFKA_MESSAGES_PER_TASK}
+        return self._connection | subscription | reading
 
     def read(self, topic: str | None = None) -> DataFrame:
         return from_kafka_records(self._spark.read.format("kafka").options(**self.source_options(topic)).load())

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.schemas import TABLES
 
+# Keeps a small batch on a large cluster from becoming thousands of tasks and files.
+_MAX_TASKS_PER_SPLIT = 16
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -31,7 +34,9 @@ def use_all_cores(scan: DataFrame, *unique: str) -> DataFrame:
 
     Columns that are `unique` together save the sort that Spark needs to deal rows out in turn.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming:
+        return scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if splits == 0 or 2 * splits >= cores:
         return scan
-    return scan.repartition(cores, *unique)
+    return scan.repartition(min(cores, _MAX_TASKS_PER_SPLIT * splits), *unique)

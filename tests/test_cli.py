@@ -2,10 +2,10 @@ from pathlib import Path
 
 from roadpulse.catalog import all_queries
 from roadpulse.cli import main
-from roadpulse.schemas import CAMERA, CAMERA_LOAD, POLL_RESPONSE, READING
+from roadpulse.schemas import CAMERA, CAMERA_LOAD, POLL_RESPONSE, READING, TABLES
 from roadpulse.sources.database import DatabaseTable, embedded_url
 from roadpulse.sources.store import Store
-from roadpulse.streaming.monitors import CongestionAlerts
+from roadpulse.streaming.monitors import CongestionAlerts, IncidentReadings
 from tests.support import FRIDAY, answer_xml, assert_same_rows, rows_of, write_rows
 
 
@@ -26,6 +26,9 @@ def test_from_responses_to_answers(spark, tmp_path, capsys):
     assert "bridge" in capsys.readouterr().out
     assert command("watch alerts {0}/store/traffic_data.parquet {0}/alerts --set jam_below=25") == 0
     assert rows_of(CongestionAlerts(spark, tmp_path / "alerts").table.read()) == [("007", FRIDAY, 24.5, "raised", 1)]
+    write_rows(tmp_path / "reports/1.parquet", TABLES["incident_reports"], [(1, 5, "007", None, FRIDAY, None, None)])
+    assert command("match {0}/store {0}/reports {0}/matches") == 0
+    assert rows_of(IncidentReadings(spark, tmp_path / "matches").table.read()) == [(5, "007", 24.5, 30, FRIDAY)]
     assert command("run link_latest {0}/store --save {0}/latest") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/latest")) == [("007", 24.5, 30, FRIDAY)]
     assert command("retain {0}/store {0}/generations --keep-hours 1") == 0

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.sources.tables import DailyTable, VersionedTable
+from roadpulse.sources.tables import DailyTable, GrowingTotals, VersionedTable
 from tests.support import FRIDAY, assert_same_rows
 
 DAY = 86400
@@ -55,6 +55,15 @@ def test_the_remains_of_a_killed_write_are_never_read(spark, daily):
     assert daily.read().count() == spark.read.parquet(daily.path).count() == 5
 
 
+def test_totals_show_their_fullest_state_in_whatever_order_updates_come(spark, tmp_path):
+    totals = GrowingTotals(spark, tmp_path, TIMED, ["id", "time"], time="time", count="value")
+    friday, saturday = float(FRIDAY), float(FRIDAY + DAY)
+    for update in ([("a", friday, 1)], [("a", friday, 3), ("a", saturday, 2)], [("a", friday, 1)]):
+        totals.update(spark.createDataFrame(update, TIMED))
+    assert_same_rows(totals.read(), [("a", friday, 3), ("a", saturday, 2)])
+    assert_same_rows(totals.read(since=saturday), [("a", saturday, 2)])
+
+
 def test_upserts_and_deletions_survive_compaction(spark, versioned, tmp_path):
     versioned.MAX_CHANGE_FOLDERS = 2
     expected = {"a": 1, "b": 2}
