@@ -5,7 +5,7 @@ them, so the index itself is never shuffled or rewritten, however large it grows
 """
 
 import hashlib
-import string
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def text_digest() -> Column:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # `lower` is much faster than `translate`, but would also fold letters beyond ASCII.
     is_ascii = F.octet_length(text) == F.length(text)
-    folded = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    folded = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
     return F.unhex(F.sha2(folded, 256))
 
 

@@ -149,7 +149,8 @@ def _train_machines(examples: DataFrame, contests: list[tuple[list[str], list[st
     roles = examples.sparkSession.createDataFrame(roles, "machine int, side int, lang string, quota int")
     cast = examples.join(F.broadcast(roles), "lang").where("position <= quota")
     weights = np.zeros((_N_FEATURES, len(contests)), np.float32)
-    for machine, column in cast.groupBy("machine").applyInArrow(_train_machine, "machine int, weights binary").collect():
+    trained = cast.groupBy("machine").applyInArrow(_train_machine, "machine int, weights binary")
+    for machine, column in trained.collect():
         weights[:, machine] = np.frombuffer(column, np.float32)
     return weights
 

@@ -136,18 +136,7 @@ def _last_taken(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     return last.select("source_key", F.struct("turn", "draw").alias("last"))
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None) -> DataFrame:
-    """The rows of `docs` (`doc_id`, `source`, `text`) that make up the mix, once for each epoch that takes them.
-
-    `tokens` gives a row's size, by default the words of its whole text. Each source gets its quota to within half a
-    document. Added are `n_tokens`, the source's `weight`, the `exponent`, the `epoch` from 0, the `block`, and a
-    `position` from 0 to about 1; sorting by it interleaves the sources' blocks evenly. Input columns of those names
-    are replaced, and all others kept.
-
-    A null source is a source like any other. Null and empty texts cost nothing and go with their block, but a source
-    without any token gets no rows. Rows with one id, null included, are all counted and are taken or left together.
-    The result depends on the seed and not on how `docs` is partitioned.
-    """
+def _mix(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFrame:
     rows = docs.select(
         F.xxhash64(F.col("source").cast("string")).alias("source_key"),
         F.xxhash64(F.lit(mixture.seed), "doc_id").alias("draw"),
@@ -160,8 +149,29 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column |
 
     in_last_epoch = F.struct(_turn("whole_epochs", mixture.seed).alias("turn"), "draw") <= F.col("last")
     copies = F.col("whole_epochs") + in_last_epoch.cast("bigint")
-    taken = _source_join(plan)(rows).withColumn("epoch", F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))))
+    epochs = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
+    taken = _source_join(plan)(rows).withColumn("epoch", F.explode(epochs))
     position = (F.col("epoch") + _turn("epoch", mixture.seed) / 2.0**64 + 0.5) / F.greatest("epochs", F.lit(_ROUNDING))
+    return taken.withColumn("position", position)
+
+
+def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None) -> DataFrame:
+    """The rows of `docs` (`doc_id`, `source`, `text`) that make up the mix, once for each epoch that takes them.
+
+    `tokens` gives a row's size, by default the words of its whole text. Each source gets its quota to within half a
+    document. Added are `n_tokens`, the source's `weight`, the `exponent`, the `epoch` from 0, the `block`, and a
+    `position` from 0 to about 1; sorting by it interleaves the sources' blocks evenly. Input columns of those names
+    are replaced, and all others kept.
+
+    A null source is a source like any other. Null and empty texts cost nothing and go with their block, but a source
+    without any token gets no rows. Rows with one id, null included, are all counted and are taken or left together.
+    The result depends on the seed and not on how `docs` is partitioned.
+    """
     added = ["n_tokens", "weight", "exponent", "epoch", "block", "position"]
     own = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
-    return taken.withColumn("position", position).select(*own, *added)
+    return _mix(docs, mixture, tokens).select(*own, *added)
+
+
+def mixed_rows(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None) -> DataFrame:
+    """The rows of `mix_sources`, with just the columns of `docs`."""
+    return _mix(docs, mixture, tokens).select("row.*")

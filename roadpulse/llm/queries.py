@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.exact_dedup import DigestIndex, exact_verdicts
+from roadpulse.llm.extraction import extract_main_text
+from roadpulse.llm.joins import broadcast_if_small
 from roadpulse.llm.language import fit_languages, identify_languages
+from roadpulse.llm.minhash import Similarity
 from roadpulse.llm.mixing import Mixture, mix_sources
+from roadpulse.llm.near_dedup import near_verdicts
+from roadpulse.llm.piece_models import PieceModel
+from roadpulse.llm.pieces import PieceCodec, encode_pieces
+from roadpulse.llm.pseudo_likelihood import fit_masked_model, score_documents
 from roadpulse.llm.quality import quality_verdicts
-from roadpulse.llm.tables import is_held_out, load, tokenizer_file
+from roadpulse.llm.tables import PIECE_MODEL, WORD_TOKENIZER, is_held_out, load, tokenizer_file
 from roadpulse.llm.token_counts import TokenCounter, count_tokens
+from roadpulse.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def language_id(spark: SparkSession, data_dir: str, examples_per_language: int = 1000) -> DataFrame:
@@ -21,15 +29,47 @@ def language_id(spark: SparkSession, data_dir: str, examples_per_language: int =
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:
     """The bytes and tokens of every document, and whether it is too long for a context of `limit` tokens."""
-    counter = TokenCounter.from_file(tokenizer or tokenizer_file("word_bpe_49k.json"))
+    counter = TokenCounter.from_file(tokenizer or tokenizer_file(WORD_TOKENIZER))
     return count_tokens(load(spark, data_dir, "documents"), counter).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def piece_encoding(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, each checked against the original library and by decoding."""
+    codec = PieceCodec(PieceModel.from_file(model or tokenizer_file(PIECE_MODEL)))
+    return encode_pieces(load(spark, data_dir, "documents"), codec)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2, percent: int = 80) -> DataFrame:
+    """For every document, the first of the documents that chains of near copies link it with."""
+    return near_verdicts(load(spark, data_dir, "documents"), Similarity(shingle_words, percent))
+
+
+def masked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable every document's words are from their neighbours, by a model learnt from all documents."""
+    docs = load(spark, data_dir, "documents")
+    return score_documents(docs, fit_masked_model(docs))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels of those that are not held out."""
+    docs = load(spark, data_dir, "documents")
+    labels = load(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", "toxic")
+    scores = score_toxicity(docs, fit_toxicity(docs.join(broadcast_if_small(labels), "doc_id")))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "matched")
+
+
 def source_mix(spark: SparkSession, data_dir: str, **mixture: float) -> DataFrame:
     """The documents of a training mix in which no source swamps the others. Takes the settings of `Mixture`."""
     return mix_sources(load(spark, data_dir, "documents"), Mixture(**mixture))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, as one line of plain text."""
+    texts = extract_main_text(load(spark, data_dir, "pages"), separator=" ")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_lines", "n_shared_lines")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, the verdict on its source, and whether it is kept."""
     verdicts = quality_verdicts(load(spark, data_dir, "documents"))
