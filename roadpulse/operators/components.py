@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.joins import join_lookup
@@ -67,6 +67,11 @@ def _strong_in_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield _batch([(node, group[0]) for group in groups for node in group[1:]], "node", "root")
 
 
+def _in_ranges(edges: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """The last pass is right only if it sees all remaining edges together, so it leaves nothing to a partitioner."""
+    return edges.coalesce(1) if count == 1 else edges.repartitionByRange(count, *order)
+
+
 def _relabel(rows: DataFrame, column: str, merges: DataFrame, *scope: str) -> DataFrame:
     renames = merges.select(*scope, F.col("node").alias(column), F.col("component").alias("_new"))
     renamed = join_lookup(rows, renames, [*scope, column], "left")
@@ -80,7 +85,7 @@ def connected_components(pairs: DataFrame, min_regions: int = MIN_REGIONS) -> Da
     """
     pairs = materialize(pairs.selectExpr("scope", "greatest(one, other) AS one", "least(one, other) AS other"))
     regions = region_count(pairs, pairs.count(), min_regions)
-    local = pairs.repartitionByRange(regions, *pairs.columns)
+    local = _in_ranges(pairs, regions, *pairs.columns)
     roots = materialize(local.mapInArrow(_connected_in_region, "scope bigint, node bigint, root bigint"))
     if regions == 1:
         return roots.withColumnRenamed("root", "component")
@@ -129,7 +134,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     while n_edges:
         regions = region_count(edges, n_edges, min_regions)
         # Ordering by the ends regardless of direction keeps the two halves of a two-way street in one region.
-        local = edges.repartitionByRange(regions, F.least("src", "dst"), F.greatest("src", "dst"))
+        local = _in_ranges(edges, regions, F.least("src", "dst"), F.greatest("src", "dst"))
         roots = local.mapInArrow(_strong_in_region, "node bigint, root bigint")
         merges = materialize(roots.groupBy("node").agg(F.min("root").alias("component")))
         members = materialize(_relabel(members, "component", merges))
