@@ -1,12 +1,12 @@
 """SentencePiece encoding and decoding, on a tokenizer rebuilt for the `tokenizers` library.
 
-Where no piece reaches across words, each distinct word of a batch is segmented once, on several threads, and the
+Where no piece reaches across words, each distinct word of a task is segmented once, on several threads, and the
 texts' ids are gathered from those. The `sentencepiece` library serves only to verify the result.
 """
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -20,7 +20,8 @@ from roadpulse.llm.batches import share, text_slices
 from roadpulse.llm.piece_models import SPACE_MARKER, PieceModel
 
 _SLICE_BYTES = 4 << 20
-_WORDS_AT_A_TIME = 8192
+_REMEMBERED_BYTES = 16 << 20
+_WORDS_AT_A_TIME = 2048
 _ROWS_AT_A_TIME = 512
 _PROBES = ["", " ", "Hello, world!", "  two  spaces ", " " * 37 + "x", "a\tb\r\nc", "<s> <0x41> ▁", "ﬁ ½ 世界 🦜 é"]
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -62,13 +63,30 @@ class PieceCodec:
         encodings = self.segmenter.encode_batch_fast(words.to_numpy(False).tolist(), add_special_tokens=False)
         return _id_lists([encoding.ids for encoding in encodings])
 
+    def encoder(self) -> Callable[[list[str]], pa.ListArray]:
+        """A function from texts to their ids, which remembers a bounded number of words from call to call."""
+        known, known_ids = pa.array([], pa.large_string()), _id_lists([])
+
+        def encode(texts: list[str]) -> pa.ListArray:
+            nonlocal known, known_ids
+            if known.nbytes > _REMEMBERED_BYTES:
+                known, known_ids = known[:0], known_ids[:0]
+            words = pc.split_pattern(pa.array(map(self._marked, texts), pa.large_string()), " ")
+            coded = words.flatten().dictionary_encode()
+            old_places = pc.index_in(known, coded.dictionary).fill_null(-1).to_numpy()
+            places = np.full(len(coded.dictionary), -1)
+            places[old_places[old_places >= 0]] = np.flatnonzero(old_places >= 0)
+            new = coded.dictionary.filter(places < 0)
+            places[places < 0] = len(known) + np.arange(len(new))
+            parts = (new.slice(start, _WORDS_AT_A_TIME) for start in range(0, len(new), _WORDS_AT_A_TIME))
+            known, known_ids = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, *map(self._segment, parts)])
+            by_word = known_ids.take(places[coded.indices.to_numpy()])
+            return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+
+        return encode
+
     def encode(self, texts: list[str]) -> pa.ListArray:
-        words = pc.split_pattern(pa.array(map(self._marked, texts), pa.large_string()), " ")
-        coded = words.flatten().dictionary_encode()
-        starts = range(0, len(coded.dictionary), _WORDS_AT_A_TIME)
-        distinct = pa.concat_arrays([self._segment(coded.dictionary.slice(at, _WORDS_AT_A_TIME)) for at in starts])
-        by_word = distinct.take(coded.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        return self.encoder()(texts)
 
     def _text(self, ids: np.ndarray, joined: bytes) -> str:
         try:
@@ -93,7 +111,7 @@ class PieceCodec:
 
     def agrees(self, texts: list[str], ids: pa.ListArray) -> list[bool]:
         """Whether the original library gives each whole text the same ids."""
-        return [self.original.encode(text) == row.values.to_numpy().tolist() for text, row in zip(texts, ids)]
+        return [np.array_equal(self.original.encode_as_numpy(text), row.values) for text, row in zip(texts, ids)]
 
 
 def encode_pieces(docs: DataFrame, codec: PieceCodec, verify: bool = True, threads: int = 2) -> DataFrame:
@@ -108,9 +126,10 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec, verify: bool = True, threa
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The library would otherwise start a thread for every core of the machine, in every task.
         os.environ["RAYON_NUM_THREADS"] = str(threads)
+        encode_texts = shared.value.encoder()
         for batch in text_slices(batches, _SLICE_BYTES):
             texts = batch["text"].fill_null("").to_pylist()
-            ids = shared.value.encode(texts)
+            ids = encode_texts(texts)
             columns = {"doc_id": batch["doc_id"], "ids": ids, "n_tokens": pc.list_value_length(ids).cast(pa.int64())}
             if verify:
                 columns["parity"] = shared.value.agrees(texts, ids)
