@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from roadpulse.llm.batches import text_slices
 from roadpulse.llm.html_lines import FURNITURE, PROSE, UNMARKED, text_lines
 from roadpulse.llm.urls import host_of, path_of
-from roadpulse.operators.joins import join_lookup
+from roadpulse.operators.joins import join_lookup, join_salted
 from roadpulse.operators.ranking import first_per_key, number_rows
-from roadpulse.scratch import materialize
+from roadpulse.scratch import materialize, scratch_path
 
 # A neighbour that leaves a page less than this share of its text is a copy of it, and shows nothing of the template.
 _OWN_SHARE_OF_COPY = 0.1
@@ -96,7 +96,10 @@ def _parsed(pages: DataFrame, trust_markup: bool) -> DataFrame:
         "weights": F.zip_with("lines", "kinds", lambda line, kind: F.length(line) * (kind != FURNITURE).cast("int")),
     }
     version = F.struct(F.xxhash64("host", "path").alias("address"), F.xxhash64("prints", "weights").alias("content"))
-    return materialize(parsed.withColumns(columns).withColumn("version", version))
+    parsed, path = parsed.withColumns(columns).withColumn("version", version), scratch_path(pages.sparkSession, "lines")
+    # This table holds all the text, so it is worth a stronger codec than other scratch tables.
+    parsed.write.parquet(path, compression="zstd")
+    return pages.sparkSession.read.schema(parsed.schema).parquet(path)
 
 
 def _shared_lines(parsed: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def _shared_lines(parsed: DataFrame) -> DataFrame:
         neighbours = ranked.select("host", (F.col("rank") + step).alias("rank"), F.col("prints").alias(side))
         paired = paired.join(neighbours, ["host", "rank"], "left")
     versions = placed.select("version", "version.address", "prints", "weights").distinct()
-    pairs = join_lookup(versions, materialize(paired.select("address", "before", "after")), ["address"])
+    pairs = join_salted(materialize(versions), paired.select("address", "before", "after"), ["address"])
     shared = pairs.mapInArrow(_difference, "version struct<address: bigint, content: bigint>, shared array<int>")
     return materialize(shared.where("size(shared) > 0"))
 
