@@ -9,6 +9,8 @@ KMH_PER_METRE_PER_SECOND = 3.6
 
 # Every double large enough to show in two decimals is a whole multiple of 1 / _FRACTION_UNITS.
 _FRACTION_UNITS = 2**62
+# The largest double has 309 digits, which this many groups of this many digits hold.
+_DIGIT_GROUPS = _GROUP_DIGITS = 18
 
 
 def is_finite(name: str) -> Column:
@@ -25,19 +27,34 @@ def clamp(value: Column, least: float, most: float) -> Column:
     return F.least(F.greatest(value, F.lit(least)), F.lit(most))
 
 
+def _all_digits(size: Column) -> Column:
+    """The exact digits of a double from 2**62 up: its leading bits, doubled in decimal once for each further bit."""
+    base = 10**_GROUP_DIGITS
+    doublings = F.floor(F.log2(size)) - 56
+    leading = (size / F.pow(F.lit(2.0), doublings)).cast("bigint")
+
+    def doubled(groups: Column, _: Column) -> Column:
+        lower = F.slice(groups, 2, _DIGIT_GROUPS)
+        return F.zip_with(groups, lower, lambda own, after: own * 2 % base + F.when(after * 2 >= base, 1).otherwise(0))
+
+    start = F.array_append(F.array_repeat(F.lit(0).cast("bigint"), _DIGIT_GROUPS - 1), leading)
+    groups = F.aggregate(F.sequence(F.lit(1), doublings), start, doubled)
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
+
+
 def two_decimals(value: Column) -> Column:
     """The double's exact binary value as text with two decimals, ties away from zero.
 
     Spark's own formatters round the shortest decimal spelling (1.005 would give 1.01) or round ties to even
-    (20.125 would give 20.12), so the hundredths are worked out in whole numbers. Magnitudes from 2**62 have no
-    fraction; they keep the digits that identify the double and are filled up with zeros.
+    (20.125 would give 20.12), so the hundredths are worked out in whole numbers.
     """
     size = F.abs(value)
     units = (size % 1 * float(_FRACTION_UNITS)).cast("bigint").cast("decimal(20, 0)")
     hundredths = F.call_function("div", units * 100 + _FRACTION_UNITS // 2, F.lit(_FRACTION_UNITS))
     rounded = F.floor(size).cast("decimal(20, 0)") + hundredths.cast("decimal(3, 0)") * F.expr("0.01BD")
     digits = F.when(size < float(_FRACTION_UNITS), rounded.cast("string")).otherwise(
-        F.replace(F.format_number(size, 2), F.lit(","))
+        F.concat(_all_digits(size), F.lit(".00"))
     )
     signed = F.concat(F.when(value < 0, "-").otherwise(""), digits)
     return F.when(size < math.inf, signed).otherwise(value.cast("string"))

@@ -1,57 +1,75 @@
 """Linear weights over a handful of features: fitting them, and saving them together with the links' habits."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 
 # Cutting the weights off here hides the last bits of the solver, which depend on the order in which tasks finish.
 _WEIGHT_DECIMALS = 5
-_RIDGE = 1e-6
-_MIN_EXAMPLES_PER_WEIGHT = 10
-# For the logistic regression, features are put on a grid with this many points per unit.
-_GRID_POINTS = 64
+# How strongly the weights are drawn towards their defaults. It settles what the examples leave open, and little else.
+_RIDGE = 0.01
+_CONVERGED_STEP = 1e-4
 
 
 def _weights(features: Iterable[str], values: Iterable[float]) -> dict[str, float]:
     return {name: round(float(value), _WEIGHT_DECIMALS) for name, value in zip([INTERCEPT, *features], values)}
 
 
-def fit_least_squares(examples: DataFrame, defaults: Mapping[str, float]) -> dict[str, float]:
-    """Weights for `label` from the features named in `defaults`, which stand in if examples are too few.
+def normal_equations(features: Iterable[str], weight: str = "int(label IS NOT NULL)", target: str = "label") -> Column:
+    """An aggregate with one equation per weight, each followed by its right side. Rows without a label add nothing."""
+    terms = ["1D", *features]
+    factors = [*(f"{term} * {weight}" for term in terms), target]
+    return F.array(*(F.expr(f"coalesce(sum({term} * {factor}), 0)") for term in terms for factor in factors))
 
-    One pass over the examples adds up the normal equations, which have one row per weight.
-    """
-    terms = ["1D", *defaults]
-    sums = (F.expr(f"avg({term} * {other})") for term in terms for other in [*terms, "label"])
-    n_examples, moments = examples.agg(F.count("*"), F.array(*sums)).first()
-    if n_examples < _MIN_EXAMPLES_PER_WEIGHT * len(defaults):
-        return {INTERCEPT: 0.0, **defaults}
-    equations = np.reshape(moments, (len(terms), -1))
-    return _weights(defaults, np.linalg.solve(equations[:, :-1] + _RIDGE * np.eye(len(terms)), equations[:, -1]))
+
+def _solve(sums: list[float], centre: np.ndarray) -> np.ndarray:
+    equations = np.reshape(sums, (len(centre), -1))
+    return np.linalg.solve(equations[:, :-1] + _RIDGE * np.eye(len(centre)), equations[:, -1] + _RIDGE * centre)
+
+
+def solve_least_squares(sums: list[float], defaults: Mapping[str, float]) -> dict[str, float]:
+    """The weights that the summed `normal_equations` call for, with a ridge towards `defaults`."""
+    return _weights(defaults, _solve(sums, np.array([0.0, *defaults.values()])))
+
+
+def fit_least_squares(examples: DataFrame, defaults: Mapping[str, float]) -> dict[str, float]:
+    """Weights for `label` from the features named in `defaults`, in one pass over the examples."""
+    return solve_least_squares(examples.agg(normal_equations(defaults)).first()[0], defaults)
 
 
 def fit_logistic(examples: DataFrame, defaults: Mapping[str, float]) -> dict[str, float]:
-    """Weights for the log-odds of `label`. `defaults` names the features, and stands in if a label never occurs.
+    """Weights for the log-odds of `label` from the features named in `defaults`, with a ridge towards those.
 
-    Examples are first counted per point of a fine grid, so the solver's many passes read only those counts.
+    Each step of Newton's method is one pass over the examples. A step that raises the loss is halved.
     """
-    grid = [(F.rint(F.col(name) * _GRID_POINTS) / _GRID_POINTS).alias(name) for name in defaults]
-    counts = materialize(examples.groupBy(*grid, "label").count())
-    if not has_both_labels(counts):
-        return {INTERCEPT: 0.0, **defaults}
-    vectors = VectorAssembler(inputCols=list(defaults), outputCol="features").transform(counts)
-    fitted = LogisticRegression(regParam=_RIDGE, weightCol="count").fit(vectors)
-    return _weights(defaults, [fitted.intercept, *fitted.coefficients])
+    examples = materialize(examples.select(*defaults, "label"))
+    if not has_both_labels(examples):
+        logger.warning("the examples do not have both labels, so the model learns nothing to tell them apart")
+    centre = np.array([0.0, *defaults.values()])
+    weights, step, least_loss = centre, np.zeros(len(centre)), np.inf
+    while np.isinf(least_loss) or np.abs(step).max() > _CONVERGED_STEP:
+        intercept, *slopes = (trial := weights + step).tolist()
+        log_odds = sum((slope * F.col(name) for name, slope in zip(defaults, slopes)), F.lit(intercept))
+        scored = examples.withColumn("z", log_odds).withColumn("p", F.expr("1 / (1 + exp(-z))"))
+        losses = F.expr("coalesce(sum(greatest(z, 0) + log1p(exp(-abs(z))) - label * z), 0)")
+        loss, sums = scored.agg(losses, normal_equations(defaults, "p * (1 - p)", "(label - p)")).first()
+        loss += _RIDGE / 2 * np.sum((trial - centre) ** 2)
+        if loss > least_loss:
+            step = step / 2
+        else:
+            weights, step, least_loss = trial, _solve(sums, centre - trial), loss
+    return _weights(defaults, weights)
 
 
 def has_both_labels(examples: DataFrame) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from roadpulse.analytics.sql import SPEEDS_CTE
 from roadpulse.fusion.sql import INCIDENTS_CTE
 from roadpulse.models import detector, forecast, imputation, queries, rhythms
-from roadpulse.models.linear import read_figures
+from roadpulse.models.linear import fit_least_squares, fit_logistic, read_figures
 from roadpulse.operators.neighbours import nearest_neighbours
 from roadpulse.schemas import READING
 from roadpulse.serving.readings import newest_timestamp
@@ -53,6 +53,25 @@ def _tampered(readings, condition):
     return readings.withColumns(changed).repartition(3)
 
 
+@pytest.mark.parametrize(("n_examples", "slope", "fitted"), [(30, 2, 2), (30, -1, -1), (0, 2, 0.5)])
+def test_few_examples_still_decide_the_weights(spark, n_examples, slope, fitted):
+    features = ["id / 10 AS x", "sin(id) AS a", "cos(id) AS b", "0D AS unseen"]
+    examples = spark.range(n_examples).selectExpr(*features, f"{slope} * id / 10 AS label")
+    weights = fit_least_squares(examples, {"x": 0.5, "a": 0.0, "b": 0.0, "unseen": 7.0})
+    assert weights == pytest.approx({"intercept": 0, "x": fitted, "a": 0, "b": 0, "unseen": 7}, abs=0.01)
+
+
+def test_the_logistic_fit_sees_differences_however_fine(spark):
+    """The odds are 1 to 3 at -0.007 and 3 to 1 at 0.007."""
+    examples = spark.range(400_000).selectExpr("(id % 2 - 0.5D) * 0.014 AS x", "int(id % 8 IN (0, 1, 3, 5)) AS label")
+    assert fit_logistic(examples, {"x": -1.0}) == pytest.approx({"intercept": 0, "x": np.log(3) / 0.007}, rel=0.01)
+
+
+def test_a_fit_on_one_label_is_reported(spark, caplog):
+    weights = fit_logistic(spark.range(9).selectExpr("0D AS x", "0 AS label"), {"x": -1.0})
+    assert weights["x"] == -1 and weights["intercept"] < -3 and "both labels" in caplog.text
+
+
 def test_the_forecast_beats_the_last_speed(spark, sample_dir, tmp_path):
     result = queries.speed_forecast(spark, sample_dir, str(tmp_path))
     assert_same_rows(result.drop("predicted_speed"), run_sql(sample_dir, FORECAST_ROWS))
