@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.joins import join_lookup
-from roadpulse.operators.paths import MIN_REGIONS, least_costs, region_count
+from roadpulse.operators.paths import least_costs
 from roadpulse.operators.ranking import number_rows
+from roadpulse.operators.regions import MIN_REGIONS, region_count
 from roadpulse.scratch import materialize
 
 # Contraction has stalled when a pass leaves more than this share of the edges.

@@ -1,55 +1,39 @@
 """Least-cost paths in a directed graph, for many searches at once.
 
 A road network is thousands of links across, so one shuffle per link travelled would never finish. The edges are
-cut into regions of bounded size instead. In each step, every region that was handed better costs spreads them
-as far as it can, and Spark keeps the best cost per node and hands the improved ones to the other regions that
-leave from that node. The number of steps follows the regions that a path crosses, not its links.
-
-Regions are ranges of source nodes. Any numbering gives the right result; one in which neighbours have close ids
-gives it in the fewest steps.
+cut into connected regions of bounded size instead. In each step, every region that was offered a cost spreads it as
+far as it can, and writes only the costs that it improved; those of nodes in other regions are the next offers. The
+number of steps follows the regions that a path crosses, not its links, and a step reads only its active regions.
 
 `edges` has `edge` (a text id), `src`, `dst` and a `cost` of at least 0. It is read several times, so materialize
 it first if it is costly.
 """
 
-import heapq
 import itertools
 import math
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from roadpulse.operators.joins import join_lookup
 from roadpulse.operators.ranking import first_per_key
-from roadpulse.scratch import materialize
-from roadpulse.settings import REGION_EDGES
+from roadpulse.operators.regions import with_regions
+from roadpulse.scratch import materialize, materialize_alone, scratch_path
 
-MIN_REGIONS = 4
-# Every task gets the list of regions, three numbers each, so their number is bounded.
-MAX_REGIONS = 500_000
 # A region that takes part in more searches than this shares them out among several tasks.
 SEARCHES_PER_TASK = 1000
-# If paths still cross between regions after this many steps, the regions are made as large as their limit allows.
-_PATIENCE_STEPS = 12
-
-# A label is the best cost known for a search at a node. `pending` lists the regions that have yet to hear of it.
-_LABEL = "search string, node bigint, cost double, via string, goal bigint, pending array<int>"
-_LABEL_TYPE = pa.struct(
-    {
-        "search": pa.string(),
-        "node": pa.int64(),
-        "cost": pa.float64(),
-        "via": pa.string(),
-        "goal": pa.int64(),
-        "pending": pa.list_(pa.int32()),
-    }
-)
+# A task holds the costs of this many pairs of search and node at a time, or those of one search if that is more.
+_COSTS_AT_A_TIME = 4_000_000
+# The edges of a node with more than this many are not copied into the regions next to it.
+_MAX_SHARED_DEGREE = 8
 
-Onward = dict[int, list[tuple[int, float, str]]]
+_COST = "search string, goal bigint, node bigint, cost double, via string"
+# A label is a cost that a search reaches a node with, and the range of regions that the node's edges lie in.
+_LABEL = f"{_COST}, first int, last int, author int"
+_ADDRESSED_LABEL = f"{_COST}, region int, is_offer boolean, step int"
 
 
 def least_costs(edges: DataFrame, starts: DataFrame, max_cost: float = math.inf) -> DataFrame:
@@ -57,128 +41,127 @@ def least_costs(edges: DataFrame, starts: DataFrame, max_cost: float = math.inf)
 
     `starts` has `search` (a text id), `node` and the `cost` there.
     """
-    labels = _settle(edges, starts.withColumn("goal", F.lit(None)), max_cost, has_goals=False)
-    return labels.select("search", "node", "cost", "via")
-
-
-def least_detours(edges: DataFrame, closed: DataFrame, max_cost: float) -> DataFrame:
-    """The least `cost` from `src` to `dst` of each `closed` `edge` over the other edges, if it is within `max_cost`."""
-    starts = closed.selectExpr("edge AS search", "src AS node", "0 AS cost", "dst AS goal")
-    labels = _settle(edges, starts, max_cost, has_goals=True)
-    return labels.where("node = goal").selectExpr("search AS edge", "cost")
-
 
-def region_count(edges: DataFrame, n_edges: int, at_least: int = MIN_REGIONS) -> int:
-    return min(MAX_REGIONS, max(at_least, math.ceil(n_edges / REGION_EDGES.of(edges))))
+    def best_labels() -> DataFrame:
+        labels = improvements(edges, starts.withColumn("goal", F.lit(None)), max_cost)
+        # Of equal costs the earliest stays, so that edges without cost cannot make `via` run in a circle.
+        labels = labels.select("search", "node", "cost", "step", "via")
+        return first_per_key(labels, ["node", "search"], F.struct("cost", "step", "via")).drop("step")
 
+    return materialize_alone(edges.sparkSession, best_labels)
 
-@dataclass(frozen=True)
-class _Regions:
-    """The regions in order, with the first and last source node of each."""
 
-    numbers: list[int]
-    firsts: list[int]
-    lasts: list[int]
-
-    def leaving(self, node: int) -> list[int]:
-        return self.numbers[bisect_left(self.lasts, node) : bisect_right(self.firsts, node)]
-
-
-def _cut_into_regions(edges: DataFrame, count: int) -> tuple[DataFrame, _Regions]:
-    by_source = edges.selectExpr("edge", "src", "dst", "double(cost)").repartitionByRange(count, "src", "dst", "edge")
-    placed = materialize(by_source.withColumn("region", F.spark_partition_id()))
-    spans = placed.groupBy("region").agg(F.min("src"), F.max("src")).toArrow().sort_by("region")
-    return placed, _Regions(*(column.to_pylist() for column in spans.columns))
+def least_detours(edges: DataFrame, closed: DataFrame, max_cost: float) -> DataFrame:
+    """The least `cost` from `src` to `dst` of each `closed` `edge` over the other edges, if it is within `max_cost`."""
 
+    def best_arrivals() -> DataFrame:
+        starts = closed.selectExpr("edge AS search", "src AS node", "0 AS cost", "dst AS goal")
+        arrivals = improvements(edges, starts, max_cost).where("node = goal")
+        return arrivals.groupBy(F.col("search").alias("edge")).agg(F.min("cost").alias("cost"))
 
-def _settle(edges: DataFrame, starts: DataFrame, max_cost: float, has_goals: bool) -> DataFrame:
-    """The labels once none is pending."""
-    n_edges = edges.count()
-    preferred, fewest = region_count(edges, n_edges), region_count(edges, n_edges, at_least=1)
-    labels = starts.selectExpr("search", "bigint(node)", "double(cost)", "string(NULL) AS via", "bigint(goal)")
-    if fewest < preferred:
-        labels, is_settled = _hand_around(edges, preferred, labels, max_cost, has_goals, _PATIENCE_STEPS)
-        if is_settled:
-            return labels
-    return _hand_around(edges, fewest, labels, max_cost, has_goals, math.inf)[0]
+    return materialize_alone(edges.sparkSession, best_arrivals)
 
 
-def _hand_around(
-    edges: DataFrame, n_regions: int, labels: DataFrame, max_cost: float, has_goals: bool, max_steps: float
-) -> tuple[DataFrame, bool]:
-    """Hand `labels` from region to region for up to `max_steps`. Returns the best, and whether they are final."""
-    edges, regions = _cut_into_regions(edges, n_regions)
+def _overlapping(edges: DataFrame) -> DataFrame:
+    """Give each region the edges just beyond its border too, so that a path along the border needs no step per link."""
+    beyond = edges.where(f"degree <= {_MAX_SHARED_DEGREE} AND region NOT BETWEEN first AND last")
+    borrowed = beyond.selectExpr("region", "dst AS src").distinct().join(edges.drop("region"), "src")
+    return edges.unionByName(borrowed).drop("degree")
 
-    @F.arrow_udf("array<int>")
-    def regions_leaving(nodes: pa.Array) -> pa.Array:
-        return pa.array(map(regions.leaving, nodes.to_pylist()), pa.list_(pa.int32()))
 
-    def explore(key: tuple, own_edges: pa.Table, handovers: pa.Table) -> pa.Table:
-        return _explore_region(key[0].as_py(), regions, own_edges, handovers)
+def improvements(edges: DataFrame, starts: DataFrame, max_cost: float) -> DataFrame:
+    """The labels that each `step` writes, from `starts` on. A search with a `goal` avoids the edge of its name."""
+    placed = with_regions(edges.selectExpr("edge", "bigint(src)", "bigint(dst)", "double(cost)"))
+    bounds = F.min("region").alias("first"), F.max("region").alias("last"), F.count("*").alias("degree")
+    homes = materialize(placed.groupBy(F.col("src").alias("node")).agg(*bounds))
+    edges = _overlapping(join_lookup(placed, homes.withColumnRenamed("node", "dst"), ["dst"], "left"))
+    edges = materialize(edges.repartition("region").sortWithinPartitions("region"))
 
-    labels = materialize(labels.withColumn("pending", regions_leaving("node")))
+    starts = starts.selectExpr("search", "bigint(goal)", "bigint(node)", "double(cost)", "string(NULL) AS via")
+    found = join_lookup(starts, homes, ["node"], "left").withColumn("author", F.lit(None).cast("int"))
+    folder, reader = scratch_path(edges.sparkSession, "labels"), edges.sparkSession.read.schema(_ADDRESSED_LABEL)
     for step in itertools.count():
-        handovers = _handovers(labels, max_cost, has_goals)
-        workload = dict(handovers.groupBy("region").agg(F.approx_count_distinct("search", 0.2)).collect())
-        if not workload or step == max_steps:
-            return labels, not workload
-
-        lanes = max(workload.values()) // SEARCHES_PER_TASK + 1
-        found = (
-            edges.where(F.col("region").isin(list(workload)))
-            .withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
-            .groupBy("region", "lane")
-            .cogroup(handovers.withColumn("lane", F.pmod(F.hash("search"), lanes)).groupBy("region", "lane"))
-            .applyInArrow(explore, _LABEL)
-        )
-        # Of equal costs the label with nothing pending wins, so only a true improvement is handed on.
-        offers = labels.withColumn("pending", F.array()).unionByName(found)
-        labels = materialize(first_per_key(offers, ["node", "search"], F.struct("cost", "pending", "via")))
-
-
-def _handovers(labels: DataFrame, max_cost: float, has_goals: bool) -> DataFrame:
-    """One row per pending label and `region`, with the `budget` beyond which its search has nothing to gain."""
-    handovers = labels.select("search", "node", "cost", "goal", F.explode("pending").alias("region"))
-    budget = F.lit(float(max_cost))
-    if not has_goals:
-        return handovers.withColumn("budget", budget)
-    arrived = labels.where("node = goal").selectExpr("search", "cost AS to_beat")
-    promising = handovers.join(arrived, "search", "left").where("to_beat IS NULL OR cost < to_beat")
-    return promising.withColumn("budget", F.least(budget, "to_beat"))
-
-
-def _explore_region(region: int, regions: _Regions, edges: pa.Table, handovers: pa.Table) -> pa.Table:
-    onward: Onward = defaultdict(list)
-    for source, *edge in zip(*(edges[name].to_pylist() for name in ("src", "dst", "cost", "edge"))):
-        onward[source].append(tuple(edge))
-    searches = defaultdict(dict)
-    for start in handovers.to_pylist():
-        searches[start["search"], start["goal"], start["budget"]][start["node"]] = start["cost"]
-
-    labels = []
-    for (search, goal, budget), costs in searches.items():
-        # A detour is named after the edge that it avoids, and reports only its goal and where it leaves the region.
-        closed = None if goal is None else search
-        for node, cost, via in _spread(onward, costs, budget, closed):
-            pending = [other for other in regions.leaving(node) if other != region]
-            if goal is None or pending or node == goal:
-                labels.append((search, node, cost, via, goal, pending))
-            if node == goal:
-                break
-    return pa.Table.from_struct_array(pa.array(labels, _LABEL_TYPE))
-
-
-def _spread(onward: Onward, costs: dict[int, float], budget: float, closed: str | None) -> Iterator[tuple]:
-    """Dijkstra's algorithm from the nodes in `costs`: each node improved, its cost and its last edge, nearest first."""
-    queue = sorted((cost, node, None) for node, cost in costs.items())
-    while queue:
-        cost, node, via = heapq.heappop(queue)
-        if cost > costs[node]:
-            continue
-        if via is not None:
-            yield node, cost, via
-        for target, step, edge in onward.get(node, ()):
-            total = cost + step
-            if total <= budget and total < costs.get(target, math.inf) and edge != closed:
-                costs[target] = total
-                heapq.heappush(queue, (total, target, edge))
+        _addressed(found).write.parquet(f"{folder}/step={step}")
+        labels, is_new_offer = reader.parquet(folder), F.col("is_offer") & (F.col("step") == step)
+        lanes = F.ceil(F.approx_count_distinct("search", 0.2) / SEARCHES_PER_TASK).alias("lanes")
+        active = labels.where(is_new_offer).groupBy("region").agg(lanes).toArrow()
+        if not active.num_rows:
+            return labels
+        found = _explore(edges, labels.withColumn("is_offer", is_new_offer), active, max_cost)
+
+
+def _addressed(labels: DataFrame) -> DataFrame:
+    """A copy of each label for the `region` that found it, and an offer to each other that leaves from its node."""
+    readers = F.array_union(F.coalesce(F.sequence("first", "last"), F.array()), F.array_compact(F.array("author")))
+    copies = labels.withColumn("region", F.explode_outer(readers))
+    copies = copies.withColumn("is_offer", F.expr("NOT region <=> author"))
+    return copies.drop("first", "last", "author").sortWithinPartitions("region")
+
+
+def _explore(edges: DataFrame, labels: DataFrame, active: pa.Table, max_cost: float) -> DataFrame:
+    """Run each `active` region in as many tasks as it has `lanes`."""
+    is_active = F.expr(f"region IN ({', '.join(map(str, active['region'].to_pylist()))})")
+
+    def by_lane(rows: DataFrame, lane: str) -> GroupedData:
+        lanes = F.broadcast(rows.sparkSession.createDataFrame(active))
+        return rows.where(is_active).join(lanes, "region").withColumn("lane", F.expr(lane)).groupBy("region", "lane")
+
+    known = by_lane(labels.drop("via"), "pmod(xxhash64(search), lanes)")
+    tasks = by_lane(edges, "explode(sequence(0, lanes - 1))").cogroup(known)
+    return tasks.applyInArrow(lambda own_edges, own_labels: _explore_region(own_edges, own_labels, max_cost), _LABEL)
+
+
+class _Region:
+    """Some edges in order of their source, with the nodes numbered from 0."""
+
+    def __init__(self, edges: pa.Table):
+        self.edges = edges.sort_by("src").combine_chunks()
+        sources, targets, self.costs = (self.edges[name].to_numpy() for name in ("src", "dst", "cost"))
+        self.nodes = np.union1d(sources, targets)
+        self.targets = self.nodes.searchsorted(targets)
+        self.first_edge, self.end_edge = (sources.searchsorted(self.nodes, side) for side in ("left", "right"))
+
+    def places(self, nodes: pa.ChunkedArray) -> np.ndarray:
+        """The numbers of `nodes`; one past the last for a node that is null or not here."""
+        return pc.index_in(nodes, pa.array(self.nodes)).fill_null(len(self.nodes)).to_numpy()
+
+    def spread(self, labels: pa.Table, max_cost: float) -> pa.Table:
+        """Relax the edges that leave improved nodes, for all searches in `labels` at once, until none improves."""
+        searches = labels.group_by(["search", "goal"], use_threads=False).aggregate([]).combine_chunks()
+        width, goals = len(self.nodes) + 1, self.places(searches["goal"])
+        closed = pc.if_else(searches["goal"].is_valid(), pc.index_in(searches["search"], self.edges["edge"]), None)
+        closed = closed.fill_null(-1).to_numpy()
+        best, via = np.full(len(searches) * width, np.inf), np.full(len(searches) * width, -1)
+
+        places, costs, is_offer = self.places(labels["node"]), labels["cost"].to_numpy(), labels["is_offer"].to_numpy()
+        cells = pc.index_in(labels["search"], searches["search"]).to_numpy().astype(np.int64) * width + places
+        costs = np.where(places < len(self.nodes), costs, np.inf)
+        np.minimum.at(best, cells[~is_offer], costs[~is_offer])
+        frontier = np.unique(cells[costs < best[cells]])
+        np.minimum.at(best, cells, costs)
+        while len(frontier):
+            search, node = np.divmod(frontier, width)
+            degrees = self.end_edge[node] - self.first_edge[node]
+            edge = np.arange(degrees.sum()) + np.repeat(self.end_edge[node] - degrees.cumsum(), degrees)
+            search, total = np.repeat(search, degrees), np.repeat(best[frontier], degrees) + self.costs[edge]
+            cells = search * width + self.targets[edge]
+            to_beat = np.minimum(best[cells], best[search * width + goals[search]])
+            better = (total < to_beat) & (total <= max_cost) & (edge != closed[search])
+            np.minimum.at(best, cells[better], total[better])
+            won = better & (total == best[cells])
+            via[cells[won]] = edge[won]
+            frontier = np.unique(cells[won])
+
+        improved = np.flatnonzero(via >= 0)
+        last, search = self.edges.take(via[improved]), searches.take(improved // width)
+        columns = [*search.columns, last["dst"], best[improved], *last.select(["edge", "first", "last", "region"])]
+        return pa.table(columns, ["search", "goal", "node", "cost", "via", "first", "last", "author"])
+
+
+def _explore_region(edges: pa.Table, labels: pa.Table, max_cost: float) -> pa.Table:
+    region = _Region(edges)
+    offered = labels["search"].filter(labels["is_offer"]).unique()
+    at_a_time = _COSTS_AT_A_TIME // len(region.nodes) + 1
+    groups = (offered[start : start + at_a_time] for start in range(0, len(offered) + 1, at_a_time))
+    parts = (labels.filter(pc.is_in(labels["search"], group)) for group in groups)
+    return pa.concat_tables(region.spread(part, max_cost) for part in parts)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -37,13 +37,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute `rows` once and continue from the written table.
 
-    This cuts the lineage, and gives the planner the true size of the result and columns it can prune.
+    This cuts the lineage, and gives the planner the true size of the result and columns it can prune. With
+    `split_by`, a column of few values, a filter on it reads only the rows that pass.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "step"), split_by)
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of `compute`, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "step")
+    with scratch_scope(spark):
+        return _written(compute(), path)
+
+
+def _written(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -57,5 +68,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            system, folder = file_system(spark, path)
-            system.delete(folder, True)
+            _remove(spark, path)
+
+
+class Relay:
+    """The written state of an iteration. Each state is removed once the next is complete."""
+
+    def __init__(self):
+        self._path: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        previous, self._path = self._path, scratch_path(rows.sparkSession, "state")
+        state = _written(rows, self._path)
+        if previous:
+            _remove(rows.sparkSession, previous)
+        return state
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    system, folder = file_system(spark, own_path)
+    system.delete(folder, True)
