@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import DAY, HOUR, period_index, utc_day
+from roadpulse.operators.joins import join_lookup
 from roadpulse.operators.runs import find_runs
 from roadpulse.operators.sequences import with_next, with_previous, with_trailing_total
-from roadpulse.operators.skew import split_busy
 from roadpulse.scratch import materialize
+from roadpulse.settings import SLICE_ROWS
 
 JAM_BELOW_KMH = 20
 
@@ -16,20 +17,42 @@ JAM_BELOW_KMH = 20
 _GRID_CHUNK = 4096
 
 
-def rolling_means(readings: DataFrame, window_s: int = HOUR) -> DataFrame:
-    """Every usable reading with the mean speed of the window that ends with it, and its change from the one before."""
-    ordinary, busy = split_busy(usable_speeds(readings), ["link_id"])
-    history = Window.partitionBy("link_id").orderBy("timestamp")
+def _rolling_by_period(speeds: DataFrame, periods: DataFrame, period_s: int, window_s: int) -> DataFrame:
+    """Each link's period gets a window of its own, with copies of the earlier readings that its first rows need."""
+    reaches_next = period_index(F.col("timestamp") + window_s, period_s) > F.col("period")
+    own_and_next = F.when(reaches_next, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    rows = speeds.withColumn("ahead", F.explode(own_and_next)).withColumn("period", F.expr("period + ahead"))
+    last_readings = periods.where(F.col("next_period") - reaches_next.cast("int") > F.col("period"))
+    carried = last_readings.selectExpr("link_id", "timestamp", "avg_speed", "next_period AS period", "1 AS ahead")
+    history = Window.partitionBy("link_id", "period").orderBy("timestamp")
     trailing = history.rangeBetween(-window_s, Window.currentRow)
-    totals = ordinary.withColumns(
-        {
-            "previous_speed": F.lag("avg_speed").over(history),
-            "n_window": F.count("*").over(trailing),
-            "window_sum": F.sum("avg_speed").over(trailing),
-        }
-    )
-    if busy is not None:
-        busy = materialize(with_previous(busy, "link_id", "timestamp", previous_speed="avg_speed"))
+    totals = {
+        "previous_speed": F.lag("avg_speed").over(history),
+        "n_window": F.count("*").over(trailing),
+        "window_sum": F.sum("avg_speed").over(trailing),
+    }
+    return rows.unionByName(carried).withColumns(totals).where("ahead = 0").drop("ahead")
+
+
+def rolling_means(readings: DataFrame, window_s: int = HOUR) -> DataFrame:
+    """Every usable reading with the mean speed of the window that ends with it, and its change from the one before.
+
+    One pass finds the size and last reading of each link's days. A second does the rest, but for the links that have
+    too busy a day; those take running sums over slices.
+    """
+    period_s = max(DAY, window_s)
+    speeds = usable_speeds(readings).withColumn("period", period_index("timestamp", period_s))
+    last = F.max("timestamp").alias("timestamp"), F.max_by("avg_speed", "timestamp").alias("avg_speed")
+    periods = speeds.groupBy("link_id", "period").agg(F.count("*").alias("n_rows"), *last)
+    next_period = F.lead("period").over(Window.partitionBy("link_id").orderBy("period"))
+    periods = materialize(periods.withColumn("next_period", next_period))
+    busy_links = periods.where(F.col("n_rows") > SLICE_ROWS.of(speeds)).select("link_id").distinct()
+    if busy_links.isEmpty():
+        totals = _rolling_by_period(speeds, periods, period_s, window_s)
+    else:
+        busy, ordinary = (join_lookup(speeds, busy_links, ["link_id"], how) for how in ("left_semi", "left_anti"))
+        busy = materialize(with_previous(materialize(busy), "link_id", "timestamp", previous_speed="avg_speed"))
+        totals = _rolling_by_period(ordinary, periods, period_s, window_s)
         totals = totals.unionByName(with_trailing_total(busy, "link_id", "timestamp", "avg_speed", window_s))
     return totals.selectExpr(
         "link_id",
@@ -46,12 +69,12 @@ def time_weighted_days(readings: DataFrame, max_hold_s: float = 1800) -> DataFra
     spans = with_next(usable_speeds(readings), "link_id", "timestamp", next_at="timestamp")
     spans = spans.withColumn("held_until", F.least("next_at", F.col("timestamp") + max_hold_s))
     days = F.sequence(period_index("timestamp", DAY), period_index("held_until", DAY))
-    held = F.expr(f"least(held_until, (day_no + 1) * {DAY}) - greatest(timestamp, day_no * {DAY})")
+    held = F.expr(f"least(held_until, (day_no + 1D) * {DAY}) - greatest(timestamp, day_no * {DAY}D)")
     return (
         spans.withColumn("day_no", F.explode(days))
         .withColumn("held", held)
         .where("held > 0")
-        .groupBy("link_id", utc_day(F.col("day_no") * DAY).alias("day"))
+        .groupBy("link_id", utc_day(F.col("day_no") * float(DAY)).alias("day"))
         .agg(F.sum("held").alias("covered_s"), F.expr("sum(avg_speed * held) / sum(held) AS mean_speed"))
     )
 

@@ -31,8 +31,13 @@ def _week_slot(time: str) -> Column:
 
 def learn_habits(rows: DataFrame, time: str = "timestamp") -> DataFrame:
     """Per link, from `known` (a log speed or null): its mean `level`, and in `slots` the count and sum per slot."""
-    slots = rows.where(F.col("known").isNotNull()).groupBy("link_id", _week_slot(time).alias("slot"))
-    totals = slots.agg(F.count("*").alias("n"), F.sum("known").alias("total"))
+    return habits_from_sums(rows.selectExpr("link_id", time, "1 AS n", "known AS total"), time)
+
+
+def habits_from_sums(sums: DataFrame, time: str = "timestamp") -> DataFrame:
+    """The same, from the number `n` and the `total` of the known log speeds in any periods that lie within an hour."""
+    slots = sums.where(F.col("total").isNotNull()).groupBy("link_id", _week_slot(time).alias("slot"))
+    totals = slots.agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     return totals.groupBy("link_id").agg(
         (F.sum("total") / F.sum("n")).alias("level"),
         F.map_from_entries(F.collect_list(F.struct("slot", F.struct("n", "total")))).alias("slots"),

@@ -1,14 +1,14 @@
 """Estimate missing and unusable speeds from the known readings around them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import HOUR
+from roadpulse.functions.clock import DAY, HOUR, period_index
 from roadpulse.functions.numbers import is_positive
 from roadpulse.models import linear
-from roadpulse.models.habits import learn_habits, log_speed, speed_from_log, with_usual
+from roadpulse.models.habits import habits_from_sums, log_speed, speed_from_log, with_usual
 from roadpulse.operators.joins import join_lookup
-from roadpulse.operators.sequences import with_nearest_values
+from roadpulse.operators.sequences import known_edges, with_nearest_values
 from roadpulse.scratch import materialize
 
 # A usable speed is hidden from the model, to test it, if its whole seconds are a multiple of this.
@@ -19,6 +19,18 @@ MEMORY_S = HOUR
 _UNTRAINED = {"before_pull": 0.5, "after_pull": 0.5}
 
 
+def _daily_summaries(rows: DataFrame) -> DataFrame:
+    """All that must be known of each link's day before its rows are read: size, first and last, and hourly sums."""
+    hours = rows.groupBy("link_id", period_index("timestamp", DAY).alias("day_no"), period_index("timestamp", HOUR))
+    sums = F.count("known").alias("n"), F.sum("known").alias("total"), F.sum("speed").alias("speed_sum")
+    hours = hours.agg(*known_edges("timestamp", "known"), *sums)
+    merged = {"_rows": F.sum, "_first": F.min, "_last": F.max, "n": F.sum, "speed_sum": F.sum}
+    return hours.groupBy("link_id", "day_no").agg(
+        F.collect_list(F.struct(F.col("_first.at").alias("timestamp"), "n", "total")).alias("hours"),
+        *(merge(name).alias(name) for name, merge in merged.items()),
+    )
+
+
 def estimate_speeds(readings: DataFrame) -> DataFrame:
     """An estimate for every unusable or held-out speed of the links that have a known one.
 
@@ -31,20 +43,23 @@ def estimate_speeds(readings: DataFrame) -> DataFrame:
     rows = readings.select(
         "link_id", "timestamp", F.when(hidden, usable).alias("actual_speed"), F.when(~hidden, usable).alias("speed")
     )
-    link_means = materialize(rows.groupBy("link_id").agg(F.avg("speed").alias("link_mean")).dropna())
-    rows = rows.withColumn("known", log_speed("speed")).drop("speed")
-    habits = materialize(learn_habits(rows))
+    rows = rows.withColumn("known", log_speed("speed"))
+    days = materialize(_daily_summaries(rows))
+    link_means = days.groupBy("link_id").agg(F.try_divide(F.sum("speed_sum"), F.sum("n")).alias("link_mean")).dropna()
+    habits = materialize(habits_from_sums(days.select("link_id", F.inline("hours"))))
 
-    surrounded = with_usual(with_nearest_values(rows, "link_id", "timestamp", "known"), habits)
+    surrounded = with_usual(with_nearest_values(rows.drop("speed"), "link_id", "timestamp", "known", days), habits)
     pulls = [
         f"coalesce(({side}.value - usual) * exp(-abs({side}.at - timestamp) / {MEMORY_S}), 0) AS {side}_pull"
         for side in ("before", "after")
     ]
-    described = materialize(
-        surrounded.selectExpr("link_id", "timestamp", "actual_speed", "usual", "known - usual AS label", *pulls)
-    )
-    model = linear.SpeedModel(habits, linear.fit_least_squares(described.where("label IS NOT NULL"), _UNTRAINED))
-    return join_lookup(described.where("label IS NULL"), link_means, ["link_id"]).select(
+    described = surrounded.selectExpr("link_id", "timestamp", "actual_speed", "usual", "known - usual AS label", *pulls)
+    # The known rows add up the fit's equations in passing, so only the rows to be estimated are written.
+    equations = Observation()
+    observed = described.observe(equations, linear.normal_equations(_UNTRAINED).alias("sums"))
+    unknown = materialize(observed.where("label IS NULL"))
+    model = linear.SpeedModel(habits, linear.solve_least_squares(equations.get["sums"], _UNTRAINED))
+    return join_lookup(unknown, link_means, ["link_id"]).select(
         "link_id",
         "timestamp",
         F.expr("if(actual_speed IS NULL, 'unusable', 'held_out') AS kind"),

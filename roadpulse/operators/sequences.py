@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import DAY, period_index
 from roadpulse.operators.skew import SLICE, with_slices
+from roadpulse.settings import SLICE_ROWS
 
 # An aggregate that can be applied again to its own results (sum, min or max), and its input.
 Measure = tuple[Callable[[str], Column], Column]
@@ -46,11 +47,26 @@ def with_next(rows: DataFrame, key: str, time: str, **columns: str) -> DataFrame
     return _with_neighbour(rows, key, time, columns, step=1)
 
 
-def with_nearest_values(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Add `before` and `after`: the nearest other row on each side whose `value` is not null, as (`at`, `value`)."""
+def _known(at: Column, held: Column) -> Column:
+    return F.when(held.isNotNull(), F.struct(at.alias("at"), held.alias("value")))
 
-    def known(at: Column, held: Column) -> Column:
-        return F.when(held.isNotNull(), F.struct(at.alias("at"), held.alias("value")))
+
+def known_edges(time: str, value: str) -> list[Column]:
+    """Aggregates for the number of `_rows`, and the `_first` and `_last` whose `value` is not null."""
+    known_at = F.when(F.col(value).isNotNull(), F.col(time))
+    return [
+        F.count("*").alias("_rows"),
+        _known(F.min(known_at), F.min_by(value, known_at)).alias("_first"),
+        _known(F.max(known_at), F.max_by(value, known_at)).alias("_last"),
+    ]
+
+
+def with_nearest_values(rows: DataFrame, key: str, time: str, value: str, days: DataFrame | None = None) -> DataFrame:
+    """Add `before` and `after`: the nearest other row on each side whose `value` is not null, as (`at`, `value`).
+
+    A caller that has the `known_edges` of each key and `day_no` passes them as `days`. Unless one of those is too
+    busy for a task, that saves two passes over the rows.
+    """
 
     def nearest(before: str, after: str, window: str) -> dict[str, Column]:
         return {
@@ -58,19 +74,19 @@ def with_nearest_values(rows: DataFrame, key: str, time: str, value: str) -> Dat
             "after": F.expr(f"lead({after}) IGNORE NULLS OVER ({window})"),
         }
 
-    rows = with_slices(rows, [key], time)
-    known_at = F.when(F.col(value).isNotNull(), F.col(time))
-    edges = rows.groupBy(key, SLICE).agg(
-        known(F.min(known_at), F.min_by(value, known_at)).alias("_first"),
-        known(F.max(known_at), F.max_by(value, known_at)).alias("_last"),
-    )
+    if days is not None and days.where(F.col("_rows") > SLICE_ROWS.of(rows)).isEmpty():
+        rows, edges = rows.withColumn(SLICE, period_index(time, DAY)), days.withColumnRenamed("day_no", SLICE)
+    else:
+        rows = with_slices(rows, [key], time)
+        edges = rows.groupBy(key, SLICE).agg(*known_edges(time, value))
     carried = (
         edges.withColumns(nearest("_last", "_first", f"PARTITION BY `{key}` ORDER BY {SLICE}"))
         .select(key, SLICE, F.explode(F.array("before", "after")).alias("_known"))
         .withColumn(time, F.col("_known.at"))
     )
     in_slice = nearest("_known", "_known", f"PARTITION BY `{key}`, {SLICE} ORDER BY `{time}`")
-    return _with_carried(rows.withColumn("_known", known(F.col(time), F.col(value))), carried, in_slice).drop("_known")
+    rows = rows.withColumn("_known", _known(F.col(time), F.col(value)))
+    return _with_carried(rows, carried, in_slice).drop("_known")
 
 
 def with_running(
