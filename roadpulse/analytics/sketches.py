@@ -36,8 +36,9 @@ def active_links(readings: DataFrame) -> DataFrame:
     hours = readings.groupBy(hour_start().alias("own_hour")).agg(
         F.count("*").alias("n_readings"), F.hll_sketch_agg(F.xxhash64("link_id"), HLL_BITS).alias("sketch")
     )
-    covered = hours.withColumn("hour_start", F.expr(f"explode(sequence(own_hour, own_hour + {23 * HOUR}, {HOUR}))"))
-    is_own = F.col("own_hour") == F.col("hour_start")
+    next_hours = F.expr(f"sequence(own_hour, own_hour + {23 * HOUR}, {HOUR})")
+    covered = hours.withColumn("hour_start", F.explode_outer(next_hours))
+    is_own = F.col("own_hour").eqNullSafe(F.col("hour_start"))
     windows = covered.groupBy("hour_start").agg(
         F.max(F.when(is_own, F.col("n_readings"))).alias("n_readings"),
         F.max(F.when(is_own, F.hll_sketch_estimate("sketch"))).alias("links_hour"),

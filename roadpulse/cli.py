@@ -13,7 +13,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.catalog import all_queries
-from roadpulse.plans import maintenance, system
+from roadpulse.ingest.messages import quarantine_table
+from roadpulse.ingest.repair import repair_quarantine
+from roadpulse.plans import compaction, maintenance, system
 from roadpulse.schemas import POLL_RESPONSE, READING, TABLES
 from roadpulse.scratch import scratch_scope
 from roadpulse.serving.api import TrafficApi
@@ -56,6 +58,7 @@ _LOCATIONS = {
     "work": "folder for rejects, counts and progress",
     "reports": "folder in which incident reports land",
     "output": "folder for the job's tables and progress",
+    "context": "data folder with the roads, incident reports, forecasts, cameras and requests",
     "generations": "folder below which each generation gets its own",
 }
 
@@ -154,6 +157,24 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.backfill(Store(spark, args.store).traffic, spark.read.schema(POLL_RESPONSE).parquet(args.responses))
 
 
+def dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store every feed, refresh the store's fused table, and answer the logged link requests from it."""
+    broker = open_broker(spark, args.broker)
+    return system.run_dashboard(broker, Store(spark, args.store), args.context, args.progress)
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Win back readings from the quarantine, and count the outcomes."""
+    store = Store(spark, args.store)
+    quarantine = quarantine_table(spark, args.quarantine or f"{store.path}/processor/quarantine")
+    return repair_quarantine(store.traffic, quarantine).read().groupBy("outcome", "timestamp_substituted").count()
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files in the store's finished days."""
+    return compaction.compact_readings(Store(spark, args.store).traffic, args.rows_per_file)
+
+
 def republish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send all stored readings to a broker."""
     maintenance.republish(Store(spark, args.store).traffic.readings(), open_broker(spark, args.broker))
@@ -234,13 +255,25 @@ def _parser() -> argparse.ArgumentParser:
     _add_result_options(command)
 
     command = _add_command(commands, ask, "store")
-    command.add_argument("endpoint", choices=["recent", "link", "stats", "cctv_list", "cctv_by_id"])
+    command.add_argument("endpoint", choices=[name for name in vars(TrafficApi) if not name.startswith("_")])
     _add_settings_option(command)
     _add_result_options(command)
 
     command = _add_command(commands, migrate, "store")
     _add_database_options(command, required=True)
 
+    command = _add_command(commands, dashboard, "broker", "store", "context")
+    command.add_argument("--progress", metavar="FOLDER", help="default: below the store")
+    _add_result_options(command)
+
+    command = _add_command(commands, repair, "store")
+    command.add_argument("--quarantine", metavar="FOLDER", help="default: the one that `ingest` writes")
+    _add_result_options(command)
+
+    command = _add_command(commands, compact, "store")
+    command.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
+    _add_result_options(command)
+
     _add_command(commands, backfill, "store", "responses")
     _add_command(commands, republish, "store", "broker")
 

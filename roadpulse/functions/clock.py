@@ -16,6 +16,8 @@ _EPOCH = datetime.date(1970, 1, 1)
 # 0001-01-01 and 9999-12-31 as days since the epoch.
 _FIRST_DAY = -719162
 _LAST_DAY = 2932896
+# Beyond this many seconds from the epoch, sums and differences of times no longer fit 64 bits.
+_MAX_SECONDS = 2**62
 
 
 def period_index(seconds: Column | str, length: int) -> Column:
@@ -24,7 +26,9 @@ def period_index(seconds: Column | str, length: int) -> Column:
 
 
 def period_start(seconds: Column | str, length: int) -> Column:
-    return period_index(seconds, length) * length
+    """Null for a time too absurd for 64 bits, so that reports show such rows in a group of their own."""
+    index = period_index(seconds, length)
+    return F.when(index.between(-_MAX_SECONDS // length, _MAX_SECONDS // length), index * length)
 
 
 def hour_start(seconds: Column | str = "timestamp") -> Column:
@@ -36,19 +40,24 @@ def hour_of_day(seconds: Column | str = "timestamp") -> Column:
 
 
 def is_weekend(seconds: Column | str = "timestamp") -> Column:
-    # The epoch fell on a Thursday, three days after a Monday.
-    return F.pmod(period_index(seconds, DAY) + 3, 7) >= 5
+    # The epoch fell on a Thursday, two days before a Saturday.
+    return F.pmod(period_index(seconds, DAY), 7).isin(2, 3)
 
 
 def utc_day(seconds: Column | str = "timestamp") -> Column:
-    """The UTC date. Times beyond the calendar, as a broken clock may send, fall on its first or last day."""
+    """The UTC date; null for a time beyond the calendar, as a broken clock may send."""
+    day_no = period_index(seconds, DAY)
+    return F.when(day_no.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(day_no.cast("int")))
+
+
+def filing_day(seconds: Column | str) -> Column:
+    """The day under which a row is filed: its UTC date, or the end of the calendar that its time lies beyond."""
     return F.date_from_unix_date(clamp(period_index(seconds, DAY), _FIRST_DAY, _LAST_DAY).cast("int"))
 
 
-def utc_days_between(earliest: float, latest: float) -> list[datetime.date]:
-    """Every date that `utc_day` gives to a time from `earliest` to `latest`."""
-    first, last = (math.floor(min(max(seconds / DAY, _FIRST_DAY), _LAST_DAY)) for seconds in (earliest, latest))
-    return [_EPOCH + datetime.timedelta(days) for days in range(first, last + 1)]
+def filing_day_of(seconds: float) -> datetime.date:
+    """What `filing_day` gives for one time."""
+    return _EPOCH + datetime.timedelta(math.floor(min(max(seconds / DAY, _FIRST_DAY), _LAST_DAY)))
 
 
 def epoch_seconds(instant: Column | str) -> Column:

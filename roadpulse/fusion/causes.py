@@ -9,6 +9,7 @@ from roadpulse.fusion.incidents import current_incidents
 from roadpulse.fusion.roads import hourly_travel_times, with_adjoining
 from roadpulse.fusion.weather import DISTRICT_HOUR, rain_spans
 from roadpulse.operators.joins import join_lookup
+from roadpulse.operators.spans import time_spans
 from roadpulse.scratch import materialize
 
 CAUSES = ["rush_hour", "incident", "queue", "rain", "other"]
@@ -16,21 +17,39 @@ CAUSES = ["rush_hour", "incident", "queue", "rain", "other"]
 FREE_FLOW_PERCENTILE = 0.15
 # A link this many times slower than usual backs traffic up into the links before it.
 QUEUE_FACTOR = 1.5
-# Many incidents are never reported closed. Such an incident is taken to last this long.
-UNCLOSED_INCIDENT_S = HOUR
-
-
-def _incident_hours(reports: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
-    """The link-hours from `first_hour` to `last_hour` that some incident touches."""
-    start = F.col("started_at").cast("double")
-    end = F.coalesce("ended_at", start + UNCLOSED_INCIDENT_S)
-    touching = current_incidents(reports).where((end > start) & (end > first_hour) & (start < last_hour + HOUR))
-    hours = F.sequence(
-        hour_start(F.greatest(start, F.lit(first_hour))),
-        hour_start(F.least(end - 1, F.lit(last_hour))),
-        F.lit(HOUR),
-    )
-    return touching.select("link_id", F.explode(hours).alias("hour_start"), F.lit(True).alias("incident")).distinct()
+# A link has recovered from an incident once it is at most this many times slower than usual.
+RECOVERED_FACTOR = 1.1
+
+
+def _with_recoveries(incidents: DataFrame, hours: DataFrame) -> DataFrame:
+    """End each open incident with the first later hour in which its link has recovered, if there is one.
+
+    Many incidents are never reported closed. The windows hold at most two rows for each hour of a link.
+    """
+    typical = F.median("travel_time_s").over(Window.partitionBy(*WEEK_SLOT))
+    compared = with_week_slot(hours, "hour_start").withColumn("typical_s", typical)
+    calm = compared.where(F.col("travel_time_s") <= RECOVERED_FACTOR * F.col("typical_s"))
+    starts = incidents.where("ended_at IS NULL").select("link_id", hour_start("started_at").alias("at")).distinct()
+    events = starts.unionByName(calm.selectExpr("link_id", "hour_start AS at", "hour_start AS calm_at"), True)
+    # Read backwards, a start comes before the calm of its own hour, which therefore does not end it.
+    backwards = Window.partitionBy("link_id").orderBy(F.desc("at"), "calm_at")
+    recovered = events.withColumn("ended_at", F.min("calm_at").over(backwards)).where("calm_at IS NULL")
+    closed = incidents.where("ended_at IS NOT NULL").select("link_id", "started_at", "ended_at")
+    return closed.union(recovered.select("link_id", "at", "ended_at"))
+
+
+def _incident_hours(incidents: DataFrame, hours: DataFrame) -> DataFrame:
+    """The link-hours that some incident touches, within the stretches of time in which any link was measured.
+
+    So one reading from a broken clock lengthens an open incident by one hour, and not by ages.
+    """
+    spans = F.lit([list(span) for span in time_spans(hours, F.col("hour_start"))]).cast("array<array<bigint>>")
+    lasting = incidents.where("started_at IS NOT NULL AND (ended_at IS NULL OR ended_at > started_at)")
+    first = F.greatest(hour_start("started_at"), F.col("span")[0])
+    last = F.least(F.col("ended_at") - 1, F.col("span")[1])
+    touched = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(HOUR)))).alias("hour_start")
+    in_spans = lasting.withColumn("span", F.explode(spans))
+    return in_spans.select("link_id", touched, F.lit(True).alias("incident")).distinct()
 
 
 def _with_norms(hours: DataFrame) -> DataFrame:
@@ -58,10 +77,11 @@ def lost_time_by_cause(
     time of week, in dry hours without an incident, is put down to rush hours. Any excess goes to the most direct
     cause present in that hour: an incident on the link, else a queue from ahead, else rain, else `other`. The five
     parts add up to `lost_s`; `main_cause` names the largest and is null if nothing was lost.
+
+    An incident that is still open lasts until its link is back at its usual travel time, or else until now.
     """
     hours = materialize(hourly_travel_times(readings).join(road_links.drop("road_name"), "link_id", "left"))
-    first_hour, last_hour = hours.agg(F.min("hour_start"), F.max("hour_start")).first()
-    incident_hours = materialize(_incident_hours(reports, first_hour or 0, last_hour or 0))
+    incident_hours = materialize(_incident_hours(_with_recoveries(current_incidents(reports), hours), hours))
     rain = rain_spans(forecasts).groupBy(*DISTRICT_HOUR).agg((F.max_by("rain_mm", "known_from") > 0).alias("rain"))
     hours = join_lookup(hours, materialize(rain), DISTRICT_HOUR, "left").join(incident_hours, LINK_HOUR, "left")
     hours = _with_queues(materialize(_with_norms(hours.fillna(False))), incident_hours, road_links)

@@ -1,28 +1,22 @@
 """The fused table that the dashboard reads: one row per link with all that is known about it now."""
 
+import math
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import HOUR
+from roadpulse.functions.numbers import is_finite
 from roadpulse.fusion.incidents import current_incidents
 from roadpulse.fusion.weather import rain_at
 from roadpulse.operators.joins import join_lookup
-from roadpulse.schemas import READING_COLUMNS
+from roadpulse.schemas import CAMERA_COLUMNS, DISTRICT_FEEDS, FEEDS, LINK_FEEDS, READING_COLUMNS
 from roadpulse.scratch import materialize
-from roadpulse.serving.readings import latest_per_link
+from roadpulse.serving.readings import latest_per_link, newest_timestamp
+from roadpulse.sources.datasets import load
 from roadpulse.sources.tables import VersionedTable
 
-# The topics whose notices name a link or a district, with the prefix of their columns in the fused table.
-LINK_FEEDS = {
-    "cctv-stream": "camera",
-    "smart-signal": "signal",
-    "facility-updates": "facility",
-    "public-transport-updates": "transit",
-}
-DISTRICT_FEEDS = {"local-events": "event", "floating-population": "population"}
-
 
 def fuse_links(
     readings: DataFrame, road_links: DataFrame, reports: DataFrame, forecasts: DataFrame, now: float
@@ -35,47 +29,60 @@ def fuse_links(
     return fused.select(*READING_COLUMNS, "road_name", "district", "open_incidents", "rain_mm")
 
 
-def _notices(messages: DataFrame, now: float) -> DataFrame:
-    """The readable notices of the side feeds up to `now`. A resend counts once."""
+def _notices(feeds: DataFrame) -> DataFrame:
+    """The notices of the side feeds that name their place and time. A resend counts once."""
     fields = "link_id string, district string, detail string, timestamp double"
-    parsed = messages.where(F.col("topic").isin(*LINK_FEEDS, *DISTRICT_FEEDS)).select(
-        "topic", F.inline(F.array(F.from_json(F.col("value").cast("string"), fields)))
-    )
+    parsed = feeds.select("topic", F.inline(F.array(F.from_json("text", fields))))
     place = F.when(F.col("topic").isin(*LINK_FEEDS), F.col("link_id")).otherwise(F.col("district"))
-    notices = parsed.select("topic", place.alias("place"), "timestamp", "detail")
-    return notices.where(F.col("place").isNotNull() & F.col("timestamp").between(0, now)).distinct()
+    notices = parsed.where(F.col("topic").isin(*FEEDS)).select("topic", place.alias("place"), "timestamp", "detail")
+    return notices.where(F.col("place").isNotNull() & is_finite("timestamp")).distinct()
 
 
 def _feed_columns(summaries: DataFrame, feeds: Mapping[str, str], place: str) -> DataFrame:
     columns = [
         F.max(F.when(F.col("topic") == topic, F.col(value))).alias(f"{prefix}_{name}")
         for topic, prefix in feeds.items()
-        for name, value in (("detail", "newest.detail"), ("at", "newest.timestamp"), ("notices", "n_recent"))
+        for name, value in (("detail", "newest.detail"), ("at", "newest.timestamp"), ("count", "n_notices"))
     ]
     return summaries.where(F.col("topic").isin(*feeds)).groupBy(F.col("place").alias(place)).agg(*columns)
 
 
-def fuse_feeds(links: DataFrame, messages: DataFrame, now: float, recent_s: float = HOUR) -> DataFrame:
-    """Extend `fuse_links` by three columns per side feed, for the link itself or for its district.
+def fuse_feeds(links: DataFrame, feeds: DataFrame, until: float = math.inf) -> DataFrame:
+    """Extend `fuse_links` by three columns per side feed in `feeds` (`topic`, `text`), for the link or its district.
 
-    `<feed>_detail` and `<feed>_at` are the newest notice up to `now`; `<feed>_notices` counts those of the last
-    `recent_s` seconds.
+    `<feed>_detail` and `<feed>_at` are the newest of the notices stamped up to `until`; `<feed>_count` counts them.
     """
-    summaries = materialize(
-        _notices(messages, now)
-        .groupBy("topic", "place")
-        .agg(
-            F.max(F.struct("timestamp", "detail")).alias("newest"),
-            F.count_if(F.col("timestamp") >= now - recent_s).alias("n_recent"),
-        )
-    )
+    notices = _notices(feeds).where(F.col("timestamp") <= until).groupBy("topic", "place")
+    newest = F.max(F.struct("timestamp", "detail")).alias("newest")
+    summaries = materialize(notices.agg(newest, F.count("*").alias("n_notices")))
     by_link = _feed_columns(summaries, LINK_FEEDS, "link_id")
     by_district = _feed_columns(summaries, DISTRICT_FEEDS, "district")
     fused = join_lookup(links.join(by_link, "link_id", "left"), by_district, ["district"], "left")
-    no_notices = {f"{prefix}_notices": 0 for prefix in (LINK_FEEDS | DISTRICT_FEEDS).values()}
+    no_notices = {f"{prefix}_count": 0 for prefix in FEEDS.values()}
     return fused.fillna(no_notices).select(*links.columns, *by_link.columns[1:], *by_district.columns[1:])
 
 
+def fuse_cameras(links: DataFrame, cameras: DataFrame, camera_links: DataFrame) -> DataFrame:
+    """Add `cameras`: the stored cameras that serve the link, each once, by id. No list outgrows the camera table."""
+    pairs = camera_links.selectExpr("link_id", "camera_id AS id").distinct()
+    listed = F.sort_array(F.collect_list(F.struct(*CAMERA_COLUMNS))).alias("cameras")
+    lists = join_lookup(pairs, cameras.select(CAMERA_COLUMNS), ["id"]).groupBy("link_id").agg(listed)
+    return links.join(lists, "link_id", "left").withColumn("cameras", F.coalesce("cameras", F.array()))
+
+
+def fuse_all(readings: DataFrame, feeds: DataFrame, data_dir: str, now: float | None = None) -> DataFrame:
+    """The full table, with the roads, incidents, forecasts and cameras of `data_dir`, as it was at the time `now`.
+
+    Without `now`, every reading and notice counts, and incidents and rain are those at the newest reading.
+    """
+    table = partial(load, readings.sparkSession, data_dir)
+    until = math.inf if now is None else now
+    now = newest_timestamp(readings) if now is None else now
+    context = map(table, ["road_links", "incident_reports", "weather_forecasts"])
+    links = fuse_links(readings.where(F.col("timestamp") <= until), *context, now=now)
+    return fuse_cameras(fuse_feeds(links, feeds, until), table("cctv_streams"), table("camera_links"))
+
+
 def refresh(fused: DataFrame, path: str) -> DataFrame:
     """Replace the fused table at `path` and read it back. If the refresh fails, the earlier table stays readable."""
     table = VersionedTable(fused.sparkSession, path, fused.schema.toNullable().toDDL(), ["link_id"])

@@ -1,28 +1,40 @@
 """Jobs that join the stored readings of a data folder with its other feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadpulse.functions.wire import is_json_object
 from roadpulse.fusion import causes, dashboard, incidents, roads, weather
+from roadpulse.schemas import FEEDS
 from roadpulse.scratch import scratch_path
 from roadpulse.serving.readings import newest_timestamp
 from roadpulse.sources.datasets import load
+from roadpulse.sources.store import feed_tables
 
-_FEEDS = ["traffic_data", "road_links", "incident_reports", "weather_forecasts"]
+_TABLES = ["traffic_data", "road_links", "incident_reports", "weather_forecasts"]
 
 
 def dashboard_fusion_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dashboard's table: each link's latest reading with its road, open incidents and rain."""
-    readings, *others = (load(spark, data_dir, name) for name in _FEEDS)
+    readings, *others = (load(spark, data_dir, name) for name in _TABLES)
     fused = dashboard.fuse_links(readings, *others, now=newest_timestamp(readings))
     return dashboard.refresh(fused, output or scratch_path(spark, "dashboard"))
 
 
-def all_feeds_fusion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The dashboard's table plus the newest camera, signal, facility, transit, event and population notices."""
-    readings, *others = (load(spark, data_dir, name) for name in _FEEDS)
-    now = newest_timestamp(readings)
-    links = dashboard.fuse_links(readings, *others, now=now)
-    fused = dashboard.fuse_feeds(links, load(spark, data_dir, "topic_messages"), now)
+def all_feeds_fusion(
+    spark: SparkSession, data_dir: str, now: float | None = None, feeds: str | None = None, output: str | None = None
+) -> DataFrame:
+    """The dashboard's table plus each link's stored cameras and the notices of the six side feeds.
+
+    `now` gives the table as of that time. `feeds` names the output of `stream_route_topics`, to be read in place of
+    the topic.
+    """
+    if feeds:
+        notices = feed_tables(spark, feeds).read_parts(FEEDS)
+    else:
+        notices = load(spark, data_dir, "topic_messages").select("topic", F.col("value").cast("string").alias("text"))
+        notices = notices.where(F.col("topic").isin(*FEEDS) & is_json_object(F.col("text")))
+    fused = dashboard.fuse_all(load(spark, data_dir, "traffic_data"), notices, data_dir, now)
     return dashboard.refresh(fused, output or scratch_path(spark, "dashboard"))
 
 
@@ -55,4 +67,4 @@ def neighbour_speed_correlation(spark: SparkSession, data_dir: str, min_hours: i
 
 def congestion_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link's lost travel time, split into rush hours, incidents, queues from ahead, rain and the rest."""
-    return causes.lost_time_by_cause(*(load(spark, data_dir, name) for name in _FEEDS))
+    return causes.lost_time_by_cause(*(load(spark, data_dir, name) for name in _TABLES))

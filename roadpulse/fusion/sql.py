@@ -1,6 +1,8 @@
 """What the fusion jobs return, stated in DuckDB SQL. The tests compare the two."""
 
 from roadpulse.analytics.sql import SPEEDS_CTE
+from roadpulse.ingest.sql import OBJECTS_CTE
+from roadpulse.schemas import FEEDS, LINK_FEEDS
 
 INCIDENTS_CTE = """
 incidents AS (
@@ -21,6 +23,26 @@ SELECT l.link_id, avg_speed, travel_time, "timestamp", road_name, district,
         ORDER BY issued_at DESC, f.rain_mm DESC LIMIT 1) AS rain_mm
 FROM latest l LEFT JOIN road_links r ON r.link_id = l.link_id"""
 
+_FEED_COLUMNS = ", ".join(
+    f"""(max((sent_at, detail)) FILTER (topic = '{topic}'))[2] AS {feed}_detail,
+       max(sent_at) FILTER (topic = '{topic}') AS {feed}_at, count(*) FILTER (topic = '{topic}') AS {feed}_count"""
+    for topic, feed in FEEDS.items()
+)
+
+ALL_FEEDS_FUSION = f"""
+WITH {OBJECTS_CTE},
+notices AS (
+    SELECT DISTINCT topic, topic IN {tuple(LINK_FEEDS)} AS by_link,
+           object ->> if(by_link, 'link_id', 'district') AS place,
+           TRY_CAST((object -> 'timestamp') || '' AS DOUBLE) AS sent_at, object ->> 'detail' AS detail
+    FROM objects WHERE topic IN {tuple(FEEDS)} AND isfinite(sent_at)),
+noticed AS (
+    SELECT links.*, {_FEED_COLUMNS}
+    FROM ({DASHBOARD_FUSION_TABLE}) links LEFT JOIN notices ON place = if(by_link, link_id, district) GROUP BY ALL)
+SELECT *, coalesce((SELECT list({{'id': id, 'name': name, 'stream_url': stream_url}} ORDER BY id) FROM cctv_streams
+                    WHERE id IN (SELECT camera_id FROM camera_links c WHERE c.link_id = n.link_id)), []) AS cameras
+FROM noticed n"""
+
 INCIDENT_SPEED_IMPACT = f"""
 WITH {INCIDENTS_CTE}, {SPEEDS_CTE}
 SELECT incident_id, i.link_id, kind,

@@ -7,6 +7,7 @@ from roadpulse.functions.numbers import is_finite
 from roadpulse.functions.wire import with_decoded_reading
 from roadpulse.operators.constraints import REDELIVERED, with_refusal
 from roadpulse.operators.ranking import first_per_key
+from roadpulse.operators.spans import time_spans, within
 from roadpulse.schemas import MAX_LINK_ID_LENGTH, MESSAGE, MESSAGE_KEY, READING_COLUMNS, READING_KEY
 from roadpulse.sources.datasets import use_all_cores
 from roadpulse.sources.tables import DailyTable
@@ -43,9 +44,19 @@ def first_readings(decoded: DataFrame) -> DataFrame:
 
 
 def within_span_of(readings: DataFrame, sent: DataFrame) -> DataFrame:
-    """The `readings` from the earliest to the latest of those `sent`. The scan skips the rest of a long history."""
-    earliest, latest = sent.agg(F.min("timestamp"), F.max("timestamp")).first()
-    return readings.where(F.col("timestamp").between(F.lit(earliest), F.lit(latest)))
+    """The `readings` in the stretches of time of those `sent`. The scan skips the rest of a long history."""
+    return readings.where(within(F.col("timestamp"), time_spans(sent, F.col("timestamp"))))
+
+
+def with_likely_arrival(stored: DataFrame, decoded: DataFrame) -> DataFrame:
+    """For a table that keeps no `arrival`: give each row that of the first message with its very values, if any.
+
+    A batch that is delivered again then recognises its own rows. Some databases hold null for a non-finite speed.
+    """
+    first = first_readings(decoded).select(*READING_KEY, F.struct("*").alias("sent"))
+    same_speed = F.expr("sent.avg_speed <=> avg_speed") | (F.isnull("avg_speed") & ~is_finite("sent.avg_speed"))
+    same = same_speed & F.expr("sent.travel_time <=> travel_time")
+    return stored.join(first, READING_KEY).select(*stored.columns, F.when(same, F.col("sent.arrival")).alias("arrival"))
 
 
 def screen_messages(decoded: DataFrame, stored: DataFrame) -> DataFrame:

@@ -57,13 +57,14 @@ def rejected_polls(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("reason").isNotNull())
 
 
-def cycle_counts(outcomes: DataFrame, by: Sequence[Column | str] = ("cycle_id",)) -> DataFrame:
+def cycle_counts(outcomes: DataFrame, by: Sequence[Column | str] = ("cycle_id",), *more: Column) -> DataFrame:
     """Per polling cycle: how many links were tried, how many gave a reading, and when."""
     return outcomes.groupBy(*by).agg(
         F.count("*").alias("total_links"),
         F.count_if(F.col("reason").isNull()).alias("success_count"),
         F.min("fetched_at").alias("first_fetch"),
         F.max("fetched_at").alias("last_fetch"),
+        *more,
     )
 
 

@@ -1,10 +1,13 @@
 """Graph jobs over the road network of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.analytics.series import JAM_BELOW_KMH
+from roadpulse.functions.clock import HOUR
 from roadpulse.network import areas, routing
-from roadpulse.sources.datasets import load
+from roadpulse.network.speed_map import speed_map
+from roadpulse.sources.datasets import load, newest_reading_time
 
 
 def fastest_routes(spark: SparkSession, data_dir: str, origin: int | None = None) -> DataFrame:
@@ -36,3 +39,10 @@ def recurring_bottlenecks(spark: SparkSession, data_dir: str, slow_below: float
 def network_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which junctions traffic can both reach and leave, as a check before routing on the network."""
     return areas.mutual_reach(load(spark, data_dir, "road_links"))
+
+
+def network_speed_map(spark: SparkSession, data_dir: str, max_age_s: float = HOUR) -> DataFrame:
+    """A current speed for every road link, estimated from the network around it where nobody polls it."""
+    since = newest_reading_time(spark, data_dir) - max_age_s
+    current = load(spark, data_dir, "traffic_data", since).where(F.col("timestamp") >= since)
+    return speed_map(load(spark, data_dir, "road_links"), current)

@@ -19,7 +19,7 @@ def with_refusal(
 
     The first that applies counts: `broken_rule`, the row's own fault; `redelivered` if `stored` has the `order`
     column and so shows that this very row was inserted before; `already_stored`; `repeat_reason` if a faultless
-    row with the same key comes earlier by `order`.
+    row with the same key comes earlier by `order`. That is also the reason if an earlier load stored such a row.
 
     Rows are reduced to one claim per key before the shuffle, and only contested keys are joined back. So the
     bulky columns usually stay where they are, and a flood of copies of one key meets in no task.
@@ -32,6 +32,7 @@ def with_refusal(
     contested = materialize(claims.join(holders, list(key), "left").where("_stored OR _claims > 1").drop("_claims"))
     clash = (
         F.when(F.col(order) == F.col("_holder"), REDELIVERED)
+        .when(F.col(order) > F.col("_holder"), repeat_reason)
         .when(F.col("_stored"), ALREADY_STORED)
         .when(F.col(order) > F.col("_first"), repeat_reason)
     )

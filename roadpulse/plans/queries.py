@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.wire import with_decoded_reading
+from roadpulse.ingest.repair import repair_quarantine
 from roadpulse.plans import maintenance, system
 from roadpulse.schemas import CAMERA_COLUMNS, READING_COLUMNS, READING_KEY, SENT_READING
 from roadpulse.scratch import scratch_path
@@ -41,6 +42,19 @@ def end_to_end_report(spark: SparkSession, data_dir: str, output: str | None = N
     return system.run_system(spark, store.path, _link_list_file(spark, data_dir), responses, topic_log(spark, data_dir))
 
 
+def feeds_to_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream every feed into its own table, fuse those with a copy of the store, and answer the link requests."""
+    return system.run_dashboard(topic_log(spark, data_dir), _copy_of_store(spark, data_dir, output), data_dir)
+
+
+def quarantine_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest the topic into a copy of the store, then win back readings from the messages without a readable key."""
+    store = _copy_of_store(spark, data_dir, output)
+    processor = system.ingest(spark, topic_log(spark, data_dir), store.traffic, f"{store.path}/processor")
+    outcomes = repair_quarantine(store.traffic, processor.quarantine)
+    return outcomes.read().select("msg_partition", "msg_offset", "outcome", *READING_COLUMNS)
+
+
 def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into a copy of the store through a stop and a full replay, losing and doubling nothing."""
     store = _copy_of_store(spark, data_dir)

@@ -1,6 +1,8 @@
 """What the multi-step jobs return, stated in DuckDB SQL. The tests compare the two."""
 
-from roadpulse.ingest.sql import SCREENED_CTE, LISTED_CTE, MESSAGES_CTE, POLLS_CTE
+from roadpulse.fusion.sql import ALL_FEEDS_FUSION
+from roadpulse.ingest.sql import LISTED_CTE, MESSAGES_CTE, POLLS_CTE, SCREENED_CTE
+from roadpulse.schemas import FEEDS
 
 COLLECT_AND_PUBLISH = f"""
 WITH {LISTED_CTE}, {POLLS_CTE}
@@ -27,6 +29,44 @@ SELECT *, false AS is_new FROM traffic_data
 UNION ALL
 SELECT link_id, avg_speed, travel_time, "timestamp", true FROM screened WHERE reason IS NULL"""
 
+FEEDS_TO_DASHBOARD = f"""
+WITH final_store AS ({STREAM_INGEST_RESTART}),
+fused AS ({ALL_FEEDS_FUSION.replace("traffic_data", "final_store")})
+SELECT request_id, if(link_id IS NULL, 404, 200) AS status, target_id AS link_id, avg_speed, travel_time, "timestamp",
+       road_name, district, open_incidents, rain_mm, len(cameras) AS n_cameras,
+       {" + ".join(f"{feed}_count" for feed in FEEDS.values())} AS n_notices,
+       greatest({", ".join(f"{feed}_at" for feed in FEEDS.values())}) AS last_notice_at
+FROM api_requests LEFT JOIN fused ON link_id = target_id WHERE endpoint = 'link' AND target_id <> ''
+"""
+
+QUARANTINE_REPAIR = f"""
+WITH {MESSAGES_CTE},
+unwrapped AS (
+    SELECT msg_partition, msg_offset, appended_at, CASE WHEN json_valid(body) THEN body END AS valid,
+           if(json_array_length(valid) = 1, (valid -> 0)::VARCHAR, valid) AS content
+    FROM objects SEMI JOIN (FROM messages WHERE key_fault = 'null_key') USING (msg_partition, msg_offset)
+    WHERE topic = 'realtime-traffic'),
+listed AS (
+    SELECT *, list_reverse([lower(name) FOR name IN json_keys(content)]) AS names,
+           list_reverse(json_extract(content, '$.*')) AS parts
+    FROM unwrapped),
+repaired AS (
+    SELECT msg_partition, msg_offset, appended_at, parts[list_position(names, 'link_id')] ->> '$' AS link_id,
+           TRY_CAST(parts[list_position(names, 'avg_speed')] || '' AS DOUBLE) AS avg_speed,
+           TRY_CAST(regexp_extract(parts[list_position(names, 'travel_time')], '^-?[0-9]+$') AS INT) AS travel_time,
+           TRY_CAST(parts[list_position(names, 'timestamp')] || '' AS DOUBLE) AS stamp,
+           if(isfinite(stamp), stamp, epoch_us(appended_at) / 1e6) AS "timestamp"
+    FROM listed WHERE length(link_id) <= 50),
+judged AS (
+    SELECT msg_partition, msg_offset, link_id, r.avg_speed, r.travel_time, "timestamp",
+           is_new IS NULL AND row_number() OVER (PARTITION BY link_id, "timestamp"
+                                                 ORDER BY appended_at, msg_partition, msg_offset) = 1 AS is_first
+    FROM repaired r LEFT JOIN ({STREAM_INGEST_RESTART}) USING (link_id, "timestamp"))
+SELECT msg_partition, msg_offset,
+       CASE is_first WHEN true THEN 'inserted' WHEN false THEN 'duplicate' ELSE 'unrepairable' END AS outcome,
+       link_id, avg_speed, travel_time, "timestamp"
+FROM unwrapped LEFT JOIN judged USING (msg_partition, msg_offset)"""
+
 CAMERA_STORE_INIT = """
 SELECT id, name, stream_url, false AS inserted, created_at IS NOT NULL AS has_created_at FROM cctv_streams
 UNION ALL

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.fusion.dashboard import fuse_all
 from roadpulse.ingest.cameras import load_cameras
-from roadpulse.schemas import CAMERA_LOAD, POLL_RESPONSE
+from roadpulse.schemas import CAMERA_LOAD, FEEDS, POLL_RESPONSE
 from roadpulse.serving.readings import statistics
+from roadpulse.serving.requests import answer_overviews
 from roadpulse.sources.brokers import READINGS_TOPIC, Broker, FolderBroker, topic_log
 from roadpulse.sources.database import DatabaseTable
-from roadpulse.sources.datasets import stream_files
+from roadpulse.sources.datasets import load, stream_files
 from roadpulse.sources.files import child_names
 from roadpulse.sources.store import ReadingTable, Store
 from roadpulse.streaming.collector import Collector
 from roadpulse.streaming.jobs import Until
-from roadpulse.streaming.processor import Processor
+from roadpulse.streaming.processor import FeedRouter, Processor
 
 
 def init_store(spark: SparkSession, store_path: str, camera_load_path: str | None = None) -> Store:
@@ -55,7 +57,7 @@ def ingest(
     strict: bool = False,
 ) -> Processor:
     """Stream the readings topic into `table`. The quarantine goes to `work_path`, and by default the progress too."""
-    return Processor(spark, work_path, table, strict).run(broker.stream(READINGS_TOPIC), until, progress_path)
+    return Processor(spark, work_path, table, strict).run(broker, until, progress_path)
 
 
 def run_system(
@@ -82,6 +84,20 @@ def run_system(
     return report.select("link_id", "count", "n_new", "n_without_travel_time", "avg_speed_mean")
 
 
+def run_dashboard(broker: Broker, store: Store, data_dir: str, progress_path: str | None = None) -> DataFrame:
+    """Drain every topic into a table of its own, fuse those tables, and answer the link requests from the result.
+
+    `data_dir` holds the roads, incidents, forecasts, cameras and requests. Each stream saves its progress, by default
+    below the store, and the fused table is replaced in one step, so a rerun after any stop gives the same tables.
+    """
+    spark, progress_path = store.spark, progress_path or f"{store.path}/_progress"
+    ingest(spark, broker, store.traffic, f"{store.path}/processor", progress_path=f"{progress_path}/readings")
+    side_feeds = broker.stream().where(F.col("topic") != READINGS_TOPIC)
+    router = FeedRouter(spark, f"{store.path}/router").run(side_feeds, progress_path=f"{progress_path}/feeds")
+    store.dashboard.replace(fuse_all(store.traffic.readings(), router.feeds.read_parts(FEEDS), data_dir))
+    return answer_overviews(load(spark, data_dir, "api_requests"), store.dashboard.read())
+
+
 def rehearse_recovery(store: Store, messages: DataFrame, work_path: str) -> None:
     """Ingest `messages` through the two mishaps that a processor must survive: a stop, and lost progress.
 

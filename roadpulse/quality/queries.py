@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.ingest.messages import decode_messages
 from roadpulse.ingest.polls import poll_outcomes
-from roadpulse.quality import delivery, sensors
+from roadpulse.quality import delivery, feeds, sensors
 from roadpulse.schemas import READING_COLUMNS
 from roadpulse.scratch import materialize, scratch_path
 from roadpulse.serving.readings import newest_timestamp
@@ -52,3 +52,8 @@ def stuck_value_runs(spark: SparkSession, data_dir: str, min_readings: int = 6,
 def implied_length_outliers(spark: SparkSession, data_dir: str, factor: float = 2) -> DataFrame:
     """Readings whose speed and travel time contradict each other."""
     return sensors.length_outliers(load(spark, data_dir, "traffic_data"), factor)
+
+
+def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that each topic really carries, to design its table and to notice drift."""
+    return feeds.schema_profile(load(spark, data_dir, "topic_messages"))

@@ -1,6 +1,6 @@
 """What the audits return, stated in DuckDB SQL. The tests compare the two."""
 
-from roadpulse.ingest.sql import LISTED_CTE, MESSAGES_CTE, POLLS_CTE
+from roadpulse.ingest.sql import LISTED_CTE, MESSAGES_CTE, OBJECTS_CTE, POLLS_CTE
 
 LINK_COVERAGE_AUDIT = f"""
 WITH {LISTED_CTE},
@@ -77,3 +77,21 @@ WITH products AS (
 SELECT link_id, avg_speed, travel_time, "timestamp",
        product / 3.6 AS implied_length_m, typical / 3.6 AS typical_length_m
 FROM products WHERE product > 2 * typical OR product < typical / 2"""
+
+FEED_SCHEMA_PROFILE = f"""
+WITH {OBJECTS_CTE},
+used AS (SELECT *, count(*) OVER (PARTITION BY topic) AS n_objects FROM objects WHERE object IS NOT NULL),
+members AS (
+    SELECT * EXCLUDE (value, body, object), unnest(json_keys(object)) AS field,
+           unnest(json_extract(object, '$.*'))::VARCHAR AS content, generate_subscripts(json_keys(object), 1) AS place
+    FROM used),
+typed AS (
+    SELECT *, CASE WHEN content[1] = '"' THEN 'string' WHEN content[1] = '{{' THEN 'object'
+                   WHEN content[1] = '[' THEN 'array' WHEN content IN ('true', 'false') THEN 'boolean'
+                   WHEN content = 'null' THEN 'null' WHEN content IN ('NaN', 'Infinity', '-Infinity') THEN 'non_finite'
+                   WHEN regexp_full_match(content, '-?[0-9]+') THEN 'integer' ELSE 'decimal' END AS json_type
+    FROM members QUALIFY place = max(place) OVER (PARTITION BY topic, msg_partition, msg_offset, field))
+SELECT topic, field, json_type, count(*) AS n_messages, count(*) / any_value(n_objects) AS share,
+       floor(epoch(min(appended_at)))::BIGINT AS first_seen, floor(epoch(max(appended_at)))::BIGINT AS last_seen,
+       row_number() OVER (PARTITION BY topic, field ORDER BY count(*) DESC, json_type) = 1 AS is_main
+FROM typed GROUP BY topic, field, json_type"""

@@ -16,6 +16,23 @@ POLL_RESPONSE = "poll_id bigint, cycle_id bigint, link_id string, http_status in
 MESSAGE = "msg_offset bigint, topic string, msg_partition bigint, value binary, appended_at timestamp"
 MESSAGE_KEY = ["topic", "msg_partition", "msg_offset", "appended_at"]
 
+# The topics whose notices name a link or a district, with the prefix of their columns in the fused table.
+LINK_FEEDS = {
+    "cctv-stream": "camera",
+    "smart-signal": "signal",
+    "facility-updates": "facility",
+    "public-transport-updates": "transit",
+}
+DISTRICT_FEEDS = {"local-events": "event", "floating-population": "population"}
+FEEDS = LINK_FEEDS | DISTRICT_FEEDS
+FUSED_LINK = ", ".join(
+    [
+        f"{READING}, road_name string, district string, open_incidents bigint, rain_mm double",
+        *(f"{feed}_detail string, {feed}_at double, {feed}_count bigint" for feed in FEEDS.values()),
+        "cameras array<struct<id: string, name: string, stream_url: string>>",
+    ]
+)
+
 # Longest texts that the store accepts, in code points.
 MAX_LINK_ID_LENGTH = 50
 MAX_CAMERA_ID_LENGTH = 50
@@ -41,4 +58,5 @@ TABLES = {
         "started_at bigint, ended_at bigint, note string"
     ),
     "weather_forecasts": "district string, issued_at bigint, hour_start bigint, rain_mm double",
+    "camera_links": "entry_id bigint, camera_id string, link_id string",
 }

@@ -3,9 +3,10 @@
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import MINUTE
-from roadpulse.serving import cameras, readings, rules
+from roadpulse.serving import cameras, readings, requests, rules
 from roadpulse.sources.store import Store
 
 
@@ -43,7 +44,16 @@ class TrafficApi:
         return readings.statistics(self._store.traffic.readings())
 
     def cctv_list(self) -> DataFrame:
-        return rules.require_rows(cameras.list_documents(self._store.cameras.read()), "the camera list")
+        return rules.require_rows(cameras.list_document(self._store.cameras.read()), "the camera list")
 
     def cctv_by_id(self, camera_id: str) -> DataFrame:
         return rules.require_rows(cameras.by_id(self._store.cameras.read(), camera_id), f"camera {camera_id!r}")
+
+    def dashboard(self) -> DataFrame:
+        """The whole fused table, as of its last refresh."""
+        return self._store.dashboard.read()
+
+    def overview(self, link_id: str) -> DataFrame:
+        """One link's newest reading, road, incidents, rain, cameras and notices, from the fused table alone."""
+        found = requests.link_overviews(self.dashboard().where(F.col("link_id") == link_id))
+        return rules.require_rows(found, f"link {link_id!r}")

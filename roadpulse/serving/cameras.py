@@ -3,40 +3,30 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.operators.ranking import number_rows
 from roadpulse.schemas import CAMERA_COLUMNS
 
 # The text that clients expect in a successful camera list response.
 LIST_MESSAGE = "CCTV 스트림 목록 조회 성공"
 
 VIDEO_SLOTS = 4
-CAMERAS_PER_DOCUMENT = 100_000
 
 
 def by_id(cameras: DataFrame, camera_id: str) -> DataFrame:
     return cameras.where(F.col("id") == camera_id).select(CAMERA_COLUMNS).limit(1)
 
 
-def list_documents(cameras: DataFrame, per_document: int = CAMERAS_PER_DOCUMENT) -> DataFrame:
-    """The response that lists all cameras by id; no row if there are none.
-
-    A document is built in one task, so a list longer than `per_document` continues in further rows.
-    """
-    if cameras.count() <= per_document:
-        paged = cameras.withColumn("page", F.lit(1))
-    else:
-        paged = number_rows(cameras, ["id"], "place").withColumn("page", F.ceil(F.col("place") / per_document))
-    lists = paged.groupBy("page").agg(
-        F.sort_array(F.collect_list(F.struct(*CAMERA_COLUMNS))).alias("data"), F.count("*").alias("n_cameras")
-    )
-    return lists.select(F.lit(LIST_MESSAGE).alias("message"), "data", "n_cameras")
+def list_document(cameras: DataFrame) -> DataFrame:
+    """The one response that lists all cameras by id; no row if there are none."""
+    listed = F.sort_array(F.collect_list(F.struct(*CAMERA_COLUMNS)))
+    document = cameras.agg(F.lit(LIST_MESSAGE).alias("message"), listed.alias("data"), F.count("*").alias("n_cameras"))
+    return document.where("n_cameras > 0")
 
 
 def publish_list(cameras: DataFrame, path: str) -> DataFrame:
     """Write the list response as UTF-8 JSON to the new folder `path`, and return it as read back."""
-    documents = list_documents(cameras).select("message", "data")
-    documents.write.json(path)
-    written = cameras.sparkSession.read.schema(documents.schema).json(path, mode="FAILFAST")
+    document = list_document(cameras).select("message", "data")
+    document.write.json(path)
+    written = cameras.sparkSession.read.schema(document.schema).json(path, mode="FAILFAST")
     return written.withColumn("n_cameras", F.size("data").cast("bigint"))
 
 

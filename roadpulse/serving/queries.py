@@ -1,10 +1,11 @@
-"""The dashboard's answers over the tables of a data folder. "Now" is the newest stored reading."""
+"""The dashboard's answers over the tables of a data folder. By default, now is the newest stored reading."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.functions.clock import MINUTE
 from roadpulse.scratch import scratch_path
 from roadpulse.serving import cameras, readings, requests, rules
-from roadpulse.sources.datasets import load
+from roadpulse.sources.datasets import load, newest_reading_time
 
 DEFAULT_LINK = "9000000100"
 
@@ -15,10 +16,12 @@ def recent_page(
     minutes: int = rules.DEFAULT_MINUTES,
     skip: int = 0,
     limit: int = rules.DEFAULT_RECENT_LIMIT,
+    now: float | None = None,
 ) -> DataFrame:
-    """The newest readings of the last minutes as one page."""
-    stored = load(spark, data_dir, "traffic_data")
-    return readings.recent(stored, minutes, skip, limit, now=readings.newest_timestamp(stored))
+    """The newest readings of the last minutes before `now` as one page. `TrafficApi.recent` defaults to the clock."""
+    now = newest_reading_time(spark, data_dir) if now is None else now
+    stored = load(spark, data_dir, "traffic_data", since=now - minutes * MINUTE)
+    return readings.recent(stored, minutes, skip, limit, now)
 
 
 def recent_latest_per_link(
@@ -27,9 +30,10 @@ def recent_latest_per_link(
     minutes: int = rules.MAX_MINUTES,
     skip: int = 3,
     limit: int = rules.MAX_RECENT_LIMIT,
+    now: float | None = None,
 ) -> DataFrame:
     """A recent page collapsed to each link's newest reading on that page."""
-    return readings.collapse_by_link(recent_page(spark, data_dir, minutes, skip, limit))
+    return readings.collapse_by_link(recent_page(spark, data_dir, minutes, skip, limit, now))
 
 
 def link_history(
@@ -61,8 +65,7 @@ def stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that the dashboard shows beside its results."""
-    stored = load(spark, data_dir, "traffic_data")
-    return readings.result_counts(stored, now=readings.newest_timestamp(stored))
+    return readings.result_counts(load(spark, data_dir, "traffic_data"), now=newest_reading_time(spark, data_dir))
 
 
 def smoke_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Check and answer a whole log of API requests at once, each as of the time it was made."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import HOUR, MINUTE
+from roadpulse.functions.clock import HOUR, MINUTE, period_index
 from roadpulse.operators.joins import join_lookup, join_salted
 from roadpulse.operators.sequences import with_running
-from roadpulse.schemas import CAMERA_COLUMNS, READING_COLUMNS
+from roadpulse.schemas import CAMERA_COLUMNS, FEEDS, READING_COLUMNS
 from roadpulse.scratch import materialize
 from roadpulse.serving import rules
+from roadpulse.settings import SLICE_ROWS
 
 # Requests fetch readings in blocks of this many consecutive ranks.
 _BLOCK_ROWS = 64
@@ -41,50 +43,85 @@ def _valid(requests: DataFrame, endpoint: str) -> DataFrame:
     return with_verdicts(requests.where(F.col("endpoint") == endpoint)).where(F.col("verdict") == "ok")
 
 
-def _pages_as_of(requests: DataFrame, readings: DataFrame, keys: Sequence[str], **slicing: int) -> DataFrame:
-    """Each request joined to its page of the readings with the same `keys`, counted back from `requested_at`.
+def _needed_buckets(requests: DataFrame, readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The buckets of time that requests fall in or their pages can reach, with the readings `_newer` than each.
 
-    Requests are sorted in among the readings, newest first, and one running count gives every reading its rank
-    and every request the number of readings that are too new for it. A page is then a range of ranks, fetched by
-    an equi-join. The work is one sort plus the size of the answers, however many readings a request could see.
+    A page ends at most `skip_rows + limit_rows` readings beyond its request's bucket, and never before the bucket
+    `_oldest`. The windows hold one row for each bucket of a key, however many readings that has.
     """
-    details = [name for name in requests.columns if name not in keys]
-    events = readings.select(*READING_COLUMNS, (-F.col("timestamp")).alias("_age")).unionByName(
-        requests.withColumn("_age", -F.col("requested_at")), allowMissingColumns=True
+    asked = requests.selectExpr(*keys, "_bucket", "_oldest", "bigint(skip_rows) + limit_rows AS _depth")
+    buckets = readings.select(*keys, "_bucket").unionByName(asked, allowMissingColumns=True).groupBy(*keys, "_bucket")
+    buckets = buckets.agg(
+        F.count("*").alias("_events"),
+        F.count_if(F.isnull("_depth")).alias("_readings"),
+        F.max("_depth").alias("_depth"),
+        F.min("_oldest").alias("_oldest"),
     )
-    is_reading = F.col("request_id").isNull()
-    counted = {"_rank": (F.sum, is_reading.cast("bigint"))}
-    ranked = materialize(with_running(events, keys, "_age", counted, ties=[is_reading, "link_id"], **slicing))
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_bucket"))
+    reaches = {
+        "_reach": F.max(F.expr("_through + _depth")).over(newest_first),
+        "_oldest": F.min("_oldest").over(newest_first),
+        "_newer": F.expr("_through - _readings"),
+    }
+    buckets = buckets.withColumn("_through", F.sum("_readings").over(newest_first)).withColumns(reaches)
+    return buckets.where("_newer < _reach AND _bucket >= _oldest").select(*keys, "_bucket", "_newer", "_events")
+
+
+def _ranked(events: DataFrame, buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `events` in `buckets`, each with the `_rank` of the oldest reading of its key that is not after it."""
+    bucket, ties = [*keys, "_bucket"], ["is_reading", "link_id"]
+    is_busy = F.col("_events") > SLICE_ROWS.of(events)
+    counted = F.col("is_reading").cast("bigint")
+    so_far = Window.partitionBy(*bucket).orderBy("_age", *ties).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = join_lookup(events, buckets.where(~is_busy), bucket).withColumn("_rank", F.sum(counted).over(so_far))
+    if not buckets.where(is_busy).isEmpty():
+        busy = materialize(join_lookup(events, buckets.where(is_busy), bucket))
+        ranked = ranked.unionByName(with_running(busy, bucket, "_age", {"_rank": (F.sum, counted)}, ties))
+    return ranked.withColumn("_rank", F.expr("_newer + _rank")).drop("_bucket", "_age", "_newer", "_events", "_oldest")
+
+
+def _pages_as_of(requests: DataFrame, readings: DataFrame, keys: Sequence[str], bucket_s: int) -> DataFrame:
+    """Each request joined to its page of the readings with the same `keys`, from `requested_at` back to `earliest`.
+
+    Readings are first counted per bucket of time, and only the buckets that some page can reach go further. Requests
+    are sorted in among those readings, newest first, and one running count gives every reading its rank and every
+    request the number of readings that are too new for it. A page is then a range of ranks, fetched by an equi-join.
+    """
+
+    def placed(rows: DataFrame, time: str, is_reading: bool) -> DataFrame:
+        place = {"_bucket": period_index(time, bucket_s), "_age": -F.col(time), "is_reading": F.lit(is_reading)}
+        return rows.withColumns(place)
+
+    details = [name for name in requests.columns if name not in keys]
+    requests = requests.where("limit_rows > 0").withColumn("_oldest", period_index("earliest", bucket_s))
+    requests, readings = placed(requests, "requested_at", False), placed(readings, "timestamp", True)
+    requested = join_lookup(readings, requests.select(*keys).distinct(), keys, "left_semi") if keys else readings
+    buckets = materialize(_needed_buckets(requests, requested, keys))
+    ranked = materialize(_ranked(readings.unionByName(requests, True), buckets, keys), split_by="is_reading")
 
     blocks = f"sequence((_before + 1) DIV {_BLOCK_ROWS}, (_before + limit_rows) DIV {_BLOCK_ROWS})"
-    wanted = materialize(
-        ranked.where(F.col("limit_rows") > 0)
-        .select(*keys, *details, F.expr("_rank + skip_rows AS _before"))
-        .withColumn("_block", F.explode(F.expr(blocks)))
-    )
-    offered = ranked.where(is_reading).select(*READING_COLUMNS, "_rank", F.expr(f"_rank DIV {_BLOCK_ROWS} AS _block"))
+    wanted = ranked.where("NOT is_reading").select(*keys, *details, F.expr("_rank + skip_rows AS _before"))
+    offered = ranked.where("is_reading").selectExpr(*READING_COLUMNS, "_rank", f"_rank DIV {_BLOCK_ROWS} AS _block")
+    # Readings older than `earliest` come last in page order, so cutting them off afterwards shifts nothing.
     return (
-        join_salted(wanted, offered, [*keys, "_block"])
+        join_salted(wanted.withColumn("_block", F.explode(F.expr(blocks))), offered, [*keys, "_block"])
         .withColumn("position", F.expr("int(_rank - _before)"))
-        .where("position BETWEEN 1 AND limit_rows")
+        .where("position BETWEEN 1 AND limit_rows AND timestamp >= earliest")
     )
 
 
 def answer_recent(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """The page of every valid `recent` request. An empty page gives no rows."""
-    asked = _valid(requests, "recent").select("request_id", "requested_at", "window_minutes", "skip_rows", "limit_rows")
-    # Readings older than the window come last in page order, so cutting them off afterwards shifts nothing.
-    in_window = F.col("timestamp") >= F.col("requested_at") - F.col("window_minutes") * MINUTE
-    pages = _pages_as_of(asked, readings, [], period=HOUR).where(in_window)
-    return pages.select("request_id", "position", *READING_COLUMNS)
+    earliest = f"requested_at - window_minutes * {MINUTE}D AS earliest"
+    asked = _valid(requests, "recent").selectExpr("request_id", "requested_at", earliest, "skip_rows", "limit_rows")
+    return _pages_as_of(asked, readings, [], bucket_s=MINUTE).select("request_id", "position", *READING_COLUMNS)
 
 
 def answer_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """The answer to every valid `link` request. An empty answer is one not-found row at position 0."""
-    asked = _valid(requests, "link").selectExpr(
-        "request_id", "requested_at", "target_id AS link_id", "0 AS skip_rows", "limit_rows"
-    )
-    pages = _pages_as_of(asked, readings, ["link_id"]).drop("link_id")
+    asked = _valid(requests, "link").selectExpr("request_id", "requested_at", "target_id AS link_id", "limit_rows")
+    from_the_start = asked.withColumns({"skip_rows": F.lit(0), "earliest": F.lit(-math.inf)})
+    pages = _pages_as_of(from_the_start, readings, ["link_id"], bucket_s=6 * HOUR).drop("link_id")
     return (
         asked.select("request_id", "link_id")
         .join(pages, "request_id", "left")
@@ -97,6 +134,28 @@ def answer_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def link_overviews(fused: DataFrame) -> DataFrame:
+    """What the dashboard shows of each row of the fused table, with its cameras and notices counted."""
+    return fused.select(
+        *READING_COLUMNS,
+        "road_name",
+        "district",
+        "open_incidents",
+        "rain_mm",
+        F.size("cameras").cast("bigint").alias("n_cameras"),
+        sum(F.col(f"{feed}_count") for feed in FEEDS.values()).alias("n_notices"),
+        F.greatest(*(f"{feed}_at" for feed in FEEDS.values())).alias("last_notice_at"),
+    )
+
+
+def answer_overviews(requests: DataFrame, fused: DataFrame) -> DataFrame:
+    """The answer to every request for a link from the fused table, with not-found for links that it lacks."""
+    asked = requests.where("endpoint = 'link' AND target_id != ''").selectExpr("request_id", "target_id AS link_id")
+    overviews = link_overviews(fused)
+    status = F.when(F.col("timestamp").isNull(), rules.NOT_FOUND).otherwise(rules.OK).alias("status")
+    return join_lookup(asked, overviews, ["link_id"], "left").select("request_id", status, *overviews.columns)
+
+
 def answer_cameras(requests: DataFrame, cameras: DataFrame) -> DataFrame:
     """The answer to every request for one camera, with not-found for unknown ids."""
     asked = requests.where(F.col("endpoint") == "cctv_by_id").select("request_id", "target_id")

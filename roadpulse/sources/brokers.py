@@ -17,12 +17,18 @@ KAFKA_MESSAGES_PER_TASK = 1_000_000
 
 
 class Broker(Protocol):
+    # Whether a batch of `stream` may leave messages unread that the broker holds already.
+    is_paced: bool
+
     def read(self, topic: str | None = None) -> DataFrame:
         """The messages now held for one topic, or for all."""
 
     def stream(self, topic: str | None = None) -> DataFrame:
         """The messages of one topic, or of all, from the oldest onwards."""
 
+    def held_between(self, topic: str, since: int | None, until: int) -> DataFrame:
+        """At least the messages now held that were appended from one time up to another, in microseconds."""
+
     def publish(self, topic: str, messages: DataFrame) -> None:
         """Send each row's `value` without a key. `sent_at` (epoch seconds) and `sequence` identify the message."""
 
@@ -33,6 +39,7 @@ class FolderBroker:
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self._log = DailyTable(spark, path, MESSAGE, MESSAGE_KEY, time="appended_at")
         self._files_per_batch = files_per_batch
+        self.is_paced = bool(files_per_batch)
 
     def create(self) -> None:
         self._log.create()
@@ -44,6 +51,10 @@ class FolderBroker:
     def stream(self, topic: str | None = None) -> DataFrame:
         return _of_topic(stream_files(self._log.spark, self._log.path, MESSAGE, self._files_per_batch), topic)
 
+    def held_between(self, topic: str, since: int | None, until: int) -> DataFrame:
+        held = self.read(topic).where(F.col("appended_at") <= F.timestamp_micros(F.lit(until)))
+        return held if since is None else held.where(F.col("appended_at") >= F.timestamp_micros(F.lit(since)))
+
     def publish(self, topic: str, messages: DataFrame) -> None:
         sent_micros = F.coalesce((F.col("sent_at") * 1e6).try_cast("bigint"), F.lit(0))
         self._log.insert_absent(
@@ -64,6 +75,7 @@ class KafkaBroker:
         self._spark = spark
         self._connection = {"kafka.bootstrap.servers": servers, "kafka.request.timeout.ms": KAFKA_REQUEST_TIMEOUT_MS}
         self._pacing = {"maxOffsetsPerTrigger": messages_per_batch} if messages_per_batch else {}
+        self.is_paced = bool(messages_per_batch)
 
     def source_options(self, topic: str | None) -> dict[str, object]:
         subscription = {"subscribe": topic} if topic else {"subscribePattern": "[^_].*"}
@@ -77,6 +89,13 @@ class KafkaBroker:
         reader = self._spark.readStream.format("kafka").options(**self.source_options(topic), **self._pacing)
         return from_kafka_records(reader.load())
 
+    def held_between(self, topic: str, since: int | None, until: int) -> DataFrame:
+        bounds = {"endingTimestamp": until // 1000 + 1}
+        if since is not None:
+            bounds |= {"startingTimestamp": since // 1000, "startingOffsetsByTimestampStrategy": "latest"}
+        reader = self._spark.read.format("kafka").options(**self.source_options(topic), **bounds)
+        return from_kafka_records(reader.load())
+
     def publish(self, topic: str, messages: DataFrame) -> None:
         messages.select("value").write.format("kafka").options(**self._connection, topic=topic).save()
 

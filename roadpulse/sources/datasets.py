@@ -1,8 +1,12 @@
 """The input tables of a data folder, each at `<data_dir>/<name>.parquet`, read with their declared schemas."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.functions.clock import filing_day_of
 from roadpulse.schemas import TABLES
+from roadpulse.sources.appends import all_day_folders, in_force
 
 # Keeps a small batch on a large cluster from becoming thousands of tasks and files.
 _MAX_TASKS_PER_SPLIT = 16
@@ -12,9 +16,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, whether it is a single file, a folder of files, or divided into day folders as the store's are."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)).drop("day")
+def load(spark: SparkSession, data_dir: str, name: str, since: float = -math.inf) -> DataFrame:
+    """One table, whether it is a single file, a folder of files, or divided by day as the store's are.
+
+    Of a divided table, the days before the time `since` are skipped, though never the newest.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.read.schema(TABLES[name]).option("recursiveFileLookup", True)
+    folders = in_force(all_day_folders(spark, path))
+    if not folders:
+        return reader.parquet(path)
+    first_day = min(filing_day_of(since), folders[-1].day)
+    return reader.parquet(*(folder.path for folder in folders if folder.day >= first_day))
+
+
+def newest_reading_time(spark: SparkSession, data_dir: str) -> float:
+    """The folder's own idea of now: its greatest timestamp, or 0 without readings. Of a store, one day is read."""
+    return load(spark, data_dir, "traffic_data", since=math.inf).selectExpr("max(timestamp)").first()[0] or 0.0
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

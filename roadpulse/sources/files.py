@@ -1,8 +1,10 @@
 """Folder operations on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 
 def file_system(spark: SparkSession, path: str):
@@ -16,11 +18,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(folder)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    system, glob = file_system(spark, pattern)
-    return bool(system.globStatus(glob))
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     system, glob = file_system(spark, pattern)
     return [entry.getPath().toString() for entry in system.globStatus(glob) or ()]
@@ -35,25 +32,23 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def _move_children(spark: SparkSession, source: str, target: str) -> None:
-    for name in child_names(spark, source):
-        system, destination = file_system(spark, f"{target}/{name}")
-        if system.exists(destination):
-            _move_children(spark, f"{source}/{name}", f"{target}/{name}")
-        elif not system.rename(file_system(spark, f"{source}/{name}")[1], destination):
-            raise OSError(f"could not move {source}/{name} to {target}")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder in one step. Nothing is ever replaced."""
+    system, destination = file_system(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(file_system(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
 
 
-def add_to_folder(spark: SparkSession, writer: DataFrameWriter, path: str, subfolder: str = "") -> None:
-    """Run a write in a hidden folder of its own, then move its files into `path`. Nothing there is replaced.
+@contextmanager
+def staging_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new hidden folder in `path` to write in. What was not moved out of it is removed on leaving the block.
 
-    A new `subfolder` or partition appears in one step. Unlike a plain append, this never adopts the task
-    files that a killed write left behind, which would double its rows.
+    Unlike a plain append, a write there never adopts the task files that a killed write left behind.
     """
     staging = f"{path}/_staging-{uuid.uuid4().hex}"
     try:
-        writer.save(f"{staging}/{subfolder}")
-        _move_children(spark, staging, path)
+        yield staging
     finally:
         system, folder = file_system(spark, staging)
         system.delete(folder, True)

@@ -1,16 +1,17 @@
-"""The store: the reading table and the camera table below one folder.
+"""The store: the reading table, the camera table and the dashboard's fused table below one folder.
 
-It is laid out like any data folder, so every job that reads those two tables runs on it directly.
+It is laid out like any data folder, so every job that reads the first two runs on it directly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.schemas import CAMERA, READING, READING_KEY
+from roadpulse.schemas import CAMERA, FUSED_LINK, MESSAGE_KEY, READING, READING_KEY
 from roadpulse.sources.datasets import table_path
-from roadpulse.sources.tables import AppendTable, DailyTable
+from roadpulse.sources.tables import AppendTable, DailyTable, VersionedTable
 
 ARRIVAL = "arrival struct<appended_at: timestamp, msg_partition: bigint, msg_offset: bigint>"
+BY_LINK = ("link_id", "timestamp")
 
 
 class ReadingTable(DailyTable):
@@ -20,10 +21,8 @@ class ReadingTable(DailyTable):
     tells a message that is delivered again from a different message with the same key.
     """
 
-    FILE_ORDER = ("link_id", "timestamp")
-
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{READING}, {ARRIVAL}", READING_KEY, time="timestamp")
+        super().__init__(spark, path, f"{READING}, {ARRIVAL}", READING_KEY, time="timestamp", order=BY_LINK)
 
     def readings(self) -> DataFrame:
         return self.read().drop("arrival")
@@ -32,12 +31,19 @@ class ReadingTable(DailyTable):
         return super()._conform(rows if "arrival" in rows.columns else rows.withColumn("arrival", F.lit(None)))
 
 
+def feed_tables(spark: SparkSession, path: str) -> DailyTable:
+    """The JSON objects of each topic in a table of its own, `<path>/feeds/table=<topic>`."""
+    schema = "topic string, msg_partition bigint, msg_offset bigint, appended_at timestamp, text string"
+    return DailyTable(spark, f"{path}/feeds", schema, MESSAGE_KEY, "appended_at", split_by="topic")
+
+
 class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.traffic = ReadingTable(spark, table_path(path, "traffic_data"))
         self.cameras = AppendTable(spark, table_path(path, "cctv_streams"), CAMERA, ["id"])
+        self.dashboard = VersionedTable(spark, f"{self.path}/dashboard", FUSED_LINK, ["link_id"])
 
     def create(self) -> None:
         """Create the tables that are absent. Existing contents stay."""

@@ -4,26 +4,25 @@ All kinds only ever add files, and expect one writer at a time on a file system
 """
 
 import datetime
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from roadpulse.functions.clock import HOUR, epoch_seconds, period_index, utc_day, utc_days_between
+from roadpulse.functions.clock import HOUR, epoch_seconds, filing_day, filing_day_of, period_index
 from roadpulse.operators.ranking import last_per_key
+from roadpulse.operators.spans import time_spans, within
 from roadpulse.scratch import materialize
+from roadpulse.sources.appends import DayFolder, all_day_folders, commit_append, in_force
 from roadpulse.sources.datasets import stream_files
-from roadpulse.sources.files import add_to_folder, child_names, has_match, make_folder, matching_paths
+from roadpulse.sources.files import child_names, make_folder, matching_paths, move, staging_folder
 
 # One hour's rows are shared among this many tasks. Adaptive execution merges small shares and splits large ones.
 _WRITERS_PER_HOUR = 16
 
 
-def _day_of(folder: str) -> datetime.date:
-    return datetime.date.fromisoformat(folder.rpartition("=")[2])
-
-
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.spark = spark
@@ -39,6 +38,11 @@ class _Table:
     def _no_rows(self) -> DataFrame:
         return self._conform(self.spark.range(1).selectExpr(*(f"NULL `{name}`" for name in self.columns))).limit(0)
 
+    def _add_folder(self, rows: DataFrame, name: str) -> None:
+        with staging_folder(self.spark, self.path) as staged:
+            rows.write.parquet(staged)
+            move(self.spark, staged, f"{self.path}/{name}")
+
 
 class AppendTable(_Table):
     """A folder of Parquet files to which rows are only ever added."""
@@ -47,7 +51,7 @@ class AppendTable(_Table):
         make_folder(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self._read_folders(matching_paths(self.spark, self.path))
+        return self.read_folders(matching_paths(self.spark, self.path))
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Append those of `rows`, whose keys are distinct, that the table lacks."""
@@ -55,33 +59,52 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows unchecked."""
-        add_to_folder(self.spark, self._conform(rows).hint("rebalance").write.format("parquet"), self.path)
+        self._add_folder(self._conform(rows).hint("rebalance"), f"load={uuid.uuid4().hex}")
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._no_rows()
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
 class DailyTable(AppendTable):
-    """An append-only table with one folder per UTC day of its `time` column.
+    """An append-only table divided by the UTC day of its `time` column. Readers see an append whole or not at all.
 
     Rows with equal keys must have equal times, so that a key is looked up in one day only. With `split_by`,
-    each value of that column gets a table of its own below `path`.
+    each value of that column gets a table of its own below `path`. Each file is sorted by `order`, for a table that
+    is also searched by other columns than its time.
     """
 
-    # The columns by which each file is sorted, for a table that is also searched by other columns than its time.
-    FILE_ORDER: Sequence[str] = ()
-
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str, split_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        time: str,
+        split_by: str | None = None,
+        order: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema, key)
         self.time = time
         self.split_by = split_by
+        self.order = order
 
     def is_empty(self) -> bool:
-        return not has_match(self.spark, self._day_pattern("*"))
+        return not child_names(self.spark, self.path)
+
+    def day_folders(self, since: datetime.date = datetime.date.min) -> list[DayFolder]:
+        """The folders that hold the rows from a day onwards, oldest first."""
+        tables = (all_day_folders(self.spark, f"{self.path}{part}", since) for part in self._parts(self.path))
+        return sorted(folder for folders in tables for folder in in_force(folders))
+
+    def read(self) -> DataFrame:
+        return self.read_folders([folder.path for folder in self.day_folders()])
+
+    def read_parts(self, values: Iterable[str]) -> DataFrame:
+        """The tables of some `values` of `split_by`, which must be plain names. The others are not listed."""
+        tables = (all_day_folders(self.spark, f"{self.path}/table={value}") for value in values)
+        return self.read_folders([folder.path for folders in tables for folder in in_force(folders)])
 
     def stream(self) -> DataFrame:
         """The table's rows, present and future, as a stream."""
@@ -90,35 +113,30 @@ class DailyTable(AppendTable):
 
     def since(self, seconds: float) -> DataFrame:
         """The rows from a time onwards, without listing the files of earlier days."""
-        (first_day,) = utc_days_between(seconds, seconds)
-        folders = matching_paths(self.spark, self._day_pattern("*"))
-        recent = [folder for folder in folders if _day_of(folder) >= first_day]
-        return self._read_folders(recent).where(self._seconds() >= seconds)
+        folders = self.day_folders(filing_day_of(seconds))
+        return self.read_folders([folder.path for folder in folders]).where(self._seconds() >= seconds)
 
     def widening_tails(self) -> Iterator[DataFrame]:
-        """The rows of the newest 2, 8, 32 ... day folders, and at last all rows."""
-        folders = sorted(matching_paths(self.spark, self._day_pattern("*")), key=_day_of)
-        length = 2
-        while length < len(folders):
-            yield self._read_folders(folders[-length:])
+        """The rows of the newest 2, 8, 32 ... days, and at last all rows."""
+        folders = self.day_folders()
+        days, length = sorted({folder.day for folder in folders}), 2
+        while length < len(days):
+            yield self.read_folders([folder.path for folder in folders if folder.day >= days[-length]])
             length *= 4
-        yield self._read_folders(folders)
+        yield self.read_folders([folder.path for folder in folders])
 
     def around(self, rows: DataFrame, margin: float = 0) -> DataFrame:
         """The part of the table that holds every row within `margin` seconds of one of `rows`.
 
         Only those days are listed and read, so the cost follows `rows` and not the age of the table.
         """
-        if self.is_empty():
-            return self._no_rows()
-        seconds = self._seconds()
-        spans = rows.groupBy(utc_day(seconds)).agg(F.min(seconds) - margin, F.max(seconds) + margin).collect()
+        spans = [] if self.is_empty() else time_spans(rows, self._seconds(), margin)
         if not spans:
             return self._no_rows()
-        _, starts, ends = zip(*spans)
-        days = {day.isoformat() for span in zip(starts, ends) for day in utc_days_between(*span)}
-        folders = matching_paths(self.spark, self._day_pattern("{" + ",".join(days) + "}"))
-        return self._read_folders(folders).where(seconds.between(min(starts), max(ends)))
+        days = [tuple(map(filing_day_of, span)) for span in spans]
+        folders = self.day_folders(since=days[0][0])
+        paths = [folder.path for folder in folders if any(first <= folder.day <= last for first, last in days)]
+        return self.read_folders(paths).where(within(self._seconds(), spans))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `rows`.
@@ -143,7 +161,7 @@ class DailyTable(AppendTable):
     def append(self, rows: DataFrame) -> None:
         """Add rows unchecked. Rows of one hour go to few files, so that reads by time skip the others."""
         folders = {"table": F.col(self.split_by)} if self.split_by else {}
-        folders["day"] = utc_day(self._seconds())
+        folders["day"] = filing_day(self._seconds())
         salt = F.pmod(F.xxhash64(*self.key), _WRITERS_PER_HOUR)
         shares = {"_hour": period_index(self._seconds(), HOUR), "_salt": salt}
         files = (
@@ -151,9 +169,12 @@ class DailyTable(AppendTable):
             .withColumns(folders | shares)
             .hint("rebalance", *folders, *shares)
             .drop(*shares)
-            .sortWithinPartitions(*folders, *self.FILE_ORDER)
+            .sortWithinPartitions(*folders, *self.order)
         )
-        add_to_folder(self.spark, files.write.format("parquet").partitionBy(*folders), self.path)
+        with staging_folder(self.spark, self.path) as staged:
+            files.write.partitionBy(*folders).parquet(staged)
+            for part in self._parts(staged):
+                commit_append(self.spark, f"{staged}{part}", f"{self.path}{part}")
 
     def _without_stored(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.matching(rows), self.key, "left_anti")
@@ -162,8 +183,8 @@ class DailyTable(AppendTable):
         is_instant = isinstance(self._fields[self.time].dataType, TimestampType)
         return epoch_seconds(self.time) if is_instant else F.col(self.time).cast("double")
 
-    def _day_pattern(self, days: str) -> str:
-        return f"{self.path}/table=*/day={days}" if self.split_by else f"{self.path}/day={days}"
+    def _parts(self, folder: str) -> list[str]:
+        return [f"/{name}" for name in child_names(self.spark, folder)] if self.split_by else [""]
 
 
 class GrowingTotals:
@@ -230,11 +251,13 @@ class VersionedTable(_Table):
             version = self._next_version()
             self._write(changes.withColumn("_version", F.lit(version).cast("bigint")), version, "changes")
 
-    def upsert_newer(self, rows: DataFrame, age: str) -> None:
-        """Upsert those of `rows` whose `age` column is greater than that of the stored row, if there is one."""
-        stored = self.read().select(*self.key, F.col(age).alias("_stored"))
-        is_newer = F.col("_stored").isNull() | (F.col(age) > F.col("_stored"))
-        self.upsert(rows.join(stored, self.key, "left").where(is_newer))
+    def upsert_newer(self, rows: DataFrame, age: str, first_by: str | None = None) -> None:
+        """Upsert those of `rows` with a greater `age` than the stored row, or the same and a smaller `first_by`."""
+        stored = self.read().select(*self.key, F.struct("*").alias("_stored"))
+        wins = F.col("_stored").isNull() | (F.col(age) > F.col("_stored")[age])
+        if first_by:
+            wins |= (F.col(age) == F.col("_stored")[age]) & (F.col(first_by) < F.col("_stored")[first_by])
+        self.upsert(rows.join(stored, self.key, "left").where(wins))
 
     def revise(self, outdated: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of the stored rows `outdated`, writing only the differences."""
@@ -254,4 +277,4 @@ class VersionedTable(_Table):
         return int(versions[-1].split("-")[0]) + 1 if versions else 1
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        add_to_folder(self.spark, rows.write.format("parquet"), self.path, f"{version:012d}-{kind}")
+        self._add_folder(rows, f"{version:012d}-{kind}")

@@ -3,42 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import HOUR, epoch_seconds, period_index, period_start
-from roadpulse.functions.numbers import is_positive
+from roadpulse.functions.clock import HOUR, epoch_seconds, period_start
+from roadpulse.functions.numbers import is_finite, is_positive
 from roadpulse.ingest.messages import decode_messages, first_readings
 from roadpulse.ingest.polls import REJECT_REASONS, poll_outcomes, verdict_table
-from roadpulse.schemas import READING_KEY, SPEED
+from roadpulse.operators.joins import join_lookup
+from roadpulse.operators.ranking import first_per_key
+from roadpulse.schemas import READING, READING_KEY
 from roadpulse.scratch import materialize
-from roadpulse.serving.readings import statistics
-from roadpulse.sources.store import ReadingTable
+from roadpulse.sources.store import ARRIVAL
 from roadpulse.sources.tables import DailyTable, GrowingTotals, VersionedTable
 from roadpulse.streaming.jobs import Stage, StreamJob
+from roadpulse.streaming.ledger import Ledger
 
 STEP_S = 600
 WINDOW_S = HOUR
 
 _LINK_STATS = "link_id string, avg_speed_mean double, count bigint"
+_LINK_SUMS = "link_id string, magnitude double, n bigint, total double"
+_NO_SPEED = -1.0
+_SET_ASIDE = f"{READING}, {ARRIVAL}, reason string"
 _LINK_WINDOW = ["link_id", "window_start"]
-_WINDOW_SPEED = "link_id string, window_start bigint, n_readings bigint, mean_speed double, min_speed double"
+_WINDOW_SPEED = (
+    "link_id string, window_start bigint, n_readings bigint, mean_speed double, min_speed double, n_entries bigint"
+)
 _OUTCOMES = ["accepted", *REJECT_REASONS]
 _HEALTH = ", ".join(
     ["window_start bigint", "n_polls bigint", *(f"n_{name} bigint" for name in _OUTCOMES), "success_rate double"]
 )
 
 
+def _signed_sums(entries: DataFrame) -> DataFrame:
+    """The count and sum of each link's speeds per `magnitude`, with replaced speeds taken out again.
+
+    Keeping magnitudes apart lets an absurd or non-finite speed be taken out without a trace in the other sums.
+    """
+    signed = entries.selectExpr(
+        "link_id", "stack(2, 1, avg_speed, -int(replaces IS NOT NULL), replaces.avg_speed) AS (sign, speed)"
+    ).where("sign != 0")
+    speed, finite = F.col("speed"), is_finite("speed")
+    magnitude = F.when(finite, F.floor(F.log10(F.abs(speed) + 1) / 3)).otherwise(speed)
+    by_magnitude = signed.groupBy("link_id", F.coalesce(magnitude, F.lit(_NO_SPEED)).alias("magnitude"))
+    total = F.coalesce(F.sum(F.when(finite, F.col("sign") * speed)), F.max(speed))
+    return by_magnitude.agg(F.sum("sign").alias("n"), total.alias("total"))
+
+
 class LinkStatistics(StreamJob):
-    """Mean speed and count per link. New readings go to a keyed table, which a running aggregate follows."""
+    """Mean speed and count per link. Readings go to a ledger, which a running aggregate follows."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._counted = DailyTable(spark, f"{self.path}/readings", SPEED, READING_KEY, "timestamp")
+        self._counted = Ledger(spark, f"{self.path}/readings")
+        self._sums = VersionedTable(spark, f"{self.path}/sums", _LINK_SUMS, ["link_id", "magnitude"])
         self.table = VersionedTable(spark, f"{self.path}/statistics", _LINK_STATS, ["link_id"])
 
     def apply(self, batch: DataFrame) -> None:
-        self._counted.insert_absent(first_readings(decode_messages(batch)))
+        self._counted.append(self._counted.entries_for(first_readings(decode_messages(batch))))
 
     def later_stages(self) -> list[Stage]:
-        return [Stage("statistics", statistics(self._counted.stream()), self.table.upsert, "update")]
+        return [Stage("statistics", _signed_sums(self._counted.stream()), self._publish, "update")]
+
+    def _publish(self, sums: DataFrame) -> None:
+        sums = materialize(sums)
+        self._sums.upsert(sums)
+        by_link = self._sums.read().join(sums, "link_id", "left_semi").where("n > 0").groupBy("link_id")
+        mean = F.expr("sum(total) / sum(n) FILTER (WHERE total IS NOT NULL) AS avg_speed_mean")
+        self.table.upsert(by_link.agg(mean, F.sum("n").alias("count")))
 
 
 class PollHealth(StreamJob):
@@ -63,27 +93,27 @@ class PollHealth(StreamJob):
         return [Stage("health", health, self.table.upsert, "update")]
 
 
-def _changed_windows(readings: DataFrame) -> DataFrame:
-    """Speed per link and sliding window, for the windows with a reading that `is_new`.
+def _changed_windows(entries: DataFrame) -> DataFrame:
+    """The `used` speeds per link and sliding window, for the windows with an entry that `is_new`.
 
-    Readings are summed per step first, and only the sums are copied to the windows that hold them.
+    Entries are summed per step first, and only the sums are copied to the windows that hold them. `n_entries`
+    counts the unused ones too, so it grows with every change of a window.
     """
-    on_time = readings.where(is_positive("avg_speed") & ~F.col("is_late"))
-    steps = on_time.groupBy("link_id", period_index("timestamp", STEP_S).alias("step_no")).agg(
-        F.count("*").alias("n"),
-        F.sum("avg_speed").alias("total"),
-        F.min("avg_speed").alias("least"),
+    steps = entries.groupBy("link_id", period_start("timestamp", STEP_S).alias("step_start")).agg(
+        F.count("*").alias("n_entries"),
+        F.count("used").alias("n"),
+        F.sum("used").alias("total"),
+        F.min("used").alias("least"),
         F.bool_or("is_new").alias("is_new"),
     )
-    # A time too absurd for any 64-bit window start lies in no window.
-    window_start = F.try_multiply(F.try_subtract("step_no", "back"), F.lit(STEP_S))
     return (
-        steps.withColumn("back", F.explode(F.lit(list(range(WINDOW_S // STEP_S)))))
-        .groupBy("link_id", window_start.alias("window_start"))
+        steps.withColumn("back", F.explode(F.lit(list(range(0, WINDOW_S, STEP_S)))))
+        .groupBy("link_id", F.expr("step_start - back AS window_start"))
         .agg(
             F.sum("n").alias("n_readings"),
-            (F.sum("total") / F.sum("n")).alias("mean_speed"),
+            F.try_divide(F.sum("total"), F.sum("n")).alias("mean_speed"),
             F.min("least").alias("min_speed"),
+            F.sum("n_entries").alias("n_entries"),
             F.bool_or("is_new").alias("is_new"),
         )
         .where("is_new AND window_start IS NOT NULL")
@@ -99,19 +129,30 @@ class SlidingSpeed(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, max_delay_s: float = 600):
         super().__init__(spark, path)
-        self._is_late = epoch_seconds("arrival.appended_at") - F.col("timestamp") > max_delay_s
-        self._seen = DailyTable(spark, f"{self.path}/readings", f"{SPEED}, is_late boolean", READING_KEY, "timestamp")
-        self.late = ReadingTable(spark, f"{self.path}/late")
+        is_late = epoch_seconds("arrival.appended_at") - F.col("timestamp") > max_delay_s
+        self._reason = F.when(is_late, "late").when(period_start("timestamp", STEP_S).isNull(), "absurd_time")
+        self._seen = Ledger(spark, f"{self.path}/readings")
+        self._aside = DailyTable(spark, f"{self.path}/late", _SET_ASIDE, [*READING_KEY, "arrival"], "timestamp")
         self.table = GrowingTotals(
-            spark, f"{self.path}/windows", _WINDOW_SPEED, _LINK_WINDOW, time="window_start", count="n_readings"
+            spark, f"{self.path}/windows", _WINDOW_SPEED, _LINK_WINDOW, time="window_start", count="n_entries"
         )
 
+    def windows(self, since: float | None = None) -> DataFrame:
+        return self.table.read(since).where("n_readings > 0").drop("n_entries")
+
+    def set_aside(self) -> DataFrame:
+        """The readings that are in no window, with the `reason`: `late`, or `absurd_time` if none could hold them."""
+        return first_per_key(self._aside.read(), READING_KEY, "arrival").where("reason IS NOT NULL")
+
     def apply(self, batch: DataFrame) -> None:
-        arrived = materialize(first_readings(decode_messages(batch)).withColumn("is_late", self._is_late))
-        fresh = self._seen.absent(arrived)
-        earlier = self._seen.around(arrived, WINDOW_S).withColumn("is_new", F.lit(False))
+        fresh = self._seen.entries_for(first_readings(decode_messages(batch)))
+        earlier = self._seen.around(fresh, WINDOW_S).withColumn("is_new", F.lit(False))
         nearby = earlier.union(fresh.select(*self._seen.columns, F.lit(True)))
-        self.table.update(_changed_windows(nearby))
-        self.late.insert_absent(fresh.where("is_late"))
+        replaced = nearby.where("replaces IS NOT NULL").selectExpr(*READING_KEY, "replaces.arrival", "true AS is_void")
+        counts = is_positive("avg_speed") & self._reason.isNull() & F.col("is_void").isNull()
+        entries = join_lookup(nearby, replaced, [*READING_KEY, "arrival"], "left")
+        self.table.update(_changed_windows(entries.withColumn("used", F.when(counts, F.col("avg_speed")))))
+        judged = fresh.withColumn("reason", self._reason)
+        self._aside.insert_absent(judged.where("reason IS NOT NULL OR replaces IS NOT NULL"))
         # Marking the readings as seen comes last, so that a batch stopped earlier is worked through again.
         self._seen.append(fresh)

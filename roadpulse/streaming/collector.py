@@ -35,19 +35,25 @@ class Collector(StreamJob):
         self.rejects = polls.reject_table(spark, f"{self.path}/rejects")
 
     def apply(self, batch: DataFrame) -> None:
-        outcomes = materialize(join_lookup(polls.poll_outcomes(batch), self._listed, ["link_id"], "left_semi"))
+        outcomes = materialize(self.outcomes(batch))
         fresh = self._handled.absent(outcomes)
         messages = polls.accepted_readings(fresh).select(
             encode_reading().alias("value"), F.col("timestamp").alias("sent_at"), F.col("poll_id").alias("sequence")
         )
-        # A poll is marked as handled only after it was published or rejected, so a stop in between loses none.
         self._broker.publish(READINGS_TOPIC, messages)
         self.rejects.insert_absent(polls.rejected_polls(fresh))
-        self._handled.append(fresh)
 
+        earlier = self._handled.around(fresh, HOUR).withColumn("is_new", F.lit(False))
+        nearby = earlier.union(fresh.select(*self._handled.columns, F.lit(True)))
         cycle_hour = ["cycle_id", hour_start("fetched_at").alias("hour_start")]
-        counts = polls.cycle_counts(self._handled.around(outcomes, HOUR), by=cycle_hour)
-        self._cycle_hours.update(counts.join(outcomes.select(*cycle_hour).distinct(), _CYCLE_HOUR, "left_semi"))
+        counts = polls.cycle_counts(nearby, cycle_hour, F.bool_or("is_new").alias("is_new"))
+        self._cycle_hours.update(counts.where("is_new"))
+        # A poll is marked as handled only after it was published or rejected, so a stop in between loses none.
+        self._handled.append(fresh)
+
+    def outcomes(self, responses: DataFrame) -> DataFrame:
+        """The outcomes of the polls of listed links. The others are dropped before their payloads are parsed."""
+        return polls.poll_outcomes(join_lookup(responses, self._listed, ["link_id"], "left_semi"))
 
     def cycles(self) -> DataFrame:
         """The polls attempted and the readings sent in each cycle so far."""

@@ -65,16 +65,22 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame) -> None:
         """Fold one batch into the tables. Doing so again, also after a failure halfway, gives the same tables."""
 
+    def first_stage(self, source: DataFrame) -> Stage:
+        return Stage("input", source, self.apply)
+
     def later_stages(self) -> list[Stage]:
         """Streams that follow the tables which `apply` writes."""
         return []
 
-    def run(self, stream: DataFrame, until: Until = Until.DRAINED, progress_path: str | None = None) -> Self:
-        """Continue from the progress saved at `progress_path`. A failure of any stage ends the run and is raised."""
+    def run(self, source, until: Until = Until.DRAINED, progress_path: str | None = None) -> Self:
+        """Follow `source`, as `first_stage` takes it, from the progress saved at `progress_path`.
+
+        A failure of any stage ends the run and is raised.
+        """
         progress_path = progress_path or f"{self.path}/_progress"
         running: list[StreamingQuery] = []
         try:
-            for stage in [Stage("input", stream, self.apply), *self.later_stages()]:
+            for stage in [self.first_stage(source), *self.later_stages()]:
                 query = stage.start(progress_path, until)
                 running.append(query)
                 if until is Until.DRAINED:

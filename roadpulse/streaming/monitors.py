@@ -1,6 +1,6 @@
 """Watch the stream of readings for jams, silences and incidents. A late reading corrects what was written."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.series import JAM_BELOW_KMH
@@ -8,10 +8,10 @@ from roadpulse.analytics.speeds import usable_speeds
 from roadpulse.functions.clock import period_index
 from roadpulse.fusion.incidents import readings_near_starts
 from roadpulse.operators.joins import join_lookup
-from roadpulse.operators.ranking import last_per_key
-from roadpulse.operators.sequences import with_previous, with_running
+from roadpulse.operators.sequences import with_next, with_previous, with_running
 from roadpulse.schemas import READING, READING_COLUMNS, READING_KEY, SPEED
 from roadpulse.scratch import materialize
+from roadpulse.sources.store import BY_LINK
 from roadpulse.sources.tables import DailyTable, VersionedTable
 from roadpulse.streaming.jobs import StreamJob
 
@@ -19,15 +19,32 @@ CLEAR_FROM_KMH = 30
 SILENT_AFTER_S = 1800
 NEAR_START_S = 1800
 
-_ALERT = f"{SPEED}, alert string, alert_no bigint"
-_SPAN = "link_id string, first_at double, last_at double"
-_SILENCE = "link_id string, silent_from double, resumed_at double, silent_s double"
+# This many of the links in a batch, those that reach furthest back, are looked up in the history by name.
+_NAMED_LINKS = 100
+
+_ALERT = f"{SPEED}, alert string, alert_no bigint, until double"
+_SPAN = "link_id string, first_at double, last_at double, until double"
 _START = "incident_id bigint, link_id string, started_at bigint"
 _START_KEY = ["link_id", "started_at", "incident_id"]
 _MATCH = f"incident_id bigint, {READING}"
 _MATCH_KEY = ["incident_id", *READING_KEY]
 
 
+def _touched_links(batch: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """Each link of a batch with the time `since` which it changes, and the few earliest of those rows."""
+    touched = materialize(batch.groupBy("link_id").agg(F.min("timestamp").alias("since")))
+    return touched, touched.orderBy("since", "link_id").take(_NAMED_LINKS + 1)
+
+
+def _unsettled(table: VersionedTable, touched: DataFrame, earliest: float) -> DataFrame:
+    """The rows that a batch can change: those of its links that hold `until` its time or later, or hold still.
+
+    For a link without late readings that is one row, however long its history.
+    """
+    recent = table.read().where(F.col("until").isNull() | (F.col("until") >= earliest))
+    return materialize(join_lookup(recent, touched, ["link_id"]).where("until IS NULL OR until >= since"))
+
+
 class CongestionAlerts(StreamJob):
     """Raises an alert when a link falls below `jam_below`, and clears it only from `clear_from`, so it cannot flap.
 
@@ -43,24 +60,34 @@ class CongestionAlerts(StreamJob):
         super().__init__(spark, path)
         self._is_slow = F.col("avg_speed") < jam_below
         self._is_fast = F.col("avg_speed") >= clear_from
-        self._decisive = DailyTable(spark, f"{self.path}/readings", SPEED, READING_KEY, "timestamp")
+        self._decisive = DailyTable(spark, f"{self.path}/readings", SPEED, READING_KEY, "timestamp", order=BY_LINK)
         self.table = VersionedTable(spark, f"{self.path}/alerts", _ALERT, READING_KEY)
 
+    def alerts(self) -> DataFrame:
+        return self.table.read().drop("until")
+
     def apply(self, batch: DataFrame) -> None:
         arrived = usable_speeds(batch).where(self._is_slow | self._is_fast)
-        touched = materialize(arrived.groupBy("link_id").agg(F.min("timestamp").alias("since")))
-        earliest = touched.agg(F.min("since")).first()[0]
-        if earliest is None:
+        touched, earliest = _touched_links(arrived)
+        if not earliest:
             return
         self._decisive.insert_absent(arrived)
 
-        alerts = join_lookup(self.table.read(), touched, ["link_id"])
-        standing = last_per_key(alerts.where("timestamp < since").drop("since"), ["link_id"], "timestamp")
+        unsettled = _unsettled(self.table, touched, earliest[0].since)
+        standing = unsettled.where("timestamp < since").drop("since", "until")
         resumed = touched.join(standing, "link_id", "left").selectExpr(
             "link_id", "since", "alert <=> 'raised' AS jammed_before", "coalesce(alert_no, 0) AS raised_before"
         )
-        replayed = join_lookup(self._decisive.since(earliest), materialize(resumed), ["link_id"])
-        self.table.revise(alerts.where("timestamp >= since"), self._alerts(replayed.where("timestamp >= since")))
+        replayed = join_lookup(self._history(earliest), materialize(resumed), ["link_id"]).where("timestamp >= since")
+        alerts = materialize(standing.unionByName(self._alerts(replayed)))
+        self.table.revise(unsettled, materialize(with_next(alerts, "link_id", "timestamp", until="timestamp")))
+
+    def _history(self, earliest: list[Row]) -> DataFrame:
+        """The readings to replay. A few late links are picked out by the scan, which skips the others' past."""
+        wanted = F.col("link_id").isin([row.link_id for row in earliest[:_NAMED_LINKS]])
+        if len(earliest) > _NAMED_LINKS:
+            wanted |= F.col("timestamp") >= earliest[-1].since
+        return self._decisive.since(earliest[0].since).where(wanted)
 
     def _alerts(self, replayed: DataFrame) -> DataFrame:
         states = with_previous(replayed.withColumn("jammed", self._is_slow), "link_id", "timestamp", was="jammed")
@@ -78,9 +105,9 @@ class CongestionAlerts(StreamJob):
 class SilentLinks(StreamJob):
     """Reports every gap longer than `silent_after_s` in a link's readings, also one that has not ended yet.
 
-    The state is each link's spans of unbroken activity. Spans merge in any order, so a late reading that fills a
-    gap removes it. A batch is first reduced to one span per link and `silent_after_s`, so the windows below hold
-    at most one row per such period, however many readings the link sends.
+    The table holds each link's spans of unbroken activity, each with the end of the silence after it. Spans merge in
+    any order, so a late reading that fills a gap removes it. A batch is first reduced to one span per link and
+    `silent_after_s`, so the windows below hold at most one row per such period, however many readings the link sends.
     """
 
     def __init__(self, spark: SparkSession, path: str, silent_after_s: float = SILENT_AFTER_S):
@@ -88,15 +115,26 @@ class SilentLinks(StreamJob):
             raise ValueError("silent_after_s must be above 0")
         super().__init__(spark, path)
         self._gap = silent_after_s
-        self._spans = VersionedTable(spark, f"{self.path}/activity", _SPAN, ["link_id", "first_at"])
-        self.table = VersionedTable(spark, f"{self.path}/silences", _SILENCE, ["link_id", "silent_from"])
+        self.table = VersionedTable(spark, f"{self.path}/silences", _SPAN, ["link_id", "first_at"])
+
+    def silences(self) -> DataFrame:
+        """An open silence is measured here, so that time passing rewrites no row."""
+        spans = self.table.read()
+        now = spans.where("until IS NULL").agg(F.max("last_at")).scalar()
+        gaps = spans.selectExpr("link_id", "last_at AS silent_from", "until AS resumed_at")
+        measured = gaps.withColumn("silent_s", F.coalesce("resumed_at", now) - F.col("silent_from"))
+        return measured.where(F.col("silent_s") > self._gap)
 
     def apply(self, batch: DataFrame) -> None:
         periods = batch.groupBy("link_id", period_index("timestamp", self._gap).alias("period"))
-        arrived = periods.agg(F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")).drop("period")
-        known = self._spans.read().join(batch.select("link_id").distinct(), "link_id", "left_semi")
-        self._spans.revise(known, self._merged(known.unionByName(arrived)))
-        self.table.revise(self.table.read(), self._silences(self._spans.read()))
+        arrived = materialize(periods.agg(F.min("timestamp").alias("timestamp"), F.max("timestamp").alias("last_at")))
+        touched, earliest = _touched_links(arrived)
+        if not earliest:
+            return
+        unsettled = _unsettled(self.table, touched, earliest[0].since)
+        spans = self._merged(unsettled.select("link_id", "first_at", "last_at").union(arrived.drop("period")))
+        resumed_at = F.lead("first_at").over(Window.partitionBy("link_id").orderBy("first_at"))
+        self.table.revise(unsettled, materialize(spans.withColumn("until", resumed_at)))
 
     def _merged(self, spans: DataFrame) -> DataFrame:
         by_start = Window.partitionBy("link_id").orderBy("first_at", "last_at")
@@ -108,13 +146,6 @@ class SilentLinks(StreamJob):
             .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
         )
 
-    def _silences(self, spans: DataFrame) -> DataFrame:
-        now = spans.agg(F.max("last_at")).scalar()
-        resumed_at = F.lead("first_at").over(Window.partitionBy("link_id").orderBy("first_at"))
-        gaps = spans.select("link_id", F.col("last_at").alias("silent_from"), resumed_at.alias("resumed_at"))
-        measured = gaps.withColumn("silent_s", F.coalesce("resumed_at", now) - F.col("silent_from"))
-        return measured.where(F.col("silent_s") > self._gap)
-
 
 class IncidentReadings(StreamJob):
     """Joins two streams: every reported incident start with its link's readings within `within_s` of it.

@@ -1,5 +1,7 @@
 """The processors: from topics to tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,18 +10,21 @@ from roadpulse.functions.wire import is_json_object
 from roadpulse.ingest import messages
 from roadpulse.schemas import MESSAGE, MESSAGE_KEY
 from roadpulse.scratch import materialize
+from roadpulse.sources.brokers import READINGS_TOPIC, Broker
 from roadpulse.sources.database import DatabaseTable
 from roadpulse.sources.datasets import use_all_cores
-from roadpulse.sources.store import ReadingTable
-from roadpulse.sources.tables import DailyTable
-from roadpulse.streaming.jobs import StreamJob
-
-_FEED_ROW = "topic string, msg_partition bigint, msg_offset bigint, appended_at timestamp, text string"
+from roadpulse.sources.store import ReadingTable, feed_tables
+from roadpulse.sources.tables import DailyTable, VersionedTable
+from roadpulse.streaming.jobs import Stage, StreamJob
 
 
 class Processor(StreamJob):
     """Stores the first message of every key in `table`, in Parquet or in a database, and quarantines the others.
 
+    It runs on a broker, not on a bare stream. A stored row is never overwritten, so messages must be taken in order
+    of arrival, and a batch of limited size may run ahead in one partition. Such a batch is first completed with the
+    broker's unread messages that arrived no later; when the stream delivers those, they add nothing.
+
     With `strict`, a batch with a bad message stops the stream instead, before any of it is written.
     """
 
@@ -27,12 +32,30 @@ class Processor(StreamJob):
         super().__init__(spark, path)
         self.table = table
         self.quarantine = messages.quarantine_table(spark, f"{self.path}/quarantine")
+        self._completed = VersionedTable(spark, f"{self.path}/completed", "place array<bigint>", [])
         self._strict = strict
         table.create()
 
+    def first_stage(self, source: Broker) -> Stage:
+        apply = partial(self._apply_completed, source) if source.is_paced else self.apply
+        return Stage("input", source.stream(READINGS_TOPIC), apply)
+
+    def _apply_completed(self, broker: Broker, batch: DataFrame) -> None:
+        place = F.array(F.unix_micros("appended_at"), "msg_partition", "msg_offset")
+        done, last = self._completed.read().agg(F.max("place")).first()[0], batch.agg(F.max(place)).first()[0]
+        if last is None or (done and last <= done):
+            self.apply(batch)
+            return
+        held = broker.held_between(READINGS_TOPIC, done and done[0], last[0]).where(place <= F.lit(last))
+        self.apply(batch.unionByName(held.join(batch, MESSAGE_KEY, "left_anti")))
+        self._completed.replace(self.spark.range(0, 1, numPartitions=1).select(F.lit(last).alias("place")))
+
     def apply(self, batch: DataFrame) -> None:
         decoded = materialize(messages.decode_messages(batch))
-        screened = messages.screen_messages(decoded, self.table.matching(messages.storable(decoded)))
+        stored = self.table.matching(messages.storable(decoded))
+        if "arrival" not in stored.columns:
+            stored = messages.with_likely_arrival(stored, decoded)
+        screened = messages.screen_messages(decoded, stored)
         refused = screened.where(messages.is_refused())
         if self._strict and (bad := refused.first()):
             raise messages.BatchRefused(f"{bad.reason} in partition {bad.msg_partition} at offset {bad.msg_offset}")
@@ -45,7 +68,7 @@ class FeedRouter(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.feeds = DailyTable(spark, f"{self.path}/feeds", _FEED_ROW, MESSAGE_KEY, "appended_at", split_by="topic")
+        self.feeds = feed_tables(spark, self.path)
         self.quarantine = DailyTable(spark, f"{self.path}/quarantine", MESSAGE, MESSAGE_KEY, "appended_at")
 
     def apply(self, batch: DataFrame) -> None:

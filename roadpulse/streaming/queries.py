@@ -19,7 +19,7 @@ from roadpulse.streaming.state import IncidentStates, LatestReadings
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the readings topic into a keyed table, setting bad messages aside."""
     store = Store(spark, output or scratch_path(spark, "ingest"))
-    Processor(spark, store.path, store.traffic).run(topic_log(spark, data_dir).stream(READINGS_TOPIC))
+    Processor(spark, store.path, store.traffic).run(topic_log(spark, data_dir))
     return store.traffic.readings()
 
 
@@ -33,7 +33,7 @@ def stream_latest_state(spark: SparkSession, data_dir: str, output: str | None =
     """Keep a table of each link's newest reading up to date from the topic."""
     job = LatestReadings(spark, output or scratch_path(spark, "latest"))
     job.start_from(load(spark, data_dir, "traffic_data"))
-    return job.run(topic_log(spark, data_dir).stream(READINGS_TOPIC)).table.read()
+    return job.run(topic_log(spark, data_dir).stream(READINGS_TOPIC)).readings()
 
 
 def incident_state_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_sliding_speed(
 ) -> DataFrame:
     """Each link's speed over the last hour, every ten minutes, with late messages set aside."""
     job = SlidingSpeed(spark, output or scratch_path(spark, "sliding"), max_delay_s)
-    return job.run(topic_log(spark, data_dir).stream(READINGS_TOPIC)).table.read()
+    return job.run(topic_log(spark, data_dir).stream(READINGS_TOPIC)).windows()
 
 
 def stream_poll_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_congestion_alerts(
 ) -> DataFrame:
     """Raise an alert when a link jams and clear it when it flows again, without flapping."""
     job = monitors.CongestionAlerts(spark, output or scratch_path(spark, "alerts"), jam_below, clear_from)
-    return job.run(load_stream(spark, data_dir, "traffic_data")).table.read()
+    return job.run(load_stream(spark, data_dir, "traffic_data")).alerts()
 
 
 def stream_silent_links(
@@ -79,7 +79,7 @@ def stream_silent_links(
 ) -> DataFrame:
     """Every period in which a link stopped delivering readings, including silences that still last."""
     job = monitors.SilentLinks(spark, output or scratch_path(spark, "silences"), silent_after_s)
-    return job.run(load_stream(spark, data_dir, "traffic_data")).table.read()
+    return job.run(load_stream(spark, data_dir, "traffic_data")).silences()
 
 
 def stream_incident_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from roadpulse.ingest.messages import decode_messages, storable, with_arrival
 from roadpulse.operators.ranking import first_per_key
 from roadpulse.schemas import READING, READING_COLUMNS
 from roadpulse.serving.readings import latest_per_link
+from roadpulse.sources.store import ARRIVAL
 from roadpulse.sources.tables import VersionedTable
 from roadpulse.streaming.jobs import StreamJob
 
@@ -22,15 +23,18 @@ class LatestReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = VersionedTable(spark, f"{self.path}/latest", READING, ["link_id"])
+        self.table = VersionedTable(spark, f"{self.path}/latest", f"{READING}, {ARRIVAL}", ["link_id"])
+
+    def readings(self) -> DataFrame:
+        return self.table.read().select(READING_COLUMNS)
 
     def start_from(self, readings: DataFrame) -> None:
-        self.table.upsert_newer(latest_per_link(readings), "timestamp")
+        self.table.upsert_newer(latest_per_link(readings).withColumn("arrival", F.lit(None)), "timestamp")
 
     def apply(self, batch: DataFrame) -> None:
         readings = with_arrival(storable(decode_messages(batch))).select(*READING_COLUMNS, "arrival")
         newest = first_per_key(readings, ["link_id"], F.struct(-F.col("timestamp"), "arrival"))
-        self.table.upsert_newer(newest, "timestamp")
+        self.table.upsert_newer(newest, "timestamp", first_by="arrival")
 
 
 class IncidentStates(StreamJob):

@@ -4,7 +4,7 @@ import json
 import math
 import random
 
-from roadpulse.fusion.dashboard import DISTRICT_FEEDS, LINK_FEEDS
+from roadpulse.schemas import DISTRICT_FEEDS, LINK_FEEDS
 from tests.support import FRIDAY, answer_xml, message, reading_json
 
 BUSY_LINK = "9000000100"
@@ -166,4 +166,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             )
             for row_no in draw.sample(range(200), 80)
         ],
+        "camera_links": [
+            (entry, draw.choice([*camera_ids, " 1", "unknown", None]), draw.choice([*LINKS[:6], "unpolled", None]))
+            for entry in range(60)
+        ],
     }

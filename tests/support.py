@@ -3,12 +3,15 @@
 import datetime
 import json
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.schemas import READING_COLUMNS, TABLES
 from roadpulse.sources.brokers import READINGS_TOPIC
@@ -101,3 +104,18 @@ def assert_same_rows(actual, expected) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Yields a list that, after the block, holds the number of rows that each of its stages read from files."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += [statuses.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage)]

@@ -25,7 +25,7 @@ def test_from_responses_to_answers(spark, tmp_path, capsys):
     assert command("ask {0}/store cctv_by_id --set camera_id=1") == 0
     assert "bridge" in capsys.readouterr().out
     assert command("watch alerts {0}/store/traffic_data.parquet {0}/alerts --set jam_below=25") == 0
-    assert rows_of(CongestionAlerts(spark, tmp_path / "alerts").table.read()) == [("007", FRIDAY, 24.5, "raised", 1)]
+    assert rows_of(CongestionAlerts(spark, tmp_path / "alerts").alerts()) == [("007", FRIDAY, 24.5, "raised", 1)]
     write_rows(tmp_path / "reports/1.parquet", TABLES["incident_reports"], [(1, 5, "007", None, FRIDAY, None, None)])
     assert command("match {0}/store {0}/reports {0}/matches") == 0
     assert rows_of(IncidentReadings(spark, tmp_path / "matches").table.read()) == [(5, "007", 24.5, 30, FRIDAY)]

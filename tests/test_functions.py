@@ -20,8 +20,10 @@ def test_labels_follow_the_exact_binary_value(spark):
     draw = random.Random(0)
     values = [20.125, 1.005, 0.005, 0.995, 99.999, -0.001, -20.125, 0.0, 5e-324, 1234567.891, 1e14 + 0.125, 2.0**61]
     values += [draw.randrange(-200_000, 200_000) / draw.choice([8, 200, 1000, 7]) for _ in range(5000)]
+    values += [2.0**62, 1.2345678901234567e20, 1e21, 1e23, -1e30, 2.0**70 - 2.0**17, 1.7976931348623157e308]
+    values += [draw.random() * 10.0 ** draw.randrange(19, 308) for _ in range(50)]
     exact = Context(prec=400, rounding=ROUND_HALF_UP)
-    cases = {value: str(Decimal(value).quantize(Decimal("0.01"), context=exact)) for value in [*values, 1e21]}
+    cases = {value: str(Decimal(value).quantize(Decimal("0.01"), context=exact)) for value in values}
     cases |= {math.nan: "NaN", math.inf: "Infinity", -math.inf: "-Infinity", None: None}
     _check(spark, "double", two_decimals(F.col("x")), cases)
 
@@ -56,7 +58,9 @@ def test_calendar_is_utc(spark):
     _check(spark, "double", clock.is_weekend("x"), {x: instant(x).weekday() >= 5 for x in moments})
 
 
-def test_absurd_times_still_have_a_day(spark):
-    _check(spark, "double", clock.utc_day("x"), {1e300: datetime.date.max, -1e300: datetime.date.min})
-    assert clock.utc_days_between(1e300, math.inf) == [datetime.date.max]
-    assert clock.utc_days_between(-0.5, 0) == [datetime.date(1969, 12, 31), datetime.date(1970, 1, 1)]
+def test_absurd_times_have_no_hour_or_date_but_can_be_filed(spark):
+    for expression in (clock.utc_day("x"), clock.hour_start("x")):
+        _check(spark, "double", expression, dict.fromkeys([1e19, 1e300, -1e300]))
+    _check(spark, "double", clock.filing_day("x"), {1e300: datetime.date.max, -1e300: datetime.date.min})
+    assert clock.filing_day_of(1e300) == clock.filing_day_of(math.inf) == datetime.date.max
+    assert list(map(clock.filing_day_of, (-0.5, 0))) == [datetime.date(1969, 12, 31), datetime.date(1970, 1, 1)]

@@ -4,7 +4,8 @@ import pytest
 
 from roadpulse.fusion import queries, sql
 from roadpulse.fusion.causes import CAUSES
-from roadpulse.fusion.dashboard import DISTRICT_FEEDS, LINK_FEEDS
+from roadpulse.schemas import FEEDS, LINK_FEEDS
+from roadpulse.streaming.queries import stream_route_topics
 from tests.awkward import awkward_tables
 from tests.support import FRIDAY, assert_same_rows, run_sql, write_tables
 
@@ -16,10 +17,11 @@ def test_every_feed_is_fused_by_link_or_district_as_of_now(cramped, awkward_dir)
     tables = awkward_tables()
     now = max(reading[3] for reading in tables["traffic_data"])
     notices = [(row[1], json.loads(row[3])) for row in tables["topic_messages"] if b"detail" in (row[3] or b"")]
+    serving = {entry[1:] for entry in tables["camera_links"]}
     expected = []
     for link in run_sql(awkward_dir, sql.DASHBOARD_FUSION_TABLE).to_pylist():
         row = list(link.values())
-        for topic in [*LINK_FEEDS, *DISTRICT_FEEDS]:
+        for topic in FEEDS:
             place = "link_id" if topic in LINK_FEEDS else "district"
             known = {
                 (notice["timestamp"], notice["detail"])
@@ -27,10 +29,18 @@ def test_every_feed_is_fused_by_link_or_district_as_of_now(cramped, awkward_dir)
                 if feed == topic and notice["timestamp"] <= now
                 if link[place] is not None and notice[place] == link[place]
             }
-            row += [*reversed(max(known, default=(None, None))), sum(at >= now - HOUR for at, _ in known)]
-        expected.append(row)
-    assert any(row[-1] for row in expected)
-    assert_same_rows(queries.all_feeds_fusion(cramped, awkward_dir), expected)
+            row += [*reversed(max(known, default=(None, None))), len(known)]
+        cameras = [camera[:3] for camera in tables["cctv_streams"] if (camera[0], link["link_id"]) in serving]
+        expected.append([*row, sorted(cameras)])
+    assert any(row[-1] and row[-2] for row in expected) and any(notice["timestamp"] > now for _, notice in notices)
+    assert_same_rows(queries.all_feeds_fusion(cramped, awkward_dir, now), expected)
+
+
+def test_the_routed_feed_tables_can_stand_in_for_the_topic(spark, awkward_dir, tmp_path):
+    stream_route_topics(spark, awkward_dir, str(tmp_path / "routed"))
+    without_topic = write_tables(tmp_path / "data", **awkward_tables() | {"topic_messages": []})
+    fused = queries.all_feeds_fusion(spark, without_topic, feeds=str(tmp_path / "routed"))
+    assert_same_rows(fused, run_sql(awkward_dir, sql.ALL_FEEDS_FUSION))
 
 
 def test_lost_time_goes_to_the_cause_that_was_planted(spark, tmp_path):
@@ -73,3 +83,15 @@ def test_the_causes_add_up_to_all_the_lost_time(cramped, awkward_dir):
     for row in causes:
         parts = [row[f"{cause}_s"] for cause in CAUSES]
         assert min(parts) >= 0 and sum(parts) == pytest.approx(row.lost_s)
+
+
+@pytest.mark.parametrize(("start", "lost_later"), [(30, 50.0), (115, 0.0)])
+def test_an_open_incident_lasts_until_the_link_recovers_or_until_now(spark, tmp_path, start, lost_later):
+    extra = dict.fromkeys(range(start, start + 5), 100) | {start + 9: 50}
+    data_dir = write_tables(
+        tmp_path,
+        traffic_data=[("site", 30.0, 60 + extra.get(hour, 0), MONDAY + hour * HOUR) for hour in range(120)],
+        incident_reports=[(1, 1, "site", "roadworks", MONDAY + start * HOUR + 60, None, None)],
+    )
+    causes = queries.congestion_cause_attribution(spark, data_dir)
+    assert_same_rows(causes.select("incident_s", "other_s"), [(500.0, lost_later)])

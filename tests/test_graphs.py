@@ -1,14 +1,19 @@
 """The graph operators against brute force, on graphs spread over many regions with ids in no helpful order."""
 
+import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.network.queries import fastest_routes
+from roadpulse import scratch
+from roadpulse.network.queries import fastest_routes, network_speed_map
 from roadpulse.operators import paths
 from roadpulse.operators.components import connected_components, strong_components
+from roadpulse.scratch import materialize
+from roadpulse.settings import REGION_EDGES
 from tests.support import assert_same_rows, rows_of, run_sql
 
 EDGE = "edge string, src bigint, dst bigint, cost double"
@@ -49,6 +54,60 @@ def test_a_long_ring_with_scrambled_ids_is_searched_in_few_steps(spark):
     assert_same_rows(paths.least_detours(edges, shortcut, max_cost=4999), [("shortcut", 4999.0)])
 
 
+def test_a_grid_with_shuffled_ids_settles_in_few_steps_that_write_only_improvements(spark):
+    session, draw = spark.newSession(), random.Random(0)
+    session.conf.set(REGION_EDGES.key, "500")
+    ids = dict(zip(itertools.product(range(40), repeat=2), draw.sample(range(10**6), 1600)))
+    streets = [
+        (ids[x, y], ids[other], float(draw.randint(5, 9)))
+        for x, y in ids
+        for other in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1))
+        if other in ids
+    ]
+    edges = materialize(session.createDataFrame([(str(n), *street) for n, street in enumerate(streets)], EDGE))
+    start = session.range(1).selectExpr("'' AS search", f"{ids[0, 0]} AS node", "0 AS cost", "NULL AS goal")
+    labels = paths.improvements(edges, start, math.inf).orderBy("step", "is_offer").collect()
+    assert labels[-1].step <= 20, "the far corner is 78 links away"
+
+    known, best = {}, {}
+    for label in labels:
+        assert label.is_offer or label.cost < known.get((label.region, label.node), math.inf)
+        known[label.region, label.node] = min(label.cost, known.get((label.region, label.node), math.inf))
+        best[label.node] = min(label.cost, best.get(label.node, math.inf))
+    assert len({region for region, _ in known}) == 13
+    assert best == _least_costs(streets, ids[0, 0])
+
+
+def test_a_search_leaves_only_its_result_in_the_scratch_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    edges = spark.createDataFrame([(str(n), n, n + 1, 0.0) for n in range(20)] + [("back", 3, 1, 0.0)], EDGE)
+    reached = paths.least_costs(edges, spark.range(1).selectExpr("'' AS search", "id AS node", "0 AS cost"))
+    assert_same_rows(reached.select("node", "via"), [(0, None), *((n + 1, str(n)) for n in range(20))])
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+@pytest.mark.parametrize(("session", "data"), [("spark", "sample_dir"), ("cramped", "awkward_dir")])
+def test_the_speed_map_solves_its_equations(request, session, data):
+    data_dir = request.getfixturevalue(data)
+    measured = """
+        SELECT link_id, from_node, to_node, speed_limit, (
+            SELECT median(avg_speed) FROM traffic_data t WHERE t.link_id = r.link_id AND isfinite(avg_speed)
+                AND avg_speed > 0 AND "timestamp" >= (SELECT max("timestamp") - 3600 FROM traffic_data)) / speed_limit
+        FROM road_links r WHERE speed_limit > 0"""
+    links, starts, ends, limits, ratios = zip(*rows_of(run_sql(data_dir, measured)))
+    known = np.array([ratio is not None for ratio in ratios])
+    feeds = np.array([[end is not None and end == start for start in starts] for end in ends])
+    neighbours = (feeds | feeds.T) & ~np.eye(len(links), dtype=bool) & ~known[:, None]
+    given = np.array(ratios, float)
+    solution = np.linalg.solve(np.diag(neighbours.sum(1) + 1) - neighbours, np.where(known, given, np.nanmean(given)))
+
+    found = {row[0]: row[1:] for row in rows_of(network_speed_map(request.getfixturevalue(session), data_dir))}
+    assert len(found) == len(links) and 0 < known.sum() < len(links)
+    for link, is_known, ratio, limit in zip(links, known, solution, limits):
+        assert found[link][0] == ("measured" if is_known else "estimated")
+        assert found[link][1:] == pytest.approx((ratio, ratio * limit), rel=1e-3)
+
+
 def test_connected_components_of_a_long_chain_a_star_and_loose_pairs(cramped):
     draw = random.Random(0)
     chain = draw.sample(range(-50, 500), 150)

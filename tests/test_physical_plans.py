@@ -5,11 +5,13 @@ import pytest
 from roadpulse.analytics import queries as analytics
 from roadpulse.ingest.messages import decode_messages, first_readings
 from roadpulse.ingest.queries import cycle_yield
+from roadpulse.models.queries import speed_imputation
 from roadpulse.serving import queries as serving
 from roadpulse.serving.api import TrafficApi
 from roadpulse.sources.datasets import load
 from roadpulse.sources.store import Store
-from tests.support import FRIDAY, physical_plan
+from roadpulse.streaming.collector import Collector
+from tests.support import FRIDAY, physical_plan, rows_read
 
 
 @pytest.fixture(scope="module")
@@ -31,9 +33,12 @@ def test_pages_filter_in_the_scan_and_sort_nothing_whole(verbose, awkward_dir, q
 def test_the_recent_page_of_a_store_prunes_days(verbose, awkward_dir, tmp_path):
     store = Store(verbose, tmp_path)
     store.traffic.append(load(verbose, awkward_dir, "traffic_data"))
-    page = TrafficApi(store).recent(now=FRIDAY + 4 * 86400)
-    assert {path.split("/")[-2] for path in page.inputFiles()} == {"day=2025-03-10", "day=2025-03-11"}
-    assert "GreaterThanOrEqual(timestamp," in physical_plan(page)
+    now = FRIDAY + 4 * 86400
+    jobs = serving.recent_page(verbose, store.path, now=now), serving.recent_page(verbose, store.path)
+    for page in (TrafficApi(store).recent(now=now), *jobs):
+        assert {path.split("/")[-2] for path in page.inputFiles()} == {"day=2025-03-10", "day=2025-03-11"}
+        assert "GreaterThanOrEqual(timestamp," in physical_plan(page)
+    assert serving.recent_latest_per_link(verbose, store.path, now=now + 86400).isEmpty()
 
 
 def test_statistics_read_two_columns_and_combine_before_the_shuffle(verbose, awkward_dir):
@@ -50,3 +55,17 @@ def test_filters_do_not_repeat_the_parsers(verbose, awkward_dir):
     decoding = physical_plan(first_readings(decode_messages(load(verbose, awkward_dir, "topic_messages"))))
     assert decoding.count("from_json(StructField(link_id") == 1
     assert physical_plan(cycle_yield(verbose, awkward_dir)).count("ArrowEvalPython") == 1
+
+
+def test_the_collector_drops_unlisted_links_below_the_parser(verbose, awkward_dir, tmp_path):
+    (tmp_path / "links.txt").write_text("a")
+    collector = Collector(verbose, tmp_path, str(tmp_path / "links.txt"), broker=None)
+    plan = physical_plan(collector.outcomes(load(verbose, awkward_dir, "poll_responses")))
+    assert plan.index("ArrowEvalPython") < plan.index("RLIKE(payload") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("query", [analytics.rolling_speed, speed_imputation])
+def test_order_dependent_jobs_read_their_input_less_than_three_times(spark, sample_dir, query):
+    with rows_read(spark) as by_stage:
+        query(spark, sample_dir).write.format("noop").mode("append").save()
+    assert 1 < sum(by_stage) / load(spark, sample_dir, "traffic_data").count() < 3

@@ -1,16 +1,20 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse.ingest.atomic import append_whole_batches
 from roadpulse.ingest.cameras import camera_reject_table
 from roadpulse.ingest.messages import BatchRefused, quarantine_table
+from roadpulse.ingest.repair import repair_quarantine
 from roadpulse.plans import maintenance, queries, sql, system
 from roadpulse.quality.queries import topic_store_reconcile
 from roadpulse.schemas import CAMERA, CAMERA_LOAD, MESSAGE, POLL_RESPONSE, READING
+from roadpulse.serving.api import TrafficApi
+from roadpulse.serving.rules import NotFound
 from roadpulse.sources.database import DatabaseTable, embedded_url
 from roadpulse.sources.store import Store
-from roadpulse.streaming.processor import Processor
+from roadpulse.streaming.processor import FeedRouter, Processor
 from tests.support import (
     FRIDAY,
     answer_xml,
@@ -74,6 +78,53 @@ def test_the_system_resumes_after_a_stop_between_stages(spark, awkward_dir, tmp_
         assert_same_rows(report, run_sql(awkward_dir, sql.END_TO_END_REPORT))
 
 
+def test_the_dashboard_resumes_after_a_stop_and_its_table_outlives_a_failed_refresh(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def run_and_fail(owner, name):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(owner, name, lambda *_, **__: 1 / 0)
+            queries.feeds_to_dashboard(spark, awkward_dir, str(tmp_path))
+
+    run_and_fail(FeedRouter, "run")
+    answers = queries.feeds_to_dashboard(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(answers, run_sql(awkward_dir, sql.FEEDS_TO_DASHBOARD))
+    run_and_fail(system, "fuse_all")
+
+    api = TrafficApi(Store(spark, tmp_path))
+    assert_same_rows(api.overview("a "), answers.where("link_id = 'a '").drop("request_id", "status").distinct())
+    with pytest.raises(NotFound):
+        api.overview("unknown")
+
+
+def test_a_repair_that_was_stopped_inserts_nothing_twice_and_reports_the_same(spark, tmp_path, monkeypatch):
+    # Damaged messages, made up for the test.
+    values = [
+        b' [ {"LINK_ID": "x", "Link_\\u0049d": "a", "Avg_Speed": NaN, "TIMESTAMP": 5} ] ',
+        b'{"link_id": "a", "travel_time": 7, "timestamp": Infinity}',
+        b'{"link_id": "a", "timestamp": "soon"}',
+        b'[{"link_id": "stored", "timestamp": 1}]',
+        b'[{"link_id": "b"}, {"link_id": "c"}]',
+        b'{"link_id": "cut',
+        b'{"link_id": "' + b"x" * 51 + b'"}',
+        reading_json("stored", 1.0, 1, 1.0),
+    ]
+    job = Processor(spark, tmp_path, Store(spark, tmp_path).traffic)
+    job.apply(spark.createDataFrame([message(*sent, at=FRIDAY + 0.25) for sent in enumerate(values)], MESSAGE))
+    append = job.table.append
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(job.table, "append", lambda rows: append(rows) or 1 / 0)
+        repair_quarantine(job.table, job.quarantine)
+
+    won = [("a", math.nan, None, 5.0), ("a", None, 7, FRIDAY + 0.25)]
+    expected = [("inserted", False), ("inserted", True), ("duplicate", True), ("duplicate", False)]
+    for _ in range(2):
+        outcomes = repair_quarantine(job.table, job.quarantine).read().orderBy("msg_offset")
+        assert rows_of(outcomes.select("outcome", "timestamp_substituted")) == expected + [("unrepairable", None)] * 3
+        assert [row.value for row in outcomes.collect()] == values[:-1]
+        assert_same_rows(job.table.readings(), [("stored", 1.0, 1, 1.0), *won])
+
+
 def test_backfill_touches_only_the_days_that_gain_readings(spark, tmp_path):
     table = Store(spark, tmp_path).traffic
     stored = [("a", 1.0, 1, FRIDAY + 0.0), ("a", 1.0, 1, FRIDAY + DAY)]
@@ -127,6 +178,11 @@ def test_a_database_write_that_meets_committed_rows_completes_the_load(spark, da
     assert_same_rows(database.readings(), readings)
 
 
+def test_a_stray_time_does_not_put_a_whole_database_in_one_task(spark, database):
+    database.append(spark.createDataFrame([("a", 1.0, 1, n * HOUR) for n in [*range(19), 10**12]], READING))
+    assert_same_rows(database.readings().groupBy(F.spark_partition_id()).count(), [(0, 10), (1, 10)])
+
+
 def test_the_database_enforces_the_key(spark, database):
     with pytest.raises(Exception, match="duplicate key"):
         database.append(spark.createDataFrame([("a", 1.0, 1, 1.0)] * 2, READING))

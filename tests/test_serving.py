@@ -3,8 +3,8 @@ import time
 
 import pytest
 
-from roadpulse.schemas import CAMERA, READING
-from roadpulse.serving import cameras, queries, readings
+from roadpulse.schemas import CAMERA, READING, TABLES
+from roadpulse.serving import cameras, queries, readings, requests
 from roadpulse.serving.api import TrafficApi
 from roadpulse.serving.rules import NotFound
 from roadpulse.sources.store import Store
@@ -89,9 +89,9 @@ def test_the_camera_list_is_written_as_one_json_document(spark, tmp_path):
     assert document == {"message": cameras.LIST_MESSAGE, "data": listed}
 
 
-def test_an_overlong_camera_list_continues_in_further_documents(spark):
-    documents = cameras.list_documents(spark.createDataFrame(CAMERAS, CAMERA), per_document=2)
-    assert_same_rows(documents.select("data.id"), [(["1", "10"],), (["2"],)])
+def test_any_number_of_cameras_make_one_document(spark, tmp_path):
+    many = spark.range(100_001).selectExpr("string(id) AS id", "'name' AS name", "'url' AS stream_url")
+    assert rows_of(cameras.publish_list(many, str(tmp_path / "list")).select("n_cameras")) == [(100_001,)]
 
 
 def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
@@ -105,3 +105,29 @@ def test_the_smoke_sample_is_ten_different_stored_rows(spark, awkward_dir):
     assert sorted(row[0] for row in sample) == list(range(1, 11))
     stored = set(map(repr, rows_of(run_sql(awkward_dir, "FROM traffic_data"))))
     assert len({repr(row[1:]) for row in sample} & stored) == 10
+
+
+@pytest.mark.parametrize(
+    ("answer", "request_row", "times", "n_sorted"),
+    [
+        (requests.answer_recent, ("recent", None, 60, 3, 4), [500_340, 500_280, 500_280, 500_220], 10),
+        (requests.answer_recent, ("recent", None, 2, 2**31 - 1, 4), [], 6),
+        (requests.answer_history, ("link", "0", None, None, 2), [500_400, 500_340], 720),
+    ],
+)
+def test_one_request_sorts_and_writes_only_the_buckets_it_needs(
+    spark, monkeypatch, answer, request_row, times, n_sorted
+):
+    """Two links with a reading each minute, for a week."""
+    columns = "string(id % 2) AS link_id", "1D AS avg_speed", "1 AS travel_time", "id DIV 2 * 60D AS timestamp"
+    written, materialize = [], requests.materialize
+
+    def counting(rows, **options):
+        written.append(rows.count())
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(requests, "materialize", counting)
+    asked = spark.createDataFrame([(1, 500_410.0, *request_row)], TABLES["api_requests"])
+    page = answer(asked, spark.range(20_000).selectExpr(*columns)).orderBy("position")
+    assert [row.timestamp for row in page.collect()] == times
+    assert max(written) == n_sorted + 1

@@ -1,9 +1,11 @@
 """Each streaming job, fed in several batches, stopped after every one of its writes, and replayed from the start."""
 
+import math
 import os
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -20,8 +22,10 @@ from roadpulse.sources.datasets import load, stream_files
 from roadpulse.sources.link_list import write_lines
 from roadpulse.sources.store import Store
 from roadpulse.streaming import aggregates, monitors, sql, state
+from roadpulse.streaming.aggregates import SlidingSpeed
 from roadpulse.streaming.collector import Collector
 from roadpulse.streaming.jobs import Until
+from roadpulse.streaming.monitors import CongestionAlerts, SilentLinks
 from roadpulse.streaming.processor import FeedRouter, Processor
 from tests.awkward import awkward_tables
 from tests.support import FRIDAY, assert_same_rows, message, reading_json, run_sql, write_rows
@@ -58,28 +62,41 @@ class Trial:
 
     def endure(self, job, stream):
         """The middle batch crashes after its first write, then after its second, and so on until it gets through."""
-        content = awkward_tables()
-        content["topic_messages"].sort(key=lambda row: (row[4], row[2], row[0]))
         for place in range(BATCHES):
-            for name in self._sources:
-                size = -(-len(content[name]) // BATCHES)
-                _land(self.folder / name, TABLES[name], place, content[name][place * size : (place + 1) * size])
-            self.crashes[self.path] = set() if place == 1 else None
-            while True:
-                try:
-                    job.run(stream)
-                    break
-                except StreamingQueryException as error:
-                    assert MADE_UP_CRASH in str(error)
-            assert place != 1 or self.crashes[self.path]
+            self.land(place)
+            self.run(job, stream, Until.DRAINED, crashing=place == 1)
         return job.run(stream, progress_path=f"{self.path}/_other_progress")
 
+    def land(self, place: int) -> None:
+        """The next instalment of each source. The rows are in no order, so later ones hold earlier arrivals too."""
+        content = awkward_tables()
+        for name in self._sources:
+            size = -(-len(content[name]) // BATCHES)
+            _land(self.folder / name, TABLES[name], place, content[name][place * size : (place + 1) * size])
+
+    def run(self, job, source, until: Until, crashing: bool) -> None:
+        self.crashes[self.path] = set() if crashing else None
+        while True:
+            try:
+                job.run(source, until)
+                break
+            except StreamingQueryException as error:
+                assert MADE_UP_CRASH in str(error)
+        assert not crashing or self.crashes[self.path]
+
     def check(self, result, statement: str) -> None:
         assert_same_rows(result, run_sql(self.data_dir, statement))
 
 
 def _processor(trial: Trial) -> None:
-    job = trial.endure(Processor(trial.spark, trial.path, Store(trial.spark, trial.path).traffic), trial.messages())
+    job = Processor(trial.spark, trial.path, Store(trial.spark, trial.path).traffic)
+    trial.stream("topic_messages")
+    topic = FolderBroker(trial.spark, str(trial.folder / "topic_messages"), files_per_batch=1)
+    for place in range(BATCHES):
+        trial.land(place)
+    for place in range(BATCHES):
+        trial.run(job, topic, Until.FIRST_BATCH, crashing=place == 0)
+    job.run(topic, progress_path=f"{trial.path}/_other_progress")
     trial.check(job.table.readings(), sql.STREAM_INGEST)
     position = ["msg_partition", "msg_offset"]
     accounted = job.table.read().select("arrival.*").select(position).union(job.quarantine.read().select(position))
@@ -110,7 +127,7 @@ def _router(trial: Trial) -> None:
 def _latest(trial: Trial) -> None:
     job = state.LatestReadings(trial.spark, trial.path)
     job.start_from(load(trial.spark, trial.data_dir, "traffic_data"))
-    trial.check(trial.endure(job, trial.messages()).table.read(), sql.STREAM_LATEST_STATE)
+    trial.check(trial.endure(job, trial.messages()).readings(), sql.STREAM_LATEST_STATE)
 
 
 def _incident_readings(trial: Trial) -> None:
@@ -119,26 +136,26 @@ def _incident_readings(trial: Trial) -> None:
     trial.check(trial.endure(job, stream).table.read(), sql.STREAM_INCIDENT_READINGS)
 
 
-def _one_table(job_class, source: str | None, statement: str) -> Callable[[Trial], None]:
+def _one_table(job_class, source: str | None, statement: str, result=lambda job: job.table.read()) -> Callable:
     def scenario(trial: Trial) -> None:
         stream = trial.stream(source) if source else trial.messages()
-        trial.check(trial.endure(job_class(trial.spark, trial.path), stream).table.read(), statement)
+        trial.check(result(trial.endure(job_class(trial.spark, trial.path), stream)), statement)
 
     return scenario
 
 
 SCENARIOS = {
     "collector": _collector,
-    "alerts": _one_table(monitors.CongestionAlerts, "traffic_data", sql.STREAM_CONGESTION_ALERTS),
+    "alerts": _one_table(CongestionAlerts, "traffic_data", sql.STREAM_CONGESTION_ALERTS, CongestionAlerts.alerts),
     "incident_readings": _incident_readings,
-    "sliding_speed": _one_table(aggregates.SlidingSpeed, None, sql.STREAM_SLIDING_SPEED),
+    "sliding_speed": _one_table(SlidingSpeed, None, sql.STREAM_SLIDING_SPEED, SlidingSpeed.windows),
     "processor": _processor,
     "router": _router,
     "latest": _latest,
     "incidents": _one_table(state.IncidentStates, "incident_reports", sql.INCIDENT_STATE_UPSERT),
     "statistics": _one_table(aggregates.LinkStatistics, None, sql.STREAM_LINK_STATS),
     "poll_health": _one_table(aggregates.PollHealth, "poll_responses", sql.STREAM_POLL_HEALTH),
-    "silences": _one_table(monitors.SilentLinks, "traffic_data", sql.STREAM_SILENT_LINKS),
+    "silences": _one_table(SilentLinks, "traffic_data", sql.STREAM_SILENT_LINKS, SilentLinks.silences),
 }
 
 
@@ -146,10 +163,12 @@ SCENARIOS = {
 def trials(request, spark, awkward_dir, tmp_path_factory):
     """The selected scenarios, running a few at a time. While armed, a job crashes once after writing each table."""
     crashes = {}
-    add_to_folder = tables.add_to_folder
+    staging_folder = tables.staging_folder
 
-    def write_and_crash(session, writer, path, *subfolder):
-        add_to_folder(session, writer, path, *subfolder)
+    @contextmanager
+    def write_and_crash(session, path):
+        with staging_folder(session, path) as staged:
+            yield staged
         crashed = crashes.get(str(Path(path).parent))
         if crashed is not None and path not in crashed:
             crashed.add(path)
@@ -157,7 +176,7 @@ def trials(request, spark, awkward_dir, tmp_path_factory):
 
     selected = [item.callspec.params["name"] for item in request.session.items if "trials" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
-        patch.setattr(tables, "add_to_folder", write_and_crash)
+        patch.setattr(tables, "staging_folder", write_and_crash)
         yield {
             name: pool.submit(SCENARIOS[name], Trial(spark, tmp_path_factory.mktemp(name), awkward_dir, crashes))
             for name in selected
@@ -172,17 +191,17 @@ def test_job_survives_crashes_and_a_replay(trials, name):
 def test_a_stopped_processor_resumes_with_the_unread_messages(spark, tmp_path):
     for place in range(3):
         _land(tmp_path / "topic", MESSAGE, place, [message(place, reading_json("a", 1.0, 1, FRIDAY + place))])
-    stream = FolderBroker(spark, str(tmp_path / "topic"), files_per_batch=1).stream(READINGS_TOPIC)
+    topic = FolderBroker(spark, str(tmp_path / "topic"), files_per_batch=1)
     job = Processor(spark, tmp_path, Store(spark, tmp_path).traffic)
-    assert job.run(stream, Until.FIRST_BATCH).table.read().count() == 1
-    assert job.run(stream).table.read().count() == 3
+    assert job.run(topic, Until.FIRST_BATCH).table.read().count() == 1
+    assert job.run(topic).table.read().count() == 3
 
 
 def test_a_strict_processor_stops_at_junk_and_writes_none_of_its_batch(spark, tmp_path):
     _land(tmp_path / "topic", MESSAGE, 0, [message(0, reading_json("a", 1.0, 1, FRIDAY)), message(1, b"junk")])
     job = Processor(spark, tmp_path, Store(spark, tmp_path).traffic, strict=True)
     with pytest.raises(StreamingQueryException, match="null_key in partition 0 at offset 1"):
-        job.run(FolderBroker(spark, str(tmp_path / "topic")).stream(READINGS_TOPIC), Until.STOPPED)
+        job.run(FolderBroker(spark, str(tmp_path / "topic")), Until.STOPPED)
     assert job.table.is_empty()
 
 
@@ -205,19 +224,98 @@ def test_a_running_job_takes_up_new_files_until_it_is_stopped(spark, tmp_path):
 
 
 def test_a_silence_is_reported_while_it_lasts_and_vanishes_when_filled(spark, tmp_path):
-    job = monitors.SilentLinks(spark, tmp_path)
+    job = SilentLinks(spark, tmp_path)
     for batch, silences in [
         ([("a", 0.0), ("b", 2000.0)], [("a", 0.0, None, 2000.0)]),
         ([("a", 3600.0)], [("a", 0.0, 3600.0, 3600.0)]),
         ([("a", 1800.0)], []),
     ]:
         job.apply(spark.createDataFrame([(link, None, None, time) for link, time in batch], READING))
-        assert_same_rows(job.table.read(), silences)
+        assert_same_rows(job.silences(), silences)
 
 
 def test_late_messages_are_set_aside_and_a_future_one_makes_no_other_late(spark, tmp_path):
-    job = aggregates.SlidingSpeed(spark, tmp_path)
+    job = SlidingSpeed(spark, tmp_path)
     for offset, (link, delay) in enumerate([("future", -1e6), ("on time", 600), ("late", 600.5), ("absurd", -1e300)]):
         job.apply(spark.createDataFrame([message(offset, reading_json(link, 9.0, 1, FRIDAY - delay))], MESSAGE))
-    assert_same_rows(job.table.read().groupBy("link_id").count(), [("future", 6), ("on time", 6)])
-    assert_same_rows(job.late.read().select("link_id", "arrival.msg_offset"), [("late", 2)])
+    assert_same_rows(job.windows().groupBy("link_id").count(), [("future", 6), ("on time", 6)])
+    assert_same_rows(job.set_aside().select("reason", "arrival.msg_offset"), [("late", 2), ("absurd_time", 3)])
+
+
+def _split_by_partition(spark, folder: Path, partitions: tuple[int, int]) -> FolderBroker:
+    """A file and a batch for each partition. The first arrivals of `a`, `b` and `c` are in partition 1, of `d` in 0."""
+    sent = [
+        [("d", 7.0, 0, 10), ("a", 99.0, 0, 50), ("c", 1e300, 0, 60), ("c", 0.1, 1, 70), ("b", math.nan, 0, 700)],
+        [("a", 11.0, 0, 1), ("b", 5.0, 0, 2), ("c", None, 0, 3), ("d", math.inf, 0, 800)],
+    ]
+    for place, partition in enumerate(partitions):
+        rows = [
+            message(offset, reading_json(link, speed, 1, FRIDAY + stamped), FRIDAY + appended, partition)
+            for offset, (link, speed, stamped, appended) in enumerate(sent[partition])
+        ]
+        _land(folder / "topic", MESSAGE, place, rows)
+    return FolderBroker(spark, str(folder / "topic"), files_per_batch=1)
+
+
+@pytest.mark.parametrize("partitions", [(0, 1), (1, 0)])
+def test_the_first_arrival_wins_however_the_topic_is_cut(spark, tmp_path, partitions):
+    topic, firsts = _split_by_partition(spark, tmp_path, partitions), [("a", 11.0), ("b", 5.0), ("c", 0.1), ("d", 7.0)]
+    processor = Processor(spark, tmp_path / "store", Store(spark, tmp_path / "store").traffic).run(topic)
+    assert_same_rows(processor.table.read().select("link_id", "avg_speed"), [*firsts, ("c", None)])
+    refused = processor.quarantine.read().select("link_id", "reason")
+    assert_same_rows(refused, [(link, "duplicate_key") for link in "abcd"])
+
+    latest, statistics, sliding = (
+        job(spark, tmp_path / job.__name__).run(topic.stream(READINGS_TOPIC))
+        for job in (state.LatestReadings, aggregates.LinkStatistics, SlidingSpeed)
+    )
+    assert_same_rows(latest.readings().select("link_id", "avg_speed"), firsts)
+    assert_same_rows(statistics.table.read(), [(link, speed, 1 + (link == "c")) for link, speed in firsts])
+    assert_same_rows(sliding.windows().select("link_id", "mean_speed"), firsts * 6)
+    assert sliding.set_aside().isEmpty()
+
+
+def test_a_window_vanishes_when_its_only_reading_is_replaced_by_an_unusable_one(spark, tmp_path):
+    job = SlidingSpeed(spark, tmp_path)
+    for speed, appended, n_windows in [(9.0, 5, 6), (0.0, 4, 0), (8.0, 3, 6)]:
+        sent = message(appended, reading_json("a", speed, 1, FRIDAY), FRIDAY + appended)
+        job.apply(spark.createDataFrame([sent], MESSAGE))
+        assert job.windows().count() == n_windows
+
+
+class _TableWithoutArrivals:
+    """Stands in for a database table."""
+
+    def __init__(self, spark):
+        self.spark, self.rows = spark, []
+
+    def create(self):
+        pass
+
+    def matching(self, rows):
+        return self.spark.createDataFrame(self.rows, READING)
+
+    def append(self, rows):
+        self.rows += rows.select(READING_COLUMNS).collect()
+
+
+def test_a_batch_delivered_to_a_database_again_is_not_refused(spark, tmp_path):
+    job = Processor(spark, tmp_path, _TableWithoutArrivals(spark), strict=True)
+    sent = [message(n, reading_json("a", speed, None, FRIDAY + n)) for n, speed in enumerate([1.0, None, math.nan])]
+    for _ in range(2):
+        job.apply(spark.createDataFrame(sent, MESSAGE))
+    assert len(job.table.rows) == 3 and job.quarantine.is_empty()
+    with pytest.raises(ValueError, match="already_stored"):
+        job.apply(spark.createDataFrame([message(9, reading_json("a", 2.0, None, FRIDAY))], MESSAGE))
+
+
+@pytest.mark.parametrize("job_class", [CongestionAlerts, SilentLinks])
+def test_a_batch_of_one_link_recomputes_only_the_end_of_that_links_history(spark, tmp_path, job_class, monkeypatch):
+    job = job_class(spark, tmp_path)
+    history = [(link, [5.0, 50.0][hour % 2], 1, FRIDAY + 3600.0 * hour) for link in "abc" for hour in range(30)]
+    job.apply(spark.createDataFrame(history, READING))
+
+    revised = []
+    monkeypatch.setattr(job.table, "revise", lambda *sides: revised.extend(side.collect() for side in sides))
+    job.apply(spark.createDataFrame([("a", 5.0, 1, FRIDAY + 3600.0 * 40)], READING))
+    assert [[row.link_id for row in side] for side in revised] == [["a"], ["a", "a"]]

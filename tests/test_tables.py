@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from roadpulse.operators.spans import MAX_SPANS, time_spans
+from roadpulse.sources import appends
 from roadpulse.sources.tables import DailyTable, GrowingTotals, VersionedTable
 from tests.support import FRIDAY, assert_same_rows
 
@@ -49,6 +51,29 @@ def test_a_failed_append_leaves_nothing_behind(spark, daily, tmp_path):
     assert sorted(tmp_path.rglob("*.parquet")) == files
 
 
+@pytest.mark.parametrize("crash_after_rename", [False, True])
+def test_an_append_of_many_days_and_files_is_one_rename(spark, daily, monkeypatch, crash_after_rename):
+    move = appends.move
+
+    def crashing_move(*arguments):
+        if crash_after_rename:
+            move(*arguments)
+        raise RuntimeError("crash made up for the test")
+
+    monkeypatch.setattr(appends, "move", crashing_move)
+    with pytest.raises(RuntimeError, match="made up"):
+        daily.append(spark.range(200).selectExpr("'b' AS id", f"{FRIDAY} + id * 3600D AS time", "0 AS value"))
+    assert daily.read().count() == 4 + 200 * crash_after_rename
+
+
+def test_a_stray_time_costs_a_lookup_one_narrow_range(spark):
+    times = spark.createDataFrame([(time,) for time in (-1e300, 5.0, 9e4, 9e4 + 3000, 1e19, None)], "t double")
+    assert time_spans(times, F.col("t"), 1) == [(-1e300, -1e300), (4, 6), (9e4 - 1, 9e4 + 3001), (1e19, 1e19)]
+    scattered = time_spans(spark.range(30_000), F.col("id") ** 2)
+    assert len(scattered) <= MAX_SPANS
+    assert all(any(start <= n * n <= end for start, end in scattered) for n in range(30_000))
+
+
 def test_the_remains_of_a_killed_write_are_never_read(spark, daily):
     daily.read().write.parquet(f"{daily.path}/_staging-killed/day=2025-03-07")
     daily.append(spark.createDataFrame([("b", float(FRIDAY), 0)], TIMED))
