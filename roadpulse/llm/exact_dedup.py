@@ -76,6 +76,8 @@ def exact_verdicts(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """
     digests = materialize(docs.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest")))
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Without this step Spark would move the anti-join below the grouping, and send all copies of a text to one task.
+    groups = materialize(groups)
     index.append(groups)
     groups = materialize(index.with_keepers(groups))
     return join_groups(digests, groups, "digest", "group_size").select(

@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.joins import fits_broadcast
-from roadpulse.operators.skew import MAX_BUSY_GROUPS
+from roadpulse.operators.skew import MAX_BUSY_GROUPS, MAX_SALTS
 from roadpulse.scratch import materialize
-from roadpulse.settings import SLICE_ROWS
+from roadpulse.settings import Limit
+
+# Rows of one group that share a salt. A further salt costs one copy of the group's row, so they can be many.
+SALT_ROWS = Limit("spark.roadpulse.llm.saltRows", 200)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: str = "doc_id") -> DataFrame:
@@ -15,7 +18,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread:
     The rows of a large group are dealt over salts by `spread`. Only the keys of the largest groups are broadcast,
     and their number has a fixed bound.
     """
-    salts = F.ceil(F.col(size) / SLICE_ROWS.of(rows))
+    salts = F.least(F.ceil(F.col(size) / SALT_ROWS.of(rows)), F.lit(MAX_SALTS))
     largest = groups.where(salts > 1).orderBy(F.desc(size), key).limit(MAX_BUSY_GROUPS)
     salted = rows.join(F.broadcast(largest.select(key, salts.alias("_salts"))), key, "left")
     salted = salted.withColumn("_salt", F.pmod(F.xxhash64(spread), F.coalesce("_salts", F.lit(1))))
