@@ -31,12 +31,15 @@ _FURNITURE_NAMES = frozenset(
 _DESCRIBING = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?][^<>]*+\Z")
 
 
 class _Scope(NamedTuple):
     tag: str = ""
     hidden: bool = False
     furniture: bool = False
+    # Marked as furniture on or within the article, and not just by something around it.
+    inner_furniture: bool = False
     article: bool = False
     prose: bool = False
     link: bool = False
@@ -51,12 +54,14 @@ def _enter(outer: _Scope, tag: str, attributes: dict[str, str]) -> _Scope:
         names = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_WORD.findall(labels)))
     marks = {*names, *_FURNITURE_TAGS.intersection([tag]), *_FURNITURE_ROLES.intersection([role])}
     own_header = outer.article and marks == {"header"}
+    marked = bool(marks) and not own_header and tag not in _INLINE
     unshown = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     declared = tag in ("article", "main") or role in ("article", "main") or attributes.get("itemprop") == "articleBody"
     return _Scope(
         tag,
         hidden=outer.hidden or tag in _HIDDEN or unshown,
-        furniture=outer.furniture or (bool(marks) and not own_header and tag not in _INLINE),
+        furniture=outer.furniture or marked,
+        inner_furniture=outer.inner_furniture or (marked and (outer.article or declared)),
         article=outer.article or declared,
         prose=outer.prose or tag in _PROSE,
         link=outer.link or (tag == "a" and "href" in attributes),
@@ -76,7 +81,9 @@ class _LineReader(HTMLParser):
         if text := " ".join("".join(self.parts).split()):
             scope = self.scopes[-1]
             is_menu_entry = self.linking == {True} and not scope.article and scope.tag != "h1"
-            self.lines.append((text, scope._replace(furniture=True) if scope.heading_only or is_menu_entry else scope))
+            if scope.heading_only or is_menu_entry:
+                scope = scope._replace(furniture=True, inner_furniture=True)
+            self.lines.append((text, scope))
         self.parts, self.linking = [], set()
 
     def handle_starttag(self, tag, attrs):
@@ -117,14 +124,18 @@ class _LineReader(HTMLParser):
 def text_lines(html: str) -> list[tuple[str, int]]:
     """Each block's text, decoded and with single spaces, and its kind. Broken markup is read as far as it goes."""
     reader = _LineReader()
-    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", _CUT_OFF_TAG.sub("", html)))
     reader.close()
     reader.end_line()
-    has_article = any(scope.article and not scope.furniture for _, scope in reader.lines)
+    lines = reader.lines
+    if all(scope.furniture for _, scope in lines):
+        # A form or a layout class around the whole page does not make furniture of its article.
+        lines = [(text, scope._replace(furniture=scope.inner_furniture or not scope.article)) for text, scope in lines]
+    has_article = any(scope.article and not scope.furniture for _, scope in lines)
 
     def kind(scope: _Scope) -> int:
         if scope.furniture or (has_article and not scope.article):
             return FURNITURE
         return PROSE if scope.article and scope.prose else UNMARKED
 
-    return [(text, kind(scope)) for text, scope in reader.lines]
+    return [(text, kind(scope)) for text, scope in lines]

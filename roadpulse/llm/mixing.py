@@ -148,7 +148,7 @@ def _mix(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFrame:
     plan = materialize(quotas.join(_last_taken(sizes, quotas, mixture.seed), "source_key"))
 
     in_last_epoch = F.struct(_turn("whole_epochs", mixture.seed).alias("turn"), "draw") <= F.col("last")
-    copies = F.col("whole_epochs") + in_last_epoch.cast("bigint")
+    copies = F.col("whole_epochs") + (in_last_epoch & (F.col("rest") > 0)).cast("bigint")
     epochs = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
     taken = _source_join(plan)(rows).withColumn("epoch", F.explode(epochs))
     position = (F.col("epoch") + _turn("epoch", mixture.seed) / 2.0**64 + 0.5) / F.greatest("epochs", F.lit(_ROUNDING))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from roadpulse.llm.batches import share, text_slices
-from roadpulse.llm.piece_models import SPACE_MARKER, PieceModel
+from roadpulse.llm.piece_models import CONTROL, SPACE_MARKER, PieceModel
 
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 16 << 20
@@ -44,9 +44,7 @@ class PieceCodec:
         self.original = SentencePieceProcessor(model_proto=model.serialized)
         self.prefix = SPACE_MARKER if model.adds_prefix else ""
         self.by_word, self.trims_spaces = not model.pieces_span_words(), model.trims_spaces
-        self.surfaces = pa.array(model.surfaces(), pa.large_binary())
-        self.is_silent = pc.equal(pc.binary_length(self.surfaces), 0).to_numpy(zero_copy_only=False)
-        self.starts_word = np.array([piece.text.startswith(SPACE_MARKER) for piece in model.pieces])
+        self.pieces, self.surfaces = model.pieces, pa.array(model.surfaces(), pa.large_binary())
         ids = self.encode(_PROBES)
         if not all(self.agrees(_PROBES, ids)) or self.decode(ids) != list(map(self.original.decode, ids.to_pylist())):
             raise ValueError("the rebuilt tokenizer does not reproduce this model")
@@ -93,9 +91,16 @@ class PieceCodec:
             text = joined.decode()
         except UnicodeDecodeError:
             text = _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", joined.decode(errors="surrogateescape"))
-        if not self.starts_word[ids[~self.is_silent[ids]][:1]].any():
-            return text
-        return text.lstrip(" ") if self.trims_spaces else text[len(self.prefix) :]
+        return text[self._added_spaces(ids) :]
+
+    def _added_spaces(self, ids: np.ndarray) -> int:
+        """The first piece's marker is not shown. A model that trims spaces goes on so until a piece shows something."""
+        count = 0
+        for piece in (self.pieces[number] for number in ids if self.pieces[number].kind != CONTROL):
+            count += piece.text.startswith(SPACE_MARKER) and bool(self.prefix or self.trims_spaces)
+            if not (self.trims_spaces and piece.text == SPACE_MARKER):
+                break
+        return count
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The text of each list; None for a null list, or one with an id that is null or not in the vocabulary."""
