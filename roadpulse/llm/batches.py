@@ -8,13 +8,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 1 << 20
 # The odd number nearest to 2**64 over the golden ratio, the usual multiplier for scrambling 64-bit words.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def in_batches(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` with small batches, and workers that give their free memory back after each task.
+
+    A batch of texts lies in memory several times over on its way to Python, outside the executor's heap. So unless
+    the session sets a size for batches, this lowers Spark's default of 64 MiB for the rest of the session.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def work_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(work_and_release, schema)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about `max_bytes` of `text`. No text is cut; a longer one ends its slice."""
     for batch in batches:

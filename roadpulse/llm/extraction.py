@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import text_slices
+from roadpulse.llm.batches import in_batches, text_slices
 from roadpulse.llm.html_lines import FURNITURE, PROSE, UNMARKED, text_lines
 from roadpulse.llm.urls import host_of, path_of
 from roadpulse.operators.joins import join_lookup, join_salted
@@ -86,7 +86,7 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _parsed(pages: DataFrame, trust_markup: bool) -> DataFrame:
     """Each page's lines with their fingerprints. Rows with one address and equal lines are one `version`."""
     sources = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "string(html) AS text")
-    parsed = sources.mapInArrow(_read_pages, "page_id bigint, url string, lines array<string>, kinds array<tinyint>")
+    parsed = in_batches(sources, _read_pages, "page_id bigint, url string, lines array<string>, kinds array<tinyint>")
     if not trust_markup:
         parsed = parsed.withColumn("kinds", F.array_repeat(F.lit(UNMARKED), F.size("lines")))
     columns = {
@@ -113,7 +113,7 @@ def _shared_lines(parsed: DataFrame) -> DataFrame:
         paired = paired.join(neighbours, ["host", "rank"], "left")
     versions = placed.select("version", "version.address", "prints", "weights").distinct()
     pairs = join_salted(materialize(versions), paired.select("address", "before", "after"), ["address"])
-    shared = pairs.mapInArrow(_difference, "version struct<address: bigint, content: bigint>, shared array<int>")
+    shared = in_batches(pairs, _difference, "version struct<address: bigint, content: bigint>, shared array<int>")
     return materialize(shared.where("size(shared) > 0"))
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import share, text_slices
+from roadpulse.llm.batches import in_batches, share, text_slices
 from roadpulse.operators.ranking import top_per_key
 from roadpulse.scratch import materialize
 
@@ -115,7 +115,7 @@ def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
     # A generous first cut spares all other texts from being featurised and shuffled.
     drawn = usable.join(F.broadcast(sizes), "lang").where(F.pmod("draw", "n_texts") < 1.2 * per_language + 20)
     schema = "lang string, draw bigint, slots array<smallint>, values array<float>"
-    features = drawn.select("lang", "draw", "text").mapInArrow(_featurise, schema)
+    features = in_batches(drawn.select("lang", "draw", "text"), _featurise, schema)
     return materialize(top_per_key(features, ["lang"], ["draw", F.xxhash64("values")], per_language))
 
 
@@ -192,4 +192,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "lang_pred", "score", "family"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return texts.mapInArrow(predict, "doc_id bigint, lang_pred string, score double, family string")
+    return in_batches(texts, predict, "doc_id bigint, lang_pred string, score double, family string")

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import text_slices, whole_groups
+from roadpulse.llm.batches import in_batches, text_slices, whole_groups
 from roadpulse.llm.joins import broadcast_if_small, join_groups, keep_once
 from roadpulse.llm.minhash import Similarity
 from roadpulse.operators.components import connected_components
@@ -104,10 +104,10 @@ def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         return rows.repartition("tile").sortWithinPartitions("tile", "block")
 
     seats = seats.select(_SEAT)
-    suspects = materialize(by_tile(seats).mapInArrow(partial(_screen, similarity), seats.schema))
+    suspects = materialize(in_batches(by_tile(seats), partial(_screen, similarity), seats.schema))
     wanted = texts.join(broadcast_if_small(suspects.select("doc_id")), "doc_id", "left_semi")
     with_texts = by_tile(suspects.join(wanted, "doc_id"))
-    return materialize(with_texts.mapInArrow(partial(_confirm, similarity), "one bigint, other bigint"))
+    return materialize(in_batches(with_texts, partial(_confirm, similarity), "one bigint, other bigint"))
 
 
 def _blocks_for(rows: DataFrame, n_docs: Column, n_shingles: Column) -> Column:
@@ -185,7 +185,7 @@ def near_verdicts(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     `component_id` and `kept`. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    sketches = materialize(texts.mapInArrow(partial(_sketch, similarity), _SKETCH))
+    sketches = materialize(in_batches(texts, partial(_sketch, similarity), _SKETCH))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     # Of documents with the very same set, only the first takes part in the search.
     alike = sketches.where(linkable).groupBy("set_digest", "n_shingles", "signature")

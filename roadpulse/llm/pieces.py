@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from roadpulse.llm.batches import share, text_slices
+from roadpulse.llm.batches import BATCH_BYTES, in_batches, share, text_slices
 from roadpulse.llm.piece_models import CONTROL, SPACE_MARKER, PieceModel
 
-_SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 16 << 20
 _WORDS_AT_A_TIME = 2048
 _ROWS_AT_A_TIME = 512
@@ -132,7 +131,7 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec, verify: bool = True, threa
         # The library would otherwise start a thread for every core of the machine, in every task.
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         encode_texts = shared.value.encoder()
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches, BATCH_BYTES):
             texts = batch["text"].fill_null("").to_pylist()
             ids = encode_texts(texts)
             columns = {"doc_id": batch["doc_id"], "ids": ids, "n_tokens": pc.list_value_length(ids).cast(pa.int64())}
@@ -142,7 +141,7 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec, verify: bool = True, threa
             yield pa.record_batch(columns)
 
     schema = "doc_id bigint, ids array<int>, n_tokens bigint" + ", parity boolean, round_trip boolean" * verify
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(encode, schema)
+    return in_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
@@ -160,4 +159,4 @@ def decode_pieces(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
                 yield pa.record_batch({"doc_id": part["doc_id"], "text": texts})
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").try_cast("array<int>").alias("ids"))
-    return rows.mapInArrow(decode, "doc_id bigint, text string")
+    return in_batches(rows, decode, "doc_id bigint, text string")

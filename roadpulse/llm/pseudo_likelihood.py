@@ -15,14 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import share, text_slices
+from roadpulse.llm.batches import BATCH_BYTES, in_batches, share, text_slices
 from roadpulse.llm.window_network import Trainer, Vocabulary, WindowNetwork, tokens_of
 from roadpulse.scratch import materialize
 
 # Longer words are counted and scored as unknown ones, which bounds the size of the vocabulary in bytes too.
 MAX_WORD_BYTES = 64
 
-_COUNTING_BYTES = 8 << 20
 _BLOCK_WEIGHTS = 2048
 _STEP_GROWTH = 4
 _BLOCK = "block int, n_tokens bigint, weights binary"
@@ -38,12 +37,12 @@ class MaskedModel:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _COUNTING_BYTES):
+    for batch in text_slices(batches, BATCH_BYTES):
         yield pa.record_batch(pc.value_counts(tokens_of(batch["text"]).values).flatten(), ["word", "n"])
 
 
 def _vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    counts = texts.select("text").mapInArrow(_count_words, "word string, n bigint")
+    counts = in_batches(texts.select("text"), _count_words, "word string, n bigint")
     counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
     n_kinds, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     known = counts.where(F.octet_length("word") <= MAX_WORD_BYTES).orderBy(F.desc("n"), "word").limit(size).toArrow()
@@ -80,8 +79,8 @@ def _average_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _train_step(model: MaskedModel, texts: DataFrame) -> MaskedModel:
-    copies = texts.select("text").mapInArrow(partial(_train_copy, share(texts.sparkSession, model)), _BLOCK)
-    blocks = sorted(copies.repartition("block").mapInArrow(_average_copies, _BLOCK).collect())
+    copies = in_batches(texts.select("text"), partial(_train_copy, share(texts.sparkSession, model)), _BLOCK)
+    blocks = sorted(in_batches(copies.repartition("block"), _average_copies, _BLOCK).collect())
     if not blocks:
         return model
     return MaskedModel(model.vocabulary, np.frombuffer(b"".join(block.weights for block in blocks), np.float32))
@@ -120,5 +119,5 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": tokens.per_text(), "log_likelihood": sums})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    scored = texts.mapInArrow(score, "doc_id bigint, n_tokens bigint, log_likelihood double")
+    scored = in_batches(texts, score, "doc_id bigint, n_tokens bigint, log_likelihood double")
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

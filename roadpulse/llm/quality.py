@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import Pieces, split_words, text_slices
+from roadpulse.llm.batches import Pieces, in_batches, split_words, text_slices
 from roadpulse.llm.joins import drop_rows, join_groups
 from roadpulse.llm.urls import host_of
 from roadpulse.scratch import materialize
@@ -113,7 +113,7 @@ def _row_key(origin: str) -> Column:
 def _judge(docs: DataFrame, origin: str, rules: Rules) -> DataFrame:
     texts = docs.select(_row_key(origin).alias("key"), host_of(origin).alias("host"), F.col("text").cast("string"))
     measures = ", ".join(f"{name} bigint" for name in MEASURES)
-    measured = texts.mapInArrow(_measure, f"key {texts.schema['key'].dataType.simpleString()}, host string, {measures}")
+    measured = in_batches(texts, _measure, f"{texts.drop('text').schema.toNullable().toDDL()}, {measures}")
     measured = materialize(measured).withColumns(
         {"base_failed": rules.base_failed(), "rules_failed": rules.any_failed(), "host_key": F.xxhash64("host")}
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from roadpulse.llm.batches import Memo, share, text_slices
+from roadpulse.llm.batches import Memo, in_batches, share, text_slices
 
 # A word with the white space before it. Texts are cut only where a space or line feed follows a visible character.
 _WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
@@ -82,4 +82,4 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     n_bytes = F.octet_length(text).cast("bigint")
     texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), n_bytes.alias("n_bytes"))
-    return texts.mapInArrow(count_batches, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+    return in_batches(texts, count_batches, "doc_id bigint, n_bytes bigint, n_tokens bigint")

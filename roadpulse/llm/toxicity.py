@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import Memo, share, text_slices
+from roadpulse.llm.batches import BATCH_BYTES, Memo, in_batches, share, text_slices
 from roadpulse.llm.fuzzy import FuzzyLexicon, Match
 from roadpulse.scratch import materialize
 
@@ -127,7 +127,7 @@ class ToxicityModel:
 
 def _word_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For the unquoted words: the number of clean documents that use each, and its `setting` in each toxic one."""
-    for batch in text_slices(batches, 8 << 20):
+    for batch in text_slices(batches, BATCH_BYTES):
         clean, settings = Counter(), set()
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             words = _WORD.findall(" ".join(_QUOTATION.split(text.lower())[::2]))
@@ -146,7 +146,7 @@ def _word_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _learn_terms(examples: DataFrame, toxic_share: float, min_precision: float, min_evidence: float) -> dict:
     """A word counts once for each pair of neighbours, so the copies of one toxic text do not condemn all its words."""
-    evidence = examples.mapInArrow(_word_evidence, "word string, setting bigint, n_clean bigint")
+    evidence = in_batches(examples, _word_evidence, "word string, setting bigint, n_clean bigint")
     words = evidence.groupBy("word").agg(F.count_distinct("setting").alias("toxic"), F.sum("n_clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
@@ -173,7 +173,7 @@ def _learn_spellings(model: ToxicityModel, examples: DataFrame, toxic_share: flo
     The words seen just once stand in for those never seen.
     """
     find = partial(_misspellings, share(examples.sparkSession, model))
-    misspelt = examples.mapInArrow(find, "toxic boolean, word string, edits int, term string")
+    misspelt = in_batches(examples, find, "toxic boolean, word string, edits int, term string")
     counts = F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n")
     words = materialize(misspelt.groupBy("word", "edits", "term").agg(*counts))
     harmless = words.where("2 * n_toxic <= n").orderBy(F.desc("n"), "word").limit(MAX_HARMLESS_WORDS)
@@ -209,7 +209,7 @@ def _logistic_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def _calibrate(model: ToxicityModel, examples: DataFrame, max_docs: int) -> ToxicityModel:
     find = partial(_suspects, share(examples.sparkSession, model))
-    suspects = examples.mapInArrow(find, "toxic boolean, context string, features array<double>")
+    suspects = in_batches(examples, find, "toxic boolean, context string, features array<double>")
     sample = suspects.orderBy(F.xxhash64(*suspects.columns)).limit(max_docs).toArrow()
     toxic, contexts = sample["toxic"].to_numpy(), sample["context"].to_numpy()
     features = np.array(sample["features"].to_pylist()).reshape(-1, len(_UNCALIBRATED))
@@ -260,5 +260,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "matched": matched})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    scored = texts.mapInArrow(score, "doc_id bigint, score double, matched array<string>")
+    scored = in_batches(texts, score, "doc_id bigint, score double, matched array<string>")
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "matched")
