@@ -7,7 +7,7 @@ from roadpulse.llm import queries
 from roadpulse.scratch import scratch_scope
 from roadpulse.session import build_session
 
-JOBS = {name: job for name, job in vars(queries).items() if inspect.getmodule(job) is queries}
+JOBS = {name: job for name, job in vars(queries).items() if inspect.getmodule(job) is queries and name[0] != "_"}
 
 
 def main(arguments: list[str] | None = None) -> None:

@@ -8,16 +8,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 4 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 1 << 20
+_ENTRY_BYTES = 100
 # The odd number nearest to 2**64 over the golden ratio, the usual multiplier for scrambling 64-bit words.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def valid_text(column: str = "text") -> Column:
+    """The column as `text` that Python can read: empty for null, and U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")
+
+
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), valid_text())
+
+
 def in_batches(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
     """`mapInArrow` with small batches, and workers that give their free memory back after each task.
 
@@ -90,15 +101,17 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class Memo(dict):
-    """Remembers the results of `compute`, and starts afresh when it holds `capacity` of them."""
+    """Remembers what `compute` gives for strings, and starts afresh when they take about `max_bytes`."""
 
-    def __init__(self, compute: Callable, capacity: int = 500_000):
+    def __init__(self, compute: Callable[[str], object], max_bytes: int = 64 << 20):
         super().__init__()
-        self.compute, self.capacity = compute, capacity
+        self.compute, self.max_bytes, self.n_bytes = compute, max_bytes, 0
 
-    def __missing__(self, key):
-        if len(self) >= self.capacity:
+    def __missing__(self, key: str):
+        if self.n_bytes > self.max_bytes:
             self.clear()
+            self.n_bytes = 0
+        self.n_bytes += len(key) + _ENTRY_BYTES
         self[key] = result = self.compute(key)
         return result
 

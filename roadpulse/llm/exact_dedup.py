@@ -6,6 +6,7 @@ them, so the index itself is never shuffled or rewritten, however large it grows
 
 import hashlib
 from string import ascii_lowercase, ascii_uppercase
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ class DigestIndex:
 
     The index lies at `path`, or in a scratch folder. A new one gets `buckets` buckets, by default as many as the
     session has shuffle partitions. The number is part of the folder's name, so any later session can open it.
+    Leaving a `with` block takes the table's name out of the catalog again; its files stay.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
@@ -46,6 +48,12 @@ class DigestIndex:
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
         )
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def entries(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table).hint("merge")
@@ -69,10 +77,10 @@ class DigestIndex:
 def exact_verdicts(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add the texts of `docs` (`doc_id`, `text`) to `index`, and say for each row which document stays.
 
-    Returns `doc_id`, `keep_id`, `group_size` (equal texts in `docs`), `kept` and `text_sha256`. A text that the
-    index knows keeps its earlier document. Otherwise the largest id stays, and a null id only if there is no other.
-    Null and empty texts are equal, and long ones are hashed whole. Repeated rows are each counted and get the same
-    verdict, as they do if the whole call is repeated. Other columns are ignored.
+    Returns `doc_id`, `keep_id`, `group_size` (equal texts in `docs`), `kept` and `text_sha256`. A text that the index
+    knows keeps its earlier document. Otherwise the largest id stays, and a null id only if there is no other. Null and
+    empty texts are equal, and long ones are hashed whole. Repeated rows are each counted and get the same verdict, as
+    they do if the whole call is repeated. Other columns are ignored. An empty table gives no rows.
     """
     digests = materialize(docs.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest")))
     groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

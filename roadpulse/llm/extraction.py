@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import in_batches, text_slices
+from roadpulse.llm.batches import in_batches, text_slices, valid_text
 from roadpulse.llm.html_lines import FURNITURE, PROSE, UNMARKED, text_lines
 from roadpulse.llm.urls import host_of, path_of
 from roadpulse.operators.joins import join_lookup, join_salted
@@ -70,7 +70,7 @@ def _template_lines(lines: list[int], weights: list[int], neighbours: list[list[
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        pages = list(map(text_lines, batch["text"].fill_null("").to_pylist()))
+        pages = list(map(text_lines, batch["text"].to_pylist()))
         lines = pa.array([[text for text, _ in page] for page in pages], pa.list_(pa.string()))
         kinds = pa.array([[kind for _, kind in page] for page in pages], pa.list_(pa.int8()))
         yield batch.drop_columns("text").append_column("lines", lines).append_column("kinds", kinds)
@@ -85,7 +85,7 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _parsed(pages: DataFrame, trust_markup: bool) -> DataFrame:
     """Each page's lines with their fingerprints. Rows with one address and equal lines are one `version`."""
-    sources = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "string(html) AS text")
+    sources = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), valid_text("html"))
     parsed = in_batches(sources, _read_pages, "page_id bigint, url string, lines array<string>, kinds array<tinyint>")
     if not trust_markup:
         parsed = parsed.withColumn("kinds", F.array_repeat(F.lit(UNMARKED), F.size("lines")))
@@ -126,7 +126,7 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True, separator: st
 
     Null or empty html gives an empty text, and long pages are read whole. A page without a URL, or alone on its host,
     shares nothing. Pages with one address, repeated rows among them, are each returned and are not each other's
-    neighbours. A null id is passed on, and other columns are ignored.
+    neighbours. A null id is passed on, and other columns are ignored. An empty table gives no rows.
     """
     parsed = _parsed(pages, trust_markup)
     contents = parsed.select("page_id", "url", "lines", "kinds", "version")

@@ -30,7 +30,7 @@ _FURNITURE_NAMES = frozenset(
 # A class such as `has-sidebar` or `tag-social` describes the content instead of naming furniture.
 _DESCRIBING = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_OVERLONG_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?][^<>]*+\Z")
 
 
@@ -124,7 +124,7 @@ class _LineReader(HTMLParser):
 def text_lines(html: str) -> list[tuple[str, int]]:
     """Each block's text, decoded and with single spaces, and its kind. Broken markup is read as far as it goes."""
     reader = _LineReader()
-    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", _CUT_OFF_TAG.sub("", html)))
+    reader.feed(_OVERLONG_ENTITY.sub(r"&#\1", _CUT_OFF_TAG.sub("", html)))
     reader.close()
     reader.end_line()
     lines = reader.lines

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import in_batches, share, text_slices
+from roadpulse.llm.batches import ids_and_texts, in_batches, share, text_slices, valid_text
 from roadpulse.operators.ranking import top_per_key
 from roadpulse.scratch import materialize
 
@@ -88,8 +88,8 @@ class LanguageModel:
     family: Ballot
     within: dict[str, Ballot]
 
-    def predict(self, text: str | None) -> tuple[str, float, str | None]:
-        if not self.within or not any(map(str.isalpha, text or "")):
+    def predict(self, text: str) -> tuple[str, float, str | None]:
+        if not self.within or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, None
         features = ngram_features(text)
         family, family_confidence = self.family.decide(*features)
@@ -107,7 +107,7 @@ def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
     """The features of up to `per_language` texts of each language, with their `position` in a repeatable draw."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.select(F.col("lang").cast("string"), F.xxhash64("doc_id").alias("draw"), "text")
+    usable = usable.select(F.col("lang").cast("string"), F.xxhash64("doc_id").alias("draw"), valid_text())
     sizes = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
@@ -179,9 +179,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`): `lang_pred`, its `score` from 0 to 1, and its `family`.
 
-    A text that is null or has no letter is `und` with score 0, as is every text if the model has learnt nothing.
-    Long texts count whole. An exact tie goes to the first language in alphabetical order. Repeated rows and null
-    ids are passed on, and other columns are ignored.
+    A text that is null or has no letter is `und` with score 0, as is every text if the model has learnt nothing. Long
+    texts count whole. An exact tie goes to the first language in alphabetical order. Repeated rows and null ids are
+    passed on, and other columns are ignored. An empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
 
@@ -191,5 +191,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             columns = [batch["doc_id"], pa.array(languages), pa.array(scores), pa.array(families, pa.string())]
             yield pa.record_batch(columns, ["doc_id", "lang_pred", "score", "family"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return in_batches(texts, predict, "doc_id bigint, lang_pred string, score double, family string")
+    return in_batches(ids_and_texts(docs), predict, "doc_id bigint, lang_pred string, score double, family string")

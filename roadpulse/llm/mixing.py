@@ -164,8 +164,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column |
     are replaced, and all others kept.
 
     A null source is a source like any other. Null and empty texts cost nothing and go with their block, but a source
-    without any token gets no rows. Rows with one id, null included, are all counted and are taken or left together.
-    The result depends on the seed and not on how `docs` is partitioned.
+    without any token gets no rows. Rows with one id, null included, are all counted and are taken or left together. The
+    result depends on the seed and not on how `docs` is partitioned. An empty table gives no rows.
     """
     added = ["n_tokens", "weight", "exponent", "epoch", "block", "position"]
     own = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)

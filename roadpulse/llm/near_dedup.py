@@ -2,7 +2,7 @@
 
 Candidate pairs are never written out. The members of a band's bucket are dealt into blocks of bounded size, and a
 task looks at one *tile* at a time: a block against itself or against another. Only links that join two groups leave
-the task. The first round takes each block by itself, which costs the same for every document and already ties a
+the task. The first pass takes each block by itself, which costs the same for every document and already ties a
 large family of copies together. The second takes the pairs of blocks, but only for members outside their bucket's
 largest group. Between them, no pair that shares a bucket goes untested unless it is already connected.
 """
@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import in_batches, text_slices, whole_groups
+from roadpulse.llm.batches import ids_and_texts, in_batches, text_slices, whole_groups
 from roadpulse.llm.joins import broadcast_if_small, join_groups, keep_once
 from roadpulse.llm.minhash import Similarity
 from roadpulse.operators.components import connected_components
@@ -180,11 +180,11 @@ def _group_sets(distinct_sets: DataFrame, texts: DataFrame, similarity: Similari
 def near_verdicts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`): `n_shingles`, the least id linked with it, and whether it is that one.
 
-    A pair exactly at the threshold is linked. Null and empty texts have no shingles; they, and rows with a null id,
-    are linked with nothing and kept. Long texts count whole. Rows with one id are one document, and each gets its
-    `component_id` and `kept`. Other columns are ignored.
+    A pair exactly at the threshold is linked. Null and empty texts have no shingles; they, and rows with a null id, are
+    linked with nothing and kept. Long texts count whole. Rows with one id are one document, and each gets its
+    `component_id` and `kept`. Other columns are ignored. An empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = ids_and_texts(docs)
     sketches = materialize(in_batches(texts, partial(_sketch, similarity), _SKETCH))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     # Of documents with the very same set, only the first takes part in the search.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from roadpulse.llm.batches import BATCH_BYTES, in_batches, share, text_slices
+from roadpulse.llm.batches import BATCH_BYTES, ids_and_texts, in_batches, share, text_slices
 from roadpulse.llm.piece_models import CONTROL, SPACE_MARKER, PieceModel
 
 _REMEMBERED_BYTES = 16 << 20
@@ -123,7 +123,8 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec, verify: bool = True, threa
 
     With `verify`, `parity` says whether the original library gives the same ids, and `round_trip` whether they decode
     to the text again. Null counts as empty, which has no ids, and long texts are encoded whole. Equal scores are
-    settled as the original does. Repeated rows and null ids are passed on, and other columns are ignored.
+    settled as the original does. Repeated rows and null ids are passed on, and other columns are ignored. An empty
+    table gives no rows.
     """
     shared = share(docs.sparkSession, codec)
 
@@ -132,7 +133,7 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec, verify: bool = True, threa
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         encode_texts = shared.value.encoder()
         for batch in text_slices(batches, BATCH_BYTES):
-            texts = batch["text"].fill_null("").to_pylist()
+            texts = batch["text"].to_pylist()
             ids = encode_texts(texts)
             columns = {"doc_id": batch["doc_id"], "ids": ids, "n_tokens": pc.list_value_length(ids).cast(pa.int64())}
             if verify:
@@ -141,14 +142,15 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec, verify: bool = True, threa
             yield pa.record_batch(columns)
 
     schema = "doc_id bigint, ids array<int>, n_tokens bigint" + ", parity boolean, round_trip boolean" * verify
-    return in_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), encode, schema)
+    return in_batches(ids_and_texts(docs), encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
     """For each row of `encoded` (`doc_id`, `ids`): its `text`.
 
-    The text is null if the list is null or holds an id that is null or unknown. Control ids decode to nothing, and
-    each byte that is not UTF-8 to U+FFFD. Repeated rows and null ids are passed on, and other columns are ignored.
+    The text is null if the list is null or holds an id that is null or unknown. Control ids decode to nothing, and each
+    byte that is not UTF-8 to U+FFFD. Repeated rows and null ids are passed on, and other columns are ignored. An empty
+    table gives no rows.
     """
     shared = share(encoded.sparkSession, codec)
 

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import BATCH_BYTES, in_batches, share, text_slices
+from roadpulse.llm.batches import BATCH_BYTES, ids_and_texts, in_batches, share, text_slices
 from roadpulse.llm.window_network import Trainer, Vocabulary, WindowNetwork, tokens_of
 from roadpulse.scratch import materialize
 
@@ -92,7 +92,7 @@ def fit_masked_model(docs: DataFrame, vocabulary_size: int = 65_536, steps: int
     The `vocabulary_size` most frequent words are known, ties going to the first in code point order. The model's
     size depends on nothing else. Its weights vary slightly with how `docs` is partitioned.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string"))
+    texts = ids_and_texts(docs)
     vocabulary = _vocabulary(texts, vocabulary_size)
     model = MaskedModel(vocabulary, WindowNetwork(vocabulary).weights)
     ends = [_STEP_GROWTH**step for step in range(steps)]
@@ -106,8 +106,8 @@ def fit_masked_model(docs: DataFrame, vocabulary_size: int = 65_536, steps: int
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`): `n_tokens`, their summed `log_likelihood`, and `pseudo_perplexity`.
 
-    Null and empty texts have no tokens, a sum of 0 and a null perplexity. Long texts are scored whole, and equal
-    texts alike. Repeated rows and null ids are passed on, and other columns are ignored.
+    Null and empty texts have no tokens, a sum of 0 and a null perplexity. Long texts are scored whole, and equal texts
+    alike. Repeated rows and null ids are passed on, and other columns are ignored. An empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
 
@@ -118,6 +118,5 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
             sums = tokens.per_text(network.log_probabilities(tokens)).astype(float)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": tokens.per_text(), "log_likelihood": sums})
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    scored = in_batches(texts, score, "doc_id bigint, n_tokens bigint, log_likelihood double")
+    scored = in_batches(ids_and_texts(docs), score, "doc_id bigint, n_tokens bigint, log_likelihood double")
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

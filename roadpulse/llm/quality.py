@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import Pieces, in_batches, split_words, text_slices
+from roadpulse.llm.batches import Pieces, in_batches, split_words, text_slices, valid_text
 from roadpulse.llm.joins import drop_rows, join_groups
 from roadpulse.llm.urls import host_of
 from roadpulse.scratch import materialize
@@ -70,7 +70,7 @@ def _in_repeated_window(words: Pieces) -> np.ndarray:
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        texts = batch["text"].fill_null("")
+        texts = batch["text"]
         words = split_words(texts)
         lines = Pieces.of(pc.split_pattern(texts, "\n"))
         lines = lines.where(pc.match_substring_regex(lines.values, r"[^\x20\x09-\x0D]"))
@@ -111,7 +111,7 @@ def _row_key(origin: str) -> Column:
 
 
 def _judge(docs: DataFrame, origin: str, rules: Rules) -> DataFrame:
-    texts = docs.select(_row_key(origin).alias("key"), host_of(origin).alias("host"), F.col("text").cast("string"))
+    texts = docs.select(_row_key(origin).alias("key"), host_of(origin).alias("host"), valid_text())
     measures = ", ".join(f"{name} bigint" for name in MEASURES)
     measured = in_batches(texts, _measure, f"{texts.drop('text').schema.toNullable().toDDL()}, {measures}")
     measured = materialize(measured).withColumns(
@@ -131,9 +131,9 @@ def quality_verdicts(docs: DataFrame, origin: str = "source", rules: Rules = Rul
     """For each row of `docs` (`doc_id`, `text`, `origin`): its measures, its host's verdict, and `kept`.
 
     `origin` names a column of URLs or plain host names. A row is kept if it passes every rule and its host is not
-    rejected. Null and empty texts have no words and fail; long ones are measured whole. A row without a host is
-    judged by the rules alone. A measure exactly at its limit passes. Repeated rows are each counted and returned,
-    a null id is passed on, and other columns are ignored.
+    rejected. Null and empty texts have no words and fail; long ones are measured whole. A row without a host is judged
+    by the rules alone. A measure exactly at its limit passes. Repeated rows are each counted and returned, a null id is
+    passed on, and other columns are ignored. An empty table gives no rows.
     """
     judged = _judge(docs, origin, rules)
     return judged.select(F.col("key.doc_id"), *judged.drop("key").columns)

@@ -17,26 +17,31 @@ from roadpulse.llm.quality import quality_verdicts
 from roadpulse.llm.tables import PIECE_MODEL, WORD_TOKENIZER, is_held_out, load, tokenizer_file
 from roadpulse.llm.token_counts import TokenCounter, count_tokens
 from roadpulse.llm.toxicity import fit_toxicity, score_toxicity
+from roadpulse.sources.datasets import use_all_cores
+
+
+def _spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, dealt out anew if they lie in too few files to keep the cluster busy."""
+    return use_all_cores(load(spark, data_dir, "documents"), "doc_id")
 
 
 def language_id(spark: SparkSession, data_dir: str, examples_per_language: int = 1000) -> DataFrame:
     """The language of every document, learnt from the labels of those that are not held out."""
-    docs = load(spark, data_dir, "documents")
-    model = fit_languages(docs.where(~is_held_out()), examples_per_language)
-    predictions = identify_languages(docs, model)
+    model = fit_languages(load(spark, data_dir, "documents").where(~is_held_out()), examples_per_language)
+    predictions = identify_languages(_spread(spark, data_dir), model)
     return predictions.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "family")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 2048) -> DataFrame:
     """The bytes and tokens of every document, and whether it is too long for a context of `limit` tokens."""
     counter = TokenCounter.from_file(tokenizer or tokenizer_file(WORD_TOKENIZER))
-    return count_tokens(load(spark, data_dir, "documents"), counter).withColumn("over_limit", F.col("n_tokens") > limit)
+    return count_tokens(_spread(spark, data_dir), counter).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def piece_encoding(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, each checked against the original library and by decoding."""
     codec = PieceCodec(PieceModel.from_file(model or tokenizer_file(PIECE_MODEL)))
-    return encode_pieces(load(spark, data_dir, "documents"), codec)
+    return encode_pieces(_spread(spark, data_dir), codec)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2, percent: int = 80) -> DataFrame:
@@ -46,13 +51,12 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2,
 
 def masked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable every document's words are from their neighbours, by a model learnt from all documents."""
-    docs = load(spark, data_dir, "documents")
-    return score_documents(docs, fit_masked_model(docs))
+    return score_documents(_spread(spark, data_dir), fit_masked_model(load(spark, data_dir, "documents")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learnt from the labels of those that are not held out."""
-    docs = load(spark, data_dir, "documents")
+    docs = _spread(spark, data_dir)
     labels = load(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", "toxic")
     scores = score_toxicity(docs, fit_toxicity(docs.join(broadcast_if_small(labels), "doc_id")))
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "matched")
@@ -79,4 +83,5 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """For every document, the one that stays for its text. With an `index` folder, texts of earlier runs count too."""
-    return exact_verdicts(load(spark, data_dir, "documents"), DigestIndex(spark, index))
+    with DigestIndex(spark, index) as digests:
+        return exact_verdicts(load(spark, data_dir, "documents"), digests)

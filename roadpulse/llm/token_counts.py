@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from roadpulse.llm.batches import Memo, in_batches, share, text_slices
+from roadpulse.llm.batches import Memo, ids_and_texts, in_batches, share, text_slices
 
 # A word with the white space before it. Texts are cut only where a space or line feed follows a visible character.
 _WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
@@ -68,8 +68,9 @@ class TokenCounter:
 def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`): `n_bytes` in UTF-8 and `n_tokens`.
 
-    No special token is added, and the string of one inside a text counts as that token. Null and empty texts count
-    0, and long ones are counted whole. Repeated rows and null ids are passed on, and other columns are ignored.
+    No special token is added, and the string of one inside a text counts as that token. Null and empty texts count 0,
+    and long ones are counted whole. Repeated rows and null ids are passed on, and other columns are ignored. Ties
+    between merges are the library's to settle. An empty table gives no rows.
     """
     shared = share(docs.sparkSession, counter)
 
@@ -79,7 +80,5 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
             counts = pa.array(map(count, batch["text"].to_pylist()), pa.int64())
             yield batch.select(["doc_id", "n_bytes"]).append_column("n_tokens", counts)
 
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    n_bytes = F.octet_length(text).cast("bigint")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), n_bytes.alias("n_bytes"))
+    texts = ids_and_texts(docs).withColumn("n_bytes", F.octet_length("text").cast("bigint"))
     return in_batches(texts, count_batches, "doc_id bigint, n_bytes bigint, n_tokens bigint")

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.batches import BATCH_BYTES, Memo, in_batches, share, text_slices
+from roadpulse.llm.batches import BATCH_BYTES, Memo, ids_and_texts, in_batches, share, text_slices, valid_text
 from roadpulse.llm.fuzzy import FuzzyLexicon, Match
 from roadpulse.scratch import materialize
 
@@ -235,7 +235,8 @@ def fit_toxicity(
     log-likelihood ratio of that against chance is `min_evidence`. Without labels, the seeds are the whole lexicon.
     Words are counted over all rows. The few weights of the score are fitted on at most `calibration_docs` of them.
     """
-    examples = materialize(labelled.select(F.col("text").cast("string"), F.col("toxic").cast("boolean")).dropna())
+    complete = labelled.select("text", "toxic").dropna()
+    examples = materialize(complete.select(valid_text(), F.col("toxic").cast("boolean")))
     n_toxic, n_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
     toxic_share = (n_toxic + 1) / (n_examples + 2)
     seeds = dict.fromkeys(map(str.lower, seed_terms), _SEED_CONFIDENCE)
@@ -246,19 +247,19 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`): a `score` from 0 to 1, `predicted`, and the `matched` words.
 
-    A score of exactly 0.5 predicts 1. Null and empty texts score 0, like any text without a match, and long ones
-    are searched whole. Repeated rows and null ids are passed on, and other columns are ignored.
+    A score of exactly 0.5 predicts 1. Null and empty texts score 0, like any text without a match, and long ones are
+    searched whole. Repeated rows and null ids are passed on, and other columns are ignored. An empty table gives no
+    rows.
     """
     shared = share(docs.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find_hits = shared.value.hit_finder()
         for batch in text_slices(batches):
-            found = list(map(find_hits, batch["text"].fill_null("").to_pylist()))
+            found = list(map(find_hits, batch["text"].to_pylist()))
             matched = pa.array([sorted({hit.word for hit in hits}) for hits, _ in found], pa.list_(pa.string()))
             scores = pa.array(starmap(shared.value.score, found), pa.float64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "matched": matched})
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    scored = in_batches(texts, score, "doc_id bigint, score double, matched array<string>")
+    scored = in_batches(ids_and_texts(docs), score, "doc_id bigint, score double, matched array<string>")
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "matched")

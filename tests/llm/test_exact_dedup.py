@@ -18,9 +18,9 @@ def test_verdicts_match_brute_force(request, session):
 
 
 def test_a_reopened_index_knows_earlier_texts_and_a_repeated_delivery_changes_nothing(spark, tmp_path):
-    first = DigestIndex(spark, str(tmp_path / "an index"), buckets=3)
-    exact_verdicts(documents(spark, ["old", "other"]), first)
-    spark.sql(f"DROP TABLE {first.table}")
+    with DigestIndex(spark, str(tmp_path / "an index"), buckets=3) as first:
+        exact_verdicts(documents(spark, ["old", "other"]), first)
+    assert not spark.catalog.tableExists(first.table)
 
     index = DigestIndex(spark, str(tmp_path / "an index"))
     delivery = spark.createDataFrame([document(10, "OLD"), document(11, "new"), document(12, "new")], DOCUMENT)
@@ -38,6 +38,13 @@ def test_the_index_is_merged_without_being_shuffled(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_copies_are_reduced_to_one_row_before_they_meet_the_index(spark, monkeypatch):
+    index, plans = DigestIndex(spark), []
+    monkeypatch.setattr(index, "append", lambda groups: plans.append(physical_plan(index.unseen(groups))))
+    exact_verdicts(documents(spark, ["copy"] * 9), index)
+    assert "Aggregate" not in plans[0].partition("SortMergeJoin")[0]
+
+
 def test_dropping_leaves_one_row_of_each_text_with_all_its_columns(spark):
     stay = [document(5, "a"), document(None, "only null ids"), document(2, None)]
     go = [document(5, "a"), document(4, "A"), document(None, "a"), document(None, "only null ids"), document(1, "")]

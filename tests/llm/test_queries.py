@@ -4,6 +4,7 @@ import pytest
 
 from roadpulse.llm import queries, sql
 from roadpulse.llm.__main__ import JOBS, main
+from roadpulse.llm.tables import TABLES
 from tests.llm.corpus import ODD_TEXTS, document, prose, run_sql, write_corpus
 from tests.support import assert_same_rows, physical_plan
 
@@ -48,6 +49,16 @@ def test_null_and_repeated_rows_are_all_answered(spark, null_dir, name):
     assert len(JOBS[name](spark, null_dir, **options).collect()) == 6
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_bytes_that_are_not_utf8_fail_no_job(spark, tmp_path, name):
+    # Deliberately corrupted text, made up for the test.
+    text = "concat('one ', string(X'FFC3'), ' two')"
+    row = spark.sql(f"SELECT 1L doc_id, 1L page_id, 'en' lang, 1 toxic, {text} text, {text} html")
+    for table in TABLES:
+        row.write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert len(JOBS[name](spark, str(tmp_path)).selectExpr("hash(*)").collect()) == 1
+
+
 @pytest.mark.parametrize("job", [queries.source_mix, queries.exact_duplicates])
 def test_mixing_and_exact_deduplication_run_no_python(spark, odd_dir, job, monkeypatch):
     plans, frame = [], type(spark.range(0))
