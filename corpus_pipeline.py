@@ -5,6 +5,8 @@ scratch folder and read again, so a lost executor costs a part of one stage at m
 the columns that they were given. The operator that a stage calls says what becomes of nulls, ties and repeated rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.llm.exact_dedup import DigestIndex, drop_exact_copies
@@ -14,7 +16,7 @@ from roadpulse.llm.piece_models import PieceModel
 from roadpulse.llm.pieces import PieceCodec, encode_pieces
 from roadpulse.llm.quality import drop_low_quality
 from roadpulse.llm.tables import PIECE_MODEL, load, tokenizer_file
-from roadpulse.scratch import materialize
+from roadpulse.scratch import materialize_alone
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +26,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep one row of the largest id."""
-    return drop_exact_copies(docs, DigestIndex(spark))
+    with DigestIndex(spark) as index:
+        return drop_exact_copies(docs, index)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table in the folder `sf_dir`."""
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
