@@ -5,14 +5,13 @@ go to `_retired` in the table, where they stay until the owner of the storage re
 """
 
 import math
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import filing_day
-from roadpulse.sources.appends import DayFolder, all_day_folders, in_force
-from roadpulse.sources.files import child_names, move, staging_folder
+from roadpulse.sources.appends import DayFolder, retire_replaced
+from roadpulse.sources.files import move, staging_folder
 from roadpulse.sources.store import ReadingTable
 
 ROWS_PER_FILE = 1_000_000
@@ -44,21 +43,8 @@ def _compact_day(table: ReadingTable, folders: list[DayFolder], rows_per_file: i
         move(table.spark, staged, f"{table.path}/{folders[-1].successor()}")
 
 
-def _retire_replaced(table: ReadingTable) -> None:
-    folders = all_day_folders(table.spark, table.path)
-    for folder in sorted(set(folders) - set(in_force(folders))):
-        append = folder.path.rpartition("/")[0]
-        replaced = append if append != table.path and len(child_names(table.spark, append)) == 1 else folder.path
-        name = folder.path.removeprefix(f"{table.path}/").replace("/", "-")
-        move(table.spark, replaced, f"{table.path}/_retired/{name}")
-
-
-def _by_day(table: ReadingTable) -> dict:
-    return {day: list(folders) for day, folders in groupby(table.day_folders(), key=lambda folder: folder.day)}
-
-
 def _file_counts(table: ReadingTable) -> dict:
-    paths = {day: [folder.path for folder in folders] for day, folders in _by_day(table).items()}
+    paths = {day: [folder.path for folder in folders] for day, folders in table.folders_by_day().items()}
     return {day: len(table.read_folders(of_day).inputFiles()) for day, of_day in paths.items()}
 
 
@@ -71,9 +57,9 @@ def compact_readings(table: ReadingTable, rows_per_file: int = ROWS_PER_FILE) ->
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be at least 1")
     before = _file_counts(table)
-    for folders in list(_by_day(table).values())[:-1]:
+    for folders in list(table.folders_by_day().values())[:-1]:
         _compact_day(table, folders, rows_per_file)
-    _retire_replaced(table)
+    retire_replaced(table.spark, table.path)
 
     after = _file_counts(table)
     days = [(day, day != max(after), before.get(day, 0), after[day]) for day in after]

@@ -61,3 +61,12 @@ def commit_append(spark: SparkSession, staged: str, table: str) -> None:
         earlier = [name for name in child_names(spark, table) if name.startswith(_APPEND)]
         number = int(earlier[-1].removeprefix(_APPEND).split("_")[0]) + 1 if earlier else 1
         move(spark, staged, f"{table}/{append_name(number, days[0], days[-1], uuid.uuid4().hex[:8])}")
+
+
+def retire_replaced(spark: SparkSession, table: str) -> None:
+    """Keep the folders that are no longer in force in the table's `_retired`, where no reader looks."""
+    folders = all_day_folders(spark, table)
+    for folder in sorted(set(folders) - set(in_force(folders))):
+        append = folder.path.rpartition("/")[0]
+        replaced = append if append != table and len(child_names(spark, append)) == 1 else folder.path
+        move(spark, replaced, f"{table}/_retired/{folder.path.removeprefix(f'{table}/').replace('/', '-')}")

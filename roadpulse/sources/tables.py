@@ -1,11 +1,12 @@
 """Keyed Parquet tables for jobs that may stop at any point and run again.
 
-All kinds only ever add files, and expect one writer at a time on a file system with atomic renames.
+No kind ever removes a committed file. All expect one writer at a time on a file system with atomic renames.
 """
 
 import datetime
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from roadpulse.functions.clock import HOUR, epoch_seconds, filing_day, filing_da
 from roadpulse.operators.ranking import last_per_key
 from roadpulse.operators.spans import time_spans, within
 from roadpulse.scratch import materialize
-from roadpulse.sources.appends import DayFolder, all_day_folders, commit_append, in_force
+from roadpulse.sources.appends import DayFolder, all_day_folders, commit_append, in_force, retire_replaced
 from roadpulse.sources.datasets import stream_files
 from roadpulse.sources.files import child_names, make_folder, matching_paths, move, staging_folder
 
@@ -98,6 +99,9 @@ class DailyTable(AppendTable):
         tables = (all_day_folders(self.spark, f"{self.path}{part}", since) for part in self._parts(self.path))
         return sorted(folder for folders in tables for folder in in_force(folders))
 
+    def folders_by_day(self) -> dict[datetime.date, list[DayFolder]]:
+        return {day: list(folders) for day, folders in groupby(self.day_folders(), key=lambda folder: folder.day)}
+
     def read(self) -> DataFrame:
         return self.read_folders([folder.path for folder in self.day_folders()])
 
@@ -191,16 +195,26 @@ class GrowingTotals:
     """Totals over periods of time that gain records as they arrive, with a history too long to rewrite.
 
     An update appends the new state of the totals it touched. Readers take each key's state with the greatest
-    `count`, so repeating an update changes nothing.
+    `count`, so repeating an update changes nothing. A day whose updates pile up is rewritten with only those states.
     """
 
+    MAX_UPDATES_PER_DAY = 16
+
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str, count: str):
         self._states = DailyTable(spark, path, schema, [*key, count], time)
         self._key = key
         self._count = count
 
     def update(self, totals: DataFrame) -> None:
-        self._states.append(totals)
+        states = self._states
+        states.append(totals)
+        for day, folders in states.folders_by_day().items():
+            if len(folders) > self.MAX_UPDATES_PER_DAY:
+                current = last_per_key(states.read_folders([folder.path for folder in folders]), self._key, self._count)
+                with staging_folder(states.spark, states.path) as staged:
+                    current.write.parquet(f"{staged}/day={day}")
+                    move(states.spark, staged, f"{states.path}/{folders[-1].successor()}")
+                retire_replaced(states.spark, states.path)
 
     def read(self, since: float | None = None) -> DataFrame:
         """The current totals of all periods, or of those that begin at `since` or later."""

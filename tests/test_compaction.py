@@ -7,6 +7,7 @@ from roadpulse.cli import main
 from roadpulse.plans import compaction
 from roadpulse.plans.compaction import CompactionFailed, compact_readings
 from roadpulse.schemas import READING
+from roadpulse.sources import appends
 from roadpulse.sources.datasets import load
 from roadpulse.sources.store import Store
 from tests.support import FRIDAY, assert_same_rows, rows_of
@@ -52,7 +53,8 @@ def test_a_lower_limit_splits_a_compacted_day(store):
 def test_a_stop_loses_and_doubles_nothing_and_a_rerun_completes(spark, store, monkeypatch, renames_before_stop):
     moves = iter([compaction.move] * renames_before_stop)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(compaction, "move", lambda *arguments: next(moves, lambda *_: 1 / 0)(*arguments))
+        for module in (compaction, appends):
+            patch.setattr(module, "move", lambda *arguments: next(moves, lambda *_: 1 / 0)(*arguments))
         compact_readings(store.traffic)
     assert_same_rows(store.traffic.readings(), READINGS)
     assert_same_rows(load(spark, store.path, "traffic_data"), READINGS)

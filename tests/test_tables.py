@@ -89,6 +89,15 @@ def test_totals_show_their_fullest_state_in_whatever_order_updates_come(spark, t
     assert_same_rows(totals.read(since=saturday), [("a", saturday, 2)])
 
 
+def test_totals_shed_their_outdated_states(spark, tmp_path):
+    totals = GrowingTotals(spark, tmp_path, TIMED, ["id", "time"], time="time", count="value")
+    totals.MAX_UPDATES_PER_DAY = 2
+    for count in range(5):
+        totals.update(spark.createDataFrame([("a", float(FRIDAY), count)], TIMED))
+        assert_same_rows(totals.read(), [("a", FRIDAY, count)])
+        assert len(totals.read().inputFiles()) <= 2
+
+
 def test_upserts_and_deletions_survive_compaction(spark, versioned, tmp_path):
     versioned.MAX_CHANGE_FOLDERS = 2
     expected = {"a": 1, "b": 2}
