@@ -106,16 +106,15 @@ def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
     """The features of up to `per_language` texts of each language, with their `position` in a repeatable draw."""
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.select(F.col("lang").cast("string"), F.xxhash64("doc_id").alias("draw"), valid_text())
-    sizes = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    labelled = labelled.select(F.col("lang").cast("string"), F.xxhash64("doc_id").alias("draw"), valid_text())
+    sizes = labelled.where("lang IS NOT NULL").groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     sizes = labelled.sparkSession.createDataFrame(sizes, "lang string, n_texts bigint")
     # A generous first cut spares all other texts from being featurised and shuffled.
-    drawn = usable.join(F.broadcast(sizes), "lang").where(F.pmod("draw", "n_texts") < 1.2 * per_language + 20)
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(F.pmod("draw", "n_texts") < 1.2 * per_language + 20)
     schema = "lang string, draw bigint, slots array<smallint>, values array<float>"
-    features = in_batches(drawn.select("lang", "draw", "text"), _featurise, schema)
+    features = in_batches(drawn.where(F.col("text").rlike(r"\p{L}")).drop("n_texts"), _featurise, schema)
     return materialize(top_per_key(features, ["lang"], ["draw", F.xxhash64("values")], per_language))
 
 
