@@ -40,7 +40,8 @@ class _Scope(NamedTuple):
     furniture: bool = False
     # Marked as furniture on or within the article, and not just by something around it.
     inner_furniture: bool = False
-    article: bool = False
+    # 2 within a declared article, 1 elsewhere in the main content, else 0.
+    article: int = 0
     prose: bool = False
     link: bool = False
     # The article's own header: furniture but for its headline.
@@ -53,16 +54,17 @@ def _enter(outer: _Scope, tag: str, attributes: dict[str, str]) -> _Scope:
         labels = _DESCRIBING.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
         names = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_WORD.findall(labels)))
     marks = {*names, *_FURNITURE_TAGS.intersection([tag]), *_FURNITURE_ROLES.intersection([role])}
-    own_header = outer.article and marks == {"header"}
+    own_header = outer.article > 0 and marks == {"header"}
     marked = bool(marks) and not own_header and tag not in _INLINE
     unshown = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    declared = tag in ("article", "main") or role in ("article", "main") or attributes.get("itemprop") == "articleBody"
+    is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
+    article = max(outer.article, 2 if is_article else int("main" in (tag, role)))
     return _Scope(
         tag,
         hidden=outer.hidden or tag in _HIDDEN or unshown,
         furniture=outer.furniture or marked,
-        inner_furniture=outer.inner_furniture or (marked and (outer.article or declared)),
-        article=outer.article or declared,
+        inner_furniture=outer.inner_furniture or (marked and article > 0),
+        article=article,
         prose=outer.prose or tag in _PROSE,
         link=outer.link or (tag == "a" and "href" in attributes),
         heading_only=(outer.heading_only or own_header) and tag not in ("h1", "h2"),
@@ -131,10 +133,10 @@ def text_lines(html: str) -> list[tuple[str, int]]:
     if all(scope.furniture for _, scope in lines):
         # A form or a layout class around the whole page does not make furniture of its article.
         lines = [(text, scope._replace(furniture=scope.inner_furniture or not scope.article)) for text, scope in lines]
-    has_article = any(scope.article and not scope.furniture for _, scope in lines)
+    innermost = max((scope.article for _, scope in lines if not scope.furniture), default=0)
 
     def kind(scope: _Scope) -> int:
-        if scope.furniture or (has_article and not scope.article):
+        if scope.furniture or scope.article < innermost:
             return FURNITURE
         return PROSE if scope.article and scope.prose else UNMARKED
 

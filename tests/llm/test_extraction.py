@@ -80,11 +80,12 @@ def test_shared_paragraphs_of_an_article_stay_and_its_shared_buttons_go(spark):
         ("o<article><header><h1>T</h1>by</header><p>x<section class=comments><p>c</section></article>", ["T", "x"]),
         ("<ul><li><a href=/>Home</a> |<li><a href=/b>B</a></ul><p>See <a href=/c>this</a>", ["See this"]),
         ("<main class=with-ads><p><b>open<br><p>next</div></span></main>o", ["open", "next"]),
+        ("<main><p>Trending<article><p>x</article><h2>More to read</h2></main>", ["x"]),
         ("<form><div class='page sidebar-left'><article><p>x</article></div></form>", ["x"]),
         ("<![if x]><p>a &#" + "9" * 5000 + ";<![bogus", ["a �"]),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000, ["deep"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup(html, lines):
     assert [text for text, kind in text_lines(html) if kind != FURNITURE] == lines
