@@ -54,10 +54,12 @@ def fit_logistic(examples: DataFrame, defaults: Mapping[str, float]) -> dict[str
     Each step of Newton's method is one pass over the examples. A step that raises the loss is halved.
     """
     examples = materialize(examples.select(*defaults, "label"))
-    if not has_both_labels(examples):
+    n_true, n_false = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    if not (n_true and n_false):
         logger.warning("the examples do not have both labels, so the model learns nothing to tell them apart")
     centre = np.array([0.0, *defaults.values()])
-    weights, step, least_loss = centre, np.zeros(len(centre)), np.inf
+    weights = np.array([np.log((n_true + 1) / (n_false + 1)), *defaults.values()])
+    step, least_loss = np.zeros(len(centre)), np.inf
     while np.isinf(least_loss) or np.abs(step).max() > _CONVERGED_STEP:
         intercept, *slopes = (trial := weights + step).tolist()
         log_odds = sum((slope * F.col(name) for name, slope in zip(defaults, slopes)), F.lit(intercept))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import DAY, period_index
 from roadpulse.functions.numbers import clamp
+from roadpulse.scratch import materialize
 from roadpulse.settings import SLICE_ROWS, Limit
 
 SLICE = "_slice"
@@ -76,7 +77,10 @@ def with_slices(rows: DataFrame, keys: Sequence[str], position: str, period: int
 
     A slice is one `period`. A period in which a key is busy is cut further, into parts of about equally many rows:
     as many as its size calls for but at most the square root of it, so that the list of slices stays short too.
+    Rows that have their slices already keep them.
     """
+    if SLICE in rows.columns:
+        return rows
     limit = SLICE_ROWS.of(rows)
     period_no = clamp(period_index(position, period), -_MAX_PERIOD, _MAX_PERIOD)
     group = F.xxhash64(*keys, period_no)
@@ -92,6 +96,14 @@ def with_slices(rows: DataFrame, keys: Sequence[str], position: str, period: int
     return placed.select(*rows.columns, (period_no * _MAX_PARTS + part).alias(SLICE))
 
 
+def with_sorted_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Add a `SLICE` that rises with all of `order`, keys first, and so can part rows of one position too.
+
+    The slices are the partitions of a distributed sort, which costs one more shuffle than `with_slices`.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
 def with_salts(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add `SALT` to both sides: the facts of a busy key spread over many salts, and its partners go to each.
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import filing_day
-from roadpulse.sources.appends import DayFolder, retire_replaced
-from roadpulse.sources.files import move, staging_folder
+from roadpulse.sources.appends import DayFolder, commit_compaction, retire_replaced
+from roadpulse.sources.files import staging_folder
 from roadpulse.sources.store import ReadingTable
 
 ROWS_PER_FILE = 1_000_000
@@ -28,7 +28,7 @@ def _fingerprint(rows: DataFrame) -> tuple:
 
 
 def _compact_day(table: ReadingTable, folders: list[DayFolder], rows_per_file: int) -> None:
-    old = table.read_folders([folder.path for folder in folders])
+    old = table.read_days(folders)
     n_rows, largest = old.groupBy("_metadata.file_path").count().agg(F.sum("count"), F.max("count")).first()
     fewest = math.ceil((n_rows or 0) / rows_per_file)
     if not fewest or (largest <= rows_per_file and len(old.inputFiles()) <= 2 * fewest):
@@ -40,12 +40,11 @@ def _compact_day(table: ReadingTable, folders: list[DayFolder], rows_per_file: i
         files.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{staged}/day={day}")
         if _fingerprint(table.read_folders([f"{staged}/day={day}"])) != _fingerprint(old):
             raise CompactionFailed(f"the rewritten {day} of {table.path} differs from the original")
-        move(table.spark, staged, f"{table.path}/{folders[-1].successor()}")
+        commit_compaction(table.spark, staged, folders)
 
 
 def _file_counts(table: ReadingTable) -> dict:
-    paths = {day: [folder.path for folder in folders] for day, folders in table.folders_by_day().items()}
-    return {day: len(table.read_folders(of_day).inputFiles()) for day, of_day in paths.items()}
+    return {day: len(table.read_days(folders).inputFiles()) for day, folders in table.folders_by_day().items()}
 
 
 def compact_readings(table: ReadingTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

@@ -10,6 +10,7 @@ from roadpulse.ingest.polls import REJECT_REASONS
 from roadpulse.operators.quantiles import exact_percentiles
 from roadpulse.operators.runs import find_runs
 from roadpulse.operators.sequences import with_previous, with_running
+from roadpulse.operators.skew import with_sorted_slices
 from roadpulse.schemas import READING_COLUMNS, READING_KEY
 from roadpulse.scratch import materialize
 from roadpulse.serving.rules import DEFAULT_MINUTES
@@ -63,6 +64,7 @@ def cadence(readings: DataFrame, fresh_for_s: float = FRESH_FOR_S) -> DataFrame:
 def failure_streaks(outcomes: DataFrame, min_polls: int = 3) -> DataFrame:
     """Each stretch of consecutive failed polls of a link, with its commonest reason and whether it ended."""
     polls = materialize(outcomes.selectExpr("poll_id", "link_id", "fetched_at", "reason", "isnotnull(reason) failed"))
+    polls = with_sorted_slices(polls, "link_id", "fetched_at", "poll_id")
     measures = {reason: (F.sum, F.col("reason").eqNullSafe(reason).cast("int")) for reason in REJECT_REASONS}
     measures["first_poll"] = (F.min, F.struct("fetched_at", "poll_id"))
     long_failure = F.col("failed") & (F.col("n_rows") >= min_polls)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.clock import HOUR, MINUTE, period_index
 from roadpulse.operators.joins import join_lookup, join_salted
 from roadpulse.operators.sequences import with_running
+from roadpulse.operators.skew import with_sorted_slices
 from roadpulse.schemas import CAMERA_COLUMNS, FEEDS, READING_COLUMNS
 from roadpulse.scratch import materialize
 from roadpulse.serving import rules
@@ -75,7 +76,7 @@ def _ranked(events: DataFrame, buckets: DataFrame, keys: Sequence[str]) -> DataF
     so_far = Window.partitionBy(*bucket).orderBy("_age", *ties).rowsBetween(Window.unboundedPreceding, 0)
     ranked = join_lookup(events, buckets.where(~is_busy), bucket).withColumn("_rank", F.sum(counted).over(so_far))
     if not buckets.where(is_busy).isEmpty():
-        busy = materialize(join_lookup(events, buckets.where(is_busy), bucket))
+        busy = with_sorted_slices(join_lookup(events, buckets.where(is_busy), bucket), *bucket, "_age", *ties)
         ranked = ranked.unionByName(with_running(busy, bucket, "_age", {"_rank": (F.sum, counted)}, ties))
     return ranked.withColumn("_rank", F.expr("_newer + _rank")).drop("_bucket", "_age", "_newer", "_events", "_oldest")
 

@@ -1,8 +1,8 @@
-"""The folders of a table that is divided by day: `append=<number>_<first day>_<last day>_<id>/day=<day>/`.
+"""The folders of a table that is divided by day: `until=<last day>/append=<first day>_<id>/day=<day>/`.
 
-Each append has one folder, so one rename commits it, however many days and files it holds. The name says which
-days are inside, so readers list only the appends that they need. A folder with the id `whole<n>` is a day's n-th
-compaction, and stands for that day in all appends up to its number. Day folders directly in the table are append 0.
+Each append has one folder, so one rename commits it, however many days and files it holds. It is filed under its
+last day, so a reader of recent days lists no older appends. A compacted day is an append that names the folders it
+replaces. Day folders directly in the table, as other programs write them, are read too.
 """
 
 import datetime
@@ -11,62 +11,78 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from roadpulse.sources.files import child_names, move
+from roadpulse.sources.files import child_names, move, read_text, write_text
 
-_APPEND, _DAY, _WHOLE = "append=", "day=", "whole"
+_COMPACTED, _REPLACES = "compacted-", "_replaces"
 
 
 class DayFolder(NamedTuple):
     day: datetime.date
-    number: int
-    compaction: int
-    path: str
+    table: str
+    name: str
 
-    def successor(self) -> str:
-        """The name of the compacted append that replaces this folder and those of its day before it."""
-        return append_name(self.number, self.day, self.day, f"{_WHOLE}{self.compaction + 1}")
+    @property
+    def path(self) -> str:
+        return f"{self.table}/{self.name}"
 
+    @property
+    def parent(self) -> str:
+        return self.path.rpartition("/")[0]
 
-def append_name(number: int, first: datetime.date, last: datetime.date, append_id: str) -> str:
-    return f"{_APPEND}{number:09d}_{first}_{last}_{append_id}"
 
+def _dates(spark: SparkSession, folder: str, kind: str) -> list[datetime.date]:
+    return [datetime.date.fromisoformat(name[-10:]) for name in child_names(spark, folder, f"{kind}=????-??-??")]
 
-def _days_among(names: list[str]) -> list[datetime.date]:
-    return [datetime.date.fromisoformat(name.removeprefix(_DAY)) for name in names if name.startswith(_DAY)]
 
+def newest_day(spark: SparkSession, table: str) -> datetime.date | None:
+    return max(_dates(spark, table, "{until,day}"), default=None)
 
-def all_day_folders(spark: SparkSession, table: str, since: datetime.date = datetime.date.min) -> list[DayFolder]:
-    """The folders from a day onwards, oldest first, with those that a compacted day has replaced."""
-    names = child_names(spark, table)
-    folders = [DayFolder(day, 0, 0, f"{table}/{_DAY}{day}") for day in _days_among(names)]
-    for name in (name for name in names if name.startswith(_APPEND)):
-        number, *span, append_id = name.removeprefix(_APPEND).split("_")
-        first, last = map(datetime.date.fromisoformat, span)
-        compaction = int(append_id.removeprefix(_WHOLE)) if append_id.startswith(_WHOLE) else 0
-        if last >= since:
-            days = {first, last} if (last - first).days <= 1 else _days_among(child_names(spark, f"{table}/{name}"))
-            folders += (DayFolder(day, int(number), compaction, f"{table}/{name}/{_DAY}{day}") for day in days)
+
+def _all_folders(spark: SparkSession, table: str, since: datetime.date) -> list[DayFolder]:
+    folders = [DayFolder(day, table, f"day={day}") for day in _dates(spark, table, "day")]
+    for last in (day for day in _dates(spark, table, "until") if day >= since):
+        for name in child_names(spark, f"{table}/until={last}"):
+            first, append = datetime.date.fromisoformat(name.removeprefix("append=")[:10]), f"until={last}/{name}"
+            days = [last] if first == last else _dates(spark, f"{table}/{append}", "day")
+            folders += (DayFolder(day, table, f"{append}/day={day}") for day in days)
     return sorted(folder for folder in folders if folder.day >= since)
 
 
-def in_force(folders: list[DayFolder]) -> list[DayFolder]:
-    """Those of the sorted `folders` that no compacted day has replaced."""
-    newest_whole = {folder.day: folder for folder in folders if folder.compaction}
-    return [folder for folder in folders if folder >= newest_whole.get(folder.day, folder)]
+def _replaced_names(spark: SparkSession, folders: list[DayFolder]) -> set[str]:
+    lists = (read_text(spark, f"{folder.parent}/{_REPLACES}") for folder in folders if _COMPACTED in folder.name)
+    return {name for listed in lists for name in listed.splitlines()}
+
+
+def day_folders(spark: SparkSession, table: str, since: datetime.date = datetime.date.min) -> list[DayFolder]:
+    """The folders that hold the table's rows from a day onwards, oldest first."""
+    folders = _all_folders(spark, table, since)
+    replaced = _replaced_names(spark, folders)
+    return [folder for folder in folders if folder.name not in replaced]
+
+
+def commit_append(spark: SparkSession, staged: str, table: str, prefix: str = "") -> list[datetime.date]:
+    """Add the day folders in `staged` to the table, and return their days."""
+    days = _dates(spark, staged, "day")
+    if days:
+        move(spark, staged, f"{table}/until={days[-1]}/append={days[0]}_{prefix}{uuid.uuid4().hex}")
+    return days
 
 
-def commit_append(spark: SparkSession, staged: str, table: str) -> None:
-    """Make the day folders in `staged`, if there are any, the table's next append."""
-    if days := _days_among(child_names(spark, staged)):
-        earlier = [name for name in child_names(spark, table) if name.startswith(_APPEND)]
-        number = int(earlier[-1].removeprefix(_APPEND).split("_")[0]) + 1 if earlier else 1
-        move(spark, staged, f"{table}/{append_name(number, days[0], days[-1], uuid.uuid4().hex[:8])}")
+def commit_compaction(spark: SparkSession, staged: str, replaced: list[DayFolder]) -> None:
+    """Put the one day folder in `staged` in the place of the `replaced` folders of that day."""
+    table, day = replaced[0].table, replaced[0].day
+    # What an interrupted compaction left behind must go before the folder that names it can be replaced.
+    retire_replaced(spark, table, day)
+    write_text(spark, f"{staged}/{_REPLACES}", "\n".join(folder.name for folder in replaced))
+    commit_append(spark, staged, table, _COMPACTED)
+    retire_replaced(spark, table, day)
 
 
-def retire_replaced(spark: SparkSession, table: str) -> None:
-    """Keep the folders that are no longer in force in the table's `_retired`, where no reader looks."""
-    folders = all_day_folders(spark, table)
-    for folder in sorted(set(folders) - set(in_force(folders))):
-        append = folder.path.rpartition("/")[0]
-        replaced = append if append != table and len(child_names(spark, append)) == 1 else folder.path
-        move(spark, replaced, f"{table}/_retired/{folder.path.removeprefix(f'{table}/').replace('/', '-')}")
+def retire_replaced(spark: SparkSession, table: str, since: datetime.date = datetime.date.min) -> None:
+    """Keep the folders that compacted days have replaced in the table's `_retired`, where no reader looks."""
+    folders = _all_folders(spark, table, since)
+    replaced = _replaced_names(spark, folders)
+    for folder in (folder for folder in folders if folder.name in replaced):
+        is_all_of_append = folder.parent != table and len(child_names(spark, folder.parent)) == 1
+        kept_at = f"{table}/_retired/{folder.day}/{folder.name.replace('/', '-')}"
+        move(spark, folder.parent if is_all_of_append else folder.path, kept_at)

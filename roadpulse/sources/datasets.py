@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions.clock import filing_day_of
 from roadpulse.schemas import TABLES
-from roadpulse.sources.appends import all_day_folders, in_force
+from roadpulse.sources.appends import day_folders, newest_day
 
 # Keeps a small batch on a large cluster from becoming thousands of tasks and files.
 _MAX_TASKS_PER_SPLIT = 16
@@ -21,13 +21,11 @@ def load(spark: SparkSession, data_dir: str, name: str, since: float = -math.inf
 
     Of a divided table, the days before the time `since` are skipped, though never the newest.
     """
-    path = table_path(data_dir, name)
-    reader = spark.read.schema(TABLES[name]).option("recursiveFileLookup", True)
-    folders = in_force(all_day_folders(spark, path))
-    if not folders:
-        return reader.parquet(path)
-    first_day = min(filing_day_of(since), folders[-1].day)
-    return reader.parquet(*(folder.path for folder in folders if folder.day >= first_day))
+    path, reader = table_path(data_dir, name), spark.read.schema(TABLES[name])
+    newest = newest_day(spark, path)
+    if newest is None:
+        return reader.parquet(path).drop("load", "day")
+    return reader.parquet(*(folder.path for folder in day_folders(spark, path, min(filing_day_of(since), newest))))
 
 
 def newest_reading_time(spark: SparkSession, data_dir: str) -> float:

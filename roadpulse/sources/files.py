@@ -2,14 +2,18 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def file_system(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,13 +27,29 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in system.globStatus(glob) or ()]
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The entries of a folder that Spark's readers see, sorted; none if the folder is absent."""
+def child_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The entries of a folder that match `pattern` and that Spark's readers see, sorted; none if it is absent."""
     system, folder = file_system(spark, path)
     if not system.exists(folder):
         return []
-    names = (entry.getPath().getName() for entry in system.listStatus(folder))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    entries = system.listStatus(folder, _hadoop(spark, "fs.GlobFilter")(pattern))
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(entries)
+    # One text for all entries, since every call into the JVM takes a round trip.
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listing.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, file = file_system(spark, path)
+    with closing(system.create(file, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, file = file_system(spark, path)
+    with closing(system.open(file)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

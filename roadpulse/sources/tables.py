@@ -16,7 +16,7 @@ from roadpulse.functions.clock import HOUR, epoch_seconds, filing_day, filing_da
 from roadpulse.operators.ranking import last_per_key
 from roadpulse.operators.spans import time_spans, within
 from roadpulse.scratch import materialize
-from roadpulse.sources.appends import DayFolder, all_day_folders, commit_append, in_force, retire_replaced
+from roadpulse.sources.appends import DayFolder, commit_append, commit_compaction, day_folders, newest_day
 from roadpulse.sources.datasets import stream_files
 from roadpulse.sources.files import child_names, make_folder, matching_paths, move, staging_folder
 
@@ -96,19 +96,22 @@ class DailyTable(AppendTable):
 
     def day_folders(self, since: datetime.date = datetime.date.min) -> list[DayFolder]:
         """The folders that hold the rows from a day onwards, oldest first."""
-        tables = (all_day_folders(self.spark, f"{self.path}{part}", since) for part in self._parts(self.path))
-        return sorted(folder for folders in tables for folder in in_force(folders))
+        tables = (f"{self.path}{part}" for part in self._parts(self.path))
+        return sorted(folder for table in tables for folder in day_folders(self.spark, table, since))
 
-    def folders_by_day(self) -> dict[datetime.date, list[DayFolder]]:
-        return {day: list(folders) for day, folders in groupby(self.day_folders(), key=lambda folder: folder.day)}
+    def folders_by_day(self, since: datetime.date = datetime.date.min) -> dict[datetime.date, list[DayFolder]]:
+        return {day: list(folders) for day, folders in groupby(self.day_folders(since), key=lambda folder: folder.day)}
+
+    def read_days(self, folders: Iterable[DayFolder]) -> DataFrame:
+        return self.read_folders([folder.path for folder in folders])
 
     def read(self) -> DataFrame:
-        return self.read_folders([folder.path for folder in self.day_folders()])
+        return self.read_days(self.day_folders())
 
     def read_parts(self, values: Iterable[str]) -> DataFrame:
         """The tables of some `values` of `split_by`, which must be plain names. The others are not listed."""
-        tables = (all_day_folders(self.spark, f"{self.path}/table={value}") for value in values)
-        return self.read_folders([folder.path for folders in tables for folder in in_force(folders)])
+        tables = (f"{self.path}/table={value}" for value in values)
+        return self.read_days(folder for table in tables for folder in day_folders(self.spark, table))
 
     def stream(self) -> DataFrame:
         """The table's rows, present and future, as a stream."""
@@ -117,17 +120,15 @@ class DailyTable(AppendTable):
 
     def since(self, seconds: float) -> DataFrame:
         """The rows from a time onwards, without listing the files of earlier days."""
-        folders = self.day_folders(filing_day_of(seconds))
-        return self.read_folders([folder.path for folder in folders]).where(self._seconds() >= seconds)
+        return self.read_days(self.day_folders(filing_day_of(seconds))).where(self._seconds() >= seconds)
 
     def widening_tails(self) -> Iterator[DataFrame]:
-        """The rows of the newest 2, 8, 32 ... days, and at last all rows."""
-        folders = self.day_folders()
-        days, length = sorted({folder.day for folder in folders}), 2
-        while length < len(days):
-            yield self.read_folders([folder.path for folder in folders if folder.day >= days[-length]])
-            length *= 4
-        yield self.read_folders([folder.path for folder in folders])
+        """The rows of the newest 2, 8, 32 and 128 days, and at last all rows. A step that adds none is left out."""
+        newest, shown = (newest_day(self.spark, self.path) or datetime.date.min).toordinal(), None
+        for length in (2, 8, 32, 128, newest):
+            folders = self.day_folders(datetime.date.fromordinal(max(newest - length, 0) + 1))
+            if folders != shown:
+                yield self.read_days(shown := folders)
 
     def around(self, rows: DataFrame, margin: float = 0) -> DataFrame:
         """The part of the table that holds every row within `margin` seconds of one of `rows`.
@@ -139,8 +140,8 @@ class DailyTable(AppendTable):
             return self._no_rows()
         days = [tuple(map(filing_day_of, span)) for span in spans]
         folders = self.day_folders(since=days[0][0])
-        paths = [folder.path for folder in folders if any(first <= folder.day <= last for first, last in days)]
-        return self.read_folders(paths).where(within(self._seconds(), spans))
+        touched = (folder for folder in folders if any(first <= folder.day <= last for first, last in days))
+        return self.read_days(touched).where(within(self._seconds(), spans))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in `rows`.
@@ -162,8 +163,8 @@ class DailyTable(AppendTable):
         """Append the rows whose key is new. Repeating this after a stop adds exactly what is still missing."""
         self.append(rows if self.is_empty() else self._without_stored(materialize(self._conform(rows))))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows unchecked. Rows of one hour go to few files, so that reads by time skip the others."""
+    def append(self, rows: DataFrame) -> list[datetime.date]:
+        """Add rows unchecked, and return their days. An hour's rows go to few files, so that reads skip the others."""
         folders = {"table": F.col(self.split_by)} if self.split_by else {}
         folders["day"] = filing_day(self._seconds())
         salt = F.pmod(F.xxhash64(*self.key), _WRITERS_PER_HOUR)
@@ -177,8 +178,8 @@ class DailyTable(AppendTable):
         )
         with staging_folder(self.spark, self.path) as staged:
             files.write.partitionBy(*folders).parquet(staged)
-            for part in self._parts(staged):
-                commit_append(self.spark, f"{staged}{part}", f"{self.path}{part}")
+            parts = self._parts(staged)
+            return [day for part in parts for day in commit_append(self.spark, f"{staged}{part}", f"{self.path}{part}")]
 
     def _without_stored(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.matching(rows), self.key, "left_anti")
@@ -207,14 +208,12 @@ class GrowingTotals:
 
     def update(self, totals: DataFrame) -> None:
         states = self._states
-        states.append(totals)
-        for day, folders in states.folders_by_day().items():
+        days = states.append(totals)
+        for day, folders in states.folders_by_day(since=min(days, default=datetime.date.max)).items():
             if len(folders) > self.MAX_UPDATES_PER_DAY:
-                current = last_per_key(states.read_folders([folder.path for folder in folders]), self._key, self._count)
                 with staging_folder(states.spark, states.path) as staged:
-                    current.write.parquet(f"{staged}/day={day}")
-                    move(states.spark, staged, f"{states.path}/{folders[-1].successor()}")
-                retire_replaced(states.spark, states.path)
+                    last_per_key(states.read_days(folders), self._key, self._count).write.parquet(f"{staged}/day={day}")
+                    commit_compaction(states.spark, staged, folders)
 
     def read(self, since: float | None = None) -> DataFrame:
         """The current totals of all periods, or of those that begin at `since` or later."""
@@ -232,6 +231,11 @@ class VersionedTable(_Table):
 
     MAX_CHANGE_FOLDERS = 16
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[str] = ()):
+        """Each file is sorted by `order`, so that a filter on those columns skips most of it."""
+        super().__init__(spark, path, schema, key)
+        self.order = order
+
     def exists(self) -> bool:
         return bool(self._live_versions())
 
@@ -291,4 +295,4 @@ class VersionedTable(_Table):
         return int(versions[-1].split("-")[0]) + 1 if versions else 1
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        self._add_folder(rows, f"{version:012d}-{kind}")
+        self._add_folder(rows.sortWithinPartitions(*self.order) if self.order else rows, f"{version:012d}-{kind}")

@@ -61,7 +61,7 @@ class CongestionAlerts(StreamJob):
         self._is_slow = F.col("avg_speed") < jam_below
         self._is_fast = F.col("avg_speed") >= clear_from
         self._decisive = DailyTable(spark, f"{self.path}/readings", SPEED, READING_KEY, "timestamp", order=BY_LINK)
-        self.table = VersionedTable(spark, f"{self.path}/alerts", _ALERT, READING_KEY)
+        self.table = VersionedTable(spark, f"{self.path}/alerts", _ALERT, READING_KEY, order=["until"])
 
     def alerts(self) -> DataFrame:
         return self.table.read().drop("until")
@@ -115,7 +115,7 @@ class SilentLinks(StreamJob):
             raise ValueError("silent_after_s must be above 0")
         super().__init__(spark, path)
         self._gap = silent_after_s
-        self.table = VersionedTable(spark, f"{self.path}/silences", _SPAN, ["link_id", "first_at"])
+        self.table = VersionedTable(spark, f"{self.path}/silences", _SPAN, ["link_id", "first_at"], order=["until"])
 
     def silences(self) -> DataFrame:
         """An open silence is measured here, so that time passing rewrites no row."""

@@ -6,7 +6,7 @@ from roadpulse.schemas import CAMERA, CAMERA_LOAD, POLL_RESPONSE, READING, TABLE
 from roadpulse.sources.database import DatabaseTable, embedded_url
 from roadpulse.sources.store import Store
 from roadpulse.streaming.monitors import CongestionAlerts, IncidentReadings
-from tests.support import FRIDAY, answer_xml, assert_same_rows, rows_of, write_rows
+from tests.support import FRIDAY, answer_xml, assert_same_rows, rows_of, write_rows, write_tables
 
 
 def test_from_responses_to_answers(spark, tmp_path, capsys):
@@ -31,6 +31,10 @@ def test_from_responses_to_answers(spark, tmp_path, capsys):
     assert rows_of(IncidentReadings(spark, tmp_path / "matches").table.read()) == [(5, "007", 24.5, 30, FRIDAY)]
     assert command("run link_latest {0}/store --save {0}/latest") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/latest")) == [("007", 24.5, 30, FRIDAY)]
+    write_tables(tmp_path / "context", road_links=[("007", 1, 2, "Harbour Road", "north", 500, 50)])
+    assert command("dashboard {0}/topic {0}/store {0}/context") == command("repair {0}/store") == 0
+    assert command("ask {0}/store overview --set link_id=007") == 0
+    assert "Harbour Road" in capsys.readouterr().out
     assert command("retain {0}/store {0}/generations --keep-hours 1") == 0
     assert command(f"run camera_slots {capsys.readouterr().out}") == 0
     assert "bridge" in capsys.readouterr().out

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadpulse.cli import main
-from roadpulse.plans import compaction
+from roadpulse.functions.clock import utc_day
 from roadpulse.plans.compaction import CompactionFailed, compact_readings
 from roadpulse.schemas import READING
 from roadpulse.sources import appends
@@ -41,6 +41,14 @@ def test_finished_days_are_merged_once_and_appends_go_on(spark, store, tmp_path)
     assert spark.read.parquet(store.traffic.path).count() == len(READINGS) + 1
 
 
+def test_plain_day_folders_are_compacted_too(spark, tmp_path):
+    table = Store(spark, tmp_path).traffic
+    days = spark.createDataFrame(READINGS, READING).withColumn("day", utc_day())
+    days.write.option("maxRecordsPerFile", 1).partitionBy("day").parquet(table.path)
+    assert [day[-1] for day in _files(compact_readings(table))] == [1, 1, 5]
+    assert_same_rows(load(spark, tmp_path, "traffic_data"), READINGS)
+
+
 def test_a_lower_limit_splits_a_compacted_day(store):
     for limit in (100, 2):
         compact_readings(store.traffic, rows_per_file=limit)
@@ -51,10 +59,9 @@ def test_a_lower_limit_splits_a_compacted_day(store):
 
 @pytest.mark.parametrize("renames_before_stop", [0, 1, 4])
 def test_a_stop_loses_and_doubles_nothing_and_a_rerun_completes(spark, store, monkeypatch, renames_before_stop):
-    moves = iter([compaction.move] * renames_before_stop)
+    moves = iter([appends.move] * renames_before_stop)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        for module in (compaction, appends):
-            patch.setattr(module, "move", lambda *arguments: next(moves, lambda *_: 1 / 0)(*arguments))
+        patch.setattr(appends, "move", lambda *arguments: next(moves, lambda *_: 1 / 0)(*arguments))
         compact_readings(store.traffic)
     assert_same_rows(store.traffic.readings(), READINGS)
     assert_same_rows(load(spark, store.path, "traffic_data"), READINGS)

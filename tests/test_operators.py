@@ -15,7 +15,7 @@ from roadpulse.operators.joins import join_lookup
 from roadpulse.operators.quantiles import exact_median, exact_percentiles, with_median_and_spread
 from roadpulse.operators.ranking import number_rows, top_per_key
 from roadpulse.operators.runs import find_runs
-from roadpulse.operators.skew import SALT, SLICE, split_busy, with_salts, with_slices
+from roadpulse.operators.skew import SALT, SLICE, split_busy, with_salts, with_slices, with_sorted_slices
 from roadpulse.settings import SLICE_ROWS
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -191,3 +191,13 @@ def test_a_burst_within_one_second_is_split_too(spark):
     _, sizes, starts, ends = zip(*sorted(rows_of(slices)))
     assert max(sizes) <= 2 * SLICE_ROWS.default
     assert all(end < start for end, start in zip(ends, starts[1:]))
+
+
+def test_rows_of_one_instant_are_parted_by_their_ties(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(8000).selectExpr("'busy' AS key", "0D AS time", "id")
+    sliced = with_sorted_slices(rows, "key", "time", "id")
+    assert max(size for _, size in rows_of(sliced.groupBy(SLICE).count())) < 2000
+    counted = sequences.with_running(sliced, ["key"], "time", {"n": (F.sum, F.lit(1))}, ties=["id"])
+    assert counted.where("n = id + 1").count() == 8000

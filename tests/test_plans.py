@@ -113,7 +113,7 @@ def test_a_repair_that_was_stopped_inserts_nothing_twice_and_reports_the_same(sp
     job.apply(spark.createDataFrame([message(*sent, at=FRIDAY + 0.25) for sent in enumerate(values)], MESSAGE))
     append = job.table.append
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(job.table, "append", lambda rows: append(rows) or 1 / 0)
+        patch.setattr(job.table, "append", lambda rows: append(rows) and 1 / 0)
         repair_quarantine(job.table, job.quarantine)
 
     won = [("a", math.nan, None, 5.0), ("a", None, 7, FRIDAY + 0.25)]

@@ -7,9 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from roadpulse import scratch
+from roadpulse.schemas import TABLES
 from roadpulse.sources import link_list, service
 from roadpulse.sources.brokers import KafkaBroker, from_kafka_records, open_broker
 from roadpulse.sources.database import embedded_url
+from roadpulse.sources.datasets import load
 from tests.support import FRIDAY, assert_same_rows, instant, rows_of
 
 
@@ -91,3 +93,9 @@ def test_a_cluster_gets_no_machine_local_folder_or_database():
         scratch.scratch_path(cluster, "step")
     with pytest.raises(RuntimeError, match="database server"):
         embedded_url(cluster, "folder")
+
+
+def test_a_table_that_others_partitioned_keeps_its_partition_column(spark, tmp_path):
+    entries = spark.createDataFrame([(1, "camera", "a")], TABLES["camera_links"])
+    entries.write.partitionBy("link_id").parquet(str(tmp_path / "camera_links.parquet"))
+    assert_same_rows(load(spark, tmp_path, "camera_links"), entries)

@@ -44,6 +44,13 @@ def test_lookups_open_only_the_days_concerned(spark, daily):
     assert_same_rows(daily.since(FRIDAY + 2 * DAY).select("value"), [(2,), (3,)])
 
 
+def test_a_new_batch_lists_no_earlier_days_appends(spark, daily, monkeypatch):
+    listed, child_names = [], appends.child_names
+    monkeypatch.setattr(appends, "child_names", lambda *given: listed.append(given[1]) or child_names(*given))
+    daily.insert_absent(spark.createDataFrame([("a", FRIDAY + 9.0 * DAY, 0)], TIMED))
+    assert listed and not any("until=" in path for path in listed)
+
+
 def test_a_failed_append_leaves_nothing_behind(spark, daily, tmp_path):
     files = sorted(tmp_path.rglob("*.parquet"))
     with pytest.raises(Exception, match="made to fail"):
