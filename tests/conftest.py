@@ -20,6 +20,10 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
+            # On so few rows, compiling plans takes most of the time. These let all sessions and streams reuse them.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.codegen.useIdInClassName": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
