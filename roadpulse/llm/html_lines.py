@@ -28,10 +28,10 @@ _FURNITURE_NAMES = frozenset(
     "sponsor sponsored subscribe".split()
 )
 # A class such as `has-sidebar` or `tag-social` describes the content instead of naming furniture.
-_DESCRIBING = re.compile(r"\S*\b(?:category|has|no|tag|with)[-_]\S*")
+_DESCRIBING = re.compile(r"\b(?:category|has|no|tag|with)[-_]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?][^<>]*+\Z")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 
 
 class _Scope(NamedTuple):
@@ -51,7 +51,8 @@ class _Scope(NamedTuple):
 def _enter(outer: _Scope, tag: str, attributes: dict[str, str]) -> _Scope:
     names, role = set(), attributes.get("role", "").lower()
     if attributes and tag not in ("html", "body", "main"):
-        labels = _DESCRIBING.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+        labels = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        labels = " ".join(label for label in labels.split() if not _DESCRIBING.search(label))
         names = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_WORD.findall(labels)))
     marks = {*names, *_FURNITURE_TAGS.intersection([tag]), *_FURNITURE_ROLES.intersection([role])}
     own_header = outer.article > 0 and marks == {"header"}
@@ -126,8 +127,10 @@ class _LineReader(HTMLParser):
 def text_lines(html: str) -> list[tuple[str, int]]:
     """Each block's text, decoded and with single spaces, and its kind. Broken markup is read as far as it goes."""
     reader = _LineReader()
-    reader.feed(_OVERLONG_ENTITY.sub(r"&#\1", _CUT_OFF_TAG.sub("", html)))
-    reader.close()
+    reader.feed(_OVERLONG_ENTITY.sub(r"&#\1", html))
+    # A tag or comment that never ends takes the rest of the page with it, as in a browser.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_line()
     lines = reader.lines
     if all(scope.furniture for _, scope in lines):

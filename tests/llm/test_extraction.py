@@ -83,9 +83,12 @@ def test_shared_paragraphs_of_an_article_stay_and_its_shared_buttons_go(spark):
         ("<main><p>Trending<article><p>x</article><h2>More to read</h2></main>", ["x"]),
         ("<form><div class='page sidebar-left'><article><p>x</article></div></form>", ["x"]),
         ("<![if x]><p>a &#" + "9" * 5000 + ";<![bogus", ["a �"]),
+        (f"<div class={'a' * 500_000}>x", ["x"]),
+        ("x" + "<a " * 100_000, ["x"]),
+        ("1 < 2 &amp", ["1 < 2 &"]),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000, ["deep"]),
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_markup(html, lines):
     assert [text for text, kind in text_lines(html) if kind != FURNITURE] == lines
