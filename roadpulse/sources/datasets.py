@@ -53,6 +53,6 @@ def use_all_cores(scan: DataFrame, *unique: str) -> DataFrame:
     if scan.isStreaming:
         return scan
     cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if splits == 0 or 2 * splits >= cores:
+    if splits == 0 or splits >= cores:
         return scan
     return scan.repartition(min(cores, _MAX_TASKS_PER_SPLIT * splits), *unique)
