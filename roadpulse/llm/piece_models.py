@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
+
+from roadpulse.llm.character_map import CharacterMap
 
 SPACE_MARKER = "▁"
 
@@ -75,8 +77,8 @@ class PieceModel:
             raise ValueError("only unigram and byte-pair models are supported")
         if trainer.get(_WHITESPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_WHITESPACE, True):
             raise ValueError("the model must mark spaces at the start of its pieces")
-        if any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces):
-            raise ValueError("user-defined and unused pieces are not supported")
+        if any(piece.kind == UNUSED for piece in pieces):
+            raise ValueError("unused pieces are not supported")
         return cls(
             serialized,
             pieces,
@@ -99,15 +101,27 @@ class PieceModel:
     def pieces_span_words(self) -> bool:
         return any(SPACE_MARKER in piece.text.lstrip(SPACE_MARKER) for piece in self.pieces)
 
-    def normalizer(self) -> normalizers.Normalizer | None:
-        """The model's character map and its rule for surplus spaces; None if it has neither."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
-        if self.trims_spaces:
-            steps.append(normalizers.Replace(Regex(rf"\A +|[ {SPACE_MARKER}]+\z|(?<= ) +"), ""))
-        return normalizers.Sequence(steps) if steps else None
+    def symbols(self) -> list[str]:
+        """The user-defined pieces, which are neither normalised, nor cut, nor merged with their neighbours."""
+        return [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
+
+    def replacer(self) -> CharacterMap | None:
+        """The first step of normalising; None if the model replaces no characters."""
+        return CharacterMap(self.character_map, self.symbols()) if self.character_map else None
+
+    def trimmer(self) -> normalizers.Normalizer | None:
+        """The second step; None if the model keeps surplus spaces."""
+        trim = normalizers.Replace(Regex(rf"\A +|[ {SPACE_MARKER}]+\z|(?<= ) +"), "")
+        # Outside a sequence, the step could not be unpickled on the executors.
+        return normalizers.Sequence([trim]) if self.trims_spaces else None
 
     def segmenter(self) -> Tokenizer:
         """A tokenizer for normalised text whose spaces have been marked."""
+        tokenizer = self._subword_segmenter()
+        tokenizer.add_tokens([AddedToken(symbol, normalized=False) for symbol in self.symbols()])
+        return tokenizer
+
+    def _subword_segmenter(self) -> Tokenizer:
         unknown = next(number for number, piece in enumerate(self.pieces) if piece.kind == UNKNOWN)
         # No marked text holds a space, so these names keep the string of a control piece from matching it.
         names = [f" {text}" if kind in (UNKNOWN, CONTROL) else text for text, _, kind in self.pieces]

@@ -39,7 +39,7 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel):
         """Raises ValueError if the rebuilt tokenizer and the original disagree on a few awkward texts."""
-        self.normalizer, self.segmenter = model.normalizer(), model.segmenter()
+        self.replacer, self.trimmer, self.segmenter = model.replacer(), model.trimmer(), model.segmenter()
         self.original = SentencePieceProcessor(model_proto=model.serialized)
         self.prefix = SPACE_MARKER if model.adds_prefix else ""
         self.by_word, self.trims_spaces = not model.pieces_span_words(), model.trims_spaces
@@ -50,8 +50,12 @@ class PieceCodec:
 
     def _marked(self, text: str) -> str:
         """The normalised text with its spaces marked, and a real space wherever it may be cut."""
-        text = self.normalizer.normalize_str(text) if self.normalizer else text
-        marked = text and self.prefix + text.replace(" ", SPACE_MARKER)
+        normal = self.replacer.apply(text) if self.replacer else text
+        normal = self.trimmer.normalize_str(normal) if self.trimmer else normal
+        # A text whose characters are all deleted keeps its first marker, unless that is trimmed as well.
+        if not (normal if self.trimmer else text):
+            return ""
+        marked = self.prefix + normal.replace(" ", SPACE_MARKER)
         if not self.by_word:
             return marked
         return marked.replace(SPACE_MARKER, " " + SPACE_MARKER).replace(SPACE_MARKER + " ", SPACE_MARKER)

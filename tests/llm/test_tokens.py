@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from roadpulse.llm import piece_models
@@ -16,6 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_same_rows
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0́ ▁'.1aÉΣİ", "   ", "'s", "the", "<|endoftext|>", "<s>", "<0x41>", "ab"]
+FRAGMENTS += ["<m>", "<m>x", "½!", *"ﬁＡ¨ｶﾞ\u0323\u1100\u1161\u11a8\u200d\ufe0f"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
 THOROUGHLY = settings(max_examples=400, deadline=None, derandomize=True, database=None)
 
@@ -49,17 +50,24 @@ def test_a_vocabulary_string_that_the_merges_never_reach_is_no_shortcut(tmp_path
     assert counter.counting_function()("abc ab") == 3
 
 
-def model_file(kind: int, byte_fallback: bool, trims_spaces: bool, normal: list[str]) -> bytes:
-    """A tiny model, made up for the test."""
+def varint(number: int) -> bytes:
+    return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + varint(number >> 7)
+
+
+def model_file(kind: int, byte_fallback: bool, trims_spaces: bool, normal: list[str], rules=None, symbols=()) -> bytes:
+    """A tiny model, made up for the test, with the library's character map called `rules`."""
 
     def nested(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
+        return bytes([number << 3 | 2]) + varint(len(content)) + content
 
     pieces = [("<unk>", 0, piece_models.UNKNOWN), ("<s>", 0, piece_models.CONTROL), ("</s>", 0, piece_models.CONTROL)]
+    pieces += [(text, 0, piece_models.USER_DEFINED) for text in symbols]
     pieces += [(f"<0x{byte:02X}>", 0, piece_models.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -((rank + 2) ** 0.5), piece_models.NORMAL) for rank, text in enumerate(normal)]
     entries = (nested(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, role) for text, score, role in pieces)
     trainer, normalizer = bytes([0x18, kind, 0x98, 0x02, byte_fallback]), bytes([0x20, trims_spaces])
+    if rules:
+        normalizer = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec() + normalizer
     return b"".join(nested(1, entry) for entry in entries) + nested(2, trainer) + nested(3, normalizer)
 
 
@@ -68,6 +76,10 @@ _MADE_UP_MODELS = {
     "unigram": (piece_models.UNIGRAM, False, True, _PIECES),
     "unigram with bytes": (piece_models.UNIGRAM, True, False, _PIECES),
     "pairs across words": (piece_models.BPE, False, False, ["e▁", *_PIECES]),
+    "character map": (piece_models.UNIGRAM, True, True, _PIECES, "nmt_nfkc"),
+    "case folding, spaces kept": (piece_models.BPE, True, False, _PIECES, "nmt_nfkc_cf"),
+    "unigram with symbols": (piece_models.UNIGRAM, True, True, _PIECES, "nfkc", ["<m>", "<m>x", "½!"]),
+    "pairs with symbols": (piece_models.BPE, True, False, _PIECES, None, ["<m>", "<m>x", "▁▁", "\n", "ba"]),
 }
 
 
@@ -86,6 +98,15 @@ def test_pieces_equal_the_original_on_any_text(any_codec, texts):
     assert any_codec.decode(ids) == list(map(any_codec.original.decode, ids.to_pylist()))
 
 
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc_cf"])
+def test_every_rule_of_a_character_map_is_applied_as_in_the_original(rules):
+    text = "".join(source for source, _ in SentencePieceNormalizer(rule_name=rules).decompile())
+    model = model_file(piece_models.BPE, True, False, _PIECES, rules)
+    normal = PieceModel.parse(model).replacer().apply(text)
+    assert normal != text
+    assert f" {normal}".replace(" ", "▁") == SentencePieceProcessor(model_proto=model).normalize(text)
+
+
 def test_runs_of_spaces_tie_as_in_the_original(codec):
     texts = [" " * length + ending for length in range(70) for ending in ("", "the", "\n")]
     assert all(codec.agrees(texts, codec.encode(texts)))
@@ -104,6 +125,12 @@ def test_documents_are_encoded_as_the_original_does_and_decoded_again(spark, sam
     assert_same_rows(decode_pieces(encoded, codec), enumerate(whole))
 
 
+def test_a_character_map_and_symbols_reach_the_executors(spark):
+    codec = PieceCodec(PieceModel.parse(model_file(*_MADE_UP_MODELS["unigram with symbols"])))
+    encoded = encode_pieces(documents(spark, [*ODD_TEXTS[:-1], "ﬁ\u0323 ½! ½ <m>x"]), codec)
+    assert [row.parity for row in encoded.collect()] == [True] * len(ODD_TEXTS)
+
+
 def test_decoding_odd_lists(spark, codec):
     half_a_character = [3 + 0xE4, 3 + 0xB8]
     lists = [None, [], [1, 2], [32000], [-1], [None], [2**40], half_a_character, [1, *codec.original.encode("a b")]]
