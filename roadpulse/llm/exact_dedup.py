@@ -70,8 +70,20 @@ class DigestIndex:
         self.unseen(groups).select("digest", "keep_id").write.insertInto(self.table)
 
     def with_keepers(self, groups: DataFrame) -> DataFrame:
-        """Give each indexed row of `groups` the `keep_id` that the index holds for its digest."""
-        return self._in_buckets(groups.drop("keep_id")).join(self.entries(), "digest")
+        """Give each indexed row of `groups` the `keep_id` that the index holds for its digest.
+
+        A write adopts the files that a killed one left behind, so a digest can be there twice. The larger id counts.
+        """
+        rows = self._in_buckets(groups.drop("keep_id"))
+        return rows.join(self.entries(), "digest").groupBy(rows.columns).agg(F.max("keep_id").alias("keep_id"))
+
+    def rewritten(self, path: str, buckets: int) -> "DigestIndex":
+        """A copy in the new folder `path` with one file a bucket, for an index that has outgrown its layout."""
+        if child_names(self.spark, path):
+            raise ValueError(f"{path} is not empty")
+        copy = DigestIndex(self.spark, path, buckets)
+        copy.append(self.entries().groupBy("digest").agg(F.max("keep_id").alias("keep_id")))
+        return copy
 
 
 def exact_verdicts(docs: DataFrame, index: DigestIndex) -> DataFrame:

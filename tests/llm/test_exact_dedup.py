@@ -1,4 +1,5 @@
 import hashlib
+import shutil
 
 import pytest
 
@@ -30,12 +31,33 @@ def test_a_reopened_index_knows_earlier_texts_and_a_repeated_delivery_changes_no
     assert (index.buckets, index.entries().count()) == (3, 3)
 
 
+def test_a_delivery_that_is_repeated_after_a_killed_append_gets_each_verdict_once(spark, tmp_path):
+    docs = documents(spark, ["a", "b", "A"])
+    exact_verdicts(docs, DigestIndex(spark, str(tmp_path / "finished"), buckets=2))
+    # What a killed write leaves: files of a task that committed, in a job that never did.
+    shutil.copytree(tmp_path / "finished/buckets-2", tmp_path / "killed/buckets-2/_temporary/0/task_1_0001_m_000000")
+    verdicts = exact_verdicts(docs, DigestIndex(spark, str(tmp_path / "killed")))
+    assert_same_rows(verdicts.select("doc_id", "keep_id", "group_size"), [(0, 2, 2), (1, 1, 1), (2, 2, 2)])
+
+
+def test_a_rewritten_index_holds_the_same_entries_in_one_file_a_bucket(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    for delivery in "ab":
+        exact_verdicts(documents(spark, [f"{delivery}{number}" for number in range(30)]), index)
+    assert_same_rows(index.rewritten(str(tmp_path / "new"), buckets=3).entries(), index.entries())
+    assert len(list(tmp_path.glob("new/buckets-3/*.parquet"))) == 3
+    with pytest.raises(ValueError, match="not empty"):
+        index.rewritten(str(tmp_path / "old"), buckets=3)
+
+
 def test_the_index_is_merged_without_being_shuffled(spark):
     index = DigestIndex(spark, buckets=4)
     exact_verdicts(documents(spark, ["a", "b"]), index)
     plan = physical_plan(index.unseen(spark.range(9).selectExpr("binary(string(id)) AS digest")))
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
+    groups = spark.range(9).selectExpr("binary(string(id)) AS digest", "id AS group_size")
+    assert physical_plan(index.with_keepers(groups)).count("Exchange") == 1
 
 
 def test_copies_are_reduced_to_one_row_before_they_meet_the_index(spark, monkeypatch):
