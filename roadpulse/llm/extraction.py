@@ -21,12 +21,14 @@ from roadpulse.scratch import materialize, scratch_path
 
 # A neighbour that leaves a page less than this share of its text is a copy of it, and shows nothing of the template.
 _OWN_SHARE_OF_COPY = 0.1
+# The lines that are aligned at a time. Their bit masks take memory by the square of this number.
+_STRIPE_LINES = 8192
 
 
 def common_lines(lines: Sequence[int], others: Sequence[int]) -> set[int]:
     """The positions in `lines` of a longest subsequence that `others` has too.
 
-    A row of the usual table is one integer, with a 0 bit wherever the row rises (Hyyrö, "Bit-parallel LCS-length
+    A row of the usual table is a string of bits, with a 0 wherever the row rises (Hyyrö, "Bit-parallel LCS-length
     computation revisited", 2004). The path is found by halving, after Hirschberg, so no table is kept.
     """
     known, wanted = set(others), set(lines)
@@ -36,16 +38,19 @@ def common_lines(lines: Sequence[int], others: Sequence[int]) -> set[int]:
 
 def _prefix_lengths(lines: list[int], others: list[int]) -> list[int]:
     """The length of the longest common subsequence of `others` with each prefix of `lines`."""
-    where: dict[int, int] = {}
-    for place, line in enumerate(lines):
-        where[line] = where.get(line, 0) | 1 << place
-    row = every = (1 << len(lines)) - 1
-    for line in others:
-        matches = row & where.get(line, 0)
-        row = ((row + matches) | (row - matches)) & every
-    lengths = [0]
-    for bit in reversed(f"{row:0{len(lines)}b}"):
-        lengths.append(lengths[-1] + (bit == "0"))
+    lengths, carries = [0], [0] * len(others)
+    for start in range(0, len(lines), _STRIPE_LINES):
+        stripe, where = lines[start : start + _STRIPE_LINES], {}
+        for place, line in enumerate(stripe):
+            where[line] = where.get(line, 0) | 1 << place
+        row = every = (1 << len(stripe)) - 1
+        for number, line in enumerate(others):
+            matches = row & where.get(line, 0)
+            if matches or carries[number]:
+                total = row + matches + carries[number]
+                row, carries[number] = (total | (row - matches)) & every, total >> len(stripe)
+        for bit in reversed(f"{row:0{len(stripe)}b}"):
+            lengths.append(lengths[-1] + (bit == "0"))
     return lengths
 
 

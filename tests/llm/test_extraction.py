@@ -2,10 +2,11 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 
-from roadpulse.llm import queries
+from roadpulse.llm import extraction, queries
 from roadpulse.llm.extraction import common_lines, extract_main_text
 from roadpulse.llm.html_lines import FURNITURE, text_lines
 from roadpulse.llm.tables import TABLES, load
@@ -22,7 +23,9 @@ def unmarked_page(section: str, *paragraphs: str) -> str:
     return "".join(f"<div class='x{number}'>{line}</div>" for number, line in enumerate(lines))
 
 
-def test_the_alignment_is_a_longest_common_subsequence():
+@pytest.mark.parametrize("stripe_lines", [3, 100])
+def test_the_alignment_is_a_longest_common_subsequence(monkeypatch, stripe_lines):
+    monkeypatch.setattr(extraction, "_STRIPE_LINES", stripe_lines)
     chance = random.Random(0)
     for _ in range(500):
         lines, others = (chance.choices(range(5), k=chance.randint(0, 25)) for _ in range(2))
@@ -35,6 +38,16 @@ def test_the_alignment_is_a_longest_common_subsequence():
         assert len(common) == row[-1] and all(lines[place] in rest for place in common)
 
 
+def test_very_long_pages_are_aligned_in_little_memory():
+    lines = list(range(40_000))
+    tracemalloc.start()
+    common = common_lines(lines, lines[1:] + lines[:1])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert common == set(lines[1:])
+    assert peak < 30 << 20
+
+
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_differencing_finds_the_article_of_unmarked_pages(request, session):
     articles = [[prose(number, 20), prose(100 + number, 20)] for number in range(30)]
