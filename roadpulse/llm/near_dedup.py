@@ -27,8 +27,10 @@ from roadpulse.settings import Limit
 BLOCK_DOCS = Limit("spark.roadpulse.llm.blockDocs", 256)
 BLOCK_SHINGLES = Limit("spark.roadpulse.llm.blockShingles", 1_000_000)
 
-_SKETCH = "doc_id bigint, n_shingles bigint, set_digest binary, signature binary"
-_SEAT = ["tile", "bucket", "is_split", "block", "doc_id", "component", "n_shingles", "signature"]
+# Any number of rows may share an id, so a text is fetched by its hash as well.
+_TEXT_KEY = ["doc_id", "text_hash"]
+_SKETCH = "doc_id bigint, text_hash bigint, n_shingles bigint, set_digest binary, signature binary"
+_SEAT = ["tile", "bucket", "is_split", "block", *_TEXT_KEY, "component", "n_shingles", "signature"]
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,6 +38,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         sets = similarity.shingle_sets(batch["text"])
         columns = {
             "doc_id": batch["doc_id"],
+            "text_hash": batch["text_hash"],
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "set_digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
             "signature": pa.array(map(similarity.signature, sets), pa.binary()),
@@ -106,7 +109,7 @@ def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     seats = seats.select(_SEAT)
     suspects = materialize(in_batches(by_tile(seats), partial(_screen, similarity), seats.schema))
     wanted = texts.join(broadcast_if_small(suspects.select("doc_id")), "doc_id", "left_semi")
-    with_texts = by_tile(suspects.join(wanted, "doc_id"))
+    with_texts = by_tile(suspects.join(wanted.dropDuplicates(_TEXT_KEY), _TEXT_KEY))
     return materialize(in_batches(with_texts, partial(_confirm, similarity), "one bigint, other bigint"))
 
 
@@ -116,16 +119,16 @@ def _blocks_for(rows: DataFrame, n_docs: Column, n_shingles: Column) -> Column:
 
 
 def _dealt(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("bucket", "doc_id"), n_blocks)
+    return F.pmod(F.xxhash64("bucket", "set_no"), n_blocks)
 
 
 def _bucket_members(distinct_sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `doc_id` of each set in each `bucket` that holds several, with the bucket's `n_blocks`."""
-    members = distinct_sets.select("doc_id", "n_shingles", F.explode(similarity.bucket_column()).alias("bucket"))
+    """The `set_no` of each set in each `bucket` that holds several, with the bucket's `n_blocks`."""
+    members = distinct_sets.select("set_no", "n_shingles", F.explode(similarity.bucket_column()).alias("bucket"))
     n_blocks = _blocks_for(members, F.count("*"), F.sum("n_shingles"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n_members"), n_blocks.alias("n_blocks"))
     shared = materialize(buckets.where("n_members > 1"))
-    return materialize(join_groups(members, shared, "bucket", "n_members"))
+    return materialize(join_groups(members, shared, "bucket", "n_members", spread="set_no"))
 
 
 def _seats_within_blocks(members: DataFrame) -> DataFrame:
@@ -147,7 +150,7 @@ def _seats_across_blocks(members: DataFrame) -> DataFrame:
         _blocks_for(members, F.col("largest.docs"), F.col("largest.shingles")).alias("n_inside"),
     )
     inside, n_outside = F.col("component") == F.col("majority"), F.col("n_outside")
-    seats = join_groups(members, materialize(mixed), "bucket", "docs")
+    seats = join_groups(members, materialize(mixed), "bucket", "docs", spread="set_no")
     seats = seats.withColumn("block", F.when(inside, n_outside + _dealt("n_inside")).otherwise(_dealt("n_outside")))
     n_partners = F.when(inside, n_outside).otherwise(n_outside + F.col("n_inside"))
     seats = seats.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
@@ -166,12 +169,14 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _group_sets(distinct_sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Add to each set its `component`."""
-    members, signatures = _bucket_members(distinct_sets, similarity), distinct_sets.select("doc_id", "signature")
-    components = _components(_links(_seats_within_blocks(members).join(signatures, "doc_id"), texts, similarity))
+    members = _bucket_members(distinct_sets, similarity)
+    signatures = distinct_sets.select("set_no", *_TEXT_KEY, "signature")
+    components = _components(_links(_seats_within_blocks(members.join(signatures, "set_no")), texts, similarity))
     in_split_buckets = members.where("n_blocks > 1")
     if not in_split_buckets.isEmpty():
-        seats = _seats_across_blocks(_with_component(in_split_buckets, components))
-        more = _links(seats.join(signatures, "doc_id"), texts, similarity)
+        so_far = _with_component(distinct_sets, components).select("set_no", "component")
+        seats = _seats_across_blocks(in_split_buckets.join(so_far, "set_no"))
+        more = _links(seats.join(signatures, "set_no"), texts, similarity)
         if not more.isEmpty():
             components = _components(more.union(components))
     return _with_component(distinct_sets, components)
@@ -184,12 +189,14 @@ def near_verdicts(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     linked with nothing and kept. Long texts count whole. Rows with one id are one document, and each gets its
     `component_id` and `kept`. Other columns are ignored. An empty table gives no rows.
     """
-    texts = ids_and_texts(docs)
+    texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
     sketches = materialize(in_batches(texts, partial(_sketch, similarity), _SKETCH))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     # Of documents with the very same set, only the first takes part in the search.
     alike = sketches.where(linkable).groupBy("set_digest", "n_shingles", "signature")
-    distinct_sets = materialize(alike.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")))
+    first = F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash")
+    distinct_sets = alike.agg(*first, F.count("*").alias("n_copies"))
+    distinct_sets = materialize(distinct_sets.withColumn("set_no", F.monotonically_increasing_id()))
     grouped = _group_sets(distinct_sets, texts, similarity).select("set_digest", "n_copies", "component")
 
     copies = sketches.where(linkable).drop("signature")

@@ -90,3 +90,20 @@ def test_dropping_leaves_one_row_of_each_group_with_all_its_columns(spark):
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept, expected)
+
+
+def test_rows_that_share_an_id_are_not_multiplied(spark, monkeypatch):
+    texts = [prose(number, 200) for number in range(30)]
+    rows = [document(1, text) for text in texts] + [document(2, texts[0] + " more")] * 500
+    rows += [document(3 + number, text + " too") for number, text in enumerate(texts)]
+    fetched, in_batches = [], near_dedup.in_batches
+
+    def counting(seats, *work):
+        if {"tile", "text"} <= set(seats.columns):
+            fetched.append(seats.count())
+        return in_batches(seats, *work)
+
+    monkeypatch.setattr(near_dedup, "in_batches", counting)
+    verdicts = near_verdicts(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert [row.component_id for row in verdicts] == [1] * len(rows)
+    assert 0 < sum(fetched) < 100
