@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.exact_dedup import DigestIndex, exact_verdicts
 from roadpulse.llm.extraction import extract_main_text
-from roadpulse.llm.joins import broadcast_if_small
 from roadpulse.llm.language import fit_languages, identify_languages
 from roadpulse.llm.minhash import Similarity
 from roadpulse.llm.mixing import Mixture, mix_sources
@@ -16,7 +15,7 @@ from roadpulse.llm.pseudo_likelihood import fit_masked_model, score_documents
 from roadpulse.llm.quality import quality_verdicts
 from roadpulse.llm.tables import PIECE_MODEL, WORD_TOKENIZER, is_held_out, load, tokenizer_file
 from roadpulse.llm.token_counts import TokenCounter, count_tokens
-from roadpulse.llm.toxicity import fit_toxicity, score_toxicity
+from roadpulse.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from roadpulse.sources.datasets import use_all_cores
 
 
@@ -54,11 +53,10 @@ def masked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(_spread(spark, data_dir), fit_masked_model(load(spark, data_dir, "documents")))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of every document, learnt from the labels of those that are not held out."""
-    docs = _spread(spark, data_dir)
-    labels = load(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", "toxic")
-    scores = score_toxicity(docs, fit_toxicity(docs.join(broadcast_if_small(labels), "doc_id")))
+def toxicity_scores(spark: SparkSession, data_dir: str, max_labelled: int = 250_000) -> DataFrame:
+    """The toxicity of every document, learnt from the labels of at most `max_labelled` that are not held out."""
+    docs, labels = _spread(spark, data_dir), load(spark, data_dir, "labels").where(~is_held_out())
+    scores = score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels, max_labelled)))
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "matched")
 
 

@@ -46,6 +46,7 @@ _NEWTON_STEPS = 200
 MAX_TERMS, MAX_TERM_LENGTH, MAX_HARMLESS_WORDS = 20_000, 40, 500_000
 
 _SEED_CONFIDENCE = 0.95
+_SPARE_DRAWS = 100
 _LETTERS_PER_EDIT, _MAX_EDITS = 4, 2
 # Inside a word, the marks that are used to disguise letters belong to it.
 _WORD = re.compile(r"[@$]?\w+(?:[*@$!#]+\w+)*")
@@ -222,6 +223,20 @@ def _calibrate(model: ToxicityModel, examples: DataFrame, max_docs: int) -> Toxi
     return replace(model, calibration=tuple(weights.tolist()), abuse=abuse)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_ids: int) -> DataFrame:
+    """The `text` and `toxic` of the rows of `docs` that `labels` (`doc_id`, `toxic`) marks, for `fit_toxicity`.
+
+    Of more than `max_ids` labelled ids, that many are drawn by hash. They are broadcast, so no text is shuffled. Labels
+    with a null are ignored, and an id with several is toxic if any of them says so.
+    """
+    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Only draws that can be among the least reach the task that picks those.
+    shortlist = verdicts.where(draw * verdicts.count() <= 2 * max_ids + _SPARE_DRAWS)
+    chosen = shortlist.orderBy(draw, "doc_id").limit(max_ids)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+
+
 def fit_toxicity(
     labelled: DataFrame,
     seed_terms: Sequence[str] = (),

@@ -8,8 +8,9 @@ import pytest
 from roadpulse.llm import queries
 from roadpulse.llm.fuzzy import FuzzyLexicon
 from roadpulse.llm.tables import load
-from roadpulse.llm.toxicity import fit_toxicity, score_toxicity
+from roadpulse.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.support import assert_same_rows, physical_plan
 
 LABELLED = "text string, toxic int"
 
@@ -77,6 +78,20 @@ def test_seed_terms_work_without_labels_on_empty_and_long_texts(spark):
     assert predictions(spark, model, [None, "", prose(1, 200_000) + " blatherskite", "tea"]) == [0, 0, 1, 0]
 
 
+def test_repeated_and_null_labels_give_each_text_once(spark):
+    labels = spark.createDataFrame([(0, 0), (0, 1), (1, 0), (1, 0), (2, None), (None, 1)], "doc_id bigint, toxic int")
+    docs = with_clashing_columns(documents(spark, ["a", "b", "c"])).selectExpr("*", "7 AS toxic")
+    assert_same_rows(labelled_texts(docs, labels, max_ids=2), [("a", 1), ("b", 0)])
+
+
+def test_many_labels_are_drawn_down_to_the_bound_and_no_text_is_shuffled(cramped):
+    rows = cramped.range(5000).selectExpr("id AS doc_id", "string(id) AS text", "id % 2 AS toxic")
+    examples = labelled_texts(rows, rows, max_ids=40)
+    least = rows.selectExpr("*", "xxhash64(doc_id) AS draw").orderBy("draw").limit(40)
+    assert "BroadcastHashJoin" in physical_plan(examples)
+    assert_same_rows(examples, least.select("text", "toxic"))
+
+
 def test_held_out_documents_get_their_label(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
     scores = queries.toxicity_scores(spark, data_dir).where("held_out")
