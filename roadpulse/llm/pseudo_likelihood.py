@@ -2,6 +2,9 @@
 
 The model is learnt from the whole corpus. Every task trains its own copy on its documents, and Spark averages the
 copies after each of a few steps. The early steps are short, so that the copies set out from common ground.
+
+Every word is scored by its own count. Those of frequent words travel with the network, and those of all the others
+stay in a table that is joined to the documents' rare words.
 """
 
 from collections.abc import Iterator
@@ -16,20 +19,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.batches import BATCH_BYTES, ids_and_texts, in_batches, share, text_slices
-from roadpulse.llm.window_network import Trainer, Vocabulary, WindowNetwork, tokens_of
+from roadpulse.llm.window_network import UNSEEN_COUNT, Trainer, Vocabulary, WindowNetwork, tokens_of
+from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 
-# Longer words are counted and scored as unknown ones, which bounds the size of the vocabulary in bytes too.
+# Longer words stay in the table of rare ones, which bounds the size of the broadcast in bytes too.
 MAX_WORD_BYTES = 64
 
 _BLOCK_WEIGHTS = 2048
 _STEP_GROWTH = 4
 _BLOCK = "block int, n_tokens bigint, weights binary"
+_DRAFT = "doc_id bigint, n_tokens bigint, log_likelihood double, rare_words array<string>"
+
+
+class CorpusVocabulary(Vocabulary):
+    """All the words of a corpus. The table `rare` (`word`, `n`) counts those that are not listed."""
+
+    def __init__(self, words: list[str], counts: list[int], other_count: int, other_kinds: int, rare: DataFrame):
+        super().__init__(words, counts, other_count, other_kinds)
+        self.rare = rare
+
+    def __getstate__(self) -> dict:
+        """Tasks get all but the table."""
+        return {name: value for name, value in vars(self).items() if name != "rare"}
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    vocabulary: Vocabulary
+    vocabulary: CorpusVocabulary
     weights: np.ndarray
 
     def network(self) -> WindowNetwork:
@@ -41,13 +58,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(tokens_of(batch["text"]).values).flatten(), ["word", "n"])
 
 
-def _vocabulary(texts: DataFrame, size: int) -> Vocabulary:
+def _vocabulary(texts: DataFrame, size: int) -> CorpusVocabulary:
     counts = in_batches(texts.select("text"), _count_words, "word string, n bigint")
     counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
     n_kinds, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    known = counts.where(F.octet_length("word") <= MAX_WORD_BYTES).orderBy(F.desc("n"), "word").limit(size).toArrow()
-    words, counts = known["word"].to_pylist(), known["n"].to_pylist()
-    return Vocabulary(words, counts, n_tokens - sum(counts), n_kinds - len(words))
+    short = counts.where(F.octet_length("word") <= MAX_WORD_BYTES)
+    listed = materialize(short.orderBy(F.desc("n"), "word").limit(size))
+    words, ns = listed.toArrow().sort_by([("n", "descending"), ("word", "ascending")]).to_pydict().values()
+    rare = counts.join(F.broadcast(listed), "word", "left_anti")
+    return CorpusVocabulary(words, ns, n_tokens - sum(ns), n_kinds - len(words), rare)
 
 
 def _blocks(numbers, n_tokens, weights) -> pa.RecordBatch:
@@ -63,8 +82,9 @@ def _train_copy(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
         trainer.learn(tokens)
         n_tokens += len(tokens.owner)
     if n_tokens:
-        weights = trainer.network.weights
-        blocks = np.split(weights, range(_BLOCK_WEIGHTS, len(weights), _BLOCK_WEIGHTS))
+        # The changes are zero for the words that the task did not meet, so they compress well.
+        changes = trainer.network.weights - model.value.weights
+        blocks = np.split(changes, range(_BLOCK_WEIGHTS, len(changes), _BLOCK_WEIGHTS))
         yield _blocks(range(len(blocks)), [n_tokens] * len(blocks), blocks)
 
 
@@ -83,14 +103,16 @@ def _train_step(model: MaskedModel, texts: DataFrame) -> MaskedModel:
     blocks = sorted(in_batches(copies.repartition("block"), _average_copies, _BLOCK).collect())
     if not blocks:
         return model
-    return MaskedModel(model.vocabulary, np.frombuffer(b"".join(block.weights for block in blocks), np.float32))
+    changes = np.frombuffer(b"".join(block.weights for block in blocks), np.float32)
+    return MaskedModel(model.vocabulary, model.weights + changes)
 
 
 def fit_masked_model(docs: DataFrame, vocabulary_size: int = 65_536, steps: int = 3, epochs: int = 1) -> MaskedModel:
     """Learn from every word of `docs` (`doc_id`, `text`) once in each epoch, which has `steps` averaging steps.
 
-    The `vocabulary_size` most frequent words are known, ties going to the first in code point order. The model's
-    size depends on nothing else. Its weights vary slightly with how `docs` is partitioned.
+    Every word keeps its count. The `vocabulary_size` most frequent also have an embedding to themselves, ties going
+    to the first in code point order, and the others a hashed one. The network's size depends on nothing else. Its
+    weights vary slightly with how `docs` is partitioned. The model needs the scratch table of counts that this writes.
     """
     texts = ids_and_texts(docs)
     vocabulary = _vocabulary(texts, vocabulary_size)
@@ -103,6 +125,17 @@ def fit_masked_model(docs: DataFrame, vocabulary_size: int = 65_536, steps: int
     return model
 
 
+def _with_rare_counts(drafts: DataFrame, vocabulary: CorpusVocabulary) -> DataFrame:
+    """Put each rare word's own count in the place of the mean count by which the network scored it."""
+    # Ids may repeat or be null, so the rows are numbered. Once written, the numbers no longer change.
+    drafts = materialize(drafts.withColumn("row", F.monotonically_increasing_id()))
+    uses = join_lookup(drafts.select("row", F.explode("rare_words").alias("word")), vocabulary.rare, ["word"], "left")
+    gain = F.log(F.coalesce("n", F.lit(UNSEEN_COUNT)) / vocabulary.mean_rare_count)
+    gains = uses.groupBy("row").agg(F.sum(gain).alias("gain"))
+    exact = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    return drafts.join(gains, "row", "left").select("doc_id", "n_tokens", exact.alias("log_likelihood"))
+
+
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`): `n_tokens`, their summed `log_likelihood`, and `pseudo_perplexity`.
 
@@ -115,8 +148,12 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         network = shared.value.network()
         for batch in text_slices(batches):
             tokens = tokens_of(batch["text"])
-            sums = tokens.per_text(network.log_probabilities(tokens)).astype(float)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": tokens.per_text(), "log_likelihood": sums})
-
-    scored = in_batches(ids_and_texts(docs), score, "doc_id bigint, n_tokens bigint, log_likelihood double")
+            ids, places = network.vocabulary.stream(tokens)
+            sums = tokens.per_text(network.log_probabilities_at(ids, places)).astype(float)
+            rare = tokens.where(pa.array(ids[places] >= len(network.vocabulary.words)))
+            rare_words = pa.ListArray.from_arrays(np.append(0, np.cumsum(rare.per_text())), rare.values)
+            columns = [batch["doc_id"], tokens.per_text(), sums, rare_words]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "log_likelihood", "rare_words"])
+
+    scored = _with_rare_counts(in_batches(ids_and_texts(docs), score, _DRAFT), model.vocabulary)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

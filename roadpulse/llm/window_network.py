@@ -2,7 +2,8 @@
 
 The neighbours' embeddings feed one hidden layer. Its output is factored, so that a word costs two small softmaxes
 instead of one over the vocabulary: the network picks a row of a table, then a cell of that row. Frequent words have
-a cell of their own, and the others share theirs in proportion to their counts.
+a cell of their own, and the others share theirs in proportion to their counts. As a neighbour, a listed word has an
+embedding of its own, and a rare word the one that its hash picks.
 """
 
 from collections.abc import Iterator
@@ -11,10 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from roadpulse.llm.batches import Pieces, split_words
 
 RADIUS = 2
+# What a word that the corpus lacks counts as: less than any word that it has.
+UNSEEN_COUNT = 0.5
+_HASHED_IDS = 1 << 16
 _NEIGHBOURS = np.array([offset for offset in range(-RADIUS, RADIUS + 1) if offset])
 _EMBEDDING, _HIDDEN, _ROWS, _COLUMNS = 8, 32, 32, 32
 _CELLS = _ROWS * _COLUMNS
@@ -31,25 +36,32 @@ def tokens_of(texts: pa.Array) -> Pieces:
 
 
 class Vocabulary:
-    """The known words, most frequent first. The two ids after them stand for any other word and for a text's edge."""
+    """The listed words, most frequent first. Rare words are hashed to the ids after them, and the last is an edge."""
 
     def __init__(self, words: list[str], counts: list[int], other_count: int, other_kinds: int):
-        self.words, self.unknown, self.edge = pa.array(words, pa.string()), len(words), len(words) + 1
-        counts = np.array([*counts, other_count + 1], float)
+        self.words, self.edge = pa.array(words, pa.string()), len(words) + _HASHED_IDS
+        counts = np.array([*counts, other_count + UNSEEN_COUNT], float)
         own = _CELLS // 2
         shared = counts[own:-1]
         shared_cells = own + (np.cumsum(shared) - shared) * (_CELLS - own - 1) // max(shared.sum(), 1)
-        self.cell = np.concatenate([np.arange(min(own, len(words))), shared_cells, [_CELLS - 1]]).astype(np.int16)
-        self.cell_counts = np.bincount(self.cell, counts, _CELLS)
-        self.log_within_cell = np.log(counts / self.cell_counts[self.cell])
-        # The unknown id's probability is divided among all the words that it stands for, and one never seen.
-        self.log_within_cell[self.unknown] -= np.log(other_kinds + 1)
+        cell = np.concatenate([np.arange(min(own, len(words))), shared_cells, [_CELLS - 1]]).astype(np.int16)
+        self.cell_counts = np.bincount(cell, counts, _CELLS)
+        # The last cell holds all rare words, and one never seen.
+        self.mean_rare_count = counts[-1] = float(counts[-1] / (other_kinds + 1))
+        self.cell = np.pad(cell, (0, _HASHED_IDS - 1), "edge")
+        self.log_within_cell = np.pad(np.log(counts / self.cell_counts[cell]), (0, _HASHED_IDS - 1), "edge")
+
+    def _ids(self, words: pa.Array) -> np.ndarray:
+        ids = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
+        rare = words.filter(ids < 0).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        ids[ids < 0] = len(self.words) + np.fromiter(map(xxhash.xxh32_intdigest, rare), np.int64) % _HASHED_IDS
+        return ids
 
     def stream(self, tokens: Pieces) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all tokens with edges between the texts, and the place of each token among them."""
         places = np.arange(len(tokens.owner)) + RADIUS * (tokens.owner + 1)
         ids = np.full(len(places) + RADIUS * (tokens.n_texts + 1), self.edge)
-        ids[places] = pc.index_in(tokens.values, self.words).fill_null(self.unknown).to_numpy()
+        ids[places] = self._ids(tokens.values)
         return ids, places
 
 
@@ -118,8 +130,13 @@ class WindowNetwork:
         return _Activations(order, spans, context, inputs, hidden, *chances, (each, rows), (each, columns))
 
     def log_probabilities(self, tokens: Pieces) -> np.ndarray:
-        """The natural logarithm of each token's probability, given its neighbours."""
-        ids, places = self.vocabulary.stream(tokens)
+        """The natural logarithm of each token's probability, given its neighbours.
+
+        A rare word is taken to have `mean_rare_count`. Adding the log of its own count over that makes it exact.
+        """
+        return self.log_probabilities_at(*self.vocabulary.stream(tokens))
+
+    def log_probabilities_at(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
         result = self.vocabulary.log_within_cell[ids[places]]
         for start in range(0, len(places), _BATCH):
             seen = self._forward(ids, places[start : start + _BATCH])

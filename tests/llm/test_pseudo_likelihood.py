@@ -71,3 +71,26 @@ def test_odd_texts_get_defined_scores(spark):
     assert [row.n_tokens for row in rows] == [len((text or "").encode().split()) for text in ODD_TEXTS]
     assert all(-np.inf < row.log_likelihood < 0 for row in rows[3:])
     assert rows[3].log_likelihood == pytest.approx(rows[4].log_likelihood)
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_every_word_is_scored_by_its_own_count(request, session):
+    spark = request.getfixturevalue(session)
+    counts = {"the": 40, "of": 30, "heron": 20, "x" * 100: 7, "égret": 3, "ibis": 1}
+    corpus = documents(spark, [f"{word} " * n for word, n in counts.items()])
+    untrained = fit_masked_model(corpus, vocabulary_size=2, epochs=0)
+    rows = [*enumerate([*counts, "unseen"]), (2, "heron"), (2, "ibis the ibis"), (None, "heron of égret"), (None, "")]
+    scores = score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), untrained).collect()
+    total = sum(counts.values()) + 0.5
+    expected = [(key, sum(np.log(counts.get(word, 0.5) / total) for word in text.split())) for key, text in rows]
+    assert [(row.doc_id, row.log_likelihood) for row in sorted(scores, key=lambda row: row.log_likelihood)] == [
+        (key, pytest.approx(score, rel=1e-5)) for key, score in sorted(expected, key=lambda pair: pair[1])
+    ]
+
+
+def test_rare_words_tell_their_neighbours_apart(spark):
+    corpus = documents(spark, ["heron wades wades", "swift flies flies"] * 100_000).coalesce(1)
+    model = fit_masked_model(corpus, vocabulary_size=2)
+    texts = ["heron wades wades", "swift wades wades", "swift flies flies", "heron flies flies"]
+    scores = [row.log_likelihood for row in score_documents(documents(spark, texts), model).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] and scores[2] > scores[3]
