@@ -27,12 +27,12 @@ class Mixture:
 
     The exponent is lowered from 1 until the weights' entropy reaches `target_entropy`, as a share of the greatest
     possible, or until going lower would show some source more than `max_epochs` times. The mix holds `budget`
-    times the tokens of the corpus.
+    times the tokens of the corpus, so by default documents are left out or repeated only to change the weights.
     """
 
     target_entropy: float = 0.98
     max_epochs: float = 4.0
-    budget: float = 0.8
+    budget: float = 1.0
     seed: int = 0
 
     def __post_init__(self):

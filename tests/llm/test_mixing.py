@@ -83,3 +83,8 @@ def test_a_corpus_that_is_even_enough_passes_unchanged_with_all_its_columns(spar
 def test_an_impossible_budget_is_refused():
     with pytest.raises(ValueError, match="budget"):
         Mixture(budget=3, max_epochs=2)
+
+
+def test_by_default_even_sources_lose_no_document(spark):
+    docs = spark.createDataFrame([document(number, "a b c", f"s{number % 4}") for number in range(200)], DOCUMENT)
+    assert_same_rows(mixed_rows(docs), docs)
