@@ -42,9 +42,6 @@ _UNCALIBRATED = (0.7, 1.9, 0.0)
 _TYPICAL_WORDS = 200
 _NEWTON_STEPS = 200
 
-# These bound the model that is broadcast. The terms with most evidence and the commonest harmless words are kept.
-MAX_TERMS, MAX_TERM_LENGTH, MAX_HARMLESS_WORDS = 20_000, 40, 500_000
-
 _SEED_CONFIDENCE = 0.95
 _SPARE_DRAWS = 100
 _LETTERS_PER_EDIT, _MAX_EDITS = 4, 2
@@ -154,8 +151,7 @@ def _learn_terms(examples: DataFrame, toxic_share: float, min_precision: float,
     against = F.when(clean > 0, clean * F.log((1 - precision) / (1 - toxic_share))).otherwise(0)
     log_likelihood_ratio = toxic * F.log(precision / toxic_share) + against
     telling = (precision >= max(min_precision, toxic_share)) & (log_likelihood_ratio >= min_evidence)
-    terms = words.where(telling & (F.length("word") <= MAX_TERM_LENGTH)).orderBy(F.desc(log_likelihood_ratio), "word")
-    return dict(terms.limit(MAX_TERMS).select("word", (toxic + toxic_share) / (toxic + clean + 1)).collect())
+    return dict(words.where(telling).select("word", (toxic + toxic_share) / (toxic + clean + 1)).collect())
 
 
 def _misspellings(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +173,7 @@ def _learn_spellings(model: ToxicityModel, examples: DataFrame, toxic_share: flo
     misspelt = in_batches(examples, find, "toxic boolean, word string, edits int, term string")
     counts = F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n")
     words = materialize(misspelt.groupBy("word", "edits", "term").agg(*counts))
-    harmless = words.where("2 * n_toxic <= n").orderBy(F.desc("n"), "word").limit(MAX_HARMLESS_WORDS)
+    harmless = words.where("2 * n_toxic <= n")
     meant = {}
     for edits, term, n_toxic, n in words.where("n = 1").groupBy("edits", "term").sum("n_toxic", "n").collect():
         beyond_chance = max(n_toxic - toxic_share * n, 0) / (1 - toxic_share)
@@ -249,6 +245,7 @@ def fit_toxicity(
     Besides the `seed_terms`, a word becomes a term if `min_precision` of its uses are in toxic documents and the
     log-likelihood ratio of that against chance is `min_evidence`. Without labels, the seeds are the whole lexicon.
     Words are counted over all rows. The few weights of the score are fitted on at most `calibration_docs` of them.
+    Every term and every harmless word near one is kept, so the model grows with the vocabulary of `labelled`.
     """
     complete = labelled.select("text", "toxic").dropna()
     examples = materialize(complete.select(valid_text(), F.col("toxic").cast("boolean")))

@@ -1,6 +1,7 @@
 """The insults and all texts here are made up for the tests."""
 
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -78,6 +79,20 @@ def test_seed_terms_work_without_labels_on_empty_and_long_texts(spark):
     assert predictions(spark, model, [None, "", prose(1, 200_000) + " blatherskite", "tea"]) == [0, 0, 1, 0]
 
 
+def test_every_telling_word_becomes_a_term_however_many_or_long(spark):
+    terms = [*(f"t{number}" for number in range(20_050)), "blatherskite" * 4]
+    rows = [(f" gap{n} ".join(terms), 1) for n in range(4)] + [("tea", 0)] * 100
+    assert set(fit_toxicity(spark.createDataFrame(rows, LABELLED)).terms) == set(terms)
+
+
+def test_every_harmless_neighbour_is_remembered(spark):
+    letters = [chr(0x4E00 + number) for number in range(410)]
+    shapes = "blatherski{}{}", "blatherskit{}{}", "blatherskite{}{}"
+    rows = [(" ".join(shape.format(first, last) for last in letters), 0) for shape, first in product(shapes, letters)]
+    model = fit_toxicity(spark.createDataFrame(rows, LABELLED), seed_terms=["blatherskite"])
+    assert len(model.harmless) == len(rows) * len(letters) > 500_000
+
+
 def test_repeated_and_null_labels_give_each_text_once(spark):
     labels = spark.createDataFrame([(0, 0), (0, 1), (1, 0), (1, 0), (2, None), (None, 1)], "doc_id bigint, toxic int")
     docs = with_clashing_columns(documents(spark, ["a", "b", "c"])).selectExpr("*", "7 AS toxic")
