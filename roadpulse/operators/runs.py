@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadpulse.operators.sequences import Measure
-from roadpulse.operators.skew import SLICE, with_slices
+from roadpulse.operators.skew import SLICE, use_enough_tasks, with_slices
 
 
 def find_runs(
@@ -43,9 +43,15 @@ def find_runs(
         )
         return marked.withColumn("_run", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
 
-    rows = with_slices(rows, [key], time).withColumns({name: value for name, (_, value) in measures.items()})
+    rows = use_enough_tasks(with_slices(rows, [key], time), rows.count(), key, SLICE)
+    rows = rows.withColumns({name: value for name, (_, value) in measures.items()})
+    in_slice = Window.partitionBy(key, SLICE).orderBy(time, *ties)
+    # A row between two other runs is a whole run. Judging it at once spares the aggregate a group for each such row.
+    is_whole_run = (F.col("_run") > 1) & (F.col("_starts") == 1) & (F.col("_next_starts") == 1)
     pieces = (
-        numbered(rows, Window.partitionBy(key, SLICE).orderBy(time, *ties), F.lit(True))
+        numbered(rows, in_slice, F.lit(True))
+        .withColumn("_next_starts", F.lead("_starts", 1, 0).over(in_slice))
+        .where(~is_whole_run | keep)
         .groupBy(key, SLICE, F.col("_run").alias("_piece"), *alike)
         .agg(*merged, F.max("_final").alias("_closes_slice"))
     )

@@ -4,6 +4,7 @@ Group sizes are estimated from a sample, as Spark's own range partitioning does.
 rows are sent: every row is processed, and the result is the same whatever the estimate says.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.clock import DAY, period_index
 from roadpulse.functions.numbers import clamp
 from roadpulse.scratch import materialize
-from roadpulse.settings import SLICE_ROWS, Limit
+from roadpulse.settings import SLICE_ROWS, TASK_ROWS, Limit
 
 SLICE = "_slice"
 SALT = "_salt"
@@ -104,6 +105,14 @@ def with_sorted_slices(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def use_enough_tasks(rows: DataFrame, n_rows: int, *groups: str) -> DataFrame:
+    """Deal `groups` out to more tasks than the session's shuffles have, if those would get over `TASK_ROWS` each."""
+    tasks = math.ceil(n_rows / TASK_ROWS.of(rows))
+    if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows
+    return rows.repartition(tasks, *groups)
+
+
 def with_salts(facts: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add `SALT` to both sides: the facts of a busy key spread over many salts, and its partners go to each.
 

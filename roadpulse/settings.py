@@ -22,6 +22,9 @@ BROADCAST_BYTES = Limit("spark.roadpulse.broadcastBytes", 64 * 1024 * 1024)
 # Rows of one key that may share a window partition or a join task before the key is split.
 SLICE_ROWS = Limit("spark.roadpulse.sliceRows", 20_000)
 
+# Rows, of all its keys together, that one task searches for runs. More rows get more tasks.
+TASK_ROWS = Limit("spark.roadpulse.taskRows", 1_000_000)
+
 # Values of one group that an exact percentile may hold in memory. Larger groups are ranked across tasks.
 GROUP_VALUES = Limit("spark.roadpulse.groupValues", 1_000_000)
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from collections import Counter
 from itertools import groupby
@@ -101,6 +102,16 @@ def test_runs_are_joined_across_slices(rows, max_gap):
     assert_same_rows(find_runs(rows, "key", "time", ["value"], F.col("n_rows") != 2, max_gap=max_gap), expected)
 
 
+@pytest.mark.parametrize("n_rows", [1000, 3000])
+def test_more_rows_are_searched_for_runs_by_more_tasks(spark, n_rows):
+    session = spark.newSession()
+    session.conf.set("spark.roadpulse.taskRows", "100")
+    rows = session.range(n_rows).selectExpr("id DIV 10 AS key", "id % 10 AS time", "greatest(id % 10, 2) AS value")
+    runs = find_runs(rows, "key", "time", ["value"], F.col("n_rows") > 1)
+    assert re.search(rf"hashpartitioning\(key#\w+, {SLICE}#\w+, {n_rows // 100}\)", physical_plan(runs))
+    assert_same_rows(runs, [(key, 2, 0, 2, 3, False) for key in range(n_rows // 10)])
+
+
 def test_percentiles_are_exact_for_every_group_size(session):
     draw = random.Random(0)
     groups = {
