@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import MINUTE, period_start
 from roadpulse.ingest.messages import BatchRefused, decode_messages, is_refused, screen_messages, storable
+from roadpulse.operators.constraints import with_row_ids
 from roadpulse.operators.joins import join_lookup
 from roadpulse.scratch import materialize
 from roadpulse.sources.store import ReadingTable
@@ -22,7 +23,7 @@ def append_whole_batches(
     by any earlier message, written or not, so batches do not depend on each other's fate and are checked in one
     pass. With `strict`, only the batches before the first refused one are appended, and `BatchRefused` is raised.
     """
-    decoded = materialize(decode_messages(messages))
+    decoded = with_row_ids(decode_messages(messages))
     screened = screen_messages(decoded, table.matching(storable(decoded)))
     screened = screened.withColumn("minute_start", period_start(F.unix_seconds("appended_at"), MINUTE))
     batches = materialize(

@@ -13,8 +13,9 @@ from roadpulse.ingest.messages import (
     within_span_of,
 )
 from roadpulse.ingest.polls import accepted_readings, cycle_counts, poll_outcomes, reject_table, rejected_polls
+from roadpulse.operators.constraints import with_row_ids
 from roadpulse.schemas import READING_COLUMNS
-from roadpulse.scratch import materialize, scratch_path
+from roadpulse.scratch import scratch_path
 from roadpulse.sources.brokers import READINGS_TOPIC, topic_log
 from roadpulse.sources.datasets import load
 from roadpulse.sources.link_list import polling_order
@@ -51,7 +52,7 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The messages that the store would refuse, each with its reason."""
-    decoded = materialize(decode_messages(topic_log(spark, data_dir).read(READINGS_TOPIC)))
+    decoded = with_row_ids(decode_messages(topic_log(spark, data_dir).read(READINGS_TOPIC)))
     stored = within_span_of(load(spark, data_dir, "traffic_data"), storable(decoded))
     quarantine = quarantine_table(spark, output or scratch_path(spark, "quarantine"))
     quarantine.insert_absent(screen_messages(decoded, stored).where(is_refused()))

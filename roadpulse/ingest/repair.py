@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from roadpulse.functions.clock import epoch_seconds
 from roadpulse.functions.numbers import is_finite
 from roadpulse.ingest.messages import decode_messages, is_refused, screen_messages, storable
+from roadpulse.operators.constraints import with_row_ids
 from roadpulse.schemas import MESSAGE, MESSAGE_KEY, READING, READING_COLUMNS
-from roadpulse.scratch import materialize
 from roadpulse.sources.store import ReadingTable
 from roadpulse.sources.tables import DailyTable
 
@@ -47,7 +47,7 @@ def repair_quarantine(table: ReadingTable, quarantine: DailyTable) -> DailyTable
     """
     outcomes = DailyTable(table.spark, f"{quarantine.path}_repairs", _OUTCOME, MESSAGE_KEY, "appended_at")
     pending = outcomes.absent(quarantine.read().where("reason = 'null_key'").select(*MESSAGE_KEY, "value"))
-    decoded = materialize(decode_leniently(pending))
+    decoded = with_row_ids(decode_leniently(pending))
     screened = screen_messages(decoded, table.matching(storable(decoded)))
     table.append(screened.where("reason IS NULL"))
 

@@ -2,15 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators.joins import join_lookup
+from roadpulse.operators.skew import split_busy
 from roadpulse.scratch import materialize
 
 ALREADY_STORED = "already_stored"
 REDELIVERED = "redelivered"
 
+_ROW_ID = "_row_id"
+# The rows that share a flag word, one for each bit of a bigint.
+_BLOCK_ROWS = 64
+
+
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Materialize `rows` with the ids by which `with_refusal` finds them again. Rows that have ids keep them."""
+    return rows if _ROW_ID in rows.columns else materialize(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
+
 
 def with_refusal(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], order: str, broken_rule: Column, repeat_reason: str
@@ -21,20 +31,46 @@ def with_refusal(
     column and so shows that this very row was inserted before; `already_stored`; `repeat_reason` if a faultless
     row with the same key comes earlier by `order`. That is also the reason if an earlier load stored such a row.
 
-    Rows are reduced to one claim per key before the shuffle, and only contested keys are joined back. So the
-    bulky columns usually stay where they are, and a flood of copies of one key meets in no task.
+    Only each row's key, order and id are shuffled, and its verdict comes back as two bits. So the bulky columns stay
+    where they are even if tens of millions of keys are contested. A caller that needs the rows materialized anyway
+    saves a write by passing them through `with_row_ids`.
     """
-    rows = rows.withColumn("reason", broken_rule)
-    faultless = rows.where(F.col("reason").isNull())
-    claims = faultless.groupBy(*key).agg(F.min(order).alias("_first"), F.count("*").alias("_claims"))
+    checked = with_row_ids(rows).withColumn("reason", broken_rule)
+    claims = checked.where(F.col("reason").isNull()).select(*key, order, _ROW_ID)
     holder = F.col(order) if order in stored.columns else F.lit(None).cast(rows.schema[order].dataType)
     holders = stored.select(*key, F.lit(True).alias("_stored"), holder.alias("_holder"))
-    contested = materialize(claims.join(holders, list(key), "left").where("_stored OR _claims > 1").drop("_claims"))
     clash = (
         F.when(F.col(order) == F.col("_holder"), REDELIVERED)
         .when(F.col(order) > F.col("_holder"), repeat_reason)
         .when(F.col("_stored"), ALREADY_STORED)
         .when(F.col(order) > F.col("_first"), repeat_reason)
     )
-    screened = join_lookup(rows, contested, key, "left").withColumn("reason", F.coalesce("reason", clash))
-    return screened.select(rows.columns)
+    verdicts = _with_rivals(claims, holders, list(key), order).select(_ROW_ID, clash.alias("_clash"))
+    screened = _with_label(checked, verdicts, "_clash", [REDELIVERED, ALREADY_STORED, repeat_reason])
+    return screened.select(*rows.drop("reason").columns, F.coalesce("reason", "_clash").alias("reason"))
+
+
+def _with_rivals(claims: DataFrame, holders: DataFrame, key: list[str], order: str) -> DataFrame:
+    """Add the `_first` order among each key's claims, and its holder. A flood of copies of one key meets in no task."""
+    usual, floods = split_busy(claims, key)
+    usual = usual.withColumn("_first", F.min(order).over(Window.partitionBy(*key))).join(holders, key, "left")
+    if floods is None:
+        return usual
+    rivals = materialize(floods.groupBy(*key).agg(F.min(order).alias("_first")).join(holders, key, "left"))
+    return usual.unionByName(join_lookup(floods, rivals, key))
+
+
+def _with_label(rows: DataFrame, labelled: DataFrame, name: str, labels: list[str]) -> DataFrame:
+    """Add the column `name`, null or one of a few `labels`, from the `labelled` row with the same id.
+
+    The labels are numbered from 1, and each bit of that number has one flag word per block of neighbouring ids.
+    That makes a lookup table of under a byte per row, which can be broadcast long after `labelled` could not.
+    """
+    block, place = F.expr(f"{_ROW_ID} DIV {_BLOCK_ROWS}"), f"int({_ROW_ID} % {_BLOCK_ROWS})"
+    bits = range(len(labels).bit_length())
+    numbers = labelled.where(F.col(name).isNotNull()).withColumn("_label", F.array_position(F.lit(labels), F.col(name)))
+    words = [F.expr(f"bit_or(shiftleft(bigint(getbit(_label, {bit})), {place})) AS _word{bit}") for bit in bits]
+    flags = materialize(numbers.groupBy(block.alias("_block")).agg(*words))
+    number = sum(F.expr(f"getbit(_word{bit}, {place})") * 2**bit for bit in bits)
+    flagged = join_lookup(rows.withColumn("_block", block), flags, ["_block"], "left")
+    return flagged.select(*rows.columns, F.get(F.lit(labels), number - 1).alias(name))

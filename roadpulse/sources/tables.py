@@ -168,12 +168,12 @@ class DailyTable(AppendTable):
         folders = {"table": F.col(self.split_by)} if self.split_by else {}
         folders["day"] = filing_day(self._seconds())
         salt = F.pmod(F.xxhash64(*self.key), _WRITERS_PER_HOUR)
-        shares = {"_hour": period_index(self._seconds(), HOUR), "_salt": salt}
         files = (
             self._conform(rows)
-            .withColumns(folders | shares)
-            .hint("rebalance", *folders, *shares)
-            .drop(*shares)
+            .withColumn("_share", F.hash(*folders.values(), period_index(self._seconds(), HOUR), salt))
+            .hint("rebalance", "_share")
+            .drop("_share")
+            .withColumns(folders)
             .sortWithinPartitions(*folders, *self.order)
         )
         with staging_folder(self.spark, self.path) as staged:

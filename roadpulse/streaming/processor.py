@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.clock import epoch_seconds, utc_day
 from roadpulse.functions.wire import is_json_object
 from roadpulse.ingest import messages
+from roadpulse.operators.constraints import with_row_ids
 from roadpulse.schemas import MESSAGE, MESSAGE_KEY
 from roadpulse.scratch import materialize
 from roadpulse.sources.brokers import READINGS_TOPIC, Broker
@@ -51,7 +52,7 @@ class Processor(StreamJob):
         self._completed.replace(self.spark.range(0, 1, numPartitions=1).select(F.lit(last).alias("place")))
 
     def apply(self, batch: DataFrame) -> None:
-        decoded = materialize(messages.decode_messages(batch))
+        decoded = with_row_ids(messages.decode_messages(batch))
         stored = self.table.matching(messages.storable(decoded))
         if "arrival" not in stored.columns:
             stored = messages.with_likely_arrival(stored, decoded)

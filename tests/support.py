@@ -5,7 +5,7 @@ import json
 import math
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -106,9 +106,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Yields a list that, after the block, holds the number of rows that each of its stages read from files."""
+    return stage_figures(spark, "inputRecords")
+
+
+@contextmanager
+def stage_figures(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """Yields a list that, after the block, holds a `metric` of each of its stages."""
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -118,4 +123,4 @@ def rows_read(spark: SparkSession) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    counts += [statuses.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage)]
+    counts += [getattr(statuses.lastStageAttempt(stage), metric)() for stage in stages if tracker.getStageInfo(stage)]
