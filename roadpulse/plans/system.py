@@ -1,6 +1,6 @@
 """The system from set-up to report."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.fusion.dashboard import fuse_all
@@ -17,6 +17,9 @@ from roadpulse.streaming.collector import Collector
 from roadpulse.streaming.jobs import Until
 from roadpulse.streaming.processor import FeedRouter, Processor
 
+# A Parquet row group is read by one task. Small ones let all cores decode an instalment that few tasks wrote.
+_TOPIC_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def init_store(spark: SparkSession, store_path: str, camera_load_path: str | None = None) -> Store:
     """Create the reading and camera tables where they are absent, then load the cameras that are new."""
@@ -109,12 +112,16 @@ def rehearse_recovery(store: Store, messages: DataFrame, work_path: str) -> None
     arrived = F.unix_micros("appended_at")
     first_cut, second_cut = messages.agg(F.percentile_approx(arrived, [1 / 3, 2 / 3], 100)).first()[0] or (0, 0)
 
-    messages.where(arrived <= first_cut).write.parquet(f"{topic_path}/first")
-    messages.where((arrived > first_cut) & (arrived <= second_cut)).write.parquet(f"{topic_path}/second")
+    def deliver(instalment: str, is_due: Column) -> None:
+        writer = messages.where(is_due).write.option("parquet.block.size", _TOPIC_ROW_GROUP_BYTES)
+        writer.parquet(f"{topic_path}/{instalment}")
+
+    deliver("first", arrived <= first_cut)
+    deliver("second", (arrived > first_cut) & (arrived <= second_cut))
     paced = FolderBroker(spark, topic_path, files_per_batch=len(child_names(spark, f"{topic_path}/first")))
     ingest(spark, paced, store.traffic, work_path, Until.FIRST_BATCH)
 
-    messages.where(arrived > second_cut).write.parquet(f"{topic_path}/third")
+    deliver("third", arrived > second_cut)
     topic = FolderBroker(spark, topic_path)
     ingest(spark, topic, store.traffic, work_path)
     ingest(spark, topic, store.traffic, work_path, progress_path=f"{work_path}/_replay_progress")

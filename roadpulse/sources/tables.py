@@ -143,17 +143,25 @@ class DailyTable(AppendTable):
         touched = (folder for folder in folders if any(first <= folder.day <= last for first, last in days))
         return self.read_days(touched).where(within(self._seconds(), spans))
 
-    def matching(self, rows: DataFrame) -> DataFrame:
+    def matching(self, rows: DataFrame, or_more: bool = False) -> DataFrame:
         """The stored rows whose key occurs in `rows`.
 
         Rows newer than all stored ones need no lookup. In a stream that leaves only the late and the repeated
         ones, usually few enough for Spark to find them without shuffling the table.
+
+        A caller that joins by key anyway allows `or_more`. If `rows` may hit most stored rows of their time, as in a
+        replay, those are then returned as they are, which saves making the same large join twice.
         """
         if self.is_empty():
             return self._no_rows()
         stored = self.around(rows)
-        not_newer = self._seconds() <= stored.agg(F.max(self._seconds())).scalar()
-        return stored.join(materialize(rows.where(not_newer).select(self.key).distinct()), self.key, "left_semi")
+        newest, n_stored = stored.agg(F.max(self._seconds()), F.count("*")).first()
+        if not n_stored:
+            return self._no_rows()
+        keys = rows.where(self._seconds() <= newest).select(self.key)
+        if or_more and keys.count() > n_stored / 2:
+            return stored
+        return stored.join(materialize(keys.distinct()), self.key, "left_semi")
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of `rows`, whose keys are distinct, that the table lacks now. The lookup is made only once."""
@@ -182,7 +190,7 @@ class DailyTable(AppendTable):
             return [day for part in parts for day in commit_append(self.spark, f"{staged}{part}", f"{self.path}{part}")]
 
     def _without_stored(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.matching(rows), self.key, "left_anti")
+        return rows.join(self.matching(rows, or_more=True), self.key, "left_anti")
 
     def _seconds(self) -> Column:
         is_instant = isinstance(self._fields[self.time].dataType, TimestampType)

@@ -48,12 +48,16 @@ class Processor(StreamJob):
             self.apply(batch)
             return
         held = broker.held_between(READINGS_TOPIC, done and done[0], last[0]).where(place <= F.lit(last))
-        self.apply(batch.unionByName(held.join(batch, MESSAGE_KEY, "left_anti")))
+        # Positions are compared first, so that only the values of unread messages are fetched.
+        unread = materialize(held.select(MESSAGE_KEY).join(batch, MESSAGE_KEY, "left_anti"))
+        if not unread.isEmpty():
+            batch = batch.unionByName(materialize(held.join(unread, MESSAGE_KEY, "left_semi")))
+        self.apply(batch)
         self._completed.replace(self.spark.range(0, 1, numPartitions=1).select(F.lit(last).alias("place")))
 
     def apply(self, batch: DataFrame) -> None:
         decoded = with_row_ids(messages.decode_messages(batch))
-        stored = self.table.matching(messages.storable(decoded))
+        stored = self.table.matching(messages.storable(decoded), or_more=True)
         if "arrival" not in stored.columns:
             stored = messages.with_likely_arrival(stored, decoded)
         screened = messages.screen_messages(decoded, stored)

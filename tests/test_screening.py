@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators.constraints import with_refusal
+from roadpulse.schemas import MESSAGE
 from roadpulse.settings import BROADCAST_BYTES
-from tests.support import assert_same_rows, stage_figures
+from roadpulse.sources.brokers import READINGS_TOPIC, FolderBroker
+from roadpulse.sources.store import Store
+from roadpulse.streaming.processor import Processor
+from tests.support import assert_same_rows, message, rows_of, stage_figures, write_rows
 
 PADDING_BYTES = 1000
 
@@ -54,3 +58,15 @@ def test_bulky_columns_stay_put_when_the_contested_keys_are_too_many_to_broadcas
         screened = with_refusal(rows, stored, ["id"], "place", F.expr("string(NULL)"), "repeat")
         assert_same_rows(screened, [(n, n, _padding(n), None if n % 2 else "already_stored") for n in range(count)])
     assert sum(shuffled) < count * PADDING_BYTES / 4
+
+
+def test_a_paced_batch_is_completed_without_shuffling_its_values(spark, tmp_path, monkeypatch):
+    sent = [message(offset, _padding(offset)) for offset in range(2000)]
+    write_rows(tmp_path / "topic" / "all.parquet", MESSAGE, sent)
+    topic = FolderBroker(spark, str(tmp_path / "topic"), files_per_batch=1)
+    job, applied = Processor(spark, tmp_path, Store(spark, tmp_path).traffic), []
+    monkeypatch.setattr(job, "apply", lambda batch: applied.extend(rows_of(batch.select("msg_offset", "value"))))
+    with stage_figures(spark, "shuffleWriteBytes") as shuffled:
+        job.first_stage(topic).apply(spark.createDataFrame(sent[3:], MESSAGE))
+    assert_same_rows(applied, topic.read(READINGS_TOPIC).select("msg_offset", "value"))
+    assert sum(shuffled) < len(sent) * PADDING_BYTES / 4

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators.spans import MAX_SPANS, time_spans
 from roadpulse.sources import appends
 from roadpulse.sources.tables import DailyTable, GrowingTotals, VersionedTable
-from tests.support import FRIDAY, assert_same_rows
+from tests.support import FRIDAY, assert_same_rows, physical_plan
 
 DAY = 86400
 TIMED = "id string, time double, value int"
@@ -44,6 +44,17 @@ def test_lookups_open_only_the_days_concerned(spark, daily):
     assert_same_rows(daily.since(FRIDAY + 2 * DAY).select("value"), [(2,), (3,)])
 
 
+def test_a_replay_is_not_joined_to_the_table_twice(spark, daily):
+    replay = spark.createDataFrame([(str(n), float(FRIDAY), n) for n in range(9)], TIMED)
+    daily.append(replay)
+    assert_same_rows(daily.matching(replay), replay)
+    assert_same_rows(daily.matching(replay.where("value = 0"), or_more=True), [("0", FRIDAY, 0)])
+
+    stored = daily.matching(replay, or_more=True)
+    assert "Join" not in physical_plan(stored)
+    assert_same_rows(stored, [*replay.collect(), ("a", FRIDAY, 0)])
+
+
 def test_a_new_batch_lists_no_earlier_days_appends(spark, daily, monkeypatch):
     listed, child_names = [], appends.child_names
     monkeypatch.setattr(appends, "child_names", lambda *given: listed.append(given[1]) or child_names(*given))
