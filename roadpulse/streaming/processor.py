@@ -57,7 +57,8 @@ class Processor(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         decoded = with_row_ids(messages.decode_messages(batch))
-        stored = self.table.matching(messages.storable(decoded), or_more=True)
+        options = {"or_more": True} if isinstance(self.table, ReadingTable) else {}
+        stored = self.table.matching(messages.storable(decoded), **options)
         if "arrival" not in stored.columns:
             stored = messages.with_likely_arrival(stored, decoded)
         screened = messages.screen_messages(decoded, stored)
